@@ -1,6 +1,8 @@
 """Listings and small files on whichever file system Spark reads: HDFS, an object store or a local disk."""
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,27 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+
+class Journal:
+    """A small JSON value that changes atomically: each version is a numbered file, and the highest number counts."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        numbers = (name.removesuffix(".json") for name in Location(spark, folder).names() if name.endswith(".json"))
+        self._number = max(map(int, numbers), default=0)
+
+    def last(self, default: Any) -> Any:
+        """The newest version, whoever wrote it, or ``default`` if there is none."""
+        while self._file(self._number + 1).exists():
+            self._number += 1
+        return json.loads(self._file(self._number).read_text()) if self._number else default
+
+    def add(self, value: Any) -> None:
+        """Write the next version. Raises ``FileExistsError`` if another writer has added one since ``last``."""
+        self._file(self._number + 1).create_text(json.dumps(value))
+        self._number += 1
+
+    def _file(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder}/{number:010d}.json")

@@ -1,4 +1,4 @@
-"""The chance that a modem turns Critical tomorrow: a logistic regression on today's signal and the last week's drift."""
+"""The chance that a modem turns Critical tomorrow: a logistic regression on its signal and its recent drift."""
 
 from datetime import date
 
@@ -71,7 +71,8 @@ def train(features: DataFrame, last_day: date) -> PipelineModel:
     known = features.where(present(_OUTCOME) & (F.col("ptime") < last_day))
     examples = known.select(F.col(_OUTCOME).cast("double").alias("label"), *names)
     # Laplace smoothing: one neutral example of each outcome keeps the fit defined when the history lacks one.
-    prior = features.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), *[F.lit(0.0)] * len(names))
+    outcomes = features.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double"), *(F.lit(0.0).alias(name) for name in names))
     stages = [VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-4)]
     return Pipeline(stages=stages).fit(examples.union(prior))
 

@@ -14,6 +14,10 @@ from hfc_analytics.session import run_together
 _HOURS = range(24)
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def busy_hour(shape: str) -> Column:
     """The hour at which a shape is highest; the earliest on ties."""
     return F.array_position(shape, F.array_max(shape)) - 1
@@ -25,17 +29,21 @@ def daily_shapes(up: DataFrame) -> DataFrame:
     hourly_means = F.array(*(F.avg(F.when(F.col("hour") == hour, F.col("peak_util"))) for hour in _HOURS))
     days = peaks.groupBy(*SERVICE_GROUP).agg(hourly_means.alias("means"))
     # A missing hour makes the level null, and so drops the group.
-    levelled = days.withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / len(_HOURS))
+    levelled = days.withColumn("level", _total(F.col("means")) / len(_HOURS))
     shape = F.transform("means", lambda mean: mean / F.col("level"))
     return levelled.where(F.col("level") > 0).select(*SERVICE_GROUP, shape.alias("shape"))
 
 
 def cluster(shapes: DataFrame, clusters: int, restarts: int = 3) -> DataFrame:
-    """Add a ``cluster_id`` from the best of several k-means runs. ``shapes`` is read many times."""
-    if shapes.isEmpty():
+    """Add a ``cluster_id`` from the best of several k-means runs, with no more clusters than distinct shapes.
+
+    ``shapes`` is read many times.
+    """
+    k = shapes.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         return shapes.withColumn("cluster_id", F.lit(0).cast("bigint"))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    fits = (partial(KMeans(k=clusters, initSteps=clusters, seed=seed).fit, points) for seed in range(restarts))
+    fits = (partial(KMeans(k=k, initSteps=k + 1, seed=seed).fit, points) for seed in range(restarts))
     runs = [model.summary for model in run_together(shapes.sparkSession, *fits)]
     best = min(runs, key=lambda run: run.trainingCost)
     return best.predictions.select(*shapes.columns, F.col("prediction").cast("bigint").alias("cluster_id"))
@@ -51,7 +59,7 @@ def centres(clustered: DataFrame) -> DataFrame:
 def describe_members(clustered: DataFrame, cluster_centres: DataFrame) -> DataFrame:
     """Each group's cluster, its distance from that cluster's centre, and its own busy hour."""
     squares = F.zip_with("shape", "centre", lambda own, central: F.pow(own - central, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_total(squares)).alias("distance")
     # The broadcast side has one row per cluster.
     members = clustered.join(F.broadcast(cluster_centres.select("cluster_id", "centre")), "cluster_id")
-    return members.select(*SERVICE_GROUP, "cluster_id", distance.alias("distance"), busy_hour("shape").alias("busy_hour"))
+    return members.select(*SERVICE_GROUP, "cluster_id", distance, busy_hour("shape").alias("busy_hour"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.functions.clock import HOUR, day_of, slot_number
 from hfc_analytics.functions.ratings import GOOD, reading_severity
 from hfc_analytics.functions.values import present, snap_to_zero
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.ranking import number_rows
 from hfc_analytics.operators.runs import summarize_runs
 from hfc_analytics.operators.service_groups import group_channels
@@ -51,15 +52,11 @@ def swap_targets(congested: DataFrame, readings: DataFrame, attributes: DataFram
     """A snapshot's DOCSIS 2.0 modems, which cannot bond channels, in each group that was ever congested."""
     legacy = attributes.where(F.col("base_capability") == "docsis20").select(F.col("macaddr").alias("cm_mac"))
     hours = congested.groupBy(*SERVICE_GROUP).agg(F.count("*").alias("congested_hours"))
-    targets = (
-        readings.select("cm_mac", *CHANNEL)
-        .join(group_channels(up_channels).join(hours, SERVICE_GROUP), CHANNEL)
-        .select("cm_mac", *SERVICE_GROUP, "congested_hours")
-        .distinct()
-        .join(legacy.distinct(), "cm_mac")
-    )
-    per_group = targets.groupBy(*SERVICE_GROUP).agg(F.count("*").alias("legacy_modems"))
-    return targets.join(per_group, SERVICE_GROUP).select(*targets.columns, "legacy_modems")
+    congested_channels = group_channels(up_channels).join(hours, SERVICE_GROUP)
+    seated = look_up(readings.select("cm_mac", *CHANNEL), congested_channels, CHANNEL)
+    members = seated.select("cm_mac", *SERVICE_GROUP, "congested_hours").distinct()
+    targets = look_up(members, legacy.distinct(), ["cm_mac"])
+    return look_up(targets, targets.groupBy(*SERVICE_GROUP).agg(F.count("*").alias("legacy_modems")), SERVICE_GROUP)
 
 
 def channel_imbalance(minislots: DataFrame, up_channels: DataFrame) -> DataFrame:

@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.clock import day_of
-from hfc_analytics.functions.ratings import GOOD, OFFLINE, category_name, reading_severity
+from hfc_analytics.functions.ratings import (
+    GOOD,
+    OFFLINE,
+    category_name,
+    in_partial_service,
+    modem_severity,
+    reading_severity,
+)
 from hfc_analytics.functions.values import finite_or_null, name_of, present
-from hfc_analytics.operators import modems
-from hfc_analytics.operators.joins import join_null_safe
+from hfc_analytics.operators.joins import join_null_safe, look_up
 from hfc_analytics.operators.runs import label_runs
 from hfc_analytics.operators.service_groups import group_channels
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
@@ -45,11 +51,17 @@ DEFAULT_EVIDENCE = Evidence()
 
 def rate_readings(trusted: DataFrame, status: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """One row per modem, day and channel: whether it ``errored`` there, its ``snr`` and the modem's ``severity``."""
-    severities = modems.worst_per_day(modems.classify(modems.summarize_addresses(trusted, rules), status, rules))
     uses = trusted.groupBy(*MODEM_DAY, *CHANNEL).agg(
-        F.bool_or(reading_severity(rules) != GOOD).alias("errored"), F.min(finite_or_null("snr_min")).alias("snr")
+        F.max(reading_severity(rules)).alias("worst_reading"),
+        F.bool_or(in_partial_service()).alias("in_partial_service"),
+        F.min(finite_or_null("snr_min")).alias("snr"),
+    )
+    # The worst over all pairs of a channel and a status row is the modem's category in the health job.
+    severity = F.max(F.max(modem_severity(rules))).over(Window.partitionBy(*MODEM_DAY))
+    rated = uses.join(status.drop("cmts_id").distinct(), MODEM_DAY, "left").groupBy(*uses.columns)
+    return rated.agg(severity.alias("severity")).select(
+        *MODEM_DAY, *CHANNEL, (F.col("worst_reading") != GOOD).alias("errored"), "snr", "severity"
     )
-    return uses.join(severities, MODEM_DAY)
 
 
 def _suffers() -> Column:
@@ -95,16 +107,12 @@ def attribute(rated: DataFrame, diagnosed: DataFrame) -> DataFrame:
         return F.struct(F.lit(CAUSES.index(cause)).alias("width"), F.col(element).alias("element"))
 
     on_troubled_channel = F.col("troubled") & _suffers()
-    explained = (
-        rated.where(F.col("severity") != GOOD)
-        .join(diagnosed, _CHANNEL_DAY, "left")
-        .withColumn(
-            "explanation",
-            F.when(present("faulty_node"), explanation("node", "faulty_node"))
-            .when(on_troubled_channel & present("congested_group"), explanation("congestion", "congested_group"))
-            .when(on_troubled_channel, explanation("channel", "channel_name"))
-            .otherwise(explanation("wiring", "cm_mac")),
-        )
+    explained = look_up(rated.where(F.col("severity") != GOOD), diagnosed, _CHANNEL_DAY, "left").withColumn(
+        "explanation",
+        F.when(present("faulty_node"), explanation("node", "faulty_node"))
+        .when(on_troubled_channel & present("congested_group"), explanation("congestion", "congested_group"))
+        .when(on_troubled_channel, explanation("channel", "channel_name"))
+        .otherwise(explanation("wiring", "cm_mac")),
     )
     widest = F.min(F.struct("explanation", F.col("cmts_id").isNull(), "cmts_id"))
     return (

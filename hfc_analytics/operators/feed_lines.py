@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.clock import day_of, slot_start, whole_seconds
 from hfc_analytics.functions.values import present
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.rules import POLL_WINDOW
 from hfc_analytics.schemas import DOWN_SAMPLES, FEED_LINES, MAC_DOMAIN
 
@@ -82,7 +83,7 @@ def lateness(typed: DataFrame, poll_window: timedelta = POLL_WINDOW) -> DataFram
     behind = F.col("start_time") + F.lit(poll_window) < F.col("newest_before")
     delay, lines = whole_seconds(F.col("received_at") - F.col("start_time")), F.col("count")
     return (
-        arrivals.join(_newest_before(arrivals), "received_at")
+        look_up(arrivals, _newest_before(arrivals), ["received_at"])
         .groupBy("cmts_id", day_of("start_time").alias("sample_date"))
         .agg(
             F.sum(lines).alias("line_count"),

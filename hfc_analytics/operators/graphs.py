@@ -1,10 +1,11 @@
-"""Graph searches as repeated joins. Every pass is checkpointed, so plans stay short and a lost executor costs little."""
+"""Graph searches as repeated joins. Every pass is checkpointed, so plans stay short and survive lost executors."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.session import checkpoint
 
 
@@ -24,16 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
         merge = edges.groupBy(F.col("a").alias("vertex")).agg(F.min(F.least(own, neighbour))["id"].alias("component"))
         merges.append(merge)
-        edges = (
-            edges.where(F.col("a") < F.col("b"))
-            .join(merge.toDF("a", "merged_a"), "a")
-            .join(merge.toDF("b", "merged_b"), "b")
-            .select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b"))
-        )
+        edges = look_up(edges.where(F.col("a") < F.col("b")), merge.toDF("a", "merged_a"), ["a"])
+        edges = look_up(edges, merge.toDF("b", "merged_b"), ["b"]).select("merged_a", "merged_b").toDF("a", "b")
 
     labels = edges.toDF("vertex", "component")
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "later"), "component", "left")
+        followed = look_up(merge, labels.toDF("component", "later"), ["component"], "left")
         labels = followed.select("vertex", F.coalesce("later", "component").alias("component"))
     return labels
 
@@ -57,13 +54,11 @@ def shortest_routes(steps: DataFrame) -> DataFrame:
         if not open_steps or totals == before:
             return routes.where(final).drop("final")
 
-        forks = routes.where(~final).groupBy("source").count().where(F.col("count") > 1).select("source")
-        onward = routes.where(final).unionByName(routes.where(~final).join(forks, "source", "left_anti"))
-        extended = (
-            routes.where(~final)
-            .select("source", F.col("target").alias("via"), F.col("hops").alias("first_hops"))
-            .join(onward.withColumnRenamed("source", "via"), "via")
-            .select(*pair, (F.col("first_hops") + F.col("hops")).alias("hops"))
-        )
-        into_forks = routes.where(~final).join(forks.toDF("target"), "target", "left_semi")
-        routes = routes.where(final).unionByName(into_forks).unionByName(extended)
+        finished, unfinished = routes.where(final), routes.where(~final)
+        forks = unfinished.groupBy("source").count().where(F.col("count") > 1).select("source")
+        onward = finished.unionByName(look_up(unfinished, forks, ["source"], "left_anti"))
+        first_legs = unfinished.select("source", F.col("target").alias("via"), F.col("hops").alias("first_hops"))
+        both_legs = look_up(first_legs, onward.withColumnRenamed("source", "via"), ["via"])
+        extended = both_legs.select(*pair, (F.col("first_hops") + F.col("hops")).alias("hops"))
+        into_forks = look_up(unfinished, forks.toDF("target"), ["target"], "left_semi")
+        routes = finished.unionByName(into_forks).unionByName(extended)

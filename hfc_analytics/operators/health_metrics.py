@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import join_null_safe
-from hfc_analytics.operators.modems import is_cloned
+from hfc_analytics.operators.modems import is_crowded, reading_count
+from hfc_analytics.operators.readings import crowded_addresses
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
-from hfc_analytics.schemas import CHANNEL
+from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
 
 def run_metrics(
@@ -23,7 +24,7 @@ def run_metrics(
     """One row of counts for each day in ``readings``, given their summarized addresses and classified modems."""
     steps = [
         readings.where(present("ptime")).groupBy("ptime").agg(F.count("*").alias("raw_rows")),
-        _cleaning_counts(addresses, rules),
+        _cleaning_counts(readings, addresses, rules),
         _status_counts(status),
         _mapping_counts(classified, node_map),
     ]
@@ -31,9 +32,12 @@ def run_metrics(
     return reduce(lambda counts, step: counts.join(F.broadcast(step), "ptime", "left"), steps).fillna(0)
 
 
-def _cleaning_counts(addresses: DataFrame, rules: HealthRules) -> DataFrame:
-    cloned = is_cloned(rules)
-    return addresses.groupBy("ptime").agg(
+def _cleaning_counts(readings: DataFrame, addresses: DataFrame, rules: HealthRules) -> DataFrame:
+    # The summaries only estimate the readings of crowded addresses, so those are counted apart.
+    ordinary = addresses.where(~is_crowded(rules)).select(*MODEM_DAY, reading_count().alias("row_count"))
+    counted = ordinary.union(crowded_addresses(readings, rules).select(*ordinary.columns))
+    cloned = present("cm_mac") & (F.col("row_count") > rules.max_daily_readings)
+    return counted.groupBy("ptime").agg(
         F.sum("row_count").alias("distinct_rows"),
         F.count_if(cloned).alias("cloned_macs"),
         F.sum(F.when(~cloned, F.col("row_count"))).alias("kept_rows"),

@@ -1,13 +1,40 @@
-"""Joins in which a null key is a value like any other."""
+"""Joins that cope with null keys and with hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hfc_analytics.functions.values import present
+from hfc_analytics.session import checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, null matching null, and keep the left side's key columns."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``table`` to ``rows`` of which one key may hold a large share. A null key matches nothing.
+
+    Adaptive execution broadcasts ``table`` if it proves small, and otherwise splits a hot key's rows over many tasks.
+    It can split only when both sides come straight from a shuffle, which a table that was just grouped by ``keys``
+    does not. The null-safe form has join keys of its own, so it always gives both sides that shuffle.
+    """
+    return join_null_safe(rows, table.where(present(*keys)), keys, how)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """At least the ``rows`` that match a row of ``keys``: a shortcut for work that would also be right on all rows.
+
+    The keys are measured first. If they fit in ``max_bytes`` they are broadcast, and other rows go before any shuffle.
+    If not, all rows stay.
+    """
+    keys = checkpoint(keys)
+    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi") if size <= max_bytes else rows

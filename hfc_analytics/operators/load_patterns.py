@@ -35,7 +35,8 @@ def busy_hours(down: DataFrame) -> DataFrame:
         "peak_util",
     )
     # One shuffle by profile serves both the window and the aggregate.
-    means = peaks.repartition(*profile).withColumn("mean", F.avg("peak_util").over(Window.partitionBy(*profile, "hour")))
+    same_hour = Window.partitionBy(*profile, "hour")
+    means = peaks.repartition(*profile).withColumn("mean", F.avg("peak_util").over(same_hour))
     return means.groupBy(*profile).agg(
         F.min_by("hour", F.struct(-F.col("mean"), "hour")).alias("busy_hour"),
         F.max("mean").alias("busy_mean"),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import present
+from hfc_analytics.operators.joins import look_up
 
 SKETCH_SCHEMA = "ptime date, cmts_id string, sketch binary"
 
-# 2^14 registers: at most about 8 KB a sketch, with a standard error below 1%.
+# 2^14 registers: at most 16 KB a sketch, with a standard error below 1%.
 _LOG_REGISTERS = 14
 
 
@@ -37,5 +38,5 @@ def dominant_addresses(readings: DataFrame, min_share: float = 0.02) -> DataFram
     """
     counts = readings.where(present("cmts_id", "cm_mac")).groupBy("cmts_id", "cm_mac").count()
     totals = counts.groupBy("cmts_id").agg(F.sum("count").alias("cmts_rows"))
-    dominant = counts.join(totals, "cmts_id").where(F.col("count") / F.col("cmts_rows") >= min_share)
+    dominant = look_up(counts, totals, ["cmts_id"]).where(F.col("count") / F.col("cmts_rows") >= min_share)
     return dominant.withColumnRenamed("count", "estimated_rows")

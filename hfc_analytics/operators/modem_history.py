@@ -1,6 +1,6 @@
 """How modems change from day to day: in health, in place and in sold speed.
 
-Each operator first reduces an address to one row a day, so a mass clone's window is no longer than any other's.
+Every window here holds at most one row a day, so a mass clone's is no longer than any other address's.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.ratings import CRITICAL, category_name
 from hfc_analytics.functions.values import present
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.runs import summarize_day_runs
 from hfc_analytics.schemas import MAC_DOMAIN, MODEM_DAY
 
@@ -87,7 +88,7 @@ def churn(profiles: DataFrame) -> DataFrame:
     debuts = stays.groupBy("cm_mac").agg(F.min("first_day").alias("debut"))
     # Modems that come and go on the same days are counted together before their days are spelt out.
     cohorts = (
-        stays.join(debuts, "cm_mac")
+        look_up(stays, debuts, ["cm_mac"])
         .groupBy("cmts_id", "first_day", "last_day")
         .agg(F.count("*").alias("size"), F.count_if(F.col("first_day") == F.col("debut")).alias("new"))
     )

@@ -6,33 +6,71 @@ from pyspark.sql import functions as F
 from hfc_analytics.functions.ratings import category_name, in_partial_service, modem_severity, reading_severity
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import join_null_safe
-from hfc_analytics.operators.readings import distinct_readings
+from hfc_analytics.operators.readings import comparable_readings
 from hfc_analytics.rules import DEFAULT_RULES, FULL_SERVICE, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
+# How each measure of an address's day follows from those of its readings.
+_EXTREMES = {
+    "worst_reading": F.max,
+    "in_partial_service": F.bool_or,
+    "channel_name": F.min,
+    "cer_max": F.max,
+    "ccer_max": F.max,
+    "snr_min": F.min,
+    "tx_max": F.max,
+}
 
-def summarize_addresses(distinct: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """One row per day and address in the distinct readings; clones and the null address are still among them."""
-    return distinct.groupBy(*MODEM_DAY).agg(
-        F.count("*").alias("row_count"),
-        F.max(reading_severity(rules)).alias("worst_reading"),
-        F.bool_or(in_partial_service()).alias("in_partial_service"),
-        F.min("channel_name").alias("channel_name"),
-        F.max("cer_max").alias("cer_max"),
-        F.max("ccer_max").alias("ccer_max"),
-        F.min("snr_min").alias("snr_min"),
-        F.max("tx_max").alias("tx_max"),
+
+def _log_sketch_size(rules: HealthRules) -> int:
+    """The smallest size of theta sketch that still counts exactly when an address passes the limit."""
+    return max(4, rules.max_daily_readings.bit_length())
+
+
+def summarize_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """One row per day and address in the readings; clones and the null address are still among them.
+
+    Repeats bear only on the count of distinct readings, and that only matters up to the clone limit. So instead of
+    shuffling all readings to remove repeats, each address keeps the 64-bit ``fingerprints`` of its readings in a theta
+    sketch, which holds them all up to a size beyond the limit and then stops growing. Every task reduces an address
+    to one small row, however many readings it has, and only those rows are shuffled.
+    """
+    comparable = comparable_readings(readings)
+    values = [F.col(name) for name in comparable.columns if name not in MODEM_DAY]
+    # The hash skips nulls, so it must also be told where they are.
+    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
+    rated = comparable.withColumns(
+        {
+            "fingerprint": fingerprint,
+            "worst_reading": reading_severity(rules),
+            "in_partial_service": in_partial_service(),
+        }
     )
+    fingerprints = F.theta_sketch_agg("fingerprint", _log_sketch_size(rules)).alias("fingerprints")
+    return rated.groupBy(*MODEM_DAY).agg(fingerprints, *(pick(name).alias(name) for name, pick in _EXTREMES.items()))
+
+
+def merge_addresses(stored: DataFrame, incoming: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """Two sets of summarized addresses as one, in ``stored``'s columns. Readings that are in both count once."""
+    extremes = (pick(name).alias(name) for name, pick in _EXTREMES.items() if name in stored.columns)
+    fingerprints = F.theta_union_agg("fingerprints", _log_sketch_size(rules)).alias("fingerprints")
+    return stored.union(incoming.select(*stored.columns)).groupBy(*MODEM_DAY).agg(fingerprints, *extremes)
+
+
+def reading_count() -> Column:
+    """A summarized address's distinct readings: exact up to beyond the clone limit, an estimate far above it."""
+    return F.theta_sketch_estimate("fingerprints")
 
 
-def is_cloned(rules: HealthRules) -> Column:
-    """Whether a row of ``summarize_addresses`` stands for a cloned address."""
-    return present("cm_mac") & (F.col("row_count") > rules.max_daily_readings)
+def is_crowded(rules: HealthRules) -> Column:
+    """Whether a summarized address has more readings than one modem can. Unless it is null, it is then cloned."""
+    return reading_count() > rules.max_daily_readings
 
 
 def genuine_modems(addresses: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """The summarized addresses that stand for one modem each."""
-    return addresses.where(present("cm_mac") & ~is_cloned(rules))
+    """The summarized addresses that stand for one modem each, with their ``row_count``."""
+    genuine = addresses.where(present("cm_mac") & ~is_crowded(rules))
+    return genuine.withColumn("row_count", reading_count()).drop("fingerprints")
 
 
 def describe_modem_days(addresses: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +95,7 @@ def classify(addresses: DataFrame, status: DataFrame, rules: HealthRules = DEFAU
 
 def classify_readings(readings: DataFrame, status: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """``classify``, starting from readings as they are stored."""
-    return classify(summarize_addresses(distinct_readings(readings), rules), status, rules)
+    return classify(summarize_addresses(readings, rules), status, rules)
 
 
 def describe_classification(classified: DataFrame) -> DataFrame:
@@ -97,7 +135,8 @@ def explain_unranked(
     """The address-days that reach no node's score, each with the first ``reason`` that applies."""
     reports = status.select(*MODEM_DAY, "cmts_id", F.lit(True).alias("has_status")).distinct()
     mapped = node_map.where(present("cmts_id", "fiber_node")).select(*CHANNEL, F.lit(True).alias("has_node")).distinct()
-    candidates = addresses.where(present("cm_mac")).select(*MODEM_DAY, "channel_name", is_cloned(rules).alias("cloned"))
+    named = addresses.where(present("cm_mac"))
+    candidates = named.select(*MODEM_DAY, "channel_name", is_crowded(rules).alias("cloned"))
     traced = join_null_safe(candidates.join(reports, MODEM_DAY, "left"), mapped, CHANNEL, "left")
     reason = (
         F.when(F.col("cloned"), "cloned")

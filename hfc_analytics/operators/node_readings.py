@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.ratings import CRITICAL, reading_severity
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.quantiles import exact_quantiles
 from hfc_analytics.operators.topology import link_validity
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
@@ -20,9 +21,10 @@ def _volume() -> list[Column]:
 def signal_levels(trusted: DataFrame, node_map: DataFrame) -> DataFrame:
     """Each node's low and median signal-to-noise ratio and its high transmit power, per day."""
     node_day = ["ptime", *NODE]
-    placed = trusted.join(node_map.dropna().distinct(), CHANNEL).select(*node_day, "cm_mac", "snr_min", "tx_max")
-    placed = checkpoint(placed)
-    return placed.groupBy(*node_day).agg(*_volume()).join(exact_quantiles(placed, node_day, _SIGNAL_QUANTILES), node_day)
+    on_nodes = look_up(trusted, node_map.dropna().distinct(), CHANNEL)
+    placed = checkpoint(on_nodes.select(*node_day, "cm_mac", "snr_min", "tx_max"))
+    volumes = placed.groupBy(*node_day).agg(*_volume())
+    return volumes.join(exact_quantiles(placed, node_day, _SIGNAL_QUANTILES), node_day)
 
 
 def errors_as_of(trusted: DataFrame, plant_map: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import is_number, present
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.schemas import ATTRIBUTES, CHANNEL, MODEM_DAY, NODE_MAP, PROFILES, STATUS, UP_CHANNELS, SourceTable
 
 _PERCENTAGES = {"scqam_utilization", "ms_utilization", "cer_max", "ccer_max"}
@@ -67,22 +68,22 @@ def orphan_counts(readings: DataFrame, lookups: Lookups) -> DataFrame:
     """
     counts = ["readings"]
 
-    def look_up(rows: DataFrame, name: str, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def count_orphans(rows: DataFrame, name: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         counts.append(name)
-        known = lookup.select(*keys).distinct().withColumn(name, F.lit(0))
-        return rows.join(known, list(keys), "left").withColumn(name, F.coalesce(name, "readings"))
+        known = table.select(*keys).distinct().withColumn(name, F.lit(0))
+        return look_up(rows, known, keys, "left").withColumn(name, F.coalesce(name, "readings"))
 
     def roll_up(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy("cmts_id", *keys).agg(*(F.sum(count).alias(count) for count in counts))
 
     rows = readings.withColumn("readings", F.lit(1))
-    rows = look_up(rows, UP_CHANNELS.name, lookups.up_channels, CHANNEL)
-    rows = look_up(rows, NODE_MAP.name, lookups.node_map, CHANNEL)
+    rows = count_orphans(rows, UP_CHANNELS.name, lookups.up_channels, CHANNEL)
+    rows = count_orphans(rows, NODE_MAP.name, lookups.node_map, CHANNEL)
     rows = roll_up(rows, *MODEM_DAY)
-    rows = look_up(rows, STATUS.name, lookups.status, MODEM_DAY)
-    rows = look_up(rows, PROFILES.name, lookups.profiles, MODEM_DAY)
+    rows = count_orphans(rows, STATUS.name, lookups.status, MODEM_DAY)
+    rows = count_orphans(rows, PROFILES.name, lookups.profiles, MODEM_DAY)
     rows = roll_up(rows, "cm_mac")
-    rows = look_up(rows, ATTRIBUTES.name, lookups.attributes.withColumnRenamed("macaddr", "cm_mac"), ["cm_mac"])
+    rows = count_orphans(rows, ATTRIBUTES.name, lookups.attributes.withColumnRenamed("macaddr", "cm_mac"), ["cm_mac"])
 
     findings = (
         F.struct(

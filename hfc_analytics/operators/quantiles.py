@@ -14,7 +14,9 @@ from hfc_analytics.session import checkpoint
 Quantiles = Mapping[str, tuple[str, float]]
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Quantiles, max_group_rows: int = 500_000) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Quantiles, max_group_rows: int = 500_000
+) -> DataFrame:
     """One row per group with the ``wanted`` quantiles, each named and given as (column, fraction).
 
     Quantiles ignore nulls and interpolate linearly. Spark's ``percentile`` holds a group's values in one task's

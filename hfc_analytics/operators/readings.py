@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.ratings import CRITICAL, GOOD, WARNING, count_categories, reading_severity
 from hfc_analytics.functions.values import number_or_null, present
+from hfc_analytics.operators.joins import prefilter
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY, READINGS
 
@@ -28,21 +29,32 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return comparable_readings(readings).distinct()
 
 
-def cloned_addresses(distinct: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """The days on which an address has more distinct readings than one modem can, with their ``row_count``."""
-    counts = distinct.where(present("cm_mac")).groupBy(*MODEM_DAY).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > rules.max_daily_readings)
+def _suspect_readings(readings: DataFrame, rules: HealthRules) -> DataFrame:
+    """Distinct readings among which are all those of the address-days over the limit.
 
+    Counting stored rows is much cheaper than removing repeats, and it clears nearly every address.
+    """
+    stored = readings.groupBy(*MODEM_DAY).count()
+    return distinct_readings(prefilter(readings, stored.where(F.col("count") > rules.max_daily_readings).drop("count")))
 
-def clone_spread(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """Cloned addresses per day, with the number of CMTS and of channels on which each appears."""
-    distinct = distinct_readings(readings.where(present("cm_mac")))
-    channel = F.when(present(*CHANNEL), F.struct(*CHANNEL))
-    return (
-        distinct.join(cloned_addresses(distinct, rules), MODEM_DAY)
-        .groupBy(*MODEM_DAY, "row_count")
-        .agg(F.count_distinct("cmts_id").alias("cmts_count"), F.count_distinct(channel).alias("channel_count"))
+
+def crowded_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """The address-days with more distinct readings than one modem can have: their number, CMTS and channels.
+
+    All but the null address are clones.
+    """
+    per_channel = _suspect_readings(readings, rules).groupBy(*MODEM_DAY, *CHANNEL).count()
+    spread = per_channel.groupBy(*MODEM_DAY).agg(
+        F.sum("count").alias("row_count"),
+        F.count_distinct("cmts_id").alias("cmts_count"),
+        F.count_if(present(*CHANNEL)).alias("channel_count"),
     )
+    return spread.where(F.col("row_count") > rules.max_daily_readings)
+
+
+def cloned_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """The ``crowded_addresses`` that are not null."""
+    return crowded_addresses(readings.where(present("cm_mac")), rules)
 
 
 def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
@@ -62,9 +74,9 @@ def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) ->
     )
 
 
-def without_clones(distinct: DataFrame, clones: DataFrame) -> DataFrame:
-    """Distinct readings less the address-days in ``clones``. Readings without an address stay."""
-    return distinct.join(clones, MODEM_DAY, "left_anti").select(*distinct.columns)
+def without_clones(readings: DataFrame, clones: DataFrame) -> DataFrame:
+    """The distinct readings outside the address-days in ``clones``. Readings without an address stay."""
+    return distinct_readings(readings.join(clones, MODEM_DAY, "left_anti"))
 
 
 def rate_channels(trusted: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Current records kept from daily rows: when a thing was first and last seen, on how many days, and its latest state."""
+"""Records kept from daily rows: when a thing was first and last seen, on how many days, and its latest state."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import number_or_null, present
-from hfc_analytics.operators.joins import join_null_safe
+from hfc_analytics.operators.joins import join_null_safe, look_up
 from hfc_analytics.operators.topology import upstream_links
 from hfc_analytics.rules import SINGLE_CARRIER_WIDTH
 from hfc_analytics.schemas import CHANNEL, MAC_DOMAIN, SERVICE_GROUP
@@ -97,11 +97,13 @@ def group_members(readings: DataFrame, up_channels: DataFrame, per: Sequence[str
     The MAC domain is the one that the reading names, whatever the configuration says about the channel.
     """
     groups = up_channels.select(*CHANNEL, "sg_id").distinct()
-    members = readings.where(F.col("cable_mac") != "").join(groups, CHANNEL)
+    members = look_up(readings.where(F.col("cable_mac") != ""), groups, CHANNEL)
     return members.select(*per, *SERVICE_GROUP, "cm_mac").distinct()
 
 
-def modem_counts(readings: DataFrame, up_channels: DataFrame, attributes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def modem_counts(
+    readings: DataFrame, up_channels: DataFrame, attributes: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Each group's modems in a snapshot, in total and by DOCSIS version, with its MAC domain's groups and modems.
 
     ``ds_modem_count`` is the sum over the domain's groups, so a modem in two of them counts twice.
@@ -110,8 +112,7 @@ def modem_counts(readings: DataFrame, up_channels: DataFrame, attributes: DataFr
         *(F.bool_or(F.col("base_capability") == version).alias(version) for version in DOCSIS_VERSIONS)
     )
     counts = (
-        group_members(readings, up_channels, per)
-        .join(versions, "cm_mac", "left")
+        look_up(group_members(readings, up_channels, per), versions, ["cm_mac"], "left")
         .groupBy(*per, *SERVICE_GROUP)
         .agg(
             F.count("cm_mac").alias("us_modem_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.functions.clock import day_of
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.graphs import connected_components, shortest_routes
+from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.time_slices import newest, window_ending
 from hfc_analytics.schemas import CHANNEL, NODE
 from hfc_analytics.session import checkpoint
@@ -55,7 +56,7 @@ def reconcile_maps(node_map: DataFrame, plant_map: DataFrame) -> DataFrame:
     links = sides.groupBy(*_LINK).agg(found_in.alias("found_in"), F.max(_CONFIRMED).alias(_CONFIRMED))
     channels = plant.groupBy(*CHANNEL).agg(F.max(_CONFIRMED).alias("channel_confirmed"))
     superseded = F.coalesce(F.col(_CONFIRMED) < F.col("channel_confirmed"), F.lit(False))
-    return links.join(channels, CHANNEL, "left").select(*links.columns, superseded.alias("superseded"))
+    return look_up(links, channels, CHANNEL, "left").select(*links.columns, superseded.alias("superseded"))
 
 
 def link_validity(plant_map: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def plant_segments(node_map: DataFrame) -> DataFrame:
     links = node_map.dropna()
     # Tying each node to its channel's first node connects the same nodes as all pairs would.
     anchors = links.groupBy(*CHANNEL).agg(F.min("fiber_node").alias("b"))
-    edges = links.join(anchors, CHANNEL).select(F.col("fiber_node").alias("a"), "b")
+    edges = look_up(links, anchors, CHANNEL).select(F.col("fiber_node").alias("a"), "b")
     components = connected_components(edges).withColumnRenamed("vertex", "fiber_node")
     nodes = links.select("fiber_node").distinct().join(components, "fiber_node", "left")
     nodes = checkpoint(nodes.withColumn("component", F.coalesce("component", "fiber_node")))
@@ -82,9 +83,9 @@ def plant_segments(node_map: DataFrame) -> DataFrame:
     members = nodes.groupBy("component").agg(
         F.min("fiber_node").alias("segment_id"), F.count("*").alias("segment_nodes")
     )
-    channels = anchors.join(nodes.toDF("b", "component"), "b").groupBy("component")
+    channels = look_up(anchors, nodes.toDF("b", "component"), ["b"]).groupBy("component")
     reach = channels.agg(F.count("*").alias("segment_channels"), F.count_distinct("cmts_id").alias("segment_cmts"))
-    return nodes.join(members.join(reach, "component"), "component").drop("component")
+    return look_up(nodes, members.join(reach, "component"), ["component"]).drop("component")
 
 
 def trace_lineage(plant_map: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def trace_lineage(plant_map: DataFrame) -> DataFrame:
     links = checkpoint(upstream_links(plant_map).dropna().distinct())
     refreshes = links.groupBy("cmts_id").agg(F.max(_CONFIRMED).alias("refreshed"))
     is_current = F.bool_or(F.col(_CONFIRMED) == F.col("refreshed"))
-    names = checkpoint(links.join(refreshes, "cmts_id").groupBy("fiber_node").agg(is_current.alias("current")))
+    names = checkpoint(look_up(links, refreshes, ["cmts_id"]).groupBy("fiber_node").agg(is_current.alias("current")))
 
-    routes = shortest_routes(_succession_steps(links.join(names, "fiber_node"))).select(
+    routes = shortest_routes(_succession_steps(look_up(links, names, ["fiber_node"]))).select(
         F.col("source.name").alias("old_node"), F.col("target.name").alias("current_node"), "hops"
     )
     retired = names.where(~F.col("current")).select(F.col("fiber_node").alias("old_node"))
@@ -121,7 +122,7 @@ def _succession_steps(links: DataFrame) -> DataFrame:
     junction = vertex(F.lit(None), F.to_json(F.array(*(F.col(key).cast("string") for key in moment))))
     crowded = F.col("count") > _MAX_DIRECT_SUCCESSORS
     previous = F.lag(_CONFIRMED).over(Window.partitionBy(*CHANNEL).orderBy(_CONFIRMED))
-    successors = links.join(links.groupBy(*moment).count().withColumn("previous", previous), moment)
+    successors = look_up(links, links.groupBy(*moment).count().withColumn("previous", previous), moment)
 
     entries = successors.select(
         *CHANNEL,
@@ -129,7 +130,7 @@ def _succession_steps(links: DataFrame) -> DataFrame:
         F.when(crowded, junction).otherwise(name).alias("entry"),
         (F.col("current") & ~crowded).alias("final"),
     ).distinct()
-    handovers = links.where(~F.col("current")).join(entries, moment)
+    handovers = look_up(links.where(~F.col("current")), entries, moment)
     return steps(handovers, name, F.col("entry"), 1, F.col("final")).union(
         steps(successors.where(crowded), junction, name, 0, F.col("current"))
     )

@@ -78,7 +78,9 @@ WITH speeds AS (
     WHERE channel_name IS NOT NULL AND width > 0
     GROUP BY ALL
 ), peaks AS (
-    SELECT cmts_id, cable_mac, CAST(hour_start AS DATE) AS ptime, max(peak) AS peak_util FROM ({DOWN_PEAKS}) GROUP BY ALL
+    SELECT cmts_id, cable_mac, CAST(hour_start AS DATE) AS ptime, max(peak) AS peak_util
+    FROM ({DOWN_PEAKS})
+    GROUP BY ALL
 )
 SELECT sold.*, coalesce(hz, 0) AS spectrum_hz, sold_bps / hz AS sold_bps_per_hz, peak_util
 FROM sold LEFT JOIN spectrum USING (cmts_id, cable_mac) LEFT JOIN peaks USING (cmts_id, cable_mac, ptime)
@@ -90,7 +92,9 @@ WITH shares AS (
     FROM ({TRUSTED_READINGS}) JOIN ({GROUP_CHANNELS}) USING (cmts_id, channel_name)
     GROUP BY ALL
 ), peaks AS (
-    SELECT cmts_id, cable_mac, sg_id, CAST(hour_start AS DATE) AS ptime, max(peak) AS peak FROM ({UP_PEAKS}) GROUP BY ALL
+    SELECT cmts_id, cable_mac, sg_id, CAST(hour_start AS DATE) AS ptime, max(peak) AS peak
+    FROM ({UP_PEAKS})
+    GROUP BY ALL
 ), centred AS (
     SELECT *, peak - avg(peak) OVER g AS x, share - avg(share) OVER g AS y
     FROM shares NATURAL JOIN peaks

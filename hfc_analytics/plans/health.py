@@ -2,14 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.operators import modems, nodes, records
 from hfc_analytics.operators.documents import HEALTH_LAYOUT, health_documents
 from hfc_analytics.operators.health_metrics import run_metrics
-from hfc_analytics.operators.readings import distinct_readings
 from hfc_analytics.operators.time_slices import between_days, days_in, on_days
 from hfc_analytics.operators.topology import inconsistent_nodes
 from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
@@ -21,6 +19,7 @@ from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.merge_table import MergeTable
 from hfc_analytics.sinks.parquet_tables import DayTable, write_parquet
+from hfc_analytics.sinks.progress import unfinished_steps
 from hfc_analytics.sinks.receivers import Receiver
 from hfc_analytics.sinks.search_index import publish
 from hfc_analytics.sources.tables import Source, read_tables
@@ -56,7 +55,7 @@ def node_health_daily(
     folder = f"{output_folder(spark, output)}/{day}"
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     readings, status = on_days(readings, [day]), on_days(status, [day])
-    addresses = checkpoint(modems.summarize_addresses(distinct_readings(readings), rules))
+    addresses = checkpoint(modems.summarize_addresses(readings, rules))
     classified = checkpoint(modems.classify(addresses, status, rules))
 
     def publish_ranking() -> DataFrame:
@@ -98,15 +97,13 @@ def node_health_backfill(
     """Rank the nodes for a range of days, by default all, into the table ``output/node_rankings``, split by day.
 
     Days are computed ``days_per_step`` at a time in one plan, and appear whole or not at all. A rerun replaces the
-    days in its range; with ``resume`` it does only those that are not stored yet. Returns the whole table.
+    days in its range; with ``resume`` it skips those that the last run finished. Returns the whole table.
     """
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    table = DayTable(spark, f"{output_folder(spark, output)}/node_rankings", nodes.RANKING_SCHEMA, "ptime")
-    span = DayRange.of(first_day, last_day)
-    with_readings = set(days_in(between_days(readings, span), "ptime"))
-    stored = {day for day in table.days() if day in span}
-    pending = with_readings - stored if resume else with_readings | stored
-    for days in batched(sorted(pending), days_per_step):
+    folder, span = output_folder(spark, output), DayRange.of(first_day, last_day)
+    table = DayTable(spark, f"{folder}/node_rankings", nodes.RANKING_SCHEMA, "ptime")
+    wanted = [*days_in(between_days(readings, span), "ptime"), *(day for day in table.days() if day in span)]
+    for days in unfinished_steps(spark, f"{folder}/node_rankings_progress", wanted, days_per_step, resume):
         classified = modems.classify_readings(on_days(readings, days), on_days(status, days), rules)
         table.replace_days(nodes.rank(classified, node_map, rules), days)
         log.info("Ranked the nodes from %s to %s", days[0], days[-1])
@@ -138,5 +135,5 @@ def node_health_upsert(
 def health_run_metrics(spark: SparkSession, source: Source, *, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Account for each day's health run: rows read, clones removed, and modems that lack a status or a node."""
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    addresses = checkpoint(modems.summarize_addresses(distinct_readings(readings), rules))
+    addresses = checkpoint(modems.summarize_addresses(readings, rules))
     return run_metrics(readings, addresses, status, modems.classify(addresses, status, rules), node_map, rules)

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hfc_analytics.operators import modem_history, modems
-from hfc_analytics.operators.readings import clone_spread, distinct_readings, rate_channels, trusted_readings
+from hfc_analytics.operators.readings import cloned_addresses, rate_channels, trusted_readings
 from hfc_analytics.schemas import NODE_MAP, READINGS, STATUS
 from hfc_analytics.sources.tables import Source, read_table, read_tables
 
 
 def cloned_modems(spark: SparkSession, source: Source) -> DataFrame:
     """List the addresses with more readings in a day than one modem can have, and how widely each is spread."""
-    return clone_spread(read_table(spark, source, READINGS))
+    return cloned_addresses(read_table(spark, source, READINGS))
 
 
 def channel_status_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,8 +21,7 @@ def channel_status_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def modem_day_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce each modem's readings to one row a day: worst status, partial service, channel and transmit power."""
-    distinct = distinct_readings(read_table(spark, source, READINGS))
-    return modems.describe_modem_days(modems.summarize_addresses(distinct))
+    return modems.describe_modem_days(modems.summarize_addresses(read_table(spark, source, READINGS)))
 
 
 def modem_classification(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,7 +38,7 @@ def modem_node_mapping(spark: SparkSession, source: Source) -> DataFrame:
 def unranked_modems(spark: SparkSession, source: Source) -> DataFrame:
     """List the addresses that have readings but count in no node's score: cloned, without status or without a node."""
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    return modems.explain_unranked(modems.summarize_addresses(distinct_readings(readings)), status, node_map)
+    return modems.explain_unranked(modems.summarize_addresses(readings), status, node_map)
 
 
 def category_histogram(spark: SparkSession, source: Source) -> DataFrame:

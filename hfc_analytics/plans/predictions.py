@@ -79,7 +79,9 @@ def utilization_forecast(
     return forecast_peaks(hourly_peaks(samples.where(is_past), MAC_DOMAIN), start, hours).join(actual, key, "left")
 
 
-def load_shape_clusters(spark: SparkSession, source: Source, *, clusters: int = 4, output: str | None = None) -> DataFrame:
+def load_shape_clusters(
+    spark: SparkSession, source: Source, *, clusters: int = 4, output: str | None = None
+) -> DataFrame:
     """Cluster the service groups by the shape of their daily load, to plan maintenance and tell homes from offices.
 
     The clusters' mean shapes are written to ``output/load_shape_centres``. Returns each group's cluster.

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,9 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The caller's output folder, or a new one in the shared folder."""
-    return str(output).rstrip("/") if output else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one in the shared folder."""
+    return str(output).rstrip("/") if output else new_folder(spark)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

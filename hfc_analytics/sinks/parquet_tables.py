@@ -1,10 +1,10 @@
 """Plain Parquet tables, which any engine can read: written whole, or split into one folder per day."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from hfc_analytics.filesystem import Location
@@ -23,15 +23,20 @@ def _split_writer(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrameWr
     return rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns)
 
 
-def overwrite_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> set:
-    """Replace the folders that ``rows`` fall in, leave the others, and return the first column's written values.
+def replace_folders(rows: DataFrame, path: str, folder_columns: Sequence[str], folders: Iterable[str]) -> None:
+    """Replace the folders under ``path`` that ``rows`` fall in, and leave those of ``folders`` that get none empty.
 
     Spark stages the files and moves each folder into place only when all tasks have succeeded.
     """
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(folder_columns[0]).alias("values"))
-    _split_writer(observed, folder_columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return set(written.get.get("values", ()))
+    spark = rows.sparkSession
+    files_before = {folder: Location(spark, folder).names() for folder in folders}
+    _split_writer(rows, folder_columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    for folder, files in files_before.items():
+        # Every write names its files afresh, so an unchanged listing shows that a folder got no rows.
+        if not files:
+            Location(spark, folder).make_folder()
+        elif files == Location(spark, folder).names():
+            write_parquet(rows.drop(*folder_columns).limit(0), folder)
 
 
 class DayTable:
@@ -58,14 +63,8 @@ class DayTable:
         return reader.parquet(*map(self._folder, sorted(wanted))).select(*self._schema.names)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of ``days``. A day without rows becomes empty."""
-        written = overwrite_folders(rows.select(*self._schema.names), self._path, [self._day_column])
-        for day in set(days) - written:
-            folder = Location(self._spark, self._folder(day))
-            if folder.exists():
-                write_parquet(self.read([]).drop(self._day_column), self._folder(day))
-            else:
-                folder.make_folder()
+        """Replace the days that ``rows`` fall in. Those of ``days`` that get no rows become empty."""
+        replace_folders(rows.select(*self._schema.names), self._path, [self._day_column], map(self._folder, days))
 
     def missing(self, rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
         """Those of ``rows`` that are not stored yet, judged by ``identity`` or else by all columns."""
@@ -76,7 +75,10 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their days."""
-        _split_writer(rows.select(*self._schema.names), [self._day_column]).parquet(self._path, mode="append")
+        writer = _split_writer(rows.select(*self._schema.names), [self._day_column])
+        # Appends normally share one staging folder, so this one would also commit what a killed one left there.
+        own_staging = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        own_staging.parquet(self._path, mode="append")
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
         """Add the distinct ``rows`` that are not stored yet. Repeating it, even after a crash, doubles nothing."""

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hfc_analytics.periods import DAY, Period, TimeLike, as_date
+from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
 from hfc_analytics.schemas import SourceTable
 
 
@@ -23,30 +25,24 @@ class Database:
     table_names: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 8
 
-    def read(self, spark: SparkSession, table: SourceTable, **options: str) -> DataFrame:
-        """A checked table. Later filters on literals and choices of columns run in the database."""
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+    def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
+        """A checked table over one connection. Later filters on literals and choices of columns run in the database."""
         name = self.table_names.get(table.name, table.name.upper())
-        return table.conform(spark.read.jdbc(self.url, name, properties={**defaults, **self.options, **options}))
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return table.conform(spark.read.jdbc(self.url, name, properties=options))
 
     def read_dates(self, spark: SparkSession, table: SourceTable, first: TimeLike, last: TimeLike) -> DataFrame:
         """A fact table's rows from the date ``first`` to the date ``last``, read over several connections.
 
-        Each connection asks for its own share of the dates, and no row outside the range leaves the database.
+        Each connection asks for its own stretch of the dates, and no row outside the range leaves the database.
         """
         column = next((name for name in ("ptime", "start_time") if name in table.columns), None)
         if column is None:
             raise ValueError(f"Table {table.name} is not dated")
-        dates = Period.of(as_date(first), as_date(last))
-        start, stop = dates.start, dates.end + DAY
-        kind = table.columns[column]
-        lower, upper = (str(bound.date() if kind == "date" else bound) for bound in (start, stop))
-        rows = self.read(
-            spark,
-            table,
-            partitionColumn=column,
-            lowerBound=lower,
-            upperBound=upper,
-            numPartitions=str(min(self.max_connections, (stop - start).days)),
-        )
-        return rows.where((F.col(column) >= F.lit(lower).cast(kind)) & (F.col(column) < F.lit(upper).cast(kind)))
+        dates = DayRange(as_date(first), as_date(last))
+        days = (dates.last - dates.first).days + 1
+        connections = min(self.max_connections, days)
+        cuts = [dates.first + DAY * (days * number // connections) for number in range(connections + 1)]
+        bounds = [F.lit(cut).cast(table.columns[column]) for cut in cuts]
+        rows, time = self.read(spark, table), F.col(column)
+        return reduce(DataFrame.union, (rows.where((time >= low) & (time < high)) for low, high in pairwise(bounds)))

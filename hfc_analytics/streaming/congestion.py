@@ -52,9 +52,8 @@ def congestion_alert_stream(
         times = hot.select(*MAC_DOMAIN, "start_time", day_of("start_time").alias("sample_date")).distinct()
         with first_sight(counted, times) as new_times:
             if alerts.progress().get("batch") != number:
-                reachable = [day for day in alerts.days() if days[0] - day <= DAY]
-                merged = live.merge_alerts(alerts.read(reachable), live.alert_pieces(hot, new_times))
-                alerts.replace(merged, reachable, {"batch": number})
+                reachable = {*days, *(day for day in alerts.days() if days[0] - day <= DAY)}
+                alerts.merge(live.alert_pieces(hot, new_times), live.merge_alerts, {"batch": number}, reachable)
 
     stream = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch)
     run_stream(hot_samples(stream, MAC_DOMAIN, threshold), update, folder, pace)

@@ -1,18 +1,28 @@
-"""Streams of modem readings: clone alerts, and node rankings that follow late readings."""
+"""Streams of modem readings: clone alerts, and node rankings that follow late readings.
+
+Neither keeps the readings. Their memory is one small summary per address and day, which a repeated reading, and so a
+replayed batch, cannot change.
+"""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators import modems, nodes
-from hfc_analytics.operators.readings import cloned_addresses, comparable_readings
 from hfc_analytics.operators.time_slices import days_in, on_days
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import MODEM_DAY, NODE_MAP, READINGS, STATUS
 from hfc_analytics.session import output_folder
+from hfc_analytics.sinks.merge_table import MergeTable
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import read_tables, stream_table
 from hfc_analytics.streaming.runner import CATCH_UP, Pace, run_stream
 
+_ALERT_SCHEMA = "ptime date, cm_mac string"
+_FINGERPRINT_SCHEMA = f"{_ALERT_SCHEMA}, fingerprints binary"
+_SUMMARY_SCHEMA = f"{_FINGERPRINT_SCHEMA}, worst_reading int, in_partial_service boolean, channel_name string"
 _RANKING_SCHEMA = (
     "ptime date, fiber_node string, cmts_id string, good bigint, warning bigint, critical bigint, offline bigint, "
     "total_modems bigint, health_score double, attention_priority bigint"
@@ -20,7 +30,14 @@ _RANKING_SCHEMA = (
 
 
 def _reading_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return comparable_readings(stream_table(spark, source, READINGS, pace.files_per_batch)).where(present("cm_mac"))
+    return stream_table(spark, source, READINGS, pace.files_per_batch).where(present(*MODEM_DAY))
+
+
+def _remember(addresses: MergeTable, batch: DataFrame, rules: HealthRules) -> list[date]:
+    """Fold a batch of readings into the stored summaries, and return the days that it touched."""
+    days = days_in(batch, "ptime")
+    addresses.merge(modems.summarize_addresses(batch, rules), partial(modems.merge_addresses, rules=rules), days=days)
+    return days
 
 
 def clone_alert_stream(
@@ -36,15 +53,14 @@ def clone_alert_stream(
     Alerts are appended to ``output/clone_alerts/alerts``. Returns all alerts.
     """
     folder = f"{output_folder(spark, output)}/clone_alerts"
-    stream = _reading_stream(spark, source, pace)
-    seen = DayTable(spark, f"{folder}/readings", stream.schema, "ptime")
-    alerts = DayTable(spark, f"{folder}/alerts", "ptime date, cm_mac string", "ptime")
+    addresses = MergeTable(spark, f"{folder}/addresses", _FINGERPRINT_SCHEMA, split_by="ptime")
+    alerts = DayTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "ptime")
 
     def update(batch: DataFrame, _: int) -> None:
-        seen.append_missing(batch.distinct())
-        alerts.append_missing(cloned_addresses(seen.read(days_in(batch, "ptime")), rules).select(*MODEM_DAY))
+        days = _remember(addresses, batch, rules)
+        alerts.append_missing(addresses.read(days).where(modems.is_crowded(rules)).select(*MODEM_DAY))
 
-    run_stream(stream, update, folder, pace)
+    run_stream(_reading_stream(spark, source, pace), update, folder, pace)
     return alerts.read()
 
 
@@ -63,16 +79,14 @@ def node_health_stream(
     leaves all other days alone. Returns all rankings.
     """
     folder = f"{output_folder(spark, output)}/live_health"
-    stream = _reading_stream(spark, source, pace)
-    seen = DayTable(spark, f"{folder}/readings", stream.schema, "ptime")
+    addresses = MergeTable(spark, f"{folder}/addresses", _SUMMARY_SCHEMA, split_by="ptime")
     rankings = DayTable(spark, f"{folder}/rankings", _RANKING_SCHEMA, "ptime")
 
     def update(batch: DataFrame, _: int) -> None:
-        seen.append_missing(batch.distinct())
-        days = days_in(batch, "ptime")
+        days = _remember(addresses, batch, rules)
         status, node_map = read_tables(spark, source, STATUS, NODE_MAP)
-        classified = modems.classify(modems.summarize_addresses(seen.read(days), rules), on_days(status, days), rules)
+        classified = modems.classify(addresses.read(days), on_days(status, days), rules)
         rankings.replace_days(nodes.rank(classified, node_map, rules), days)
 
-    run_stream(stream, update, folder, pace)
+    run_stream(_reading_stream(spark, source, pace), update, folder, pace)
     return rankings.read()
