@@ -1,19 +1,27 @@
 """Helpers for building small source folders and for comparing results."""
 
-import importlib
+import csv
+import importlib.util
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.catalog import JOBS
-from hfc_analytics.schemas import DATABASE_TABLES, FEED_LINES, SourceTable
+from hfc_analytics.schemas import DATABASE_TABLES, FEED_LINES, READINGS, SourceTable
 
 ALL_TABLES = (*DATABASE_TABLES, FEED_LINES)
 NAN, INF = math.nan, math.inf
@@ -38,17 +46,31 @@ def jan(day: int, time: str | None = None) -> date | datetime:
     return date(2024, 1, day) if time is None else datetime.fromisoformat(f"2024-01-{day:02d} {time}")
 
 
-def write_file(path: Path, table: SourceTable, rows: Iterable[Sequence]) -> None:
-    """Write rows of a source table as one Parquet file."""
+def reading(cm_mac: str | None, **values: object) -> tuple:
+    """A healthy reading of 30 January on channel ``us1`` of CMTS ``c``, but for the given values."""
+    healthy = (jan(30), "path", "c", "m", cm_mac, "us1", 0.0, 0.0, 35.0, 44.0, "none(0)")
+    return tuple((dict(zip(READINGS.columns, healthy, strict=True)) | values).values())
+
+
+def _arrow_table(table: SourceTable, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, schema: SourceTable | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame with the columns of a source table or of DDL text."""
+    table = SourceTable("", schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(table, rows), table.ddl)
 
 
 def add_rows(folder: Path | str, table: SourceTable, rows: Iterable[Sequence]) -> None:
     """Let one more file of a table arrive in a source folder."""
     table_folder = Path(folder) / f"{table.name}.parquet"
-    write_file(table_folder / f"part-{len(list(table_folder.glob('*'))):03d}.parquet", table, rows)
+    table_folder.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(os.listdir(table_folder)):03d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow_table(table, rows), table_folder / f"_{name}")
+    (table_folder / f"_{name}").rename(table_folder / name)
 
 
 def make_source(folder: Path, contents: Mapping[SourceTable, Iterable[Sequence]]) -> str:
@@ -58,6 +80,80 @@ def make_source(folder: Path, contents: Mapping[SourceTable, Iterable[Sequence]]
     return str(folder)
 
 
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV data set in file order, as a reader without Spark sees them."""
+    records = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def bulk_pairs(folder: Path) -> list[tuple[dict, dict]]:
+    """The target and the document of each action in a folder of bulk files, which must all be well formed."""
+    pairs = []
+    for path in sorted(folder.glob("part-*")):
+        *lines, after_last_line_feed = path.read_bytes().split(b"\n")
+        assert not after_last_line_feed
+        parsed = [json.loads(line) for line in lines]
+        pairs += [(action["index"], document) for action, document in zip(parsed[::2], parsed[1::2], strict=True)]
+    return pairs
+
+
+def data_files(folder: Path) -> set[Path]:
+    """All data files below a folder. Spark names new files afresh, so an equal set means nothing was rewritten."""
+    return set(folder.rglob("part-*"))
+
+
+def recording_receiver(folder: Path, failures: int = 0, status: int = 201) -> Callable[[bytes, float], dict]:
+    """A receiver that keeps each request as a bulk file, fails its first requests, and gives documents a status."""
+    folder.mkdir(parents=True, exist_ok=True)
+
+    def receive(body: bytes, timeout: float) -> dict:
+        (folder / f"part-{uuid.uuid4().hex}-timeout-{timeout:g}").write_bytes(body)
+        if len(os.listdir(folder)) <= failures:
+            raise ConnectionError("The search cluster is away")
+        return {"items": [{"index": {"status": status}}] * (body.count(b"\n") // 2)}
+
+    return receive
+
+
+@contextmanager
+def crash_at(owner: object, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a crash just before, or just ``after``, the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def crashing(*arguments: object, **options: object) -> object:
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise RuntimeError("crash for the test")
+
+    with patch.object(owner, method, crashing), pytest.raises(Exception, match="crash for the test"):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def specification(job: str) -> str | None:
     """The SQL that states a job's result, if SQL can."""
     module = f"{JOBS[job].__module__}_sql"
