@@ -21,6 +21,7 @@ from hfc_analytics.plans import (
     subscribers,
 )
 from hfc_analytics.streaming import congestion as congestion_streams
+from hfc_analytics.streaming import feed as feed_streams
 from hfc_analytics.streaming import health as health_streams
 from hfc_analytics.streaming import utilization as utilization_streams
 
@@ -38,6 +39,7 @@ _MODULES = (
     congestion,
     predictions,
     field_work,
+    feed_streams,
     utilization_streams,
     congestion_streams,
     health_streams,

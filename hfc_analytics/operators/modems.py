@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.functions.ratings import category_name, in_partial_service, modem_severity, reading_severity
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import join_null_safe
-from hfc_analytics.operators.readings import comparable_readings
+from hfc_analytics.operators.readings import fingerprinted_readings
 from hfc_analytics.rules import DEFAULT_RULES, FULL_SERVICE, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
@@ -35,17 +35,8 @@ def summarize_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES)
     sketch, which holds them all up to a size beyond the limit and then stops growing. Every task reduces an address
     to one small row, however many readings it has, and only those rows are shuffled.
     """
-    comparable = comparable_readings(readings)
-    values = [F.col(name) for name in comparable.columns if name not in MODEM_DAY]
-    # The hash skips nulls, so it must also be told where they are.
-    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
-    rated = comparable.withColumns(
-        {
-            "fingerprint": fingerprint,
-            "worst_reading": reading_severity(rules),
-            "in_partial_service": in_partial_service(),
-        }
-    )
+    ratings = {"worst_reading": reading_severity(rules), "in_partial_service": in_partial_service()}
+    rated = fingerprinted_readings(readings).withColumns(ratings)
     fingerprints = F.theta_sketch_agg("fingerprint", _log_sketch_size(rules)).alias("fingerprints")
     return rated.groupBy(*MODEM_DAY).agg(fingerprints, *(pick(name).alias(name) for name, pick in _EXTREMES.items()))
 

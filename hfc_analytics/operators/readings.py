@@ -1,7 +1,7 @@
 """Cleaning the modems' channel readings: repeated rows and cloned addresses.
 
-One cloned address can hold a large share of all readings. Repeats are removed by shuffling on the whole row, which
-spreads such an address over all tasks, and whatever then goes by address is reduced before it is shuffled.
+One cloned address, or even one repeated reading, can hold a large share of all rows. So whatever goes by address is
+first cut down inside each task, and only then shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +24,14 @@ def comparable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(present("ptime")).select(*columns)
 
 
+def fingerprinted_readings(readings: DataFrame) -> DataFrame:
+    """Comparable readings with a 64-bit ``fingerprint`` that tells apart those of one address and day."""
+    comparable = comparable_readings(readings)
+    values = [F.col(name) for name in comparable.columns if name not in MODEM_DAY]
+    # The hash skips nulls, so it must also be told where they are.
+    return comparable.withColumn("fingerprint", F.xxhash64(*values, *(value.isNull() for value in values)))
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each dated reading once."""
     return comparable_readings(readings).distinct()
@@ -57,20 +65,31 @@ def cloned_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) ->
     return crowded_addresses(readings.where(present("cm_mac")), rules)
 
 
-def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct readings of addresses that are not cloned on their day.
+def _has_mass_copies(fingerprinted: DataFrame, copies: int) -> bool:
+    """Whether some reading seems to be stored more than ``copies`` times. This picks a plan, never a result."""
+    fraction = min(1.0, 100 / copies)
+    probed = fingerprinted.sample(fraction, seed=0).groupBy(*MODEM_DAY, "fingerprint").count()
+    return not probed.where(F.col("count") > fraction * copies).isEmpty()
+
+
+def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES, max_copies: int = 100_000) -> DataFrame:
+    """The distinct readings of addresses that are not cloned on their day, normally in one shuffle.
 
-    One reading beyond the limit proves a clone. Spark applies the row-number filter in each task before the shuffle,
-    so even a mass clone sends only that many rows per task, and genuine modems keep all of theirs.
+    One distinct reading beyond the limit proves a clone. Spark applies the filter on the rank in each task before the
+    shuffle, so even a mass clone sends only that many readings per task. Exact copies share a rank and would all be
+    sent, so if one reading has more than ``max_copies``, repeats are removed first.
     """
-    address_day = Window.partitionBy(*MODEM_DAY)
+    rows = fingerprinted_readings(readings.where(present("cm_mac")))
+    if _has_mass_copies(rows, max_copies):
+        rows = rows.distinct()
+    in_order = Window.partitionBy(*MODEM_DAY).orderBy("fingerprint")
+    whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        distinct_readings(readings.where(present("cm_mac")))
-        .withColumn("position", F.row_number().over(address_day.orderBy("cm_mac")))
-        .where(F.col("position") <= rules.max_daily_readings + 1)
-        .withColumn("row_count", F.count("*").over(address_day))
-        .where(F.col("row_count") <= rules.max_daily_readings)
-        .drop("position", "row_count")
+        rows.withColumn("rank", F.dense_rank().over(in_order))
+        .where(F.col("rank") <= rules.max_daily_readings + 1)
+        .withColumns({"last_rank": F.max("rank").over(whole_day), "rank_before": F.lag("rank", 1, 0).over(in_order)})
+        .where((F.col("last_rank") <= rules.max_daily_readings) & (F.col("rank") > F.col("rank_before")))
+        .drop("fingerprint", "rank", "last_rank", "rank_before")
     )
 
 

@@ -12,7 +12,7 @@ from hfc_analytics.functions.values import number_or_null, present
 from hfc_analytics.operators.joins import join_null_safe, look_up
 from hfc_analytics.operators.topology import upstream_links
 from hfc_analytics.rules import SINGLE_CARRIER_WIDTH
-from hfc_analytics.schemas import CHANNEL, MAC_DOMAIN, SERVICE_GROUP
+from hfc_analytics.schemas import CHANNEL, MAC_DOMAIN, NODE, SERVICE_GROUP
 
 # The base_capability values that capacity reports count separately.
 DOCSIS_VERSIONS = ("docsis20", "docsis30", "docsis31")
@@ -127,3 +127,19 @@ def modem_counts(
 def reference_channels(readings: DataFrame) -> DataFrame:
     """Each address's smallest channel name, as ``ref_chan``, in every MAC domain where it was seen."""
     return readings.groupBy(*MAC_DOMAIN, "cm_mac").agg(F.min("channel_name").alias("ref_chan"))
+
+
+def modems_per_node(references: DataFrame, links: DataFrame) -> DataFrame:
+    """Count each linked node's modems by their reference channels; a node without any has zeros.
+
+    A channel does not say behind which of its nodes a modem is, so the modem counts in all of them.
+    ``exclusive_modems`` are those on a channel that feeds this node alone.
+    """
+    channel = ["cmts_id", "ref_chan"]
+    links = links.dropna().distinct()
+    fed = look_up(links, links.groupBy(*channel).agg((F.count("*") == 1).alias("exclusive")), channel)
+    placed = look_up(references.select("cm_mac", *channel), fed, channel).unionByName(fed, allowMissingColumns=True)
+    members = placed.groupBy(*NODE, "cm_mac").agg(F.bool_or("exclusive").alias("exclusive"))
+    return members.groupBy(*NODE).agg(
+        F.count("cm_mac").alias("modems"), F.count_if(present("cm_mac") & F.col("exclusive")).alias("exclusive_modems")
+    )

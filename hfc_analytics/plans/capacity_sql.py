@@ -53,3 +53,17 @@ SELECT hub_id, cmts_id, cable_mac, sg_id, ds_hub_id, fiber_node,
        {" + ".join(f"CAST(d.{figure} IS NULL AS BIGINT)" for figure in FILLABLE_FIGURES)} AS filled_count
 FROM ({CAPACITY_REPORT_WEEKLY}) d
 """
+
+UNREPORTED_SERVICE_GROUPS = f"""
+WITH configured AS (SELECT cmts_id, cable_mac, sg_id FROM up_channel_config),
+sampled AS (SELECT cmts_id, cable_mac, sg_id FROM ({extracts_sql.UPSTREAM_UTILIZATION})),
+placed AS (SELECT cmts_id, cable_mac, sg_id FROM ({extracts_sql.SERVICE_GROUP_TOPOLOGY}) WHERE fiber_node IS NOT NULL),
+reported AS (SELECT cmts_id, cable_mac, sg_id FROM ({CAPACITY_REPORT_WEEKLY}))
+SELECT *, 'no_samples' AS reason FROM (FROM configured EXCEPT FROM sampled)
+UNION ALL
+SELECT *, 'not_configured' FROM (FROM sampled EXCEPT FROM configured)
+UNION ALL
+SELECT *, 'no_node' FROM ((FROM sampled INTERSECT FROM configured) EXCEPT FROM placed)
+UNION ALL
+SELECT *, 'oversized_figures' FROM ((FROM sampled INTERSECT FROM placed) EXCEPT FROM reported)
+"""

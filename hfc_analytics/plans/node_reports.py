@@ -6,7 +6,9 @@ from hfc_analytics.operators import node_history, node_readings, nodes
 from hfc_analytics.operators.congestion import health_beside_load
 from hfc_analytics.operators.modems import classify_readings
 from hfc_analytics.operators.readings import trusted_readings
-from hfc_analytics.operators.time_slices import on_days
+from hfc_analytics.operators.service_groups import modems_per_node, reference_channels
+from hfc_analytics.operators.time_slices import on_days, snapshot_as_of
+from hfc_analytics.operators.topology import current_links
 from hfc_analytics.periods import DAY, TimeLike, as_date
 from hfc_analytics.plans import defaults, extracts
 from hfc_analytics.schemas import NODE_MAP, PLANT_MAP, READINGS, STATUS, UP_CHANNELS
@@ -45,6 +47,12 @@ def node_errors_as_of(spark: SparkSession, source: Source) -> DataFrame:
     return node_readings.errors_as_of(trusted_readings(readings), plant_map)
 
 
+def physical_node_modems(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the newest snapshot's modems on each current physical node, where capacity reports name one per group."""
+    readings, plant_map = read_tables(spark, source, READINGS, PLANT_MAP)
+    return modems_per_node(reference_channels(snapshot_as_of(readings)), current_links(plant_map))
+
+
 def node_health_with_load(
     spark: SparkSession,
     source: Source,

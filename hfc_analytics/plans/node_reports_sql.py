@@ -1,7 +1,7 @@
 """The reports of ``node_reports`` in DuckDB SQL."""
 
 from hfc_analytics.plans.common_sql import GROUP_CHANNELS, TRUSTED_READINGS
-from hfc_analytics.plans.extracts_sql import DOWNSTREAM_UTILIZATION, UPSTREAM_UTILIZATION
+from hfc_analytics.plans.extracts_sql import CURRENT_CHANNEL_NODES, DOWNSTREAM_UTILIZATION, UPSTREAM_UTILIZATION
 from hfc_analytics.plans.health_sql import NODE_HEALTH_BACKFILL, NODE_HEALTH_DAILY
 
 NODE_HEALTH_TREND = f"""
@@ -60,6 +60,22 @@ FROM kept LEFT JOIN fed USING (ptime, cmts_id, channel_name)
 GROUP BY ALL
 """
 
+PHYSICAL_NODE_MODEMS = f"""
+WITH links AS (
+    SELECT *, count(DISTINCT fiber_node) OVER (PARTITION BY cmts_id, ref_chan) AS nodes
+    FROM ({CURRENT_CHANNEL_NODES})
+    WHERE COLUMNS(*) IS NOT NULL
+), modems AS (
+    SELECT cmts_id, cable_mac, cm_mac, min(channel_name) AS ref_chan
+    FROM (FROM cm_scq_up_day_facts QUALIFY ptime = max(ptime) OVER ())
+    GROUP BY ALL
+)
+SELECT fiber_node, cmts_id, count(DISTINCT cm_mac) AS modems,
+       count(DISTINCT cm_mac) FILTER (nodes = 1) AS exclusive_modems
+FROM links LEFT JOIN modems USING (cmts_id, ref_chan)
+GROUP BY ALL
+"""
+
 NODE_HEALTH_WITH_LOAD = f"""
 WITH serving AS (
     SELECT fiber_node, cmts_id, cable_mac, sg_id

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from hfc_analytics.sinks.parquet_tables import DayTable
 
@@ -18,7 +19,7 @@ class Pace:
     """
 
     poll_seconds: float | None = None
-    files_per_batch: int | None = 1000
+    files_per_batch: int | None = None
 
 
 CATCH_UP = Pace()
@@ -26,7 +27,12 @@ CATCH_UP = Pace()
 
 def run_stream(stream: DataFrame, step: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
     """Call ``step`` with each batch and its number, keeping Spark's record of finished batches in ``folder``."""
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{folder}/progress")
+    run_writer(stream.writeStream.foreachBatch(step), folder, pace)
+
+
+def run_writer(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+    """Run a stream at the given pace, from where the record in ``folder`` says that it stopped."""
+    writer = writer.option("checkpointLocation", f"{folder}/progress")
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

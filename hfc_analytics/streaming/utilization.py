@@ -1,26 +1,20 @@
-"""Streams of utilization samples: the downstream feed, hourly peaks, a live board and each hub's recent load."""
+"""Streams of utilization samples: hourly peaks, a live board and each hub's recent load."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.functions.clock import day_of
-from hfc_analytics.functions.values import finite_or_null, present
 from hfc_analytics.operators import live
-from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_fields
-from hfc_analytics.operators.utilization import UTILIZATION, hourly_peaks, usable_samples
+from hfc_analytics.operators.utilization import hourly_peaks, usable_samples
 from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import DOWN_SAMPLES, DOWNSTREAM_SERIES, MAC_DOMAIN, UP_SAMPLES, UPSTREAM_SERIES
 from hfc_analytics.session import output_folder
-from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.merge_table import MergeTable
 from hfc_analytics.sinks.parquet_tables import DayTable
-from hfc_analytics.sinks.receivers import BulkSender, Receiver
-from hfc_analytics.sinks.search_index import deliver
 from hfc_analytics.sources.tables import stream_table
 from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
 
-_PUBLISHED_SCHEMA = f"doc_timestamp string, g_dsg string, {DOWN_SAMPLES.ddl}, sample_date date"
 _PEAK_SCHEMA = (
     "hub_id string, cmts_id string, cable_mac string, sg_id bigint, hour_start timestamp_ntz, peak_util double, "
     "last_sample_time timestamp_ntz, above_thresh boolean"
@@ -32,39 +26,6 @@ _WINDOW_SCHEMA = (
 )
 
 
-def downstream_feed_stream(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    pace: Pace = CATCH_UP,
-    index: str = DOWNSTREAM_LAYOUT.default_index,
-    receiver: Receiver | None = None,
-) -> DataFrame:
-    """Publish each distinct downstream sample exactly once, however late it is or however often it is resent.
-
-    Documents are appended to ``output/downstream_feed/documents`` beside the sample that each stands for, so that
-    folder is also the memory of what has been published. Given a ``receiver``, new documents are first sent to
-    ``index`` with ids, which makes a replayed batch harmless there too. Returns all published documents.
-    """
-    folder = f"{output_folder(spark, output)}/downstream_feed"
-    published = DayTable(spark, f"{folder}/documents", _PUBLISHED_SCHEMA, "sample_date")
-
-    def publish(batch: DataFrame, _: int) -> None:
-        samples = batch.withColumn(UTILIZATION, finite_or_null(UTILIZATION)).distinct()
-        sample_date = day_of("start_time").alias("sample_date")
-        documents = samples.select(*downstream_fields(), *MAC_DOMAIN, "start_time", sample_date)
-        if receiver is None:
-            published.append_missing(documents, samples.columns)
-            return
-        with first_sight(published, documents, samples.columns) as new:
-            deliver(bulk_actions(new, DOWNSTREAM_LAYOUT, index, with_ids=True), BulkSender(receiver), folder)
-
-    stream = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch)
-    run_stream(stream.where(present("start_time")), publish, folder, pace)
-    return published.read().select(*DOWNSTREAM_LAYOUT.fields.values())
-
-
 def hourly_peak_stream(
     spark: SparkSession,
     source: str,

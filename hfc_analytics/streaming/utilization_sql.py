@@ -1,17 +1,7 @@
 """What the streams of ``utilization`` hold once they have read everything, in DuckDB SQL."""
 
-from hfc_analytics.plans.common_sql import DOWNSTREAM_DOCUMENT
 from hfc_analytics.plans.load_sql import HOURLY_PEAK_UTILIZATION
 
-DOWNSTREAM_FEED_STREAM = f"""
-WITH samples AS (
-    SELECT DISTINCT * REPLACE (CASE WHEN isfinite(scqam_utilization) THEN scqam_utilization END AS scqam_utilization)
-    FROM down_sg_util_facts
-    WHERE start_time IS NOT NULL
-)
-SELECT {DOWNSTREAM_DOCUMENT} FROM samples
-"""
-
 HOURLY_PEAK_STREAM = f"""
 SELECT * EXCLUDE (direction), (peak_util > 80) IS TRUE AS above_thresh
 FROM ({HOURLY_PEAK_UTILIZATION})

@@ -6,6 +6,7 @@ import io
 import json
 import math
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -148,10 +149,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The formatted physical plan."""
+    """The formatted physical plan, without the numbers of its attributes."""
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    return plan.getvalue()
+    return re.sub(r"#\d+L?", "", plan.getvalue())
 
 
 def specification(job: str) -> str | None:

@@ -132,5 +132,6 @@ def test_all_ways_of_finding_clones_agree_at_the_limit(spark, limit):
     overlapping = (frame(spark, READINGS, part) for part in (rows[::2] + rows[::3], rows[1::2]))
     merged = modems.merge_addresses(*(modems.summarize_addresses(part, rules) for part in overlapping), rules)
     assert_rows(modems.genuine_modems(merged, rules), summarized)
-    assert_rows(trusted_readings(readings, rules).groupBy("cm_mac").count(), genuine)
+    for max_copies in (10, 100_000):
+        assert_rows(trusted_readings(readings, rules, max_copies).groupBy("cm_mac").count(), genuine)
     assert_rows(cloned_addresses(readings, rules).select("cm_mac", "row_count"), clones)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.catalog import JOBS
 from hfc_analytics.operators.joins import look_up
-from tests.support import physical_plan, settings
+from hfc_analytics.operators.readings import trusted_readings
+from hfc_analytics.schemas import MODEM_DAY, READINGS, STATUS
+from tests.support import frame, physical_plan, reading, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def shuffle_keys(plan: str) -> list[str]:
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)]
+def shuffle_keys(plan: str) -> list[set[str]]:
+    return [set(keys.split(", ")) for keys in re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)]
 
 
 @pytest.mark.parametrize(
@@ -38,14 +40,18 @@ def test_unused_columns_are_not_read(spark, generated_source):
 def test_classification_shuffles_summaries_and_never_readings(spark, generated_source):
     with settings(spark, NO_BROADCASTS):
         plan = physical_plan(JOBS["modem_classification"](spark, generated_source))
-    status_rows = "ptime, cmts_id, cm_mac, online_count, reset_counts"
-    assert sorted(sorted(keys.split(", ")) for keys in shuffle_keys(plan)) == sorted(
-        sorted(keys.split(", ")) for keys in ("ptime, cm_mac", status_rows, "ptime, cm_mac")
-    )
+    assert shuffle_keys(plan) == [set(MODEM_DAY), set(STATUS.columns), set(MODEM_DAY)]
 
 
 def test_a_mass_clone_is_cut_short_before_the_shuffle_by_address(spark, generated_source):
-    assert "row_number(), 9, Partial" in physical_plan(JOBS["channel_status_counts"](spark, generated_source))
+    plan = physical_plan(JOBS["channel_status_counts"](spark, generated_source))
+    assert "dense_rank(fingerprint), 9, Partial" in plan
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(1_000, 1), (500_000, 2)])
+def test_mass_copies_of_one_reading_are_removed_before_the_shuffle_by_address(spark, copies, shuffles):
+    readings = frame(spark, READINGS, [reading("a")]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    assert len(shuffle_keys(physical_plan(trusted_readings(readings)))) == shuffles
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from hfc_analytics.catalog import JOBS
 from hfc_analytics.filesystem import Location
 from hfc_analytics.schemas import DOWN_SAMPLES, NODE_MAP, READINGS, STATUS, UP_SAMPLES
 from hfc_analytics.sinks.parquet_tables import DayTable
-from hfc_analytics.streaming import congestion, health, utilization
+from hfc_analytics.streaming import congestion, feed, health
 from hfc_analytics.streaming.runner import Pace
 from tests.odd_network import odd_network
 from tests.support import (
@@ -97,6 +97,16 @@ def test_late_readings_revise_their_own_day_only(spark, tmp_path):
     assert data_files(tmp_path / "live_health/rankings/ptime=2024-01-29") == untouched
 
 
+def test_the_watermarked_feed_takes_late_samples_up_to_its_limit(spark, tmp_path):
+    def published_after(*days):
+        add_rows(tmp_path, DOWN_SAMPLES, [("h", "c", "m", float(day), jan(day, "12:00")) for day in days])
+        documents = feed.downstream_stream(spark, str(tmp_path), output=tmp_path, max_delay_days=4)
+        return sorted(row.scqam_utilization for row in documents.collect())
+
+    assert published_after(1, 20, 20) == [1, 20]
+    assert published_after(20, 17, 15, 1) == [1, 17, 20]
+
+
 def test_a_running_feed_sends_new_samples_until_it_is_stopped(spark, tmp_path):
     first, second = (("h", "c", "m", value, jan(30, "12:00")) for value in (1.0, 2.0))
     requests = tmp_path / "requests"
@@ -109,7 +119,7 @@ def test_a_running_feed_sends_new_samples_until_it_is_stopped(spark, tmp_path):
             time.sleep(0.1)
 
     add_rows(tmp_path, DOWN_SAMPLES, [first])
-    job = threading.Thread(target=utilization.downstream_feed_stream, args=(spark, str(tmp_path)), kwargs=options)
+    job = threading.Thread(target=feed.downstream_feed_stream, args=(spark, str(tmp_path)), kwargs=options)
     job.start()
     try:
         wait_for_batch(0)
