@@ -1,6 +1,7 @@
 """Profiles of the source data: impossible values within a table, and keys that find no partner between tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from hfc_analytics.operators.joins import look_up
 from hfc_analytics.schemas import ATTRIBUTES, CHANNEL, MODEM_DAY, NODE_MAP, PROFILES, STATUS, UP_CHANNELS, SourceTable
 
 _PERCENTAGES = {"scqam_utilization", "ms_utilization", "cer_max", "ccer_max"}
+_LOOKUP_NAMES = [table.name for table in (STATUS, PROFILES, ATTRIBUTES, UP_CHANNELS, NODE_MAP)]
 _FLAWS = ("null_count", "blank_count", "nan_count", "out_of_range_count")
 
 
@@ -60,31 +62,30 @@ class Lookups(NamedTuple):
     node_map: DataFrame
 
 
+def _count_orphans(rows: DataFrame, keys: Sequence[str], tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
+    """Add a column named after each table: the row's ``readings`` if that table lacks its ``keys``, else zero."""
+    listed = (known.select(*keys, F.lit(table.name).alias("found_in")) for table, known in tables.items())
+    zero_if_found = (F.min(F.when(F.col("found_in") == table.name, 0)).alias(table.name) for table in tables)
+    found = look_up(rows, reduce(DataFrame.union, listed).groupBy(*keys).agg(*zero_if_found), keys, "left")
+    return found.withColumns({table.name: F.coalesce(table.name, "readings") for table in tables})
+
+
+def _roll_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = [name for name in ("readings", *_LOOKUP_NAMES) if name in rows.columns]
+    return rows.groupBy("cmts_id", *keys).agg(*(F.sum(count).alias(count) for count in counts))
+
+
 def orphan_counts(readings: DataFrame, lookups: Lookups) -> DataFrame:
     """For each CMTS and lookup table, the stored readings that find no row there, and the modems behind them.
 
     The readings are scanned once and rolled up step by step: to modem-days, to modems, to CMTS. Each table is looked
     up at the last step that still has its key.
     """
-    counts = ["readings"]
-
-    def count_orphans(rows: DataFrame, name: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        counts.append(name)
-        known = table.select(*keys).distinct().withColumn(name, F.lit(0))
-        return look_up(rows, known, keys, "left").withColumn(name, F.coalesce(name, "readings"))
-
-    def roll_up(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy("cmts_id", *keys).agg(*(F.sum(count).alias(count) for count in counts))
-
     rows = readings.withColumn("readings", F.lit(1))
-    rows = count_orphans(rows, UP_CHANNELS.name, lookups.up_channels, CHANNEL)
-    rows = count_orphans(rows, NODE_MAP.name, lookups.node_map, CHANNEL)
-    rows = roll_up(rows, *MODEM_DAY)
-    rows = count_orphans(rows, STATUS.name, lookups.status, MODEM_DAY)
-    rows = count_orphans(rows, PROFILES.name, lookups.profiles, MODEM_DAY)
-    rows = roll_up(rows, "cm_mac")
-    rows = count_orphans(rows, ATTRIBUTES.name, lookups.attributes.withColumnRenamed("macaddr", "cm_mac"), ["cm_mac"])
-
+    rows = _count_orphans(rows, CHANNEL, {UP_CHANNELS: lookups.up_channels, NODE_MAP: lookups.node_map})
+    rows = _count_orphans(_roll_up(rows, MODEM_DAY), MODEM_DAY, {STATUS: lookups.status, PROFILES: lookups.profiles})
+    inventory = lookups.attributes.withColumnRenamed("macaddr", "cm_mac")
+    rows = _count_orphans(_roll_up(rows, ["cm_mac"]), ["cm_mac"], {ATTRIBUTES: inventory})
     findings = (
         F.struct(
             F.lit(name).alias("lookup_table"),
@@ -92,6 +93,6 @@ def orphan_counts(readings: DataFrame, lookups: Lookups) -> DataFrame:
             F.sum(name).alias("orphan_readings"),
             F.count_if(present("cm_mac") & (F.col(name) > 0)).alias("orphan_modems"),
         )
-        for name in counts[1:]
+        for name in _LOOKUP_NAMES
     )
     return rows.groupBy("cmts_id").agg(F.array(*findings).alias("findings")).select("cmts_id", F.inline("findings"))

@@ -50,7 +50,7 @@ def congestion_alert_stream(
         if not days:
             return
         times = hot.select(*MAC_DOMAIN, "start_time", day_of("start_time").alias("sample_date")).distinct()
-        with first_sight(counted, times) as new_times:
+        with first_sight(counted, times, folder) as new_times:
             if alerts.progress().get("batch") != number:
                 reachable = {*days, *(day for day in alerts.days() if days[0] - day <= DAY)}
                 alerts.merge(live.alert_pieces(hot, new_times), live.merge_alerts, {"batch": number}, reachable)
@@ -79,7 +79,7 @@ def two_way_congestion_stream(
     is_up = F.col("direction") == "UP"
 
     def update(hot: DataFrame, _: int) -> None:
-        with first_sight(seen, hot.distinct().withColumn("sample_date", day_of("start_time"))) as new:
+        with first_sight(seen, hot.distinct().withColumn("sample_date", day_of("start_time")), folder) as new:
             days = days_in(new, "sample_date")
             earlier = seen.read(stored for stored in seen.days() if any(abs(stored - day) <= DAY for day in days))
             found = live.two_way_pairs(new.where(is_up), earlier.unionByName(new).where(~is_up)).union(

@@ -50,7 +50,7 @@ def downstream_feed_stream(
         if receiver is None:
             published.append_missing(documents, _SAMPLE)
             return
-        with first_sight(published, documents, _SAMPLE) as new:
+        with first_sight(published, documents, folder, _SAMPLE) as new:
             deliver(bulk_actions(new, DOWNSTREAM_LAYOUT, index, with_ids=True), BulkSender(receiver), folder)
 
     run_stream(_sample_stream(spark, source, pace), publish, folder, pace)

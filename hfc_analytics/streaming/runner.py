@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hfc_analytics.sinks.parquet_tables import DayTable
+from hfc_analytics.sinks.parquet_tables import DayTable, write_parquet
 
 
 @dataclass(frozen=True)
@@ -45,14 +45,14 @@ def run_writer(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
 
 
 @contextmanager
-def first_sight(memory: DayTable, rows: DataFrame, identity: Sequence[str] | None = None) -> Iterator[DataFrame]:
+def first_sight(
+    memory: DayTable, rows: DataFrame, folder: str, identity: Sequence[str] | None = None
+) -> Iterator[DataFrame]:
     """Yield those of the distinct ``rows`` that ``memory`` lacks, and add them to it once the block has succeeded.
 
-    Rows are remembered last, so after a crash the block sees again every row that it may not have dealt with.
+    They are staged in ``folder/new_rows``, which each batch overwrites. Rows are remembered last, so after a crash
+    the block sees again every row that it may not have dealt with.
     """
-    new = memory.missing(rows, identity).persist()
-    try:
-        yield new
-        memory.append(new)
-    finally:
-        new.unpersist()
+    new = write_parquet(memory.missing(rows, identity), f"{folder}/new_rows")
+    yield new
+    memory.append(new)

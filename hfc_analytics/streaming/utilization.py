@@ -73,7 +73,7 @@ def hub_sliding_load_stream(
     windows = MergeTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, split_by="window_start")
 
     def update(batch: DataFrame, number: int) -> None:
-        with first_sight(counted, batch.distinct().withColumn("sample_date", day_of("start_time"))) as new:
+        with first_sight(counted, batch.distinct().withColumn("sample_date", day_of("start_time")), folder) as new:
             if windows.progress().get("batch") != number:
                 windows.merge(live.sliding_load(new, threshold), live.merge_sliding_load, {"batch": number})
 
