@@ -135,7 +135,7 @@ def group_into_incidents(attributed: DataFrame) -> DataFrame:
     """
     fault_days = label_runs(attributed.select(*_FAULT, "ptime").distinct(), _FAULT, F.unix_date("ptime"))
     started = fault_days.withColumn("incident_start", F.min("ptime").over(Window.partitionBy(*_FAULT, "run")))
-    identity = F.to_json(F.struct(*_FAULT, "incident_start"))
+    identity = F.concat_ws("/", "incident_start", *map(F.hex, _FAULT))
     incidents = started.select(*_FAULT, "ptime", F.md5(identity).alias("incident_id"), "incident_start")
     return join_null_safe(attributed, incidents, [*_FAULT, "ptime"])
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import present
-from hfc_analytics.operators.joins import join_null_safe
+from hfc_analytics.operators.joins import join_null_safe, prefilter
 from hfc_analytics.operators.modems import is_crowded, reading_count
-from hfc_analytics.operators.readings import crowded_addresses
+from hfc_analytics.operators.readings import distinct_readings
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
@@ -35,8 +35,10 @@ def run_metrics(
 def _cleaning_counts(readings: DataFrame, addresses: DataFrame, rules: HealthRules) -> DataFrame:
     # The summaries only estimate the readings of crowded addresses, so those are counted apart.
     ordinary = addresses.where(~is_crowded(rules)).select(*MODEM_DAY, reading_count().alias("row_count"))
-    counted = ordinary.union(crowded_addresses(readings, rules).select(*ordinary.columns))
-    cloned = present("cm_mac") & (F.col("row_count") > rules.max_daily_readings)
+    crowded = distinct_readings(prefilter(readings, addresses.where(is_crowded(rules)).select(*MODEM_DAY)))
+    over_limit = F.col("row_count") > rules.max_daily_readings
+    counted = ordinary.union(crowded.groupBy(*MODEM_DAY).agg(F.count("*").alias("row_count")).where(over_limit))
+    cloned = present("cm_mac") & over_limit
     return counted.groupBy("ptime").agg(
         F.sum("row_count").alias("distinct_rows"),
         F.count_if(cloned).alias("cloned_macs"),

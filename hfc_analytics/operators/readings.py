@@ -37,21 +37,14 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return comparable_readings(readings).distinct()
 
 
-def _suspect_readings(readings: DataFrame, rules: HealthRules) -> DataFrame:
-    """Distinct readings among which are all those of the address-days over the limit.
-
-    Counting stored rows is much cheaper than removing repeats, and it clears nearly every address.
-    """
-    stored = readings.groupBy(*MODEM_DAY).count()
-    return distinct_readings(prefilter(readings, stored.where(F.col("count") > rules.max_daily_readings).drop("count")))
-
-
-def crowded_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+def cloned_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """The address-days with more distinct readings than one modem can have: their number, CMTS and channels.
 
-    All but the null address are clones.
+    Counting stored rows is much cheaper than removing repeats, and it already clears nearly every address.
     """
-    per_channel = _suspect_readings(readings, rules).groupBy(*MODEM_DAY, *CHANNEL).count()
+    addressed = readings.where(present("cm_mac"))
+    suspects = addressed.groupBy(*MODEM_DAY).count().where(F.col("count") > rules.max_daily_readings).drop("count")
+    per_channel = distinct_readings(prefilter(addressed, suspects)).groupBy(*MODEM_DAY, *CHANNEL).count()
     spread = per_channel.groupBy(*MODEM_DAY).agg(
         F.sum("count").alias("row_count"),
         F.count_distinct("cmts_id").alias("cmts_count"),
@@ -60,11 +53,6 @@ def crowded_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -
     return spread.where(F.col("row_count") > rules.max_daily_readings)
 
 
-def cloned_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """The ``crowded_addresses`` that are not null."""
-    return crowded_addresses(readings.where(present("cm_mac")), rules)
-
-
 def _has_mass_copies(fingerprinted: DataFrame, copies: int) -> bool:
     """Whether some reading seems to be stored more than ``copies`` times. This picks a plan, never a result."""
     fraction = min(1.0, 100 / copies)

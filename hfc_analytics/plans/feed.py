@@ -9,7 +9,7 @@ from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_fiel
 from hfc_analytics.operators.time_slices import newest, window_ending
 from hfc_analytics.rules import POLL_WINDOW
 from hfc_analytics.schemas import DOWN_SAMPLES
-from hfc_analytics.session import output_folder
+from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.bulk_files import bulk_actions, read_bulk_files, write_bulk_files
 from hfc_analytics.sinks.receivers import BulkSender, RangeCheckReceiver, Receiver
 from hfc_analytics.sinks.search_index import deliver, publish
@@ -35,7 +35,7 @@ def downstream_feed_poll(
     """
     samples = read_table(spark, source, DOWN_SAMPLES)
     end = newest(samples, "start_time")
-    documents = window_ending(samples, "start_time", end, POLL_WINDOW).select(*downstream_fields())
+    documents = checkpoint(window_ending(samples, "start_time", end, POLL_WINDOW).select(*downstream_fields()))
     if end is not None:
         folder = f"{output_folder(spark, output)}/{end:%Y-%m-%dT%H%M%S}"
         publish(bulk_actions(documents, DOWNSTREAM_LAYOUT, index, with_ids=document_ids), folder, receiver)

@@ -1,6 +1,6 @@
 """The exact reports of ``load`` in DuckDB SQL."""
 
-from hfc_analytics.plans.common_sql import DOWN_PEAKS, hourly_peaks, number, same
+from hfc_analytics.plans.common_sql import DOWN_PEAKS, FINITE_DOWN_PEAKS, FINITE_UP_PEAKS, number, same
 
 HOURLY_PEAK_UTILIZATION = f"""
 SELECT direction, hub_id, cmts_id, cable_mac, sg_id, date_trunc('hour', start_time) AS hour_start,
@@ -46,7 +46,7 @@ LEFT JOIN rolled b ON b.sample_date = a.sample_date - 7 AND {same("a", "b", "dir
 SATURATION_TREND = f"""
 WITH daily AS (
     SELECT cmts_id, cable_mac, sg_id, CAST(hour_start AS DATE) AS day, max(peak) AS peak
-    FROM ({hourly_peaks("up_sg_util_facts", "cmts_id, cable_mac, sg_id", "isfinite")})
+    FROM ({FINITE_UP_PEAKS})
     GROUP BY ALL
 ), fits AS (
     SELECT cmts_id, cable_mac, sg_id, count(*) AS days, max(day) AS last_day,
@@ -64,7 +64,7 @@ WHERE days >= 7
 UTILIZATION_ANOMALIES = f"""
 WITH peaks AS (
     SELECT *, hour(hour_start) AS h, isodow(hour_start) > 5 AS weekend
-    FROM ({hourly_peaks("down_sg_util_facts", "cmts_id, cable_mac", "isfinite")})
+    FROM ({FINITE_DOWN_PEAKS})
 ), usual AS (
     SELECT cmts_id, cable_mac, h, weekend, median(peak) AS usual_peak FROM peaks GROUP BY ALL HAVING count(*) >= 5
 ), spreads AS (
@@ -91,3 +91,14 @@ SELECT cmts_id, cable_mac, start_time AS gap_start, coalesce(next_time, newest)
 FROM steps
 WHERE gap_seconds >= 1800
 """
+
+# The values whose percentiles utilization_percentiles_approx estimates.
+SORTED_SAMPLES = """
+SELECT direction, CASE grouping(hub_id) WHEN 0 THEN 'hub' ELSE 'network' END AS level, hub_id,
+       list(value ORDER BY value) AS sorted_values
+FROM (SELECT 'UP' AS direction, hub_id, scqam_utilization AS value FROM up_sg_util_facts
+      UNION ALL
+      SELECT 'DOWN', hub_id, scqam_utilization FROM down_sg_util_facts)
+WHERE NOT isnan(value)
+GROUP BY GROUPING SETS ((direction, hub_id), (direction))
+"""

@@ -38,7 +38,7 @@ SELECT ptime, cm_mac, cmts_id, online_count, reset_counts, channel_name,
 FROM ({MODEM_DAY_SUMMARY}) LEFT JOIN (SELECT DISTINCT * FROM cm_status_day_facts) USING (ptime, cm_mac)
 """
 
-_DAILY_CATEGORIES = f"SELECT ptime, cm_mac, {WORST_CATEGORY} AS category FROM ({MODEM_CLASSIFICATION}) GROUP BY 1, 2"
+DAILY_CATEGORIES = f"SELECT ptime, cm_mac, {WORST_CATEGORY} AS category FROM ({MODEM_CLASSIFICATION}) GROUP BY 1, 2"
 
 MODEM_NODE_MAPPING = f"""
 SELECT DISTINCT ptime, cm_mac, c.cmts_id, m.fiber_node, c.channel_name,
@@ -74,7 +74,7 @@ SELECT *, row_count / sum(row_count) OVER (PARTITION BY level, ptime, cmts_id) A
 
 CHRONIC_MODEMS = f"""
 WITH critical AS (
-    SELECT cm_mac, ptime FROM ({_DAILY_CATEGORIES}) WHERE category = 'Critical'
+    SELECT cm_mac, ptime FROM ({DAILY_CATEGORIES}) WHERE category = 'Critical'
 ), firsts AS (
     SELECT a.* FROM critical a ANTI JOIN critical b ON a.cm_mac = b.cm_mac AND b.ptime = a.ptime - 1
 ), lasts AS (
@@ -87,7 +87,7 @@ WHERE l.ptime - f.ptime >= 2
 """
 
 MODEM_CATEGORY_TRANSITIONS = f"""
-WITH daily AS ({_DAILY_CATEGORIES}), counts AS (
+WITH daily AS ({DAILY_CATEGORIES}), counts AS (
     SELECT a.ptime, a.category AS from_category, coalesce(b.category, 'Absent') AS to_category, count(*) AS modems
     FROM daily a LEFT JOIN daily b ON a.cm_mac = b.cm_mac AND b.ptime = a.ptime + 1
     WHERE a.ptime < (SELECT max(ptime) FROM cm_scq_up_day_facts)

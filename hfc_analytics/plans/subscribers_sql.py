@@ -67,3 +67,17 @@ WHERE cmts_id IS NOT NULL AND cm_mac IS NOT NULL
 GROUP BY cmts_id, cm_mac
 QUALIFY 50 * estimated_rows >= cmts_rows
 """
+
+# The exact counts that distinct_modems_approx estimates.
+ACTIVE_MODEMS = """
+WITH seen AS (
+    FROM (SELECT DISTINCT ptime, cmts_id, cm_mac FROM cm_scq_up_day_facts) WHERE COLUMNS(*) IS NOT NULL
+), scoped AS (
+    SELECT 'cmts' AS level, * FROM seen UNION SELECT 'network', ptime, NULL, cm_mac FROM seen
+)
+SELECT d.level, d.ptime, d.cmts_id, count(DISTINCT cm_mac) FILTER (s.ptime = d.ptime) AS modems_day,
+       count(DISTINCT cm_mac) AS modems_7d
+FROM (SELECT DISTINCT level, ptime, cmts_id FROM scoped) d
+JOIN scoped s ON s.cmts_id IS NOT DISTINCT FROM d.cmts_id AND d.ptime - s.ptime BETWEEN 0 AND 6
+GROUP BY ALL
+"""

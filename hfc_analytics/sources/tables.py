@@ -25,10 +25,13 @@ def read_tables(spark: SparkSession, source: Source, *tables: SourceTable) -> li
 
 
 def stream_table(spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files as a stream with the declared schema: those already there, then those that arrive."""
+    """A table's files as a stream with the declared schema: those already there, checked, then those that arrive."""
+    path = f"{folder}/{table.name}.parquet"
+    location = Location(spark, path)
+    if any(not name.startswith(("_", ".")) for name in location.names()):
+        read_table(spark, folder, table)
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{folder}/{table.name}.parquet"
     # The file source takes a folder or a pattern, so a single file is named by a pattern with one alternative.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}" if Location(spark, path).is_file() else path)
+    return reader.parquet(f"{folder}/{{{table.name}.parquet}}" if location.is_file() else path)

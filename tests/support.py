@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.catalog import JOBS
 from hfc_analytics.schemas import DATABASE_TABLES, FEED_LINES, READINGS, SourceTable
+from hfc_analytics.sources.tables import Source
 
 ALL_TABLES = (*DATABASE_TABLES, FEED_LINES)
 NAN, INF = math.nan, math.inf
@@ -155,6 +156,14 @@ def physical_plan(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", plan.getvalue())
 
 
+def job_plans(spark: SparkSession, job: str, source: Source) -> str:
+    """The physical plans of everything that a job checkpoints, and of its result."""
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoints:
+        result = JOBS[job](spark, source)
+    return "".join(map(physical_plan, [*(call.args[0] for call in checkpoints.call_args_list), result]))
+
+
 def specification(job: str) -> str | None:
     """The SQL that states a job's result, if SQL can."""
     module = f"{JOBS[job].__module__}_sql"

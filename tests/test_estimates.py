@@ -7,29 +7,10 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.operators import modem_census
 from hfc_analytics.plans import load, subscribers
+from hfc_analytics.plans.load_sql import SORTED_SAMPLES
+from hfc_analytics.plans.subscribers_sql import ACTIVE_MODEMS
 from tests.support import jan, run_sql
 
-ACTIVE_MODEMS = """
-WITH seen AS (
-    FROM (SELECT DISTINCT ptime, cmts_id, cm_mac FROM cm_scq_up_day_facts) WHERE COLUMNS(*) IS NOT NULL
-), scoped AS (
-    SELECT 'cmts' AS level, * FROM seen UNION SELECT 'network', ptime, NULL, cm_mac FROM seen
-)
-SELECT d.level, d.ptime, d.cmts_id, count(DISTINCT cm_mac) FILTER (s.ptime = d.ptime), count(DISTINCT cm_mac)
-FROM (SELECT DISTINCT level, ptime, cmts_id FROM scoped) d
-JOIN scoped s ON s.cmts_id IS NOT DISTINCT FROM d.cmts_id AND d.ptime - s.ptime BETWEEN 0 AND 6
-GROUP BY ALL
-"""
-
-SORTED_SAMPLES = """
-SELECT direction, CASE grouping(hub_id) WHEN 0 THEN 'hub' ELSE 'network' END, hub_id, list(value ORDER BY value)
-FROM (SELECT 'UP' AS direction, hub_id, scqam_utilization AS value FROM up_sg_util_facts
-      UNION ALL
-      SELECT 'DOWN', hub_id, scqam_utilization FROM down_sg_util_facts)
-WHERE NOT isnan(value)
-GROUP BY GROUPING SETS ((direction, hub_id), (direction))
-"""
-
 
 @pytest.fixture(params=["odd", "generated", "empty"])
 def source(request):

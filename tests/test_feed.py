@@ -7,8 +7,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 
-from hfc_analytics.plans import feed
-from hfc_analytics.plans.common_sql import DOWNSTREAM_DOCUMENT
+from hfc_analytics.plans import feed, feed_sql
 from hfc_analytics.schemas import DOWN_SAMPLES
 from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver
 from hfc_analytics.sinks.search_index import RejectedDocuments
@@ -51,7 +50,7 @@ def test_the_export_survives_being_read_in_small_splits(spark, odd_source, gener
     feed.bulk_action_export(spark, generated_source, output=tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
         exported = feed.bulk_action_export(spark, odd_source, output=tmp_path).collect()
-    _, documents = run_sql(odd_source, f"SELECT {DOWNSTREAM_DOCUMENT} FROM down_sg_util_facts WHERE start_time NOTNULL")
+    _, documents = run_sql(odd_source, feed_sql.EXPORTED_DOCUMENTS)
 
     assert_rows([row[:-1] for row in exported], [("downstream_utilization", *document) for document in documents])
     assert_rows([json.loads(row.source_json).values() for row in exported], documents)
@@ -68,15 +67,7 @@ def test_text_cannot_imitate_an_action_line(spark, tmp_path):
 @pytest.mark.parametrize("request_size", [7, 500])
 def test_delivery_accounts_for_every_document(spark, odd_source, tmp_path, request_size):
     report = feed.bulk_delivery(spark, odd_source, output=tmp_path, request_size=request_size).collect()
-    _, expected = run_sql(
-        odd_source,
-        """
-        SELECT CAST(start_time AS DATE), count(*) AS sent, count(*) FILTER (scqam_utilization BETWEEN 0 AND 100) AS ok,
-               sent - ok
-        FROM down_sg_util_facts WHERE start_time IS NOT NULL GROUP BY 1
-        """,
-    )
-    assert_rows([row[:-1] for row in report], expected)
+    assert_rows([row[:-1] for row in report], run_sql(odd_source, feed_sql.DRY_RUN_COUNTS)[1])
     assert all(1 <= row.largest_request <= request_size for row in report)
 
     rejected = spark.read.parquet(f"{tmp_path}/rejected_documents").collect()

@@ -7,33 +7,16 @@ import pandas as pd
 import pytest
 
 from hfc_analytics.plans import predictions
-from hfc_analytics.plans.common_sql import hourly_peaks
-from hfc_analytics.plans.modem_health_sql import MODEM_CLASSIFICATION
+from hfc_analytics.plans.common_sql import FINITE_DOWN_PEAKS
+from hfc_analytics.plans.predictions_sql import HELD_OUT_OUTCOMES, MEAN_PEAKS_BY_HOUR
 from hfc_analytics.schemas import DOWN_SAMPLES, READINGS, STATUS, UP_SAMPLES
 from tests.odd_network import odd_network
 from tests.support import INF, assert_rows, csv_records, jan, make_source, run_sql
 
-OUTCOMES = f"""
-WITH days AS (
-    SELECT ptime, cm_mac, bool_or(category = 'Critical') AS critical FROM ({MODEM_CLASSIFICATION}) GROUP BY ALL
-)
-SELECT a.ptime, a.cm_mac, b.critical
-FROM days a LEFT JOIN days b ON a.cm_mac = b.cm_mac AND b.ptime = a.ptime + 1
-WHERE NOT a.critical AND a.ptime >= '2024-01-25'
-"""
-FINITE_DOWN_PEAKS = hourly_peaks("down_sg_util_facts", "cmts_id, cable_mac", "isfinite")
-HOURLY_MEANS = f"""
-SELECT cmts_id, cable_mac, sg_id, list(mean ORDER BY h)
-FROM (SELECT cmts_id, cable_mac, sg_id, hour(hour_start) AS h, avg(peak) AS mean
-      FROM ({hourly_peaks("up_sg_util_facts", "cmts_id, cable_mac, sg_id", "isfinite")}) GROUP BY ALL)
-GROUP BY cmts_id, cable_mac, sg_id
-HAVING count(*) = 24 AND avg(mean) > 0
-"""
-
 
 def test_failure_risk_ranks_and_is_calibrated_on_held_out_days(spark, generated_source, tmp_path):
     scored = predictions.modem_failure_prediction(spark, generated_source, output=tmp_path)
-    assert_rows(scored.drop("risk"), run_sql(generated_source, OUTCOMES)[1])
+    assert_rows(scored.drop("risk"), run_sql(generated_source, HELD_OUT_OUTCOMES)[1])
 
     known = pd.DataFrame(scored.dropna().collect(), columns=scored.columns)
     failed, fine = known.turned_critical.sum(), (~known.turned_critical).sum()
@@ -54,7 +37,7 @@ def test_failure_risk_does_not_see_later_days(spark, odd_source, tmp_path):
     scored = predictions.modem_failure_prediction(spark, odd_source)
     blind = predictions.modem_failure_prediction(spark, make_source(tmp_path, past))
 
-    assert_rows(scored.drop("risk"), run_sql(odd_source, OUTCOMES)[1])
+    assert_rows(scored.drop("risk"), run_sql(odd_source, HELD_OUT_OUTCOMES)[1])
     assert all(0 <= row.risk <= 1 for row in scored.collect())
     risks = dict(scored.where("ptime = '2024-01-25'").select("cm_mac", "risk").collect())
     assert dict(blind.select("cm_mac", "risk").collect()) == pytest.approx(risks, rel=1e-6)
@@ -88,7 +71,7 @@ def test_the_forecast_is_complete_and_ignores_later_samples(spark, odd_source, t
 
 def test_clusters_are_tight_around_their_means(spark, generated_source, tmp_path):
     members = predictions.load_shape_clusters(spark, generated_source, output=tmp_path).collect()
-    means = {row[:3]: np.array(row[3]) for row in run_sql(generated_source, HOURLY_MEANS)[1]}
+    means = {row[:3]: np.array(row[3]) for row in run_sql(generated_source, MEAN_PEAKS_BY_HOUR)[1]}
     shapes = np.array([means[row[:3]] / means[row[:3]].mean() for row in members])
     labels = np.array([row.cluster_id for row in members])
     centres = np.array([shapes[labels == label].mean(axis=0) for label in range(4)])

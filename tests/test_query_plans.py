@@ -5,11 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hfc_analytics.catalog import JOBS
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.readings import trusted_readings
 from hfc_analytics.schemas import MODEM_DAY, READINGS, STATUS
-from tests.support import frame, physical_plan, reading, settings
+from tests.support import frame, job_plans, physical_plan, reading, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,6 +20,7 @@ def shuffle_keys(plan: str) -> list[set[str]]:
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
+        ("node_health_daily", "EqualTo(ptime,2024-01-30)"),
         ("upstream_utilization", "GreaterThanOrEqual(start_time,2024-01-22T06:00)"),
         ("downstream_feed_poll", "GreaterThanOrEqual(start_time,2024-01-30T23:"),
         ("channel_minislot_peak", "LessThanOrEqual(ptime,2024-01-29)"),
@@ -30,21 +30,21 @@ def shuffle_keys(plan: str) -> list[set[str]]:
     ],
 )
 def test_filters_reach_the_scan(spark, generated_source, job, pushed):
-    assert pushed in physical_plan(JOBS[job](spark, generated_source))
+    assert pushed in job_plans(spark, job, generated_source)
 
 
 def test_unused_columns_are_not_read(spark, generated_source):
-    assert "path_2" not in physical_plan(JOBS["capacity_enriched"](spark, generated_source))
+    assert "path_2" not in job_plans(spark, "capacity_enriched", generated_source)
 
 
 def test_classification_shuffles_summaries_and_never_readings(spark, generated_source):
     with settings(spark, NO_BROADCASTS):
-        plan = physical_plan(JOBS["modem_classification"](spark, generated_source))
+        plan = job_plans(spark, "modem_classification", generated_source)
     assert shuffle_keys(plan) == [set(MODEM_DAY), set(STATUS.columns), set(MODEM_DAY)]
 
 
 def test_a_mass_clone_is_cut_short_before_the_shuffle_by_address(spark, generated_source):
-    plan = physical_plan(JOBS["channel_status_counts"](spark, generated_source))
+    plan = job_plans(spark, "channel_status_counts", generated_source)
     assert "dense_rank(fingerprint), 9, Partial" in plan
 
 
@@ -59,7 +59,7 @@ def test_mass_copies_of_one_reading_are_removed_before_the_shuffle_by_address(sp
 )
 def test_nothing_that_grows_is_broadcast_crossed_or_handed_to_python(spark, generated_source, job):
     with settings(spark, NO_BROADCASTS):
-        plan = physical_plan(JOBS[job](spark, generated_source))
+        plan = job_plans(spark, job, generated_source)
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 

@@ -2,14 +2,26 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hfc_analytics.catalog import JOBS
 from hfc_analytics.plans import audits, feed, feed_sql, ingest
 from hfc_analytics.schemas import DOWN_SAMPLES, MINISLOTS, STATUS, SchemaError
 from hfc_analytics.sources.database import Database
-from hfc_analytics.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, frame, jan, make_source, physical_plan
+from hfc_analytics.sources.tables import read_table, stream_table
+from tests.support import (
+    ALL_TABLES,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    jan,
+    job_plans,
+    make_source,
+    physical_plan,
+    specification,
+)
 
 TEXTS = ["", " ", None, "Ünï'\"\\\n", "x" * 40_000]
 MINISLOT_ROWS = [(day, text, text, "us1", 0.1) for day in (None, *map(jan, range(20, 31))) for text in TEXTS] * 2
@@ -43,6 +55,21 @@ def test_validation_names_the_table_and_its_bad_columns(spark, tmp_path):
         audits.source_validation(spark, source)
 
 
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    frame(spark, DOWN_SAMPLES, SAMPLE_ROWS).drop("hub_id").write.parquet(f"{tmp_path}/{DOWN_SAMPLES.name}.parquet")
+    with pytest.raises(SchemaError, match="hub_id is missing"):
+        stream_table(spark, str(tmp_path), DOWN_SAMPLES)
+
+
+@pytest.mark.parametrize("job", ["node_health_daily", "capacity_report_weekly", "node_health_stream"])
+def test_daily_tables_may_be_split_into_folders_by_day(spark, odd_source, tmp_path, job):
+    for table in ALL_TABLES:
+        by_day = ["ptime"] if "ptime" in table.columns else None
+        rows = pq.read_table(f"{odd_source}/{table.name}.parquet")
+        pq.write_to_dataset(rows, tmp_path / f"{table.name}.parquet", by_day)
+    assert_matches_sql(JOBS[job](spark, str(tmp_path)), odd_source, specification(job))
+
+
 @pytest.mark.parametrize("connections", [1, 3, 50])
 def test_a_divided_extract_loses_and_doubles_nothing(spark, database_url, tmp_path, connections):
     database = Database(database_url, max_connections=connections)
@@ -64,7 +91,7 @@ def test_the_range_is_applied_inside_the_database(spark, database_url):
 
 def test_a_job_can_read_straight_from_the_database(spark, database_url, tmp_path):
     documents = feed.downstream_feed_poll(spark, Database(database_url))
-    assert "*GreaterThanOrEqual(START_TIME" in physical_plan(documents)
+    assert "*GreaterThanOrEqual(START_TIME" in job_plans(spark, "downstream_feed_poll", Database(database_url))
     assert_matches_sql(documents, make_source(tmp_path, {DOWN_SAMPLES: SAMPLE_ROWS}), feed_sql.DOWNSTREAM_FEED_POLL)
 
 
