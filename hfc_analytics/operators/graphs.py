@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins. Every pass is checkpointed, so plans stay short and survive lost executors."""
+"""Graph searches as repeated joins. Every pass is written out, so plans stay short and survive lost executors."""
 
 from itertools import count
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.operators.joins import look_up
-from hfc_analytics.session import checkpoint
+from hfc_analytics.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = checkpoint(edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct())
+        edges = materialize(edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct())
         if edges.isEmpty():
             break
         own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
@@ -46,7 +46,7 @@ def shortest_routes(steps: DataFrame) -> DataFrame:
     routes, totals = steps, None
     while True:
         routes = routes.where(F.col("source") != F.col("target")).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        routes = checkpoint(routes)
+        routes = materialize(routes)
         before = totals
         open_steps, *totals = routes.agg(
             F.count_if(~final), F.count_if(final), F.sum(F.when(final, F.col("hops")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.ratings import CRITICAL, GOOD, WARNING, count_categories, reading_severity
 from hfc_analytics.functions.values import number_or_null, present
-from hfc_analytics.operators.joins import prefilter
+from hfc_analytics.operators.joins import look_up, prefilter
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY, READINGS
 
@@ -83,7 +83,7 @@ def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES, ma
 
 def without_clones(readings: DataFrame, clones: DataFrame) -> DataFrame:
     """The distinct readings outside the address-days in ``clones``. Readings without an address stay."""
-    return distinct_readings(readings.join(clones, MODEM_DAY, "left_anti"))
+    return distinct_readings(look_up(readings, clones, MODEM_DAY, "left_anti"))
 
 
 def rate_channels(trusted: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:

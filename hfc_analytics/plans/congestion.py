@@ -37,7 +37,7 @@ def node_split_candidates(
 ) -> DataFrame:
     """Rank the service groups that are congested week after week, with the node to split and the modems affected.
 
-    Congestion is judged over the whole history, and modems are counted on the newest snapshot up to ``as_of``.
+    Congestion is measured over the whole history, and modems are counted on the newest snapshot up to ``as_of``.
     """
     up, up_channels, plant_map, readings = read_tables(spark, source, UP_SAMPLES, UP_CHANNELS, PLANT_MAP, READINGS)
     return congestion.split_candidates(

@@ -9,7 +9,7 @@ SELECT * FROM ({DISTINCT_READINGS}) QUALIFY cm_mac IS NULL OR count(*) OVER (PAR
 READINGS_CSV_HANDOFF = "SELECT * FROM cm_scq_up_day_facts"
 
 # A time is real if it comes back unchanged from being parsed and printed.
-_JUDGED_LINES = r"""
+_CHECKED_LINES = r"""
 SELECT *, CASE WHEN coalesce(raw_line, '') = '' THEN 'empty'
                WHEN raw_line = 'HUB_ID,CMTS_ID,CABLE_MAC,SCQAM_UTILIZATION,START_TIME' THEN 'header'
                WHEN len(f) <> 5 THEN 'field_count'
@@ -20,12 +20,12 @@ SELECT *, CASE WHEN coalesce(raw_line, '') = '' THEN 'empty'
 FROM (SELECT *, string_split(raw_line, ',') AS f FROM down_feed_lines)
 """
 
-FEED_LINES_QUARANTINE = f"SELECT line_id, received_at, raw_line, reason FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL"
+FEED_LINES_QUARANTINE = f"SELECT line_id, received_at, raw_line, reason FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 FEED_LINES_INGEST = f"""
 SELECT line_id, received_at, nullif(f[1], '') AS hub_id, nullif(f[2], '') AS cmts_id, nullif(f[3], '') AS cable_mac,
        TRY_CAST(f[4] AS DOUBLE) AS scqam_utilization, TRY_CAST(f[5] AS TIMESTAMP) AS start_time
-FROM ({_JUDGED_LINES})
+FROM ({_CHECKED_LINES})
 WHERE reason IS NULL
 """
 

@@ -61,6 +61,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose size Spark knows and whose columns it can read singly.
+
+    Loops need this. A checkpoint keeps the size that was estimated for its plan, and joins multiply such estimates
+    from pass to pass until computing them takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

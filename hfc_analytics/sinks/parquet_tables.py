@@ -67,7 +67,7 @@ class DayTable:
         replace_folders(rows.select(*self._schema.names), self._path, [self._day_column], map(self._folder, days))
 
     def missing(self, rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-        """Those of ``rows`` that are not stored yet, judged by ``identity`` or else by all columns."""
+        """Those of ``rows`` that are not stored yet, going by ``identity`` or else by all columns."""
         if not self.days():
             return rows
         stored = self.read(days_in(rows, self._day_column))

@@ -24,6 +24,11 @@ def distances(start, edges):
     return found
 
 
+def estimated_bytes(rows):
+    """Spark's estimate of a result's size. If its digits multiply with each pass, long chains never finish."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     chance = random.Random(3)
     edges = [
@@ -32,12 +37,14 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         *((f"v{a}", f"v{b}") for a, b in (chance.sample(range(150), 2) for _ in range(80))),
     ]
     both_ways = edges + [(b, a) for a, b in edges]
+    components = connected_components(frame(spark, "a string, b string", edges + [("x", "x")]))
     members = defaultdict(list)
-    for vertex, component in connected_components(frame(spark, "a string, b string", edges + [("x", "x")])).collect():
+    for vertex, component in components.collect():
         members[component].append(vertex)
 
     assert sorted(sum(members.values(), [])) == sorted({a for a, _ in both_ways})
     assert all(set(group) == set(distances(group[0], both_ways)) for group in members.values())
+    assert estimated_bytes(components) < 10**60
 
 
 def test_routes_through_forks_and_cycles(spark):
@@ -45,7 +52,9 @@ def test_routes_through_forks_and_cycles(spark):
     edges = [(chance.randrange(60), chance.randrange(70)) for _ in range(95)] + [(-1, -2), (-2, -1)]
     steps = frame(spark, "source bigint, target bigint", edges).selectExpr("*", "1L AS hops", "target >= 60 AS final")
     expected = [(start, end, hops) for start in range(60) for end, hops in distances(start, edges).items() if end >= 60]
-    assert_rows(shortest_routes(steps), expected)
+    routes = shortest_routes(steps)
+    assert_rows(routes, expected)
+    assert estimated_bytes(routes) < 10**6
 
 
 def test_lineage_of_a_long_chain_and_a_crowded_channel(spark, tmp_path):
