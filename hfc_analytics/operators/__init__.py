@@ -1 +1,5 @@
-"""Transformations from DataFrames to a DataFrame. They open no source table and write no job output."""
+"""Transformations from DataFrames to a DataFrame. They open no source table and write no job output.
+
+Most only build a plan. Those that rank, iterate or read an intermediate result twice compute it into the shared folder
+when they are called.
+"""

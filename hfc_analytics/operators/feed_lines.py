@@ -10,6 +10,7 @@ from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.rules import POLL_WINDOW
 from hfc_analytics.schemas import DOWN_SAMPLES, FEED_LINES, MAC_DOMAIN
+from hfc_analytics.session import materialize
 
 SAMPLE_KEY = [*MAC_DOMAIN, "start_time"]
 REJECTED_SCHEMA = f"{FEED_LINES.ddl}, reason string"
@@ -79,7 +80,7 @@ def lateness(typed: DataFrame, poll_window: timedelta = POLL_WINDOW) -> DataFram
 
     A line is behind if an earlier line of any CMTS already had a sample more than ``poll_window`` newer.
     """
-    arrivals = typed.groupBy("received_at", "cmts_id", "start_time").count()
+    arrivals = materialize(typed.groupBy("received_at", "cmts_id", "start_time").count())
     behind = F.col("start_time") + F.lit(poll_window) < F.col("newest_before")
     delay, lines = whole_seconds(F.col("received_at") - F.col("start_time")), F.col("count")
     return (

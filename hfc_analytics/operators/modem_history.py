@@ -11,6 +11,7 @@ from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.runs import summarize_day_runs
 from hfc_analytics.schemas import MAC_DOMAIN, MODEM_DAY
+from hfc_analytics.session import materialize
 
 
 def on_next_day(value: Column | str) -> Column:
@@ -83,8 +84,8 @@ def speed_changes(profiles: DataFrame) -> DataFrame:
 
 def churn(profiles: DataFrame) -> DataFrame:
     """Each CMTS's modems per day, those gained and lost since the day before, and those new to the whole network."""
-    sightings = profiles.select(*MODEM_DAY, "cmts_id").dropna()
-    stays = summarize_day_runs(sightings.distinct(), ["cmts_id", "cm_mac"])
+    sightings = profiles.select(*MODEM_DAY, "cmts_id").dropna().distinct()
+    stays = materialize(summarize_day_runs(sightings, ["cmts_id", "cm_mac"]))
     debuts = stays.groupBy("cm_mac").agg(F.min("first_day").alias("debut"))
     # Modems that come and go on the same days are counted together before their days are spelt out.
     cohorts = (
@@ -106,7 +107,7 @@ def churn(profiles: DataFrame) -> DataFrame:
         total(gone, "size").alias("lost"),
         total(arrives, "new").alias("first_seen"),
     )
-    return counts.where((day > sightings.agg(F.min(day)).scalar()) & (day <= sightings.agg(F.max(day)).scalar()))
+    return counts.where((day > stays.agg(F.min("first_day")).scalar()) & (day <= stays.agg(F.max("last_day")).scalar()))
 
 
 def daily_subscriptions(profiles: DataFrame) -> DataFrame:

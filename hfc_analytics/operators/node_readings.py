@@ -9,7 +9,7 @@ from hfc_analytics.operators.quantiles import exact_quantiles
 from hfc_analytics.operators.topology import link_validity
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, NODE
-from hfc_analytics.session import checkpoint
+from hfc_analytics.session import materialize
 
 _SIGNAL_QUANTILES = {"snr_p10": ("snr_min", 0.1), "snr_median": ("snr_min", 0.5), "tx_p90": ("tx_max", 0.9)}
 
@@ -22,7 +22,7 @@ def signal_levels(trusted: DataFrame, node_map: DataFrame) -> DataFrame:
     """Each node's low and median signal-to-noise ratio and its high transmit power, per day."""
     node_day = ["ptime", *NODE]
     on_nodes = look_up(trusted, node_map.dropna().distinct(), CHANNEL)
-    placed = checkpoint(on_nodes.select(*node_day, "cm_mac", "snr_min", "tx_max"))
+    placed = materialize(on_nodes.select(*node_day, "cm_mac", "snr_min", "tx_max"))
     volumes = placed.groupBy(*node_day).agg(*_volume())
     return volumes.join(exact_quantiles(placed, node_day, _SIGNAL_QUANTILES), node_day)
 

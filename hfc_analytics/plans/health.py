@@ -14,7 +14,7 @@ from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
 from hfc_analytics.plans import defaults
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import NODE, NODE_MAP, READINGS, STATUS
-from hfc_analytics.session import checkpoint, output_folder, run_together
+from hfc_analytics.session import checkpoint, materialize, output_folder, run_together
 from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.merge_table import MergeTable
@@ -55,8 +55,8 @@ def node_health_daily(
     folder = f"{output_folder(spark, output)}/{day}"
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     readings, status = on_days(readings, [day]), on_days(status, [day])
-    addresses = checkpoint(modems.summarize_addresses(readings, rules))
-    classified = checkpoint(modems.classify(addresses, status, rules))
+    addresses = materialize(modems.summarize_addresses(readings, rules))
+    classified = materialize(modems.classify(addresses, status, rules))
 
     def publish_ranking() -> DataFrame:
         documents = checkpoint(health_documents(nodes.rank(classified, node_map, rules)))
@@ -135,5 +135,5 @@ def node_health_upsert(
 def health_run_metrics(spark: SparkSession, source: Source, *, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Account for each day's health run: rows read, clones removed, and modems that lack a status or a node."""
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    addresses = checkpoint(modems.summarize_addresses(readings, rules))
+    addresses = materialize(modems.summarize_addresses(readings, rules))
     return run_metrics(readings, addresses, status, modems.classify(addresses, status, rules), node_map, rules)
