@@ -20,7 +20,7 @@ SELECT *, CASE WHEN coalesce(raw_line, '') = '' THEN 'empty'
 FROM (SELECT *, string_split(raw_line, ',') AS f FROM down_feed_lines)
 """
 
-FEED_LINES_QUARANTINE = f"SELECT line_id, received_at, raw_line, reason FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL"
+FEED_LINES_QUARANTINE = f"SELECT * EXCLUDE (f) FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 FEED_LINES_INGEST = f"""
 SELECT line_id, received_at, nullif(f[1], '') AS hub_id, nullif(f[2], '') AS cmts_id, nullif(f[3], '') AS cable_mac,

@@ -2,14 +2,13 @@
 
 import csv
 import importlib.util
-import io
 import json
 import math
 import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -151,17 +150,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted physical plan, without the numbers of its attributes."""
-    with redirect_stdout(io.StringIO()) as plan:
-        rows.explain("formatted")
-    return re.sub(r"#\d+L?", "", plan.getvalue())
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.sub(r"#\d+L?", "", plan)
 
 
 def job_plans(spark: SparkSession, job: str, source: Source) -> str:
-    """The physical plans of everything that a job checkpoints, and of its result."""
-    frames = type(spark.range(0))
-    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoints:
+    """The physical plans of everything that a job checkpoints or writes, and of its result."""
+    frames, plans = type(spark.range(0)), []
+
+    def noting(action: Callable) -> Callable:
+        def noted(rows: DataFrame) -> object:
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return noted
+
+    with patch.multiple(frames, checkpoint=noting(frames.checkpoint), write=property(noting(frames.write.fget))):
         result = JOBS[job](spark, source)
-    return "".join(map(physical_plan, [*(call.args[0] for call in checkpoints.call_args_list), result]))
+    return "".join([*plans, physical_plan(result)])
 
 
 def specification(job: str) -> str | None:
