@@ -73,7 +73,7 @@ def train(features: DataFrame, last_day: date) -> PipelineModel:
     # Laplace smoothing: one neutral example of each outcome keeps the fit defined when the history lacks one.
     outcomes = features.sparkSession.range(2, numPartitions=1)
     prior = outcomes.select(F.col("id").cast("double"), *(F.lit(0.0).alias(name) for name in names))
-    stages = [VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-4)]
+    stages = [VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=0.01, tol=1e-4)]
     return Pipeline(stages=stages).fit(examples.union(prior))
 
 

@@ -4,52 +4,42 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.values import is_number, present
+from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.schemas import ATTRIBUTES, CHANNEL, MODEM_DAY, NODE_MAP, PROFILES, STATUS, UP_CHANNELS, SourceTable
 
 _PERCENTAGES = {"scqam_utilization", "ms_utilization", "cer_max", "ccer_max"}
 _LOOKUP_NAMES = [table.name for table in (STATUS, PROFILES, ATTRIBUTES, UP_CHANNELS, NODE_MAP)]
-_FLAWS = ("null_count", "blank_count", "nan_count", "out_of_range_count")
-
-
-def _flaw_tests(name: str, kind: str) -> dict[str, Column]:
-    """The tests that apply to a column, by the count that each one feeds."""
-    value = F.col(name)
-    tests = {"null_count": value.isNull()}
-    if kind == "string":
-        tests["blank_count"] = F.trim(value) == ""
-    if kind == "double":
-        tests["nan_count"] = F.isnan(value)
-    if kind == "bigint":
-        tests["out_of_range_count"] = value < 0
+
+
+def _flaw_tests(name: str, kind: str) -> dict[str, str]:
+    """The SQL condition behind each of a column's counts; false where a count does not apply."""
+    impossible = f"{name} < 0" if kind == "bigint" else "false"
     if name in _PERCENTAGES:
-        tests["out_of_range_count"] = is_number(name) & ~value.between(0, 100)
-    return tests
+        impossible = f"NOT isnan({name}) AND {name} NOT BETWEEN 0 AND 100"
+    return {
+        "null_count": f"{name} IS NULL",
+        "blank_count": f"trim({name}) = ''" if kind == "string" else "false",
+        "nan_count": f"isnan({name})" if kind == "double" else "false",
+        "out_of_range_count": impossible,
+    }
 
 
 def profile_columns(rows: DataFrame, table: SourceTable) -> DataFrame:
     """One row per column, with the table's rows and repeats and the column's flawed values, from a single scan."""
-    copies = F.col("count")
-
-    def total(value: Column) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0))
-
-    def column_profile(name: str, kind: str) -> Column:
-        counts = {flaw: total(F.when(test, copies)) for flaw, test in _flaw_tests(name, kind).items()}
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            total(copies).alias("row_count"),
-            total(copies - 1).alias("repeated_rows"),
-            *(counts.get(flaw, F.lit(0)).cast("bigint").alias(flaw) for flaw in _FLAWS),
-        )
 
-    profiles = F.array(*(column_profile(name, kind) for name, kind in table.columns.items()))
-    return rows.groupBy(*table.columns).count().agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    def column_profile(name: str, kind: str) -> str:
+        flaws = {count: f"if({test}, copies, 0)" for count, test in _flaw_tests(name, kind).items()}
+        terms = {"row_count": "copies", "repeated_rows": "copies - 1", **flaws}
+        totals = ", ".join(f"coalesce(sum({term}), 0) AS {count}" for count, term in terms.items())
+        return f"struct('{table.name}' AS table_name, '{name}' AS column_name, {totals})"
+
+    profiles = F.array(*(F.expr(column_profile(name, kind)) for name, kind in table.columns.items()))
+    distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    return distinct.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 class Lookups(NamedTuple):
