@@ -65,11 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose size Spark knows and whose columns it can read singly.
 
     Loops need this. A checkpoint keeps the size that was estimated for its plan, and joins multiply such estimates
-    from pass to pass until computing them takes longer than the job.
+    from pass to pass until computing them takes longer than the job. The table goes when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
