@@ -37,7 +37,7 @@ class _Places:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, *, large_shares: Sequence[float] = (1 / 3, 1 / 4, 1 / 6), groups: int = 256
+    pieces: DataFrame, capacity: int, *, large_shares: Sequence[float] = (2 / 5, 1 / 3, 1 / 4), groups: int = 256
 ) -> DataFrame:
     """Give each row a ``sequence_id`` (from 0) and an ``offset``, so that sequences have no gap and no overflow.
 

@@ -47,16 +47,18 @@ class WordVectors:
         """One row for each text: the mean of its form and context vectors, and the cohesion of all three parts.
 
         Cohesion is the mean dot product of the vectors of two words of the text. It is high where a text keeps
-        repeating itself and, unlike the length of the mean, not merely because the text is short. Last comes the
-        uncertainty of these means. A text without words has zeros but for that.
+        repeating itself and, unlike the length of the mean, not merely because the text is short. For the sparse parts
+        it is also taken over neighbouring words alone. Last comes the uncertainty of these means. A text without words
+        has zeros but for that.
         """
         words = Words.of(texts, KEEP_CASE)
-        counts = words.counts[:, None]
-        parts = [_sum_index_vectors(words.hashes, words), _sum_index_vectors(_outlines(words), words), self._sum(words)]
+        counts, seeds = words.counts[:, None], (words.hashes, _outlines(words))
+        parts = [*(_sum_index_vectors(hashes, words) for hashes in seeds), self._sum(words)]
         means = [sums / np.maximum(counts, 1) for sums, _ in parts[1:]]
         products = np.column_stack([np.square(sums).sum(axis=1) - squares for sums, squares in parts])
         cohesion = np.sqrt(np.maximum(products, 0) / np.maximum(counts * (counts - 1), 1))
-        return np.hstack([*means, cohesion, 1 / np.sqrt(counts + 1)]).astype(np.float32)
+        adjacent = np.column_stack([_sum_neighbour_products(hashes, words) for hashes in seeds]) / (counts + 1)
+        return np.hstack([*means, cohesion, adjacent, 1 / np.sqrt(counts + 1)]).astype(np.float32)
 
     def _sum(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sum of context vectors and of their squared lengths."""
@@ -100,6 +102,13 @@ def _sum_index_vectors(hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np
     return sums.reshape(-1, INDEX_SIZE) / np.sqrt(_NON_ZEROS), words.counts
 
 
+def _sum_neighbour_products(hashes: np.ndarray, words: Words) -> np.ndarray:
+    """Each text's sum of the dot products of neighbouring unit index vectors."""
+    owners, entries = rows_of(words.counts), index_vectors(hashes, INDEX_SIZE)
+    products = sum((places[1:] == places[:-1]) * signs[1:] * signs[:-1] for places, signs in entries)
+    return np.bincount(owners[1:], products * (owners[1:] == owners[:-1]), len(words.counts)) / _NON_ZEROS
+
+
 def _sum_contexts(chunks: Iterable[tuple]) -> Iterator[Columns]:
     table = np.zeros(TABLE_ROWS * CONTEXT_SIZE, np.int64)
     for (texts,) in chunks:
