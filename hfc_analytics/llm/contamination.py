@@ -21,7 +21,7 @@ def flag_contamination(
     """Add ``contaminated``: whether the text holds a passage of some ``benchmark`` item within the edit budget.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing don't count as edits. Also adds
-    ``benchmark_matches``, one for each matching passage, sorted: its ``item_id``, its number within the item, the fewest
+    ``benchmark_matches``, one for each matching passage, sorted: its ``item_id``, its number in the item, the fewest
     ``edits``, and the ``start`` and ``end`` in characters of the text. Among equally good places the first is given.
 
     Null and empty texts match nothing, and neither do such items. Repeated items count once, and one without an id is
@@ -62,6 +62,7 @@ def _best_matches(texts: list[bytes], matching: Matching, index: PassageIndex, n
         # A match at the edge of a text may spend some of its edits on the gap beside it.
         text = np.searchsorted(text_ends, origins[start], side="right")
         if passage not in best[text] or edits < best[text][passage]["edits"]:
-            span = np.clip([origins[start], origins[end - 1] + 1], text_starts[text], text_ends[text]) - text_starts[text]
+            low, high = text_starts[text], text_ends[text]
+            span = np.clip([origins[start], origins[end - 1] + 1], low, high) - low
             best[text][passage] = {**names[passage], "edits": edits, "start": span[0], "end": span[1]}
     return [[list(matches.values()) for matches in best]]

@@ -45,10 +45,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     counts as the largest. A text without words, or a null one, is linked with nothing. Rows that share an id are
     compared by their own texts. Other columns are left out.
     """
-    component_id = F.col("leader.doc_id")
-    return _with_leaders(docs, similarity).select(
-        *ROW_KEY, "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    groups = _with_leaders(docs, similarity).withColumn("component_id", F.col("leader.doc_id")).drop("leader")
+    return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -118,7 +116,8 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         links = _confirm(_star_edges(members, similarity), texts, similarity)
         merges = materialize(connected_components(links.select("a_component", "b_component").toDF("a", "b")))
         members = _relabel(members.where(~F.col("is_hub")).drop("is_hub"), merges)
-        components, quota = materialize(_relabel(components, merges).unionByName(merges).distinct()), quota * _HUB_GROWTH
+        components = materialize(_relabel(components, merges).unionByName(merges).distinct())
+        quota *= _HUB_GROWTH
     return components
 
 

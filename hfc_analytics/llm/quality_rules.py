@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hfc_analytics.llm.frames import Columns, add_text_columns, map_chunks, text_bytes
 
@@ -157,7 +156,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], *, report: Sequence[str]
             rows.append((*_figures(measures, report), failed, failed is None))
         return list(zip(*rows, strict=True))
 
-    return add_text_columns(docs, judge, "".join(f"{name} long, " for name in report) + "failed_rule string, kept boolean")
+    figures = "".join(f"{name} long, " for name in report)
+    return add_text_columns(docs, judge, f"{figures}failed_rule string, kept boolean")
 
 
 def run_cascade(

@@ -35,7 +35,7 @@ class WordVectors:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "WordVectors":
-        """Sum context vectors over every word of every text. Each task sends one table, however its words are skewed."""
+        """Sum context vectors over every word of every text. A task sends one table, however skewed its words."""
         schema = ", ".join(["row int", *(f"dimension_{number} long" for number in range(CONTEXT_SIZE))])
         in_tasks = map_partitions(docs.select(text_bytes()), _sum_contexts, schema)
         rows, *sums = (column.to_numpy() for column in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toArrow())

@@ -42,10 +42,8 @@ def benchmark_frame(spark, items):
 def test_the_filter_loses_no_match_within_the_budget(spark, block_passages):
     draw, matching = random.Random(0), Matching()
     items = [(number, prose(number, words)) for number, words in enumerate([3, 6, 12, 20, 30])]
-    documents = [
-        (number, prose(number, number % 3) + damaged(draw.choice(items)[1], number % 16, draw) + prose(-number, number % 2))
-        for number in range(100, 260)
-    ]
+    quotes = {number: damaged(draw.choice(items)[1], number % 16, draw) for number in range(100, 260)}
+    documents = [(seed, prose(seed, seed % 3) + quote + prose(-seed, seed % 2)) for seed, quote in quotes.items()]
     expected = {
         (doc_id, item_id, number, edits)
         for item_id, item in items
@@ -61,7 +59,8 @@ def test_the_filter_loses_no_match_within_the_budget(spark, block_passages):
 def test_odd_documents_and_items(spark):
     item = prose(1, 9)
     quote, half = item.upper().replace(" ", "!!  "), len(item) // 2
-    documents = [*ODD_DOCUMENTS, (1, f"{prose(5, 80_000)} 🙂 {quote}."), (2, item[:half]), (3, item[half:]), (None, item)]
+    documents = [(1, f"{prose(5, 80_000)} 🙂 {quote}."), (2, item[:half]), (3, item[half:]), (None, item)]
+    documents += ODD_DOCUMENTS
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, "x" * 200)]
     rows = flag_contamination(frame(spark, documents), benchmark_frame(spark, items)).collect()
     found = {row.doc_id: row for row in rows if row.contaminated}

@@ -22,7 +22,8 @@ def brute_force(target, background, scored, discount):
 
     def model(documents):
         pairs = Counter(pair for _, text in documents for pair in bigrams(text))
-        followers, totals = Counter(context for context, _ in pairs), Counter(context for context, _ in pairs.elements())
+        followers = Counter(context for context, _ in pairs)
+        totals = Counter(context for context, _ in pairs.elements())
         singles, size = Counter(token for _, token in pairs.elements()), pairs.total() + len(vocabulary) + 2
 
         def loss(context, token):

@@ -19,17 +19,16 @@ WORDS = st.lists(st.sampled_from("abc"), max_size=18)
 @given(WORDS, WORDS, st.sampled_from([50, 80, 100]))
 def test_size_bounds_never_lose_the_best_passage(template, text, percent):
     wanted, bigrams = Counter(pairwise(template)), list(pairwise(text))
-    similar = [
-        2 * shared / sizes
-        for start, end in combinations(range(len(bigrams) + 1), 2)
-        if 200 * (shared := (Counter(bigrams[start:end]) & wanted).total()) >= percent * (sizes := end - start + wanted.total())
-    ]
+    passages = (Counter(bigrams[start:end]) for start, end in combinations(range(len(bigrams) + 1), 2))
+    overlaps = (((passage & wanted).total(), (passage + wanted).total()) for passage in passages)
+    similar = [2 * shared / sizes for shared, sizes in overlaps if 200 * shared >= percent * sizes]
     [[matches]] = TemplateIndex([("name", " ".join(template))], percent).scan([" ".join(text).encode()])
     assert [match["dice"] for match in matches] == pytest.approx(sorted(similar)[-1:])
 
 
 def test_every_template_is_told_from_all_the_others():
-    [found] = TemplateIndex(TEMPLATES, 80).scan([f"{prose(1, 20)}\n{text}\n{prose(2, 20)}".encode() for _, text in TEMPLATES])
+    texts = [f"{prose(1, 20)}\n{text}\n{prose(2, 20)}".encode() for _, text in TEMPLATES]
+    [found] = TemplateIndex(TEMPLATES, 80).scan(texts)
     assert [[(match["license"], match["dice"]) for match in matches] for matches in found] == [
         [(name, 1)] for name, _ in TEMPLATES
     ]

@@ -21,7 +21,8 @@ def brute_force(documents):
 
 
 def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
-    documents = [(2, "x\na\nb\n\n c\r\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz\nc\nd"), (4, "q\nq\nq\nq\nq"), (None, "b\nc\nd")]
+    documents = [(2, "x\na\nb\n\n c\r\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz\nc\nd")]
+    documents += [(4, "q\nq\nq\nq\nq"), (None, "b\nc\nd")]
     assert unordered(remove_repeated_lines(frame(spark, documents)).collect()) == [
         (1, "a\nb\nc\nd", 4, 0),
         (2, "x\n\ny", 6, 4),

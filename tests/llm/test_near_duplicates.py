@@ -53,7 +53,8 @@ def test_odd_documents_chains_and_the_threshold(spark):
     words, others = prose(1, 400).split(), prose(2, 200).split()
     chain = [(50 - step, " ".join(words[10 * step : 10 * step + 104])) for step in range(12)]
     on_the_limit = [(60, " ".join(others[:104])), (61, " ".join(others[:79])), (62, " ".join(others[26:104]))]
-    documents = [*ODD_DOCUMENTS, *chain, *on_the_limit, (70, prose(1001, 90).replace("a", "A")), (71, "a b"), (72, "a b c")]
+    other_case_and_short = [(70, prose(1001, 90).replace("a", "A")), (71, "a b"), (72, "a b c")]
+    documents = [*ODD_DOCUMENTS, *chain, *on_the_limit, *other_case_and_short]
     assert groups_of(spark, documents) == unordered(brute_force(documents))
 
 

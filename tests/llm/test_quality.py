@@ -31,7 +31,8 @@ def figures_of(text):
 
 
 def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
-    labels, rows = dict(sample_rows("labels", "doc_id", "quality")), queries.quality_scores(spark, sample_corpus()).collect()
+    labels = dict(sample_rows("labels", "doc_id", "quality"))
+    rows = queries.quality_scores(spark, sample_corpus()).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     judged = [(row, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
@@ -41,16 +42,18 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
 
 def test_held_out_labels_have_no_effect(spark):
     docs, labels = (queries.read_corpus_table(spark, sample_corpus(), name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
-    first, second = (dict(queries.classify_quality(docs, given)["doc_id", "score"].collect()) for given in (labels, flipped))
-    assert first == second
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(queries.is_held_out().cast("int")))
+    first, second = (queries.classify_quality(docs, known).select("doc_id", "score") for known in (labels, flipped))
+    assert dict(first.collect()) == dict(second.collect())
 
 
 def test_odd_documents_and_labels(spark):
-    documents = [*ODD_DOCUMENTS, *((number, prose(number, 40) if number % 2 else "BUY $$$ " * number) for number in range(40))]
-    labels = [(number, number % 2) for number in range(30)] * 2 + [(None, 1), (31, None), (32, 7), (33, 0), (33, 1), (77, 0)]
-    docs = frame(spark, documents)
-    classifier = QualityClassifier.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int"), max_training_rows=25)
+    documents = [(number, prose(number, 40) if number % 2 else "BUY $$$ " * number) for number in range(40)]
+    documents += ODD_DOCUMENTS
+    unusable = [(None, 1), (31, None), (32, 7), (33, 0), (33, 1), (77, 0)]
+    labels = [(number, number % 2) for number in range(30)] * 2 + unusable
+    docs, known = frame(spark, documents), spark.createDataFrame(labels, "doc_id long, quality int")
+    classifier = QualityClassifier.fit(docs, known, max_training_rows=25)
     rows = classifier.score(docs).collect()
     assert len(rows) == len(documents) and all(0 <= row.score <= 1 for row in rows)
     assert len({round(row.score, 9) for row in rows if not (row.text or "").strip()}) == 1
@@ -84,7 +87,7 @@ def test_the_temperature_undoes_overconfidence():
     assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.05)
 
 
-@given(st.lists(st.sampled_from(["a ", "a ", "b ", "é", "#", "\n", "\r", "\x1c", "\xa0", "🙂"]), max_size=60).map("".join))
+@given(st.lists(st.sampled_from(["a ", "a ", "b ", *"é#\n\r\x1c\xa0🙂"]), max_size=60).map("".join))
 def test_figures_follow_their_definitions(text):
     assert tuple(getattr(Measures(2 * text.encode()), name) for name in FIGURES) == figures_of(2 * text)
 
@@ -99,11 +102,13 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
     profiles = profile_rules(frame(spark, [(number, "text") for number in range(60)]), rules)
     names = [profile.rule.name for profile in profiles]
     assert names.index("quick and strict") < names.index("slow and strict") < names.index("slow and lax")
-    assert names[-1] == "slow and lax" and {(profile.seen, profile.rejected) for profile in profiles} == {(60, 0), (60, 60)}
+    assert names[-1] == "slow and lax"
+    assert {(profile.seen, profile.rejected) for profile in profiles} == {(60, 0), (60, 60)}
 
 
 def test_no_rule_runs_after_a_rejection(spark):
-    rules = [Rule("empty", lambda text: not text.n_words), Rule("long words", lambda text: text.word_chars / text.n_words > 3)]
+    rules = [Rule("empty", lambda text: not text.n_words)]
+    rules.append(Rule("long words", lambda text: text.word_chars / text.n_words > 3))
     judged = apply_rules(frame(spark, [(1, None), (2, "lengthy"), (3, "ok")]), rules).drop("text")
     assert unordered(judged.collect()) == [(1, "empty", False), (2, "long words", False), (3, None, True)]
 
