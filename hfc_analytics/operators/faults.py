@@ -1,6 +1,7 @@
 """Finding where a modem's trouble comes from, by asking who else has it on the same day.
 
-A channel is troubled when many of its modems have errors on it, or are offline. The cause is then
+A modem suffers on a channel if it has errors there or is offline, or if it is in partial service or keeps resetting
+while no channel's errors explain that. A channel is troubled when many of its modems suffer on it. The cause is then
 
 * ``congestion`` if its service group was congested and the signal is clean, since errors without noise are collisions;
 * ``node`` if most of a node's channels are troubled for another reason, as after damage to the shared plant;
@@ -50,29 +51,30 @@ DEFAULT_EVIDENCE = Evidence()
 
 
 def rate_readings(trusted: DataFrame, status: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
-    """One row per modem, day and channel: whether it ``errored`` there, its ``snr`` and the modem's ``severity``."""
+    """One row per modem, day and channel: if it ``errored`` or ``suffers`` there, its ``snr`` and its ``severity``."""
     uses = trusted.groupBy(*MODEM_DAY, *CHANNEL).agg(
         F.max(reading_severity(rules)).alias("worst_reading"),
         F.bool_or(in_partial_service()).alias("in_partial_service"),
         F.min(finite_or_null("snr_min")).alias("snr"),
     )
+    whole_modem = Window.partitionBy(*MODEM_DAY)
     # The worst over all pairs of a channel and a status row is the modem's category in the health job.
-    severity = F.max(F.max(modem_severity(rules))).over(Window.partitionBy(*MODEM_DAY))
-    rated = uses.join(status.drop("cmts_id").distinct(), MODEM_DAY, "left").groupBy(*uses.columns)
-    return rated.agg(severity.alias("severity")).select(
-        *MODEM_DAY, *CHANNEL, (F.col("worst_reading") != GOOD).alias("errored"), "snr", "severity"
-    )
-
+    severity = F.max(F.max(modem_severity(rules))).over(whole_modem)
+    resetting = F.count_if(F.col("reset_counts") > rules.max_daily_resets) > 0
+    paired = uses.join(status.drop("cmts_id").distinct(), MODEM_DAY, "left").groupBy(*uses.columns)
+    rated = paired.agg(severity.alias("severity"), resetting.alias("resetting"))
 
-def _suffers() -> Column:
-    return F.col("errored") | (F.col("severity") == OFFLINE)
+    errored = F.col("worst_reading") != GOOD
+    unexplained = (F.col("in_partial_service") | F.col("resetting")) & ~F.bool_or(errored).over(whole_modem)
+    suffers = errored | (F.col("severity") == OFFLINE) | unexplained
+    return rated.select(*MODEM_DAY, *CHANNEL, errored.alias("errored"), suffers.alias("suffers"), "snr", "severity")
 
 
 def diagnose_channels(
     rated: DataFrame, node_map: DataFrame, up_channels: DataFrame, congested: DataFrame, evidence: Evidence
 ) -> DataFrame:
     """The channel-days that explain something: ``troubled`` ones, with any ``congested_group`` or ``faulty_node``."""
-    sufferers = F.count_if(_suffers())
+    sufferers = F.count_if("suffers")
     channels = (
         rated.where(present(*CHANNEL))
         .groupBy(*_CHANNEL_DAY)
@@ -106,7 +108,7 @@ def attribute(rated: DataFrame, diagnosed: DataFrame) -> DataFrame:
     def explanation(cause: str, element: str) -> Column:
         return F.struct(F.lit(CAUSES.index(cause)).alias("width"), F.col(element).alias("element"))
 
-    on_troubled_channel = F.col("troubled") & _suffers()
+    on_troubled_channel = F.col("troubled") & F.col("suffers")
     explained = look_up(rated.where(F.col("severity") != GOOD), diagnosed, _CHANNEL_DAY, "left").withColumn(
         "explanation",
         F.when(present("faulty_node"), explanation("node", "faulty_node"))

@@ -4,11 +4,17 @@ from hfc_analytics.plans.common_sql import GROUP_CHANNELS, TRUSTED_READINGS, UP_
 from hfc_analytics.plans.modem_health_sql import DAILY_CATEGORIES
 
 FAULT_LOCALIZATION = f"""
-WITH uses AS (
+WITH resetting AS (
+    SELECT DISTINCT ptime, cm_mac, true AS resets FROM cm_status_day_facts WHERE reset_counts > 3
+), signs AS (
+    SELECT *, (resets IS NOT NULL OR partial_service IS DISTINCT FROM 'none(0)')
+              AND bool_and(rating = 'Good') OVER (PARTITION BY ptime, cm_mac) AS disrupted_without_errors
+    FROM ({TRUSTED_READINGS}) LEFT JOIN resetting USING (ptime, cm_mac)
+), uses AS (
     SELECT ptime, cm_mac, cmts_id, channel_name, category,
-           bool_or(rating <> 'Good' OR category = 'Offline') AS suffers,
+           bool_or(rating <> 'Good' OR category = 'Offline' OR disrupted_without_errors) AS suffers,
            bool_or(rating <> 'Good') AND min(snr_min) FILTER (isfinite(snr_min)) >= 30 AS errs_without_noise
-    FROM ({TRUSTED_READINGS}) JOIN ({DAILY_CATEGORIES}) USING (ptime, cm_mac)
+    FROM signs JOIN ({DAILY_CATEGORIES}) USING (ptime, cm_mac)
     GROUP BY ALL
 ), channels AS (
     SELECT ptime, cmts_id, channel_name, count(*) FILTER (suffers) >= greatest(3, count(*) / 2) AS troubled,
