@@ -15,20 +15,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex merges into its
     neighbour with the smallest hash, itself included, and edges inside a merged vertex vanish. A constant share of
     the vertices goes each time, so passes grow only with the logarithm of a component's size, whatever its shape.
+    Before that, each ``a`` merges into one of its ``b``, which settles at once a star whose edges point to its hub.
     """
     merges = []
     for seed in count():
-        both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Each direction of an edge says how welcome its far end is: more, less or as much as the vertex itself.
+        forward, backward = (F.lit(0 if seed else rank).alias("rank") for rank in (-1, 1))
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), backward)
+        both_ways = F.array(F.struct("a", "b", forward), turned)
         edges = materialize(edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct())
         if edges.isEmpty():
             break
-        own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
+        own, neighbour = (
+            F.struct(rank.alias("rank"), F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+            for rank, end in ((F.lit(0), "a"), (F.col("rank"), "b"))
+        )
         merge = edges.groupBy(F.col("a").alias("vertex")).agg(F.min(F.least(own, neighbour))["id"].alias("component"))
         merges.append(merge)
         edges = look_up(edges.where(F.col("a") < F.col("b")), merge.toDF("a", "merged_a"), ["a"])
         edges = look_up(edges, merge.toDF("b", "merged_b"), ["b"]).select("merged_a", "merged_b").toDF("a", "b")
 
-    labels = edges.toDF("vertex", "component")
+    labels = edges.drop("rank").toDF("vertex", "component")
     for merge in reversed(merges):
         followed = look_up(merge, labels.toDF("component", "later"), ["component"], "left")
         labels = followed.select("vertex", F.coalesce("later", "component").alias("component"))
