@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from hfc_analytics.plans import (
     audits,
     capacity,
+    catch_up,
     congestion,
     extracts,
     feed,
@@ -18,6 +19,7 @@ from hfc_analytics.plans import (
     modem_health,
     node_reports,
     predictions,
+    retention,
     subscribers,
 )
 from hfc_analytics.streaming import congestion as congestion_streams
@@ -29,8 +31,10 @@ _MODULES = (
     health,
     capacity,
     feed,
+    catch_up,
     extracts,
     ingest,
+    retention,
     audits,
     modem_health,
     node_reports,

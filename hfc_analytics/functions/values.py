@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,6 +14,11 @@ def present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def is_number(column: str) -> Column:
     """Whether a double is neither null nor NaN. Infinities pass."""
     return present(column) & ~F.isnan(column)

@@ -1,6 +1,7 @@
 """The text hand-off of downstream samples: ``hub_id,cmts_id,cable_mac,scqam_utilization,start_time``, unquoted."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,10 +68,10 @@ def sample_versions(lines: DataFrame) -> DataFrame:
     return keyed.drop("raw_line").withColumn("first_received_at", F.col("received_at"))
 
 
-def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def latest_versions(*versions: DataFrame) -> DataFrame:
     """The version of each sample that arrived last, with the time at which its first one did."""
     winner = F.max(F.struct("received_at", "line_id", "hub_id", "scqam_utilization"))
-    per_sample = stored.unionByName(incoming).groupBy(*SAMPLE_KEY)
+    per_sample = reduce(DataFrame.unionByName, versions).groupBy(*SAMPLE_KEY)
     merged = per_sample.agg(winner.alias("winner"), F.min("first_received_at").alias("first_received_at"))
     return merged.select(*SAMPLE_KEY, "winner.*", "first_received_at")
 

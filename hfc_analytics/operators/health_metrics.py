@@ -1,66 +1,62 @@
 """Accounting for the rows that enter and leave each step of the health job."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import present
-from hfc_analytics.operators.joins import join_null_safe, prefilter
-from hfc_analytics.operators.modems import is_crowded, reading_count
-from hfc_analytics.operators.readings import distinct_readings
+from hfc_analytics.operators.joins import join_null_safe
+from hfc_analytics.operators.readings import fingerprinted_readings
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
 
 def run_metrics(
-    readings: DataFrame,
-    addresses: DataFrame,
-    status: DataFrame,
-    classified: DataFrame,
-    node_map: DataFrame,
-    rules: HealthRules = DEFAULT_RULES,
+    readings: DataFrame, status: DataFrame, node_map: DataFrame, rules: HealthRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row of counts for each day in ``readings``, given their summarized addresses and classified modems."""
-    steps = [
-        readings.where(present("ptime")).groupBy("ptime").agg(F.count("*").alias("raw_rows")),
-        _cleaning_counts(readings, addresses, rules),
-        _status_counts(status),
-        _mapping_counts(classified, node_map),
-    ]
-    # Each broadcast side has one row per day.
-    return reduce(lambda counts, step: counts.join(F.broadcast(step), "ptime", "left"), steps).fillna(0)
-
+    """One row of counts for each day in ``readings``, from a single scan of each table.
+
+    Before they meet, an address's readings of a day shrink to one row, and its status rows to one for each CMTS.
+    """
+    joined = _count_readings(readings).join(_count_reports(status), MODEM_DAY, "full")
+    # An address that several CMTS report has a row for each, and its own figures count on the first.
+    once = F.coalesce("is_first", F.lit(True))
+    cloned = present("cm_mac") & (F.col("row_count") > rules.max_daily_readings)
+    kept_modem = present("cm_mac") & ~cloned
+    counts = {
+        "raw_rows": _total("stored_rows", once),
+        "distinct_rows": _total("row_count", once),
+        "cloned_macs": F.count_if(once & cloned),
+        "kept_rows": _total("row_count", once & ~cloned),
+        "kept_modems": F.count_if(once & kept_modem),
+        "status_rows": F.sum("reports"),
+        "status_modems": F.count_if(F.col("is_first") & present("cm_mac")),
+        "classified_rows": _total(F.coalesce("reports", F.lit(1)), kept_modem),
+        "rows_without_online_count": _total(F.coalesce("unpolled", F.lit(1)), kept_modem),
+    }
+    per_channel = joined.groupBy("ptime", *CHANNEL).agg(*(count.alias(name) for name, count in counts.items()))
 
-def _cleaning_counts(readings: DataFrame, addresses: DataFrame, rules: HealthRules) -> DataFrame:
-    # The summaries only estimate the readings of crowded addresses, so those are counted apart.
-    ordinary = addresses.where(~is_crowded(rules)).select(*MODEM_DAY, reading_count().alias("row_count"))
-    crowded = distinct_readings(prefilter(readings, addresses.where(is_crowded(rules)).select(*MODEM_DAY)))
-    over_limit = F.col("row_count") > rules.max_daily_readings
-    counted = ordinary.union(crowded.groupBy(*MODEM_DAY).agg(F.count("*").alias("row_count")).where(over_limit))
-    cloned = present("cm_mac") & over_limit
-    return counted.groupBy("ptime").agg(
-        F.sum("row_count").alias("distinct_rows"),
-        F.count_if(cloned).alias("cloned_macs"),
-        F.sum(F.when(~cloned, F.col("row_count"))).alias("kept_rows"),
-        F.count_if(~cloned & present("cm_mac")).alias("kept_modems"),
-    )
+    channels = node_map.groupBy(*CHANNEL).agg(F.bool_or(F.col("fiber_node").isNull()).alias("has_null_node"))
+    without_node = _total("classified_rows", F.coalesce("has_null_node", F.lit(True)))
+    per_day = join_null_safe(per_channel, channels, CHANNEL, "left").groupBy("ptime")
+    totals = per_day.agg(*(F.sum(name).alias(name) for name in counts), without_node.alias("rows_without_node"))
+    return totals.where(present("raw_rows")).fillna(0)
 
 
-def _status_counts(status: DataFrame) -> DataFrame:
-    per_day = status.distinct().groupBy("ptime")
-    return per_day.agg(F.count("*").alias("status_rows"), F.count_distinct("cm_mac").alias("status_modems"))
+def _total(value: Column | str, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value))
 
 
-def _mapping_counts(classified: DataFrame, node_map: DataFrame) -> DataFrame:
-    per_channel = classified.groupBy("ptime", *CHANNEL).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("online_count").isNull()).alias("unpolled")
-    )
-    channels = node_map.groupBy(*CHANNEL).agg(F.bool_or(F.col("fiber_node").isNull()).alias("has_null_node"))
-    lacks_node = F.coalesce("has_null_node", F.lit(True))
-    per_day = join_null_safe(per_channel, channels, CHANNEL, "left").groupBy("ptime")
-    return per_day.agg(
-        F.sum("rows").alias("classified_rows"),
-        F.sum("unpolled").alias("rows_without_online_count"),
-        F.sum(F.when(lacks_node, F.col("rows"))).alias("rows_without_node"),
+def _count_readings(readings: DataFrame) -> DataFrame:
+    """Unlike the ranking, this needs exact counts of clones too, so repeats are removed by their fingerprints."""
+    distinct = fingerprinted_readings(readings).groupBy(*MODEM_DAY, "channel_name", "fingerprint").count()
+    return distinct.groupBy(*MODEM_DAY).agg(
+        F.sum("count").alias("stored_rows"),
+        F.count("*").alias("row_count"),
+        F.min("channel_name").alias("channel_name"),
     )
+
+
+def _count_reports(status: DataFrame) -> DataFrame:
+    per_cmts = status.where(present("ptime")).distinct().groupBy(*MODEM_DAY, "cmts_id")
+    counted = per_cmts.agg(F.count("*").alias("reports"), F.count_if(F.col("online_count").isNull()).alias("unpolled"))
+    return counted.withColumn("is_first", F.row_number().over(Window.partitionBy(*MODEM_DAY).orderBy("cmts_id")) == 1)

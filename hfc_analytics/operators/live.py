@@ -1,12 +1,15 @@
 """Folding new utilization samples into running results. None of these depends on the order in which samples come."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import since_epoch, slot_number, slot_start
+from hfc_analytics.functions.clock import since_epoch, slot_number, slot_start, wall_time
+from hfc_analytics.functions.values import any_of
 from hfc_analytics.operators.utilization import UTILIZATION
+from hfc_analytics.periods import DAY, as_datetime
 from hfc_analytics.rules import CONGESTION_THRESHOLD, POLL_WINDOW
 from hfc_analytics.schemas import MAC_DOMAIN, SERVICE_GROUP, UPSTREAM_SERIES
 
@@ -14,15 +17,15 @@ from hfc_analytics.schemas import MAC_DOMAIN, SERVICE_GROUP, UPSTREAM_SERIES
 ALERT_GAP = timedelta(minutes=20)
 
 
-def merge_hourly_peaks(stored: DataFrame, incoming: DataFrame, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
-    """Two sets of upstream hourly peaks as one, with the hours above ``threshold`` marked."""
-    return (
-        stored.select(*incoming.columns)
-        .union(incoming)
-        .groupBy(*UPSTREAM_SERIES, "hour_start")
-        .agg(F.max("peak_util").alias("peak_util"), F.max("last_sample_time").alias("last_sample_time"))
-        .withColumn("above_thresh", F.coalesce(F.col("peak_util") > threshold, F.lit(False)))
-    )
+def mark_congested(peaks: DataFrame, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
+    """Add ``above_thresh`` to hourly peaks. An hour without a value is not."""
+    return peaks.withColumn("above_thresh", F.coalesce(F.col("peak_util") > threshold, F.lit(False)))
+
+
+def merge_hourly_peaks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Two sets of marked upstream hourly peaks as one."""
+    per_hour = stored.unionByName(incoming).groupBy(*UPSTREAM_SERIES, "hour_start")
+    return per_hour.agg(*(F.max(name).alias(name) for name in ("peak_util", "last_sample_time", "above_thresh")))
 
 
 def newest_samples(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -89,6 +92,22 @@ def alert_pieces(hot: DataFrame, new_times: DataFrame, gap: timedelta = ALERT_GA
     return pieces.drop("slot")
 
 
+def alerts_in_reach(
+    stored: DataFrame, pieces: DataFrame, days: Iterable[date], gap: timedelta = ALERT_GAP
+) -> DataFrame:
+    """The stored alerts that some of ``pieces``, which lie in ``days``, would be joined with."""
+
+    def near(first: Column, last: Column) -> Column:
+        return (F.col("first_time") <= last + F.lit(gap)) & (F.col("last_time") >= first - F.lit(gap))
+
+    # Literal bounds let the scan skip the files that hold no alert of those days.
+    midnights = map(as_datetime, days)
+    around = stored.where(any_of(near(wall_time(midnight), wall_time(midnight + DAY)) for midnight in midnights))
+    new = pieces.select(*(F.col(name).alias(f"new_{name}") for name in pieces.columns))
+    same_domain = [F.col(key) == F.col(f"new_{key}") for key in MAC_DOMAIN]
+    return around.join(new, [*same_domain, near(F.col("new_first_time"), F.col("new_last_time"))], "left_semi")
+
+
 def merge_alerts(stored: DataFrame, pieces: DataFrame, gap: timedelta = ALERT_GAP) -> DataFrame:
     """Join a MAC domain's alerts wherever they overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy(*MAC_DOMAIN).orderBy("first_time")

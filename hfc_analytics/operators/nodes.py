@@ -11,10 +11,13 @@ from hfc_analytics.operators.ranking import number_rows
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, NODE
 
-RANKING_SCHEMA = (
+COUNTS_SCHEMA = (
     "ptime date, fiber_node string, cmts_id string, good bigint, warning bigint, critical bigint, offline bigint, "
-    "total_modems bigint, critical_rate double, warning_rate double, node_size_amplified double, "
-    "health_score double, attention_priority bigint"
+    "total_modems bigint"
+)
+RANKING_SCHEMA = (
+    f"{COUNTS_SCHEMA}, critical_rate double, warning_rate double, node_size_amplified double, health_score double, "
+    "attention_priority bigint"
 )
 
 _COUNTS = ("good", "warning", "critical", "offline")
@@ -61,7 +64,11 @@ def score(counts: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     return sized.withColumns(penalties).withColumn("health_score", clamp(points, 0.0, 100.0)).drop("largest_node")
 
 
-def rank(classified: DataFrame, node_map: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+def prioritize(counts: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Score the nodes and give each an ``attention_priority`` within its day: 1 for the lowest score, ties by name."""
-    scores = score(count_modems(classified, node_map), rules)
-    return number_rows(scores, ["ptime"], ["health_score", *NODE], "attention_priority")
+    return number_rows(score(counts, rules), ["ptime"], ["health_score", *NODE], "attention_priority")
+
+
+def rank(classified: DataFrame, node_map: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """``prioritize``, starting from classified modems."""
+    return prioritize(count_modems(classified, node_map), rules)

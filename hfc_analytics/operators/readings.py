@@ -53,31 +53,22 @@ def cloned_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) ->
     return spread.where(F.col("row_count") > rules.max_daily_readings)
 
 
-def _has_mass_copies(fingerprinted: DataFrame, copies: int) -> bool:
-    """Whether some reading seems to be stored more than ``copies`` times. This picks a plan, never a result."""
-    fraction = min(1.0, 100 / copies)
-    probed = fingerprinted.sample(fraction, seed=0).groupBy(*MODEM_DAY, "fingerprint").count()
-    return not probed.where(F.col("count") > fraction * copies).isEmpty()
+def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """The distinct readings of addresses that are not cloned on their day, from a single scan.
 
-
-def trusted_readings(readings: DataFrame, rules: HealthRules = DEFAULT_RULES, max_copies: int = 100_000) -> DataFrame:
-    """The distinct readings of addresses that are not cloned on their day, normally in one shuffle.
-
-    One distinct reading beyond the limit proves a clone. Spark applies the filter on the rank in each task before the
-    shuffle, so even a mass clone sends only that many readings per task. Exact copies share a rank and would all be
-    sent, so if one reading has more than ``max_copies``, repeats are removed first.
+    Repeats go first, which spreads evenly whatever the addresses. One distinct reading beyond the limit then proves a
+    clone. Spark applies the filter on its number in each task before the shuffle by address, so even a mass clone
+    sends only that many readings per task.
     """
-    rows = fingerprinted_readings(readings.where(present("cm_mac")))
-    if _has_mass_copies(rows, max_copies):
-        rows = rows.distinct()
-    in_order = Window.partitionBy(*MODEM_DAY).orderBy("fingerprint")
+    in_order = Window.partitionBy(*MODEM_DAY).orderBy("channel_name")
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.withColumn("rank", F.dense_rank().over(in_order))
-        .where(F.col("rank") <= rules.max_daily_readings + 1)
-        .withColumns({"last_rank": F.max("rank").over(whole_day), "rank_before": F.lag("rank", 1, 0).over(in_order)})
-        .where((F.col("last_rank") <= rules.max_daily_readings) & (F.col("rank") > F.col("rank_before")))
-        .drop("fingerprint", "rank", "last_rank", "rank_before")
+        distinct_readings(readings.where(present("cm_mac")))
+        .withColumn("number", F.row_number().over(in_order))
+        .where(F.col("number") <= rules.max_daily_readings + 1)
+        .withColumn("last_number", F.max("number").over(whole_day))
+        .where(F.col("last_number") <= rules.max_daily_readings)
+        .drop("number", "last_number")
     )
 
 

@@ -4,26 +4,42 @@ Where the choice depends on the data, such as "the newest snapshot", the decidin
 a literal. That lets the filter prune folders and row groups, or run inside a database.
 """
 
-import operator
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.functions.clock import day_of, wall_time
-from hfc_analytics.functions.values import present
+from hfc_analytics.functions.values import any_of, present
 from hfc_analytics.periods import DayRange, Period
 
 WEEK_START = "week_start"
 
+# A search for the newest rows looks back this many days, step by step, and at last without any limit.
+LOOK_BACK_DAYS = (0, 3, 31, 366)
+
 
 def newest(rows: DataFrame, time: str) -> date | datetime | None:
-    """The greatest value of a date or time column, or None if there is none."""
+    """The greatest value of a date or time column, or None if there is none. This reads the whole column."""
     return rows.agg(F.max(time)).first()[0]
 
 
+def snapshot_days(rows: DataFrame, last_days: Iterable[date]) -> dict[date, date | None]:
+    """For each of ``last_days``, the newest day of the daily rows that is not after it.
+
+    The search widens only for those that are still without one, so it normally reads just the snapshots themselves.
+    """
+    found, day = dict.fromkeys(last_days), F.col("ptime")
+    for days in (*LOOK_BACK_DAYS, None):
+        if not (waiting := [last for last, snapshot in found.items() if snapshot is None]):
+            break
+        spans = [day <= last if days is None else day.between(F.date_sub(F.lit(last), days), last) for last in waiting]
+        newest_days = rows.where(any_of(spans)).agg(*(F.max(F.when(span, day)) for span in spans)).first()
+        found.update(zip(waiting, newest_days, strict=True))
+    return found
+
+
 def days_in(rows: DataFrame, time: str) -> list[date]:
     """The sorted calendar dates in a date or time column. The calendar bounds their number, not the rows."""
     return sorted(day for (day,) in rows.where(present(time)).select(day_of(time)).distinct().collect())
@@ -36,7 +52,7 @@ def between_days(rows: DataFrame, *ranges: DayRange) -> DataFrame:
         late_enough = F.col("ptime") >= days.first if days.first else present("ptime")
         return late_enough & (F.col("ptime") <= days.last) if days.last else late_enough
 
-    return rows.where(reduce(operator.or_, map(inside, ranges), F.lit(False)))
+    return rows.where(any_of(map(inside, ranges)))
 
 
 def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -44,20 +60,19 @@ def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     return rows.where(F.col("ptime").isin(list(days)))
 
 
-def snapshot_as_of(rows: DataFrame, day: date | None = None) -> DataFrame:
-    """Daily rows of the table's newest day up to ``day``, or of its newest day of all."""
-    return rows.where(F.col("ptime") == newest(between_days(rows, DayRange(last=day)), "ptime"))
+def snapshot_as_of(rows: DataFrame, day: date) -> DataFrame:
+    """Daily rows of the table's newest day up to ``day``."""
+    return rows.where(F.col("ptime") == snapshot_days(rows, [day])[day])
 
 
-def window_ending(rows: DataFrame, time: str, end: datetime | None, length: timedelta) -> DataFrame:
-    """Rows from ``length`` before ``end`` up to ``end``, both included; none without an end."""
-    return rows.where(F.col(time).between(wall_time(end - length), wall_time(end)) if end else F.lit(False))
+def is_sampled_in(period: Period) -> Column:
+    """Whether a sample's time lies in the period."""
+    return F.col("start_time").between(wall_time(period.start), wall_time(period.end))
 
 
 def samples_by_week(samples: DataFrame, weeks: Sequence[Period]) -> DataFrame:
     """Each week's samples, labelled with ``week_start``. A sample on a boundary belongs to both weeks."""
-    time = F.col("start_time")
-    return _label_weeks(samples, {week: time.between(wall_time(week.start), wall_time(week.end)) for week in weeks})
+    return _label_weeks(samples, {week: is_sampled_in(week) for week in weeks})
 
 
 def days_by_week(rows: DataFrame, weeks: Sequence[Period]) -> DataFrame:
@@ -67,14 +82,13 @@ def days_by_week(rows: DataFrame, weeks: Sequence[Period]) -> DataFrame:
 
 def snapshot_by_week(rows: DataFrame, weeks: Sequence[Period]) -> DataFrame:
     """For each week, the table's newest day that is not after the week's end date, labelled with ``week_start``."""
-    day = F.col("ptime")
-    snapshots = rows.agg(*(F.max(F.when(day <= week.end.date(), day)) for week in weeks)).first()
-    return _label_weeks(rows, {week: day == snapshot for week, snapshot in zip(weeks, snapshots, strict=True)})
+    snapshots = snapshot_days(rows, (week.end.date() for week in weeks))
+    return _label_weeks(rows, {week: F.col("ptime") == snapshots[week.end.date()] for week in weeks})
 
 
 def _label_weeks(rows: DataFrame, membership: Mapping[Period, Column]) -> DataFrame:
     """One copy of a row for each week that it belongs to, from a single scan."""
-    rows = rows.where(reduce(operator.or_, membership.values()))
+    rows = rows.where(any_of(membership.values()))
     if len(membership) == 1:
         (week,) = membership
         return rows.withColumn(WEEK_START, F.lit(week.start.date()))

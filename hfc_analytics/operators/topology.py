@@ -1,15 +1,13 @@
 """The two channel-to-node maps: the CMTS's own (``node_map``) and the plant records (``plant_map``)."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import day_of
+from hfc_analytics.functions.clock import day_of, wall_time
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.graphs import connected_components, shortest_routes
 from hfc_analytics.operators.joins import look_up
-from hfc_analytics.operators.time_slices import newest, window_ending
+from hfc_analytics.operators.time_slices import newest
 from hfc_analytics.schemas import CHANNEL, NODE
 from hfc_analytics.session import checkpoint
 
@@ -27,10 +25,19 @@ def upstream_links(plant_map: DataFrame) -> DataFrame:
 
 def current_links(plant_map: DataFrame) -> DataFrame:
     """The upstream links confirmed by the newest refresh of either direction."""
-    refreshed = window_ending(plant_map, _CONFIRMED, newest(plant_map, _CONFIRMED), timedelta(0))
+    refresh = newest(plant_map, _CONFIRMED)
+    refreshed = plant_map.where(F.col(_CONFIRMED) == wall_time(refresh) if refresh else F.lit(False))
     return upstream_links(refreshed).select("cmts_id", F.col("channel_name").alias("ref_chan"), "fiber_node")
 
 
+def latest_links(plant_map: DataFrame) -> DataFrame:
+    """The complete upstream links that each CMTS confirmed in its own newest refresh."""
+    links = upstream_links(plant_map).dropna()
+    refreshes = links.groupBy("cmts_id").agg(F.max(_CONFIRMED).alias(_CONFIRMED))
+    confirmed = look_up(links, refreshes, refreshes.columns, "left_semi")
+    return confirmed.select("cmts_id", F.col("channel_name").alias("ref_chan"), "fiber_node")
+
+
 def channel_sets(node_map: DataFrame) -> DataFrame:
     """The sorted array of ``channels`` that serve each node on each CMTS; one chassis's ports bound its length."""
     per_node = node_map.where(present(*NODE)).groupBy(*NODE)

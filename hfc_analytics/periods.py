@@ -9,6 +9,9 @@ TimeLike = str | date | datetime
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# Capacity weeks begin this long after the midnight before a Monday.
+WEEK_OPENS = timedelta(hours=6)
+
 
 def as_datetime(value: TimeLike) -> datetime:
     """The wall-clock time of a datetime, a date or their ISO text. A zone is dropped, as the telemetry has none."""
@@ -66,6 +69,13 @@ class DayRange:
         return (self.first or date.min) <= day <= (self.last or date.max)
 
 
+def week_holding(moment: datetime) -> Period:
+    """The capacity week that has begun last by ``moment``."""
+    day = (moment - WEEK_OPENS).date()
+    start = as_datetime(day - day.weekday() * DAY) + WEEK_OPENS
+    return Period(start, start + WEEK)
+
+
 def weeks_starting(first: TimeLike, last: TimeLike) -> list[Period]:
     """Back-to-back weeks, from the one that starts at ``first`` to the last one that starts by the date ``last``."""
     start = as_datetime(first)

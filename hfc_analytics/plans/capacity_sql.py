@@ -1,10 +1,9 @@
-"""The results of the ``capacity`` jobs, for their default weeks, in DuckDB SQL."""
+"""The results of the ``capacity`` jobs, for the weeks of January 2024, in DuckDB SQL."""
 
 from hfc_analytics.operators.documents import CAPACITY_FIGURES, FILLABLE_FIGURES
 from hfc_analytics.periods import Period, weeks_starting
 from hfc_analytics.plans import extracts_sql
-from hfc_analytics.plans.common_sql import same
-from hfc_analytics.plans.defaults import FIRST_WEEK_START, WEEK_END, WEEK_START
+from hfc_analytics.plans.common_sql import FIRST_WEEK_START, WEEK_END, WEEK_START, same
 from hfc_analytics.schemas import MAC_DOMAIN, SERVICE_GROUP
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.operators import congestion, service_groups
 from hfc_analytics.operators.readings import trusted_readings
-from hfc_analytics.operators.time_slices import snapshot_as_of
-from hfc_analytics.periods import TimeLike, as_date
-from hfc_analytics.plans import defaults
+from hfc_analytics.periods import TimeLike
+from hfc_analytics.plans.defaults import read_snapshot
 from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import (
     ATTRIBUTES,
@@ -32,27 +31,27 @@ def node_split_candidates(
     source: Source,
     *,
     min_weeks: int = 3,
-    as_of: TimeLike = defaults.WEEK_END,
+    as_of: TimeLike | None = None,
     threshold: float = CONGESTION_THRESHOLD,
 ) -> DataFrame:
     """Rank the service groups that are congested week after week, with the node to split and the modems affected.
 
     Congestion is measured over the whole history, and modems are counted on the newest snapshot up to ``as_of``.
     """
-    up, up_channels, plant_map, readings = read_tables(spark, source, UP_SAMPLES, UP_CHANNELS, PLANT_MAP, READINGS)
+    up, up_channels, plant_map = read_tables(spark, source, UP_SAMPLES, UP_CHANNELS, PLANT_MAP)
     return congestion.split_candidates(
         congestion.congested_hours(up, threshold),
         service_groups.group_topology(up_channels, plant_map),
-        service_groups.group_members(snapshot_as_of(readings, as_date(as_of)), up_channels),
+        service_groups.group_members(read_snapshot(spark, source, READINGS, as_of), up_channels),
         min_weeks,
     )
 
 
 def legacy_modem_targets(spark: SparkSession, source: Source, *, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
     """List the newest snapshot's DOCSIS 2.0 modems that sit in congested groups, as targets for a swap campaign."""
-    up, readings, attributes, up_channels = read_tables(spark, source, UP_SAMPLES, READINGS, ATTRIBUTES, UP_CHANNELS)
+    up, attributes, up_channels = read_tables(spark, source, UP_SAMPLES, ATTRIBUTES, UP_CHANNELS)
     congested = congestion.congested_hours(up, threshold)
-    return congestion.swap_targets(congested, snapshot_as_of(readings), attributes, up_channels)
+    return congestion.swap_targets(congested, read_snapshot(spark, source, READINGS), attributes, up_channels)
 
 
 def channel_load_imbalance(spark: SparkSession, source: Source) -> DataFrame:

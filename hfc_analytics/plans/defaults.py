@@ -1,21 +1,39 @@
-"""The periods that jobs run for when the caller names none. A scheduler passes its own interval instead."""
+"""The periods that jobs run for when the caller names none: those of the newest data."""
 
 from datetime import date, datetime
 
-from hfc_analytics.periods import DayRange
+from pyspark.sql import DataFrame, SparkSession
 
-# The daily health run, which covers the day before.
-HEALTH_RUN = datetime(2024, 1, 31, 4)
+from hfc_analytics.operators.time_slices import snapshot_as_of
+from hfc_analytics.periods import DAY, WEEK, Period, TimeLike, as_date, as_datetime, week_holding
+from hfc_analytics.schemas import READINGS, UP_SAMPLES, SourceTable
+from hfc_analytics.sources.tables import Source, newest_time, read_table
 
-# Capacity weeks run from Monday 06:00 to Monday 06:00.
-FIRST_WEEK_START = datetime(2024, 1, 1, 6)
-WEEK_START = datetime(2024, 1, 22, 6)
-WEEK_END = datetime(2024, 1, 29, 6)
 
-# Ranges of days that are merged into stored records one after the other.
-HISTORY_LOAD = DayRange(last=date(2024, 1, 22))
-RECENT_LOAD = DayRange(first=date(2024, 1, 23))
+def present_time(spark: SparkSession, source: Source, table: SourceTable) -> datetime:
+    """The table's newest time. Raises ``ValueError`` if it has none, since the job then cannot know its period."""
+    if (newest := newest_time(spark, source, table)) is None:
+        raise ValueError(f"Table {table.name} has no dated row to take a period from; name the period")
+    return as_datetime(newest)
 
-# Models learn from nothing later than this.
-LAST_TRAINING_DAY = date(2024, 1, 25)
-FORECAST_START = datetime(2024, 1, 22)
+
+def health_day(spark: SparkSession, source: Source, interval_end: TimeLike | None) -> date:
+    """The day before ``interval_end``, or else the newest day with readings."""
+    return present_time(spark, source, READINGS).date() if interval_end is None else as_date(interval_end) - DAY
+
+
+def capacity_week(
+    spark: SparkSession, source: Source, start: TimeLike | None, end: TimeLike | None, table: SourceTable = UP_SAMPLES
+) -> Period:
+    """The given period. With only one end it is a week long, and with neither it is the table's last finished week."""
+    if start is None and end is None:
+        end = week_holding(present_time(spark, source, table)).start
+    start = as_datetime(end) - WEEK if start is None else as_datetime(start)
+    return Period.of(start, start + WEEK if end is None else end)
+
+
+def read_snapshot(spark: SparkSession, source: Source, table: SourceTable, as_of: TimeLike | None = None) -> DataFrame:
+    """A daily table's rows of its newest day up to ``as_of``, or of its newest day of all."""
+    last = newest_time(spark, source, table) if as_of is None else as_of
+    rows = read_table(spark, source, table)
+    return rows.limit(0) if last is None else snapshot_as_of(rows, as_date(last))

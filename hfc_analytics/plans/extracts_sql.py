@@ -1,9 +1,8 @@
-"""The reports of ``extracts`` in DuckDB SQL: as functions of the period, and as constants for the default week."""
+"""The reports of ``extracts`` in DuckDB SQL: as functions of the period, and as constants for one week."""
 
 from datetime import datetime
 
-from hfc_analytics.plans.common_sql import number, same
-from hfc_analytics.plans.defaults import WEEK_END, WEEK_START
+from hfc_analytics.plans.common_sql import WEEK_END, WEEK_START, number, same
 
 
 def _utilization(table: str, keys: str, prefix: str, start: datetime, end: datetime) -> str:

@@ -1,21 +1,21 @@
-"""The downstream utilization feed: the quarter-hourly poll, and the export and delivery of its whole history."""
+"""The downstream utilization feed: the quarter-hourly poll, its whole history, and the repair of its index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import day_of
 from hfc_analytics.functions.values import present
-from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_fields, parse_downstream_actions
-from hfc_analytics.operators.time_slices import newest, window_ending
+from hfc_analytics.operators import feed_lines, index_repair
+from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_documents, parse_downstream_actions
+from hfc_analytics.periods import Period
 from hfc_analytics.rules import POLL_WINDOW
-from hfc_analytics.schemas import DOWN_SAMPLES
+from hfc_analytics.schemas import DOWN_SAMPLES, FEED_LINES
 from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.bulk_files import bulk_actions, read_bulk_files, write_bulk_files
-from hfc_analytics.sinks.receivers import BulkSender, RangeCheckReceiver, Receiver
+from hfc_analytics.sinks.csv_files import write_csv
+from hfc_analytics.sinks.parquet_tables import write_parquet
+from hfc_analytics.sinks.receivers import BulkSender, Receiver
 from hfc_analytics.sinks.search_index import deliver, publish
-from hfc_analytics.sources.tables import Source, read_table
-
-DRY_RUN = RangeCheckReceiver("scqam_utilization", 0, 100)
+from hfc_analytics.sources.tables import Source, newest_time, read_table
 
 
 def downstream_feed_poll(
@@ -33,19 +33,18 @@ def downstream_feed_poll(
     ``document_ids`` a stalled source's resent window overwrites itself in the index. An empty table writes nothing,
     and any failure fails the poll. Returns the documents.
     """
-    samples = read_table(spark, source, DOWN_SAMPLES)
-    end = newest(samples, "start_time")
-    documents = checkpoint(window_ending(samples, "start_time", end, POLL_WINDOW).select(*downstream_fields()))
+    end = newest_time(spark, source, DOWN_SAMPLES)
+    samples = read_table(spark, source, DOWN_SAMPLES, end and Period(end - POLL_WINDOW, end))
+    documents = checkpoint(downstream_documents(samples.where(present("start_time"))))
     if end is not None:
         folder = f"{output_folder(spark, output)}/{end:%Y-%m-%dT%H%M%S}"
         publish(bulk_actions(documents, DOWNSTREAM_LAYOUT, index, with_ids=document_ids), folder, receiver)
-    return documents
+    return documents.select(*DOWNSTREAM_LAYOUT.fields.values())
 
 
 def _history(spark: SparkSession, source: Source) -> DataFrame:
     """The document and date of every downstream sample that has a time."""
-    samples = read_table(spark, source, DOWN_SAMPLES).where(present("start_time"))
-    return samples.select(*downstream_fields(), day_of("start_time").alias("sample_date"))
+    return downstream_documents(read_table(spark, source, DOWN_SAMPLES).where(present("start_time")))
 
 
 def bulk_action_export(
@@ -64,7 +63,7 @@ def bulk_delivery(
     spark: SparkSession,
     source: Source,
     *,
-    receiver: Receiver = DRY_RUN,
+    receiver: Receiver,
     index: str = DOWNSTREAM_LAYOUT.default_index,
     output: str | None = None,
     request_size: int = 500,
@@ -74,9 +73,8 @@ def bulk_delivery(
 ) -> DataFrame:
     """Send the whole downstream history to a search index, and account for every document by its sample date.
 
-    Without a ``receiver`` this is a dry run that rejects missing and impossible utilization. A request that fails is
-    tried once more and then fails the run. Rejected documents are written with their errors to
-    ``output/rejected_documents``. With ``document_ids`` a resend overwrites instead of repeating.
+    A request that fails is tried once more and then fails the run. Rejected documents are written with their errors
+    to ``output/rejected_documents``. With ``document_ids`` a resend overwrites instead of repeating.
     """
     history = _history(spark, source)
     actions = bulk_actions(history, DOWNSTREAM_LAYOUT, index, with_ids=document_ids, keep=["sample_date"])
@@ -88,3 +86,23 @@ def bulk_delivery(
         F.count("error").alias("rejected"),
         F.max("request_size").alias("largest_request"),
     )
+
+
+def repair_feed_index(
+    spark: SparkSession, source: Source, *, documents: DataFrame | str, index: str, output: str | None = None
+) -> DataFrame:
+    """Find the lost, outdated and doubled documents that polling left in ``index``, and write the actions that mend it.
+
+    ``documents`` are those of the index, each with its ``doc_id`` and its sample's five fields, or a Parquet folder of
+    them. The truth is the last version of each sample among the feed lines. Documents of any other sample, or without
+    a MAC domain, are left alone. Under ``output/index_repair`` the job writes the ``bulk`` files, the ``problems`` and
+    their ``problem_counts`` (CSV). Returns the problems.
+    """
+    folder = f"{output_folder(spark, output)}/index_repair"
+    indexed = documents if isinstance(documents, DataFrame) else spark.read.parquet(documents)
+    indexed = index_repair.INDEXED_DOCUMENTS.conform(indexed)
+    truth = feed_lines.latest_versions(feed_lines.sample_versions(read_table(spark, source, FEED_LINES)))
+    problems = write_parquet(index_repair.find_problems(truth, indexed), f"{folder}/problems")
+    write_bulk_files(index_repair.repair_actions(problems, indexed, index), f"{folder}/bulk")
+    write_csv(problems.groupBy("problem").agg(F.count("*").alias("samples")), f"{folder}/problem_counts")
+    return problems.drop("kept_id")

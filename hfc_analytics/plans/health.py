@@ -10,8 +10,9 @@ from hfc_analytics.operators.documents import HEALTH_LAYOUT, health_documents
 from hfc_analytics.operators.health_metrics import run_metrics
 from hfc_analytics.operators.time_slices import between_days, days_in, on_days
 from hfc_analytics.operators.topology import inconsistent_nodes
-from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
+from hfc_analytics.periods import DayRange, TimeLike
 from hfc_analytics.plans import defaults
+from hfc_analytics.plans.publishing import health_actions
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import NODE, NODE_MAP, READINGS, STATUS
 from hfc_analytics.session import checkpoint, materialize, output_folder, run_together
@@ -39,7 +40,7 @@ def node_health_daily(
     spark: SparkSession,
     source: Source,
     *,
-    interval_end: TimeLike = defaults.HEALTH_RUN,
+    interval_end: TimeLike | None = None,
     output: str | None = None,
     index: str = HEALTH_LAYOUT.default_index,
     receiver: Receiver | None = None,
@@ -47,19 +48,18 @@ def node_health_daily(
 ) -> DataFrame:
     """Score every fiber node for the day before ``interval_end`` and publish which need attention first.
 
-    Under ``output/<day>`` the job writes ``classified_modems`` and ``mapped_modems`` (Parquet), ``ranking``,
-    ``inconsistent_nodes`` and ``metrics`` (CSV), and the ``bulk`` files for ``index``, which also go to ``receiver``
-    if there is one. A rerun replaces them all. Returns the published documents.
+    By default that is the newest day with readings. Under ``output/<day>`` the job writes ``classified_modems`` and
+    ``mapped_modems`` (Parquet), ``ranking``, ``inconsistent_nodes`` and ``metrics`` (CSV), and the ``bulk`` files for
+    ``index``, which also go to ``receiver`` if there is one. A rerun replaces them all. Returns the documents.
     """
-    day = as_date(interval_end) - DAY
+    day = defaults.health_day(spark, source, interval_end)
     folder = f"{output_folder(spark, output)}/{day}"
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     readings, status = on_days(readings, [day]), on_days(status, [day])
-    addresses = materialize(modems.summarize_addresses(readings, rules))
-    classified = materialize(modems.classify(addresses, status, rules))
+    classified = materialize(modems.classify_readings(readings, status, rules))
 
     def publish_ranking() -> DataFrame:
-        documents = checkpoint(health_documents(nodes.rank(classified, node_map, rules)))
+        documents = health_documents(nodes.rank(classified, node_map, rules))
         run_together(
             spark,
             lambda: write_csv(documents.orderBy("attention_priority"), f"{folder}/ranking"),
@@ -68,8 +68,7 @@ def node_health_daily(
         return documents
 
     def report_metrics() -> None:
-        metrics = run_metrics(readings, addresses, status, classified, node_map, rules)
-        counts = write_csv(metrics, f"{folder}/metrics").first()
+        counts = write_csv(run_metrics(readings, status, node_map, rules), f"{folder}/metrics").first()
         log.info("Node health for %s: %s", day, counts.asDict() if counts else "no readings")
 
     documents, *_ = run_together(
@@ -90,14 +89,18 @@ def node_health_backfill(
     first_day: TimeLike | None = None,
     last_day: TimeLike | None = None,
     output: str | None = None,
+    index: str = HEALTH_LAYOUT.default_index,
+    receiver: Receiver | None = None,
     resume: bool = False,
     days_per_step: int = 31,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rank the nodes for a range of days, by default all, into the table ``output/node_rankings``, split by day.
 
-    Days are computed ``days_per_step`` at a time in one plan, and appear whole or not at all. A rerun replaces the
-    days in its range; with ``resume`` it skips those that the last run finished. Returns the whole table.
+    Days are computed ``days_per_step`` at a time in one plan, and appear whole or not at all. Each step's documents are
+    written as bulk files for ``index`` under ``output/health_published``, and go to ``receiver`` if there is one. A
+    rerun replaces the days in its range; with ``resume`` it skips those that the last run finished publishing.
+    Returns the whole table.
     """
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     folder, span = output_folder(spark, output), DayRange.of(first_day, last_day)
@@ -106,6 +109,7 @@ def node_health_backfill(
     for days in unfinished_steps(spark, f"{folder}/node_rankings_progress", wanted, days_per_step, resume):
         classified = modems.classify_readings(on_days(readings, days), on_days(status, days), rules)
         table.replace_days(nodes.rank(classified, node_map, rules), days)
+        publish(health_actions(table.read(days), index), f"{folder}/health_published/{days[0]}_{days[-1]}", receiver)
         log.info("Ranked the nodes from %s to %s", days[0], days[-1])
     return table.read()
 
@@ -114,7 +118,7 @@ def node_health_upsert(
     spark: SparkSession,
     source: Source,
     *,
-    loads: Sequence[DayRange] = (defaults.HISTORY_LOAD, defaults.RECENT_LOAD, defaults.HISTORY_LOAD),
+    loads: Sequence[DayRange] = (DayRange(),),
     output: str | None = None,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -134,6 +138,4 @@ def node_health_upsert(
 
 def health_run_metrics(spark: SparkSession, source: Source, *, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Account for each day's health run: rows read, clones removed, and modems that lack a status or a node."""
-    readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    addresses = materialize(modems.summarize_addresses(readings, rules))
-    return run_metrics(readings, addresses, status, modems.classify(addresses, status, rules), node_map, rules)
+    return run_metrics(*read_tables(spark, source, READINGS, STATUS, NODE_MAP), rules)

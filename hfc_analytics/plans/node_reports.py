@@ -7,12 +7,12 @@ from hfc_analytics.operators.congestion import health_beside_load
 from hfc_analytics.operators.modems import classify_readings
 from hfc_analytics.operators.readings import trusted_readings
 from hfc_analytics.operators.service_groups import modems_per_node, reference_channels
-from hfc_analytics.operators.time_slices import on_days, snapshot_as_of
-from hfc_analytics.operators.topology import current_links
-from hfc_analytics.periods import DAY, TimeLike, as_date
+from hfc_analytics.operators.time_slices import on_days
+from hfc_analytics.operators.topology import latest_links
+from hfc_analytics.periods import TimeLike
 from hfc_analytics.plans import defaults, extracts
 from hfc_analytics.schemas import NODE_MAP, PLANT_MAP, READINGS, STATUS, UP_CHANNELS
-from hfc_analytics.sources.tables import Source, read_tables
+from hfc_analytics.sources.tables import Source, read_table, read_tables
 
 
 def _classified_and_map(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
@@ -48,26 +48,30 @@ def node_errors_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def physical_node_modems(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the newest snapshot's modems on each current physical node, where capacity reports name one per group."""
-    readings, plant_map = read_tables(spark, source, READINGS, PLANT_MAP)
-    return modems_per_node(reference_channels(snapshot_as_of(readings)), current_links(plant_map))
+    """Count the newest snapshot's modems on each current physical node, where capacity reports name one per group.
+
+    A CMTS's current nodes are those of its own newest refresh, also if it has missed the network's.
+    """
+    references = reference_channels(defaults.read_snapshot(spark, source, READINGS))
+    return modems_per_node(references, latest_links(read_table(spark, source, PLANT_MAP)))
 
 
 def node_health_with_load(
     spark: SparkSession,
     source: Source,
     *,
-    interval_end: TimeLike = defaults.HEALTH_RUN,
-    start: TimeLike = defaults.WEEK_START,
-    end: TimeLike = defaults.WEEK_END,
+    interval_end: TimeLike | None = None,
+    start: TimeLike | None = None,
+    end: TimeLike | None = None,
 ) -> DataFrame:
     """Put each node's health beside the load of the groups that serve it, to choose between repair and capacity.
 
     Health is that of the day before ``interval_end``, and load that of the week from ``start`` to ``end``.
+    By default they are the newest day and the last finished week.
     """
     readings, status, node_map, up_channels = read_tables(spark, source, READINGS, STATUS, NODE_MAP, UP_CHANNELS)
-    day = [as_date(interval_end) - DAY]
+    day, week = [defaults.health_day(spark, source, interval_end)], defaults.capacity_week(spark, source, start, end)
     ranking = nodes.rank(classify_readings(on_days(readings, day), on_days(status, day)), node_map)
-    up_load = extracts.upstream_utilization(spark, source, start=start, end=end)
-    down_load = extracts.downstream_utilization(spark, source, start=start, end=end)
+    up_load = extracts.upstream_utilization(spark, source, start=week.start, end=week.end)
+    down_load = extracts.downstream_utilization(spark, source, start=week.start, end=week.end)
     return health_beside_load(ranking, node_map, up_channels, up_load, down_load)

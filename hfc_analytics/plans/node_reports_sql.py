@@ -1,7 +1,7 @@
 """The reports of ``node_reports`` in DuckDB SQL."""
 
 from hfc_analytics.plans.common_sql import GROUP_CHANNELS, TRUSTED_READINGS
-from hfc_analytics.plans.extracts_sql import CURRENT_CHANNEL_NODES, DOWNSTREAM_UTILIZATION, UPSTREAM_UTILIZATION
+from hfc_analytics.plans.extracts_sql import DOWNSTREAM_UTILIZATION, UPSTREAM_UTILIZATION
 from hfc_analytics.plans.health_sql import NODE_HEALTH_BACKFILL, NODE_HEALTH_DAILY
 
 NODE_HEALTH_TREND = f"""
@@ -60,11 +60,14 @@ FROM kept LEFT JOIN fed USING (ptime, cmts_id, channel_name)
 GROUP BY ALL
 """
 
-PHYSICAL_NODE_MODEMS = f"""
-WITH links AS (
-    SELECT *, count(DISTINCT fiber_node) OVER (PARTITION BY cmts_id, ref_chan) AS nodes
-    FROM ({CURRENT_CHANNEL_NODES})
-    WHERE COLUMNS(*) IS NOT NULL
+PHYSICAL_NODE_MODEMS = """
+WITH confirmed AS (
+    SELECT cmts_id, channel_name AS ref_chan, fiber_node
+    FROM channel_to_phy_fiber_node
+    WHERE direction = 'UP' AND COLUMNS(*) IS NOT NULL
+    QUALIFY last_update_time = max(last_update_time) OVER (PARTITION BY cmts_id)
+), links AS (
+    SELECT *, count(DISTINCT fiber_node) OVER (PARTITION BY cmts_id, ref_chan) AS nodes FROM confirmed
 ), modems AS (
     SELECT cmts_id, cable_mac, cm_mac, min(channel_name) AS ref_chan
     FROM (FROM cm_scq_up_day_facts QUALIFY ptime = max(ptime) OVER ())

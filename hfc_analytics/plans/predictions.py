@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import wall_time
+from hfc_analytics.functions.clock import HOUR, wall_time
 from hfc_analytics.models import failure_risk, load_shapes
 from hfc_analytics.models.load_forecast import forecast_peaks
 from hfc_analytics.operators.modems import classify_readings
@@ -23,6 +23,9 @@ from hfc_analytics.sources.tables import Source, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# Unless the caller says otherwise, the failure model is measured on this much of the newest data.
+_HELD_OUT = timedelta(days=5)
+
 
 def _modem_features(spark: SparkSession, source: Source, days: DayRange) -> DataFrame:
     readings, status = (between_days(rows, days) for rows in read_tables(spark, source, READINGS, STATUS))
@@ -33,7 +36,7 @@ def modem_failure_prediction(
     spark: SparkSession,
     source: Source,
     *,
-    last_training_day: TimeLike = defaults.LAST_TRAINING_DAY,
+    last_training_day: TimeLike | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Learn which modems turn Critical on the next day, so that crews can act before a node's score drops.
@@ -41,6 +44,8 @@ def modem_failure_prediction(
     The model sees nothing after ``last_training_day`` and is saved to ``output/failure_model``. The days from then on
     are scored, and the report ``failure_model_quality`` (CSV) tells how well. Returns their risks and outcomes.
     """
+    if last_training_day is None:
+        last_training_day = defaults.present_time(spark, source, READINGS) - _HELD_OUT
     last_day, folder = as_date(last_training_day), output_folder(spark, output)
     features = checkpoint(_modem_features(spark, source, DayRange()))
     model = failure_risk.train(features, last_day)
@@ -62,12 +67,14 @@ def modem_failure_scores(spark: SparkSession, source: Source, *, model: str, fir
 
 
 def utilization_forecast(
-    spark: SparkSession, source: Source, *, start: TimeLike = defaults.FORECAST_START, hours: int = 168
+    spark: SparkSession, source: Source, *, start: TimeLike | None = None, hours: int = 168
 ) -> DataFrame:
     """Forecast each MAC domain's hourly downstream peaks from ``start``, beside the real ones where they are known.
 
-    Only samples before ``start`` bear on the forecast.
+    Only samples before ``start`` bear on the forecast. By default it starts with the hour after the newest sample.
     """
+    if start is None:
+        start = defaults.present_time(spark, source, DOWN_SAMPLES).replace(minute=0, second=0, microsecond=0) + HOUR
     start = as_datetime(start)
     if hours < 1 or start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError("A forecast starts on the hour and covers at least one")

@@ -8,7 +8,6 @@ from hfc_analytics.operators import modem_census, modem_history
 from hfc_analytics.operators.records import RecordKeeping
 from hfc_analytics.operators.time_slices import between_days
 from hfc_analytics.periods import DayRange, TimeLike
-from hfc_analytics.plans import defaults
 from hfc_analytics.schemas import ATTRIBUTES, PROFILES, READINGS
 from hfc_analytics.session import output_folder
 from hfc_analytics.sinks.merge_table import MergeTable
@@ -34,7 +33,7 @@ def modem_registry_merge(
     spark: SparkSession,
     source: Source,
     *,
-    loads: Sequence[DayRange] = (defaults.HISTORY_LOAD, defaults.RECENT_LOAD),
+    loads: Sequence[DayRange] = (DayRange(),),
     output: str | None = None,
 ) -> DataFrame:
     """Maintain ``output/modem_registry``: when each modem was seen, where it last was, its speeds and capability.

@@ -43,6 +43,14 @@ class SourceTable:
         """The declared type of each column, in order."""
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def time_column(self) -> str:
+        """The column that dates a fact table's rows. Raises ``ValueError`` for any other table."""
+        for name in ("ptime", "start_time"):
+            if name in self.columns:
+                return name
+        raise ValueError(f"Table {self.name} is not dated")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check ``rows`` and cut them to the declared columns. Extra columns and the case of names don't matter."""
         stored = {name.lower(): (name, kind) for name, kind in rows.dtypes}

@@ -1,23 +1,42 @@
 """Reading source tables from a relational database over JDBC."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
 from hfc_analytics.schemas import SourceTable
 
+# Only such values are written into SQL, where they need no escaping in any dialect.
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_.:-]+")
+
+
+def key_ranges(key: str, values: Sequence[str | None], parts: int) -> list[str]:
+    """Up to ``parts`` SQL conditions that divide the ``values`` of the expression ``key`` evenly.
+
+    Each excludes all before it, so every row meets exactly one: also if its key is null or not among the values, and
+    in whichever order the database's collation puts them.
+    """
+    plain = sorted(value for value in values if value and _PLAIN_TEXT.fullmatch(value))
+    cuts = [plain[place] for place in sorted({len(plain) * part // parts for part in range(parts)} - {0})]
+    passed = [f"{key} >= '{cut}'" for cut in cuts]
+    bounded = [" AND ".join([*passed[:number], f"{key} < '{cut}'"]) for number, cut in enumerate(cuts)]
+    return [*bounded, f"{key} IS NULL OR ({' AND '.join(passed) or '1 = 1'})"]
+
 
 @dataclass(frozen=True)
 class Database:
     """How to reach the telemetry database.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. Tables are looked up by their upper-case
-    names unless ``table_names`` gives another.
+    names unless ``table_names`` gives another. A table is read over up to ``max_connections`` at once.
     """
 
     url: str = field(repr=False)
@@ -26,23 +45,54 @@ class Database:
     max_connections: int = 8
 
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
-        """A checked table over one connection. Later filters on literals and choices of columns run in the database."""
-        name = self.table_names.get(table.name, table.name.upper())
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return table.conform(spark.read.jdbc(self.url, name, properties=options))
+        """A checked table, of which each connection reads a range of CMTS, or of modem vendors if it has no CMTS.
+
+        Later filters on literals and choices of columns run in the database, so even a single day is read in parallel.
+        """
+        return self._read_split(spark, table, self.max_connections)
 
     def read_dates(self, spark: SparkSession, table: SourceTable, first: TimeLike, last: TimeLike) -> DataFrame:
-        """A fact table's rows from the date ``first`` to the date ``last``, read over several connections.
+        """A fact table's rows from the date ``first`` to the date ``last``; no other row leaves the database.
 
-        Each connection asks for its own stretch of the dates, and no row outside the range leaves the database.
+        Each connection asks for its own stretch of the dates. With connections to spare, days are split as in ``read``.
         """
-        column = next((name for name in ("ptime", "start_time") if name in table.columns), None)
-        if column is None:
-            raise ValueError(f"Table {table.name} is not dated")
-        dates = DayRange(as_date(first), as_date(last))
+        column, dates = table.time_column, DayRange(as_date(first), as_date(last))
         days = (dates.last - dates.first).days + 1
-        connections = min(self.max_connections, days)
-        cuts = [dates.first + DAY * (days * number // connections) for number in range(connections + 1)]
+        stretches = min(self.max_connections, days)
+        cuts = [dates.first + DAY * (days * number // stretches) for number in range(stretches + 1)]
         bounds = [F.lit(cut).cast(table.columns[column]) for cut in cuts]
-        rows, time = self.read(spark, table), F.col(column)
+        rows, time = self._read_split(spark, table, self.max_connections // stretches), F.col(column)
         return reduce(DataFrame.union, (rows.where((time >= low) & (time < high)) for low, high in pairwise(bounds)))
+
+    def newest(self, spark: SparkSession, table: SourceTable) -> date | datetime | None:
+        """A fact table's greatest date or time, which the database finds by itself."""
+        column = table.time_column
+        stored = self._quoted(spark, self._field(spark, table, column))
+        found = self._open(spark, f"(SELECT MAX({stored}) AS newest FROM {self._name(table)}) latest")
+        return found.select(found[0].cast(table.columns[column])).first()[0]
+
+    def _read_split(self, spark: SparkSession, table: SourceTable, parts: int) -> DataFrame:
+        name, conditions = self._name(table), None
+        column = next((column for column in ("cmts_id", "macaddr") if column in table.columns), None)
+        stored = self._field(spark, table, column) if column and parts > 1 else None
+        # Large objects cannot be compared.
+        if stored and not stored.metadata.get("jdbcClientType", "").endswith("LOB"):
+            key = self._quoted(spark, stored) if column == "cmts_id" else f"SUBSTR({self._quoted(spark, stored)}, 1, 8)"
+            values = self._open(spark, f"(SELECT DISTINCT {key} AS split_key FROM {name}) split_keys").collect()
+            conditions = key_ranges(key, [value for (value,) in values], parts)
+        return table.conform(self._open(spark, name, conditions))
+
+    def _open(self, spark: SparkSession, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, relation, predicates=conditions, properties=options)
+
+    def _name(self, table: SourceTable) -> str:
+        return self.table_names.get(table.name, table.name.upper())
+
+    def _field(self, spark: SparkSession, table: SourceTable, column: str) -> StructField:
+        rows = self._open(spark, self._name(table))
+        table.conform(rows)
+        return next(stored for stored in rows.schema if stored.name.lower() == column)
+
+    def _quoted(self, spark: SparkSession, stored: StructField) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(stored.name)

@@ -1,0 +1,72 @@
+"""Using a Parquet table's folder names and footers to find its newest rows and to skip its old ones."""
+
+from collections.abc import Iterator
+from contextlib import closing, suppress
+from datetime import datetime, timedelta
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from hfc_analytics.filesystem import Location
+from hfc_analytics.periods import Period, as_datetime
+
+_FILES_CONSULTED = 4
+_EPOCH = datetime(1970, 1, 1)
+_TIME_UNITS = (timedelta(milliseconds=1), timedelta(microseconds=1))
+
+
+def row_group_filter(spark: SparkSession, column: str, period: Period) -> dict[str, str]:
+    """Reader options that make Parquet skip the row groups and pages with no zone-less time in ``period``.
+
+    Spark lists filters on such a column as pushed down but never hands them to Parquet, so they skip nothing. This
+    one keeps at least the rows of the period, in whichever unit a file counts time.
+    """
+    parquet = spark._jvm.org.apache.parquet
+    api = parquet.filter2.predicate.FilterApi
+
+    def between(name: str, unit: timedelta) -> object:
+        low, high = ((end - _EPOCH) // unit for end in (period.start, period.end))
+        # Numbers that fit 32 bits would reach Java as the wrong type.
+        low, high = (-(2**32) if abs(low) <= 2**31 else low), (2**32 if abs(high) <= 2**31 else high)
+        return getattr(api, "and")(api.gtEq(api.longColumn(name), low), api.ltEq(api.longColumn(name), high))
+
+    ranges = (between(name, unit) for name in sorted({column, column.lower(), column.upper()}) for unit in _TIME_UNITS)
+    settings, input_format = spark._jvm.org.apache.hadoop.conf.Configuration(False), parquet.hadoop.ParquetInputFormat
+    input_format.setFilterPredicate(settings, reduce(getattr(api, "or"), ranges))
+    return {input_format.FILTER_PREDICATE: settings.get(input_format.FILTER_PREDICATE)}
+
+
+def recent_time(spark: SparkSession, path: str, column: str) -> datetime | None:
+    """The greatest value of a date or time column in the last files of the table's last day folder, if they record it.
+
+    This is a good place to start looking for the table's newest value, but no proof of it.
+    """
+    times = []
+    for file in _recent_files(spark, path):
+        in_folders = [name.partition("=")[2] for name in file.split("/") if name.lower().startswith(f"{column}=")]
+        for text in in_folders or _recorded_maxima(spark, file, column):
+            with suppress(ValueError):
+                times.append(as_datetime(unquote(text)))
+    return max(times, default=None)
+
+
+def _recent_files(spark: SparkSession, path: str) -> list[str]:
+    if Location(spark, path).is_file():
+        return [path]
+    files = spark.read.format("binaryFile").load(path).where(~F.col("path").contains("__HIVE_DEFAULT_PARTITION__"))
+    day_folder = F.regexp_extract("path", r"=(\d{4}-\d\d-\d\d)/", 1)
+    newest_first = files.orderBy(F.desc(day_folder), F.desc("modificationTime"), F.desc("path"))
+    return [row.path for row in newest_first.select("path").take(_FILES_CONSULTED)]
+
+
+def _recorded_maxima(spark: SparkSession, file: str, column: str) -> Iterator[str]:
+    apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    opened = apache.parquet.hadoop.util.HadoopInputFile.fromPath(apache.hadoop.fs.Path(file), settings)
+    with closing(apache.parquet.hadoop.ParquetFileReader.open(opened)) as reader:
+        names = [".".join(stored.getPath()).lower() for stored in reader.getFileMetaData().getSchema().getColumns()]
+        for group in reader.getRowGroups() if column in names else ():
+            statistics = group.getColumns().get(names.index(column)).getStatistics()
+            if statistics.hasNonNullValue():
+                yield statistics.maxAsString()

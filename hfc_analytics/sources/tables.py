@@ -1,27 +1,61 @@
 """Opening the source tables. A folder holds each table as ``<name>.parquet``, one file or a folder of files."""
 
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.filesystem import Location
+from hfc_analytics.operators.time_slices import LOOK_BACK_DAYS, between_days, is_sampled_in, newest
+from hfc_analytics.periods import DAY, DayRange, Period
 from hfc_analytics.schemas import SourceTable
 from hfc_analytics.session import run_together
 from hfc_analytics.sources.database import Database
+from hfc_analytics.sources.file_statistics import recent_time, row_group_filter
 
 Source = str | Database
 
 
-def read_table(spark: SparkSession, source: Source, table: SourceTable) -> DataFrame:
-    """A table's declared columns. Raises ``SchemaError`` if one is missing or of the wrong type."""
+def read_table(spark: SparkSession, source: Source, table: SourceTable, period: Period | None = None) -> DataFrame:
+    """A table's declared columns. Raises ``SchemaError`` if one is missing or of the wrong type.
+
+    Of a table of samples, only those in ``period`` are read. Other tables are not affected by it.
+    """
+    is_cut = period is not None and "start_time" in table.columns
     if isinstance(source, Database):
-        return source.read(spark, table)
-    return table.conform(spark.read.parquet(f"{source}/{table.name}.parquet"))
+        rows = source.read(spark, table)
+    else:
+        path = f"{source}/{table.name}.parquet"
+        stored = spark.read.parquet(path)
+        for name, kind in stored.dtypes if is_cut else ():
+            if (name.lower(), kind) == ("start_time", "timestamp_ntz"):
+                stored = spark.read.schema(stored.schema).options(**row_group_filter(spark, name, period)).parquet(path)
+        rows = table.conform(stored)
+    return rows.where(is_sampled_in(period)) if is_cut else rows
 
 
-def read_tables(spark: SparkSession, source: Source, *tables: SourceTable) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, source: Source, *tables: SourceTable, period: Period | None = None
+) -> list[DataFrame]:
     """Several tables, listed and checked side by side before any work starts."""
-    return run_together(spark, *(partial(read_table, spark, source, table) for table in tables))
+    return run_together(spark, *(partial(read_table, spark, source, table, period) for table in tables))
+
+
+def newest_time(spark: SparkSession, source: Source, table: SourceTable) -> date | datetime | None:
+    """A fact table's greatest date or time, or None if it has none.
+
+    Only the rows from about the newest that its last files record are read. The answer is exact whatever they record.
+    """
+    if isinstance(source, Database):
+        return source.newest(spark, table)
+    column = table.time_column
+    guess = recent_time(spark, f"{source}/{table.name}.parquet", column)
+    for days in LOOK_BACK_DAYS if guess else ():
+        since = guess - min(days * DAY, guess - datetime.min)
+        rows = read_table(spark, source, table, Period(since, datetime.max))
+        if found := newest(between_days(rows, DayRange(since.date())) if column == "ptime" else rows, column):
+            return found
+    return newest(read_table(spark, source, table), column)
 
 
 def stream_table(spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:

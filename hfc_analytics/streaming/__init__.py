@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the files that arrive in a source folder.
 
 Telemetry can be days late and must still count, so these jobs have no watermark, and without one Spark's state store
-would grow forever. They keep their memory in Parquet tables split by day instead. A batch reads only the days that it
-touches, and old days cost nothing but storage. Only ``feed.downstream_stream`` makes the opposite trade.
+would grow forever. They keep their memory in Parquet tables split by day instead. A batch reads at most the days that
+it touches, and old days cost nothing but storage.
 
 Spark replays a batch that was cut short, so each job's batch step can be repeated from any point without losing or
 doubling anything. Start a job again with the same ``output`` and it carries on from where it was.

@@ -10,7 +10,7 @@ from hfc_analytics.operators.utilization import both_directions, hot_samples
 from hfc_analytics.periods import DAY
 from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import DOWN_SAMPLES, MAC_DOMAIN, SERVICE_GROUP, UP_SAMPLES
-from hfc_analytics.session import output_folder
+from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.merge_table import MergeTable
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import stream_table
@@ -39,7 +39,8 @@ def congestion_alert_stream(
     """Open, extend and join downstream congestion alerts in ``output/congestion_alerts`` as samples arrive.
 
     An alert lasts while a MAC domain's hot samples are at most 20 minutes apart, and a late sample can bridge two.
-    Alerts are stored by the day on which they end, so a batch leaves alone those that ended well before it begins.
+    Alerts are stored by the day on which they end, and a batch rewrites only its own days and those of the alerts
+    that it extends.
     """
     folder = f"{output_folder(spark, output)}/congestion_alerts"
     counted = DayTable(spark, f"{folder}/counted_times", _HOT_TIME_SCHEMA, "sample_date")
@@ -52,8 +53,10 @@ def congestion_alert_stream(
         times = hot.select(*MAC_DOMAIN, "start_time", day_of("start_time").alias("sample_date")).distinct()
         with first_sight(counted, times, folder) as new_times:
             if alerts.progress().get("batch") != number:
-                reachable = {*days, *(day for day in alerts.days() if days[0] - day <= DAY)}
-                alerts.merge(live.alert_pieces(hot, new_times), live.merge_alerts, {"batch": number}, reachable)
+                pieces = checkpoint(live.alert_pieces(hot, new_times))
+                not_long_over = alerts.read(day for day in alerts.days() if days[0] - day <= DAY)
+                reached = days_in(live.alerts_in_reach(not_long_over, pieces, days), "last_time")
+                alerts.merge(pieces, live.merge_alerts, {"batch": number}, {*days, *reached})
 
     stream = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch)
     run_stream(hot_samples(stream, MAC_DOMAIN, threshold), update, folder, pace)

@@ -1,20 +1,18 @@
 """The downstream feed as a stream, which neither loses late samples nor repeats resent ones as the poll does."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import day_of, since_epoch, whole_seconds
 from hfc_analytics.functions.values import finite_or_null, present
-from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_fields
+from hfc_analytics.operators.documents import DOWNSTREAM_LAYOUT, downstream_documents
 from hfc_analytics.operators.utilization import UTILIZATION
-from hfc_analytics.schemas import DOWN_SAMPLES, MAC_DOMAIN
+from hfc_analytics.schemas import DOWN_SAMPLES
 from hfc_analytics.session import output_folder
 from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sinks.receivers import BulkSender, Receiver
 from hfc_analytics.sinks.search_index import deliver
 from hfc_analytics.sources.tables import stream_table
-from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream, run_writer
+from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
 
 _SAMPLE = list(DOWN_SAMPLES.columns)
 _PUBLISHED_SCHEMA = f"doc_timestamp string, g_dsg string, {DOWN_SAMPLES.ddl}, sample_date date"
@@ -45,8 +43,7 @@ def downstream_feed_stream(
     published = DayTable(spark, f"{folder}/documents", _PUBLISHED_SCHEMA, "sample_date")
 
     def publish(batch: DataFrame, _: int) -> None:
-        sample_date = day_of("start_time").alias("sample_date")
-        documents = batch.distinct().select(*downstream_fields(), *MAC_DOMAIN, "start_time", sample_date)
+        documents = downstream_documents(batch.distinct())
         if receiver is None:
             published.append_missing(documents, _SAMPLE)
             return
@@ -55,26 +52,3 @@ def downstream_feed_stream(
 
     run_stream(_sample_stream(spark, source, pace), publish, folder, pace)
     return published.read().select(*DOWNSTREAM_LAYOUT.fields.values())
-
-
-def downstream_stream(
-    spark: SparkSession, source: str, *, max_delay_days: int = 4, output: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Publish each downstream sample once with the least delay, for sources whose lateness has a known limit.
-
-    Recent samples are remembered in Spark's state store under a watermark, so a batch reads nothing but its own rows.
-    In return, a sample more than ``max_delay_days`` behind the newest one of an earlier batch is not published.
-    Documents are appended to ``output/recent_feed/documents``. Returns all published documents.
-    """
-    folder = f"{output_folder(spark, output)}/recent_feed"
-    # A watermark needs a zoned time, and starts out at the beginning of 1970.
-    event_time = F.timestamp_seconds(F.greatest(whole_seconds(since_epoch(F.col("start_time"))), F.lit(1)))
-    documents = (
-        _sample_stream(spark, source, pace)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{max_delay_days} days")
-        .dropDuplicatesWithinWatermark(_SAMPLE)
-        .select(*downstream_fields())
-    )
-    run_writer(documents.writeStream.format("parquet").option("path", f"{folder}/documents"), folder, pace)
-    return spark.read.schema(documents.schema).parquet(f"{folder}/documents")

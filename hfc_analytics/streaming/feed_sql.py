@@ -10,6 +10,3 @@ WITH samples AS (
 )
 SELECT {DOWNSTREAM_DOCUMENT} FROM samples
 """
-
-# The same, as long as no sample arrives behind the watermark.
-DOWNSTREAM_STREAM = DOWNSTREAM_FEED_STREAM

@@ -1,9 +1,10 @@
 """Streams of modem readings: clone alerts, and node rankings that follow late readings.
 
-Neither keeps the readings. Their memory is one small summary per address and day, which a repeated reading, and so a
-replayed batch, cannot change.
+Neither keeps the readings. Their memory is a ``SummaryTable`` of small summaries per address and day, to which a batch
+adds only its own. A repeated reading, and so a replayed batch, cannot change what they merge to.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,33 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators import modems, nodes
+from hfc_analytics.operators.joins import look_up, prefilter
 from hfc_analytics.operators.time_slices import days_in, on_days
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import MODEM_DAY, NODE_MAP, READINGS, STATUS
-from hfc_analytics.session import output_folder
-from hfc_analytics.sinks.merge_table import MergeTable
+from hfc_analytics.session import checkpoint, output_folder
+from hfc_analytics.sinks.merge_table import MergeTable, SummaryTable
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import read_tables, stream_table
 from hfc_analytics.streaming.runner import CATCH_UP, Pace, run_stream
 
+_CMTS_DAY = ["ptime", "cmts_id"]
 _ALERT_SCHEMA = "ptime date, cm_mac string"
 _FINGERPRINT_SCHEMA = f"{_ALERT_SCHEMA}, fingerprints binary"
 _SUMMARY_SCHEMA = f"{_FINGERPRINT_SCHEMA}, worst_reading int, in_partial_service boolean, channel_name string"
-_RANKING_SCHEMA = (
-    "ptime date, fiber_node string, cmts_id string, good bigint, warning bigint, critical bigint, offline bigint, "
-    "total_modems bigint, health_score double, attention_priority bigint"
-)
+_RANKING_SCHEMA = f"{nodes.COUNTS_SCHEMA}, health_score double, attention_priority bigint"
 
 
 def _reading_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return stream_table(spark, source, READINGS, pace.files_per_batch).where(present(*MODEM_DAY))
 
 
-def _remember(addresses: MergeTable, batch: DataFrame, rules: HealthRules) -> list[date]:
-    """Fold a batch of readings into the stored summaries, and return the days that it touched."""
-    days = days_in(batch, "ptime")
-    addresses.merge(modems.summarize_addresses(batch, rules), partial(modems.merge_addresses, rules=rules), days=days)
-    return days
+def _memory(spark: SparkSession, folder: str, schema: str, rules: HealthRules) -> SummaryTable:
+    return SummaryTable(spark, f"{folder}/addresses", schema, "ptime", partial(modems.merge_addresses, rules=rules))
+
+
+def _recall(addresses: SummaryTable, days: Sequence[date], wanted: DataFrame) -> DataFrame:
+    """At least all stored summaries of the ``wanted`` address-days. Those of others are dropped before any shuffle."""
+    stored = addresses.read(days)
+    return prefilter(stored, wanted.select(*MODEM_DAY)) if addresses.days().intersection(days) else stored
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return look_up(prefilter(rows, keys), keys, keys.columns, "left_semi")
 
 
 def clone_alert_stream(
@@ -53,12 +60,15 @@ def clone_alert_stream(
     Alerts are appended to ``output/clone_alerts/alerts``. Returns all alerts.
     """
     folder = f"{output_folder(spark, output)}/clone_alerts"
-    addresses = MergeTable(spark, f"{folder}/addresses", _FINGERPRINT_SCHEMA, split_by="ptime")
+    addresses = _memory(spark, folder, _FINGERPRINT_SCHEMA, rules)
     alerts = DayTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, "ptime")
 
     def update(batch: DataFrame, _: int) -> None:
-        days = _remember(addresses, batch, rules)
-        alerts.append_missing(addresses.read(days).where(modems.is_crowded(rules)).select(*MODEM_DAY))
+        new = checkpoint(modems.summarize_addresses(batch, rules).select(*MODEM_DAY, "fingerprints"))
+        days = days_in(new, "ptime")
+        merged = modems.merge_addresses(_recall(addresses, days, new), new, rules)
+        alerts.append_missing(checkpoint(merged.where(modems.is_crowded(rules)).select(*MODEM_DAY)))
+        addresses.add(new, days)
 
     run_stream(_reading_stream(spark, source, pace), update, folder, pace)
     return alerts.read()
@@ -75,18 +85,34 @@ def node_health_stream(
     """Keep the daily node rankings in ``output/live_health/rankings`` current as readings arrive.
 
     One late reading can move a modem to another node or unmask it as a clone, and so shift every score of its day.
-    A batch therefore ranks the days that it touches afresh, with the status and node map as they are by then, and
-    leaves all other days alone. Returns all rankings.
+    A batch therefore counts afresh the modems of each CMTS that reports one of its addresses, with the status and node
+    map as they are by then. It ranks those days again from the nodes' stored counts, and leaves all other days alone.
+    Returns all rankings.
     """
     folder = f"{output_folder(spark, output)}/live_health"
-    addresses = MergeTable(spark, f"{folder}/addresses", _SUMMARY_SCHEMA, split_by="ptime")
+    addresses = _memory(spark, folder, _SUMMARY_SCHEMA, rules)
+    counts = MergeTable(spark, f"{folder}/node_counts", nodes.COUNTS_SCHEMA, split_by="ptime")
     rankings = DayTable(spark, f"{folder}/rankings", _RANKING_SCHEMA, "ptime")
 
     def update(batch: DataFrame, _: int) -> None:
-        days = _remember(addresses, batch, rules)
+        new = checkpoint(modems.summarize_addresses(batch, rules))
+        days = days_in(new, "ptime")
         status, node_map = read_tables(spark, source, STATUS, NODE_MAP)
-        classified = modems.classify(addresses.read(days), on_days(status, days), rules)
-        rankings.replace_days(nodes.rank(classified, node_map, rules), days)
+        status = on_days(status, days)
+
+        # Nearly every CMTS reports a mass clone, whose further readings change no count.
+        known_clones = _recall(addresses, days, new).where(modems.is_crowded(rules)).select(*MODEM_DAY)
+        moving = new.select(*MODEM_DAY).join(known_clones, MODEM_DAY, "left_anti")
+        touched = checkpoint(_matching(status, moving).select(*_CMTS_DAY).distinct())
+        residents = checkpoint(_matching(status, touched).select(*MODEM_DAY).distinct())
+
+        summaries = modems.merge_addresses(_recall(addresses, days, residents), new, rules)
+        classified = modems.classify(summaries, prefilter(status, residents), rules)
+        recounted = look_up(nodes.count_modems(classified, node_map), touched, _CMTS_DAY, "left_semi")
+        counts.replace(look_up(counts.read(days), touched, _CMTS_DAY, "left_anti").unionByName(recounted), days)
+        rankings.replace_days(nodes.prioritize(counts.read(days), rules), days)
+        # The readings are remembered last, so a replayed batch cannot take a clone for one that was dealt with.
+        addresses.add(new, days)
 
     run_stream(_reading_stream(spark, source, pace), update, folder, pace)
     return rankings.read()

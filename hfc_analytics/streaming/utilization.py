@@ -1,16 +1,15 @@
 """Streams of utilization samples: hourly peaks, a live board and each hub's recent load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.functions.clock import day_of
 from hfc_analytics.operators import live
+from hfc_analytics.operators.time_slices import days_in
 from hfc_analytics.operators.utilization import hourly_peaks, usable_samples
 from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import DOWN_SAMPLES, DOWNSTREAM_SERIES, MAC_DOMAIN, UP_SAMPLES, UPSTREAM_SERIES
-from hfc_analytics.session import output_folder
-from hfc_analytics.sinks.merge_table import MergeTable
+from hfc_analytics.session import checkpoint, output_folder
+from hfc_analytics.sinks.merge_table import MergeTable, SummaryTable
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import stream_table
 from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
@@ -34,15 +33,19 @@ def hourly_peak_stream(
     pace: Pace = CATCH_UP,
     threshold: float = CONGESTION_THRESHOLD,
 ) -> DataFrame:
-    """Keep the upstream hourly peaks in ``output/hourly_peaks`` current, correcting past hours for late samples."""
+    """Keep the upstream hourly peaks in ``output/hourly_peaks`` current, correcting past hours for late samples.
+
+    A batch writes only its own peaks, into a ``SummaryTable``. A peak that comes twice changes nothing.
+    """
     folder = f"{output_folder(spark, output)}/hourly_peaks"
-    peaks = MergeTable(spark, f"{folder}/peaks", _PEAK_SCHEMA, split_by="hour_start")
+    peaks = SummaryTable(spark, f"{folder}/peaks", _PEAK_SCHEMA, "hour_start", live.merge_hourly_peaks)
 
     def update(batch: DataFrame, _: int) -> None:
-        peaks.merge(hourly_peaks(batch, UPSTREAM_SERIES), partial(live.merge_hourly_peaks, threshold=threshold))
+        new = checkpoint(live.mark_congested(hourly_peaks(batch, UPSTREAM_SERIES), threshold))
+        peaks.add(new, days_in(new, "hour_start"))
 
     run_stream(stream_table(spark, source, UP_SAMPLES, pace.files_per_batch), update, folder, pace)
-    return peaks.read()
+    return peaks.current()
 
 
 def latest_utilization_stream(

@@ -2,6 +2,7 @@
 
 import csv
 import importlib.util
+import inspect
 import json
 import math
 import os
@@ -21,12 +22,25 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.catalog import JOBS
+from hfc_analytics.periods import DayRange
+from hfc_analytics.plans.common_sql import FIRST_WEEK_START, WEEK_END, WEEK_START
 from hfc_analytics.schemas import DATABASE_TABLES, FEED_LINES, READINGS, SourceTable
 from hfc_analytics.sources.tables import Source
 
 ALL_TABLES = (*DATABASE_TABLES, FEED_LINES)
 NAN, INF = math.nan, math.inf
 
+# The periods for which the jobs' SQL is stated, by the name of the option that takes each.
+_SPECIFIED_PERIODS = {
+    "interval_end": datetime(2024, 1, 31, 4),
+    "start": WEEK_START,
+    "end": WEEK_END,
+    "as_of": WEEK_END,
+    "first_week": FIRST_WEEK_START,
+    "last_week": WEEK_START,
+    "loads": [DayRange.of(None, "2024-01-22"), DayRange.of("2024-01-23", None), DayRange.of(None, "2024-01-22")],
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -154,6 +168,27 @@ def physical_plan(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", plan)
 
 
+def run_job(spark: SparkSession, job: str, source: Source, **options: object) -> DataFrame:
+    """Run a job for the periods of its SQL, where ``options`` name no others."""
+    taken = inspect.signature(JOBS[job]).parameters
+    periods = {name: period for name, period in _SPECIFIED_PERIODS.items() if name in taken}
+    return JOBS[job](spark, source, **periods | options)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the yielded dict tells how many rows of files its tasks have ``read`` and ``written``."""
+    context, moved = spark.sparkContext._jsc.sc(), {}
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages = list(map(context.statusStore().lastStageAttempt, known))
+    moved["read"] = sum(stage.inputRecords() for stage in stages)
+    moved["written"] = sum(stage.outputRecords() for stage in stages)
+
+
 def job_plans(spark: SparkSession, job: str, source: Source) -> str:
     """The physical plans of everything that a job checkpoints or writes, and of its result."""
     frames, plans = type(spark.range(0)), []
@@ -166,7 +201,7 @@ def job_plans(spark: SparkSession, job: str, source: Source) -> str:
         return noted
 
     with patch.multiple(frames, checkpoint=noting(frames.checkpoint), write=property(noting(frames.write.fget))):
-        result = JOBS[job](spark, source)
+        result = run_job(spark, job, source)
     return "".join([*plans, physical_plan(result)])
 
 

@@ -7,12 +7,15 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 
+from hfc_analytics.catalog import JOBS
 from hfc_analytics.plans import feed, feed_sql
 from hfc_analytics.schemas import DOWN_SAMPLES
-from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver
+from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver, RangeCheckReceiver
 from hfc_analytics.sinks.search_index import RejectedDocuments
 from tests.support import NAN, assert_rows, bulk_pairs, jan, make_source, recording_receiver, run_sql, settings
 
+RANGE_CHECK = RangeCheckReceiver("scqam_utilization", 0, 100)
+
 
 def source_with(tmp_path, count):
     samples = [("h", "c", f"m{number}", 50.0, jan(30, "12:00")) for number in range(count)]
@@ -41,6 +44,17 @@ def test_an_empty_table_writes_and_sends_nothing(spark, empty_source, tmp_path):
     assert list(tmp_path.rglob("*")) == [tmp_path / "requests"]
 
 
+@pytest.mark.parametrize("job", ["downstream_feed_poll", "bulk_delivery", "downstream_feed_stream"])
+def test_different_samples_with_equal_documents_get_different_ids(spark, tmp_path, job):
+    noon, just_after = jan(30, "12:00"), jan(30, "12:00:00.000001")
+    samples = [("h", "c", None, 5.0, noon), ("h", "d", None, 5.0, noon), ("h", "d", None, 5.0, just_after)]
+    options = {} if job.endswith("stream") else {"document_ids": True}
+    source = make_source(tmp_path, {DOWN_SAMPLES: samples})
+    JOBS[job](spark, source, receiver=recording_receiver(tmp_path / "sent"), **options)
+    targets, documents = zip(*bulk_pairs(tmp_path / "sent"), strict=True)
+    assert documents[0] == documents[1] == documents[2] and len({target["_id"] for target in targets}) == 3
+
+
 def test_a_rejection_fails_the_poll(spark, tmp_path):
     with pytest.raises(RejectedDocuments, match="2 documents"):
         feed.downstream_feed_poll(spark, source_with(tmp_path, 2), receiver=recording_receiver(tmp_path, status=400))
@@ -66,7 +80,8 @@ def test_text_cannot_imitate_an_action_line(spark, tmp_path):
 
 @pytest.mark.parametrize("request_size", [7, 500])
 def test_delivery_accounts_for_every_document(spark, odd_source, tmp_path, request_size):
-    report = feed.bulk_delivery(spark, odd_source, output=tmp_path, request_size=request_size).collect()
+    options = {"receiver": RANGE_CHECK, "output": tmp_path, "request_size": request_size}
+    report = feed.bulk_delivery(spark, odd_source, **options).collect()
     assert_rows([row[:-1] for row in report], run_sql(odd_source, feed_sql.DRY_RUN_COUNTS)[1])
     assert all(1 <= row.largest_request <= request_size for row in report)
 
@@ -92,7 +107,7 @@ def test_a_request_that_fails_twice_fails_the_run(spark, tmp_path):
 
 def test_rejections_fail_a_delivery_on_request(spark, odd_source):
     with pytest.raises(RejectedDocuments):
-        feed.bulk_delivery(spark, odd_source, fail_on_rejection=True)
+        feed.bulk_delivery(spark, odd_source, receiver=RANGE_CHECK, fail_on_rejection=True)
 
 
 def test_a_response_must_answer_for_every_document():

@@ -39,7 +39,8 @@ def three_days(tmp_path):
 
 def test_the_daily_job_writes_and_sends_everything(spark, odd_source, tmp_path):
     receiver = recording_receiver(tmp_path / "requests")
-    ranking = health.node_health_daily(spark, odd_source, output=tmp_path, index="nodes", receiver=receiver).collect()
+    options = {"interval_end": jan(31), "output": tmp_path, "index": "nodes", "receiver": receiver}
+    ranking = health.node_health_daily(spark, odd_source, **options).collect()
     day = tmp_path / "2024-01-30"
 
     assert [int(row["attention_priority"]) for row in csv_records(day / "ranking")] == [*range(1, len(ranking) + 1)]
@@ -81,6 +82,18 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, three_days,
     assert finished < data_files(tmp_path / "node_rankings")
 
 
+def test_a_resumed_backfill_delivers_every_day(spark, three_days, tmp_path):
+    options = {"output": tmp_path, "index": "nodes", "receiver": recording_receiver(tmp_path / "sent")}
+    with crash_at(health, "publish", call=2):
+        health.node_health_backfill(spark, three_days, days_per_step=2, **options)
+    health.node_health_backfill(spark, three_days, resume=True, **options)
+    sent = sorted(bulk_pairs(tmp_path / "sent"), key=lambda pair: pair[1]["PTIME"])
+    assert [document["PTIME"] for _, document in sent] == [f"2024-01-{day}T12:00:00" for day in (28, 29, 30)]
+
+    health.node_health_daily(spark, three_days, output=tmp_path, index="nodes")
+    assert bulk_pairs(tmp_path / "2024-01-30/bulk") == sent[-1:]
+
+
 def test_a_stopped_rerun_resumes_although_its_days_were_stored_before(spark, three_days, tmp_path):
     health.node_health_backfill(spark, three_days, output=tmp_path)
     add_rows(three_days, READINGS, [reading("a", ptime=jan(day), cer_max=2.0) for day in (28, 29, 30)])

@@ -1,6 +1,7 @@
 """The models on held-out data, and their independence of the future."""
 
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,12 @@ from hfc_analytics.schemas import DOWN_SAMPLES, READINGS, STATUS, UP_SAMPLES
 from tests.odd_network import odd_network
 from tests.support import INF, assert_rows, csv_records, jan, make_source, run_sql
 
+predict_failures = partial(predictions.modem_failure_prediction, last_training_day=jan(25))
+forecast_week = partial(predictions.utilization_forecast, start=jan(22))
+
 
 def test_failure_risk_ranks_and_is_calibrated_on_held_out_days(spark, generated_source, tmp_path):
-    scored = predictions.modem_failure_prediction(spark, generated_source, output=tmp_path)
+    scored = predict_failures(spark, generated_source, output=tmp_path)
     assert_rows(scored.drop("risk"), run_sql(generated_source, HELD_OUT_OUTCOMES)[1])
 
     known = pd.DataFrame(scored.dropna().collect(), columns=scored.columns)
@@ -34,8 +38,8 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_days(spark, generated_
 def test_failure_risk_does_not_see_later_days(spark, odd_source, tmp_path):
     network = odd_network()
     past = {table: [row for row in network[table] if row[0] and row[0] <= jan(25)] for table in (READINGS, STATUS)}
-    scored = predictions.modem_failure_prediction(spark, odd_source)
-    blind = predictions.modem_failure_prediction(spark, make_source(tmp_path, past))
+    scored = predict_failures(spark, odd_source)
+    blind = predict_failures(spark, make_source(tmp_path, past))
 
     assert_rows(scored.drop("risk"), run_sql(odd_source, HELD_OUT_OUTCOMES)[1])
     assert all(0 <= row.risk <= 1 for row in scored.collect())
@@ -44,7 +48,7 @@ def test_failure_risk_does_not_see_later_days(spark, odd_source, tmp_path):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, generated_source):
-    forecast = predictions.utilization_forecast(spark, generated_source).collect()
+    forecast = forecast_week(spark, generated_source).collect()
     peaks = {row[:3]: row[3] for row in run_sql(generated_source, FINITE_DOWN_PEAKS)[1]}
     errors = [
         (abs(row.forecast_peak - row.actual_peak), abs(peaks[week_before] - row.actual_peak))
@@ -57,7 +61,7 @@ def test_the_forecast_beats_repeating_last_week(spark, generated_source):
 
 def test_the_forecast_is_complete_and_ignores_later_samples(spark, odd_source, tmp_path):
     start = jan(22, "00:00")
-    forecast = predictions.utilization_forecast(spark, odd_source)
+    forecast = forecast_week(spark, odd_source)
     peaks = {row[:3]: row[3] for row in run_sql(odd_source, FINITE_DOWN_PEAKS)[1]}
     domains = {key[:2] for key in peaks if key[2] < start}
     hours = [(*domain, start + timedelta(hours=step)) for domain in domains for step in range(168)]
@@ -65,7 +69,7 @@ def test_the_forecast_is_complete_and_ignores_later_samples(spark, odd_source, t
     assert all(0 <= row.forecast_peak <= 100 for row in forecast.collect())
 
     earlier = [row for row in odd_network()[DOWN_SAMPLES] if row[-1] and row[-1] < start]
-    blind = predictions.utilization_forecast(spark, make_source(tmp_path, {DOWN_SAMPLES: earlier}))
+    blind = forecast_week(spark, make_source(tmp_path, {DOWN_SAMPLES: earlier}))
     assert_rows(blind.drop("actual_peak"), forecast.drop("actual_peak"))
 
 
@@ -100,8 +104,6 @@ def test_few_distinct_shapes_each_get_their_own_cluster(spark, tmp_path, peaks):
     assert_rows(sizes.drop("sg_id"), [(cluster, 5) for cluster in range(len(peaks))])
 
 
-@pytest.mark.parametrize(
-    "job", [predictions.modem_failure_prediction, predictions.utilization_forecast, predictions.load_shape_clusters]
-)
+@pytest.mark.parametrize("job", [predict_failures, forecast_week, predictions.load_shape_clusters])
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_source, job):
     assert job(spark, empty_source).isEmpty()

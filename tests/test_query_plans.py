@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.operators.readings import trusted_readings
-from hfc_analytics.schemas import MODEM_DAY, READINGS, STATUS
-from tests.support import frame, job_plans, physical_plan, reading, settings
+from hfc_analytics.schemas import MODEM_DAY, NODE_MAP, READINGS, STATUS
+from hfc_analytics.sources.tables import read_table
+from tests.support import frame, job_plans, physical_plan, reading, rows_moved, run_job, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,13 +46,23 @@ def test_classification_shuffles_summaries_and_never_readings(spark, generated_s
 
 def test_a_mass_clone_is_cut_short_before_the_shuffle_by_address(spark, generated_source):
     plan = job_plans(spark, "channel_status_counts", generated_source)
-    assert "dense_rank(fingerprint), 9, Partial" in plan
+    assert "row_number(), 9, Partial" in plan
 
 
-@pytest.mark.parametrize(("copies", "shuffles"), [(1_000, 1), (500_000, 2)])
-def test_mass_copies_of_one_reading_are_removed_before_the_shuffle_by_address(spark, copies, shuffles):
-    readings = frame(spark, READINGS, [reading("a")]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    assert len(shuffle_keys(physical_plan(trusted_readings(readings)))) == shuffles
+def test_copies_of_one_reading_are_removed_before_the_shuffle_by_address(spark):
+    trusted = trusted_readings(frame(spark, READINGS, [reading("a")] * 1000))
+    by_reading, by_address = shuffle_keys(physical_plan(trusted))
+    assert by_reading > by_address == set(MODEM_DAY)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"), [("channel_status_counts", [READINGS]), ("health_run_metrics", [READINGS, STATUS, NODE_MAP])]
+)
+def test_each_table_is_scanned_once(spark, generated_source, job, tables):
+    with rows_moved(spark) as moved:
+        run_job(spark, job, generated_source).collect()
+    stored = [read_table(spark, generated_source, table).count() for table in tables]
+    assert stored[0] <= moved["read"] <= sum(stored)
 
 
 @pytest.mark.parametrize(

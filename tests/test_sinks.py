@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.filesystem import Location
 from hfc_analytics.sinks.csv_files import read_csv, write_csv
-from hfc_analytics.sinks.merge_table import MergeTable
+from hfc_analytics.sinks.merge_table import MergeTable, SummaryTable
 from hfc_analytics.sinks.parquet_tables import DayTable
 from tests.support import INF, NAN, assert_rows, data_files, frame, jan
 
@@ -87,6 +87,18 @@ def test_a_merge_can_empty_a_day(spark, tmp_path):
     assert_rows(table.read(), [(jan(2), 1)])
 
 
+def test_summaries_are_layered_and_only_a_full_day_is_compacted(spark, tmp_path):
+    def largest(stored, incoming):
+        return stored.union(incoming).groupBy("ptime").agg(F.max("value").alias("value"))
+
+    table, stored_rows = SummaryTable(spark, str(tmp_path), SCHEMA, "ptime", largest, max_layers=2), []
+    for rows in ([(jan(1), 5)], [(jan(1), 9), (jan(2), 1)], [(jan(1), 7), (jan(2), 2)], [(jan(1), 8)]):
+        table.add(frame(spark, SCHEMA, rows), [day for day, _ in rows])
+        stored_rows.append(table.read().count())
+    assert stored_rows == [1, 3, 3, 4]
+    assert_rows(table.current(), [(jan(1), 9), (jan(2), 2)])
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     commit = Location(spark, f"{tmp_path}/commit.json")
     commit.create_text("fírst")

@@ -2,15 +2,17 @@
 
 import uuid
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hfc_analytics.catalog import JOBS
 from hfc_analytics.plans import audits, feed, feed_sql, ingest
-from hfc_analytics.schemas import DOWN_SAMPLES, MINISLOTS, STATUS, SchemaError
-from hfc_analytics.sources.database import Database
-from hfc_analytics.sources.tables import read_table, stream_table
+from hfc_analytics.schemas import ATTRIBUTES, DOWN_SAMPLES, MINISLOTS, STATUS, SchemaError
+from hfc_analytics.sources.database import Database, key_ranges
+from hfc_analytics.sources.tables import newest_time, read_table, stream_table
 from tests.support import (
     ALL_TABLES,
     assert_matches_sql,
@@ -20,6 +22,7 @@ from tests.support import (
     job_plans,
     make_source,
     physical_plan,
+    run_job,
     specification,
 )
 
@@ -67,7 +70,7 @@ def test_daily_tables_may_be_split_into_folders_by_day(spark, odd_source, tmp_pa
         by_day = ["ptime"] if "ptime" in table.columns else None
         rows = pq.read_table(f"{odd_source}/{table.name}.parquet")
         pq.write_to_dataset(rows, tmp_path / f"{table.name}.parquet", by_day)
-    assert_matches_sql(JOBS[job](spark, str(tmp_path)), odd_source, specification(job))
+    assert_matches_sql(run_job(spark, job, str(tmp_path)), odd_source, specification(job))
 
 
 @pytest.mark.parametrize("connections", [1, 3, 50])
@@ -89,6 +92,42 @@ def test_the_range_is_applied_inside_the_database(spark, database_url):
     assert "*GreaterThanOrEqual(PTIME,2024-01-26), *LessThan(PTIME,2024-01-30)" in physical_plan(rows)
 
 
+@pytest.mark.parametrize("collation", ["", "COLLATE NOCASE"])
+@settings(deadline=None, max_examples=25)
+@given(keys=st.lists(st.none() | st.text("aAbB1-' \\", max_size=2)), parts=st.integers(1, 9))
+def test_key_ranges_hold_every_row_once_in_any_collation(keys, parts, collation):
+    conditions = key_ranges("key", keys[::2], parts)
+    with duckdb.connect() as database:
+        database.execute(f"CREATE TABLE facts (key VARCHAR {collation})")
+        database.execute("INSERT INTO facts SELECT unnest(?)", [[*keys, None]])
+        found = [row for condition in conditions for row in database.sql(f"FROM facts WHERE {condition}").fetchall()]
+    assert len(conditions) <= parts
+    assert_rows(found, [(key,) for key in [*keys, None]])
+
+
+def test_ordinary_reads_and_single_days_use_several_connections(spark, database_url):
+    facts = [(jan(day), cmts, "m", "us1", 0.1) for day in (21, 22) for cmts in (None, "", "it's", *"abcdefgh")]
+    inventory = [(address, "docsis31") for address in (None, *(f"0{vendor}:00:00:01:02:03" for vendor in range(6)))]
+    for table, rows, key in ((MINISLOTS, facts, "cmts_id"), (ATTRIBUTES, inventory, "macaddr")):
+        # Spark cannot insert a null into such a column of Derby, so those keys are set afterwards.
+        named = frame(spark, table, [["none" if value is None else value for value in row] for row in rows])
+        named.write.option("createTableColumnTypes", f"{key} VARCHAR(40)").jdbc(database_url, f"keyed_{table.name}")
+        connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
+        connection.createStatement().execute(f"""UPDATE keyed_{table.name} SET "{key}" = NULL WHERE "{key}" = 'none'""")
+        connection.close()
+    names = {table.name: f"keyed_{table.name}" for table in (MINISLOTS, ATTRIBUTES)}
+    database = Database(database_url, table_names=names, max_connections=4)
+
+    for read, rows in (
+        (read_table(spark, database, MINISLOTS), facts),
+        (read_table(spark, database, ATTRIBUTES), inventory),
+        (database.read_dates(spark, MINISLOTS, jan(22), jan(22)), facts[11:]),
+    ):
+        assert read.rdd.getNumPartitions() == 4
+        assert_rows(read, rows)
+    assert newest_time(spark, database, MINISLOTS) == jan(22)
+
+
 def test_a_job_can_read_straight_from_the_database(spark, database_url, tmp_path):
     documents = feed.downstream_feed_poll(spark, Database(database_url))
     assert "*GreaterThanOrEqual(START_TIME" in job_plans(spark, "downstream_feed_poll", Database(database_url))

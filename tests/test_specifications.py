@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hfc_analytics.catalog import JOBS
-from tests.support import assert_matches_sql, run_sql, specification
+from tests.support import assert_matches_sql, run_job, run_sql, specification
 
 SPECIFIED = [job for job in JOBS if specification(job)]
 
@@ -15,7 +15,7 @@ def comparisons(request, spark):
     """All selected comparisons, running side by side, since one small job leaves most cores idle."""
 
     def compare(job, source):
-        assert_matches_sql(JOBS[job](spark, source), source, specification(job))
+        assert_matches_sql(run_job(spark, job, source), source, specification(job))
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from datetime import timedelta
 
 import pytest
 
@@ -23,6 +24,7 @@ from tests.support import (
     make_source,
     reading,
     recording_receiver,
+    rows_moved,
     specification,
 )
 
@@ -97,14 +99,51 @@ def test_late_readings_revise_their_own_day_only(spark, tmp_path):
     assert data_files(tmp_path / "live_health/rankings/ptime=2024-01-29") == untouched
 
 
-def test_the_watermarked_feed_takes_late_samples_up_to_its_limit(spark, tmp_path):
+def test_a_sample_from_the_future_does_not_silence_the_feed(spark, tmp_path):
     def published_after(*days):
-        add_rows(tmp_path, DOWN_SAMPLES, [("h", "c", "m", float(day), jan(day, "12:00")) for day in days])
-        documents = feed.downstream_stream(spark, str(tmp_path), output=tmp_path, max_delay_days=4)
+        samples = [("h", "c", "m", float(day), jan(1, "12:00") + timedelta(days=day)) for day in days]
+        add_rows(tmp_path, DOWN_SAMPLES, samples)
+        documents = feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path)
         return sorted(row.scqam_utilization for row in documents.collect())
 
-    assert published_after(1, 20, 20) == [1, 20]
-    assert published_after(20, 17, 15, 1) == [1, 17, 20]
+    assert published_after(30, 30, 400) == [30, 400]
+    assert published_after(30, 31, 1) == [1, 30, 31, 400]
+
+
+@pytest.mark.parametrize("job", ["clone_alert_stream", "node_health_stream", "hourly_peak_stream"])
+def test_four_new_rows_do_not_rewrite_four_days(spark, tmp_path, job):
+    def facts(numbers):
+        grid = [(day, number, f"c{number % 2}") for day in (27, 28, 29, 30) for number in numbers]
+        return {
+            READINGS: [reading(f"a{number}", ptime=jan(day), cmts_id=cmts) for day, number, cmts in grid],
+            STATUS: [(jan(day), cmts, f"a{number}", 96, 0) for day, number, cmts in grid],
+            UP_SAMPLES: [("h", cmts, "m", number, 50.0, jan(day, "12:00")) for day, number, cmts in grid],
+        }
+
+    node_map = [("c0", "us1", "n0"), ("c1", "us1", "n1")]
+    source = make_source(tmp_path / "source", {**facts(range(500)), NODE_MAP: node_map})
+    JOBS[job](spark, source, output=tmp_path)
+    for table, rows in facts([500]).items():
+        add_rows(source, table, rows)
+    with rows_moved(spark) as moved:
+        result = JOBS[job](spark, source, output=tmp_path)
+    assert 4 <= moved["written"] <= 20
+    assert_matches_sql(result, source, specification(job))
+
+
+def test_an_old_sample_rewrites_only_the_alerts_that_it_reaches(spark, tmp_path):
+    def alerts_after(samples):
+        add_rows(tmp_path, DOWN_SAMPLES, [("h", "c", domain, 90.0, when) for domain, when in samples])
+        return congestion.congestion_alert_stream(spark, str(tmp_path), output=tmp_path)
+
+    two_days_long = [("long", jan(3, "12:00") + timedelta(minutes=20 * step)) for step in range(145)]
+    alerts_after([*two_days_long, *(("short", jan(day, "12:00")) for day in range(1, 10))])
+    before = data_files(tmp_path / "congestion_alerts/alerts")
+    alerts = alerts_after([("long", jan(3, "11:45")), ("short", jan(9, "18:00"))])
+
+    written = data_files(tmp_path / "congestion_alerts/alerts") - before
+    assert {file.parents[1].name for file in written} == {f"part=2024-01-0{day}" for day in (3, 5, 9)}
+    assert_rows(alerts.where("cable_mac = 'long'"), [("c", "long", jan(3, "11:45"), jan(5, "12:00"), 146, 90.0)])
 
 
 def test_a_running_feed_sends_new_samples_until_it_is_stopped(spark, tmp_path):
