@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.arrays import list_column, offsets_of, row_sums
+from hfc_analytics.llm.arrays import list_column, offsets_of, opens_run, row_sums
 from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, share, text_bytes
 from hfc_analytics.llm.words import Words
 from hfc_analytics.session import materialize
 
 _MODELS = ("target", "background")
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
-_KEYS_PER_COUNT = 2**22
+_CHUNKS_PER_TALLY, _MAX_TALLIED_KEYS = 16, 2**21
+_NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 class Vocabulary:
@@ -111,8 +113,8 @@ class MatchedModels:
         # The sign tells the models apart, which keeps rows narrow. Tasks have summed their own counts already.
         count = F.col("count")
         signed = in_background.union(in_target.withColumn("count", -count)).repartition("key")
-        sums = (F.sum(F.greatest(part, F.lit(0))).alias(name) for name, part in zip(_MODELS, (-count, count), strict=True))
-        counts = materialize(signed.groupBy(F.col("key").alias("bigram")).agg(*sums))
+        sums = (F.sum(F.greatest(part, F.lit(0))) for part in (-count, count))
+        counts = materialize(signed.groupBy("key").agg(*sums).toDF("bigram", *_MODELS))
 
         smoothing = _fit_smoothing(counts, len(by_frequency) + _FIRST_WORD, discount)
         useful = counts.where(F.greatest(*_MODELS) > discount)
@@ -145,10 +147,10 @@ class MatchedModels:
 
         schema = "n_tokens long, target double, background double, rare array<long>"
         local = materialize(add_text_columns(docs.select("doc_id", "text"), score_locally, schema).drop("text"))
-        gains = self.rare.select("bigram", gains_of("bigram", *_MODELS).alias("gain"))
-        gains = gains.select("bigram", *((-F.col("gain")[name]).alias(name) for name in _MODELS))
-        looked_up = local.select("doc_id", F.explode("rare").alias("bigram")).join(gains, "bigram")
-        parts = local.drop("rare").union(looked_up.select("doc_id", F.lit(0), *_MODELS))
+        # Counts are much smaller than gains, so they are what travels.
+        looked_up = local.select("doc_id", F.explode("rare").alias("bigram")).join(self.rare, "bigram")
+        gains = looked_up.select("doc_id", gains_of("bigram", *_MODELS).alias("gain"))
+        parts = local.drop("rare").union(gains.select("doc_id", F.lit(0), *(-F.col("gain")[name] for name in _MODELS)))
 
         tokens = F.sum("n_tokens")
         losses = ((F.sum(name) / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
@@ -160,22 +162,28 @@ def _count_in_tasks(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray
     """Partial counts of the keys in all texts: a task sums millions of occurrences before it makes any row."""
 
     def count(chunks: Iterable[tuple]) -> Iterator[Columns]:
-        keys, held = [], 0
-        for (texts,) in chunks:
-            keys.append(keys_of(texts))
-            if (held := held + len(keys[-1])) >= _KEYS_PER_COUNT:
-                yield from _tally(keys)
-                keys, held = [], 0
-        if keys:
-            yield from _tally(keys)
+        tally = _NO_COUNTS
+        for keys in batched((keys_of(texts) for (texts,) in chunks), _CHUNKS_PER_TALLY):
+            tally = _add_counts(tally, np.unique(np.concatenate(keys), return_counts=True))
+            if len(tally[0]) >= _MAX_TALLIED_KEYS:
+                yield from _in_batches(*tally)
+                tally = _NO_COUNTS
+        yield from _in_batches(*tally)
 
     return map_partitions(docs.select(text_bytes()), count, "key long, count long")
 
 
-def _tally(keys: list[np.ndarray], rows_per_batch: int = 2**16) -> Iterator[Columns]:
-    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-    for start in range(0, len(distinct), rows_per_batch):
-        yield distinct[start : start + rows_per_batch], counts[start : start + rows_per_batch]
+def _add_counts(first: Columns, second: Columns) -> Columns:
+    """Two lists of sorted keys with their counts, as one."""
+    keys, counts = map(np.concatenate, zip(first, second, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(opens_run(keys := keys[order]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _in_batches(keys: np.ndarray, counts: np.ndarray, rows: int = 2**16) -> Iterator[Columns]:
+    for start in range(0, len(keys), rows):
+        yield keys[start : start + rows], counts[start : start + rows]
 
 
 def _is_among_largest(rows: DataFrame, count: Column, limit: int) -> Column:
