@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.schemas import ATTRIBUTES, CHANNEL, MODEM_DAY, NODE_MAP, PROFILES, STATUS, UP_CHANNELS, SourceTable
+from hfc_analytics.session import materialize
 
 _PERCENTAGES = {"scqam_utilization", "ms_utilization", "cer_max", "ccer_max"}
 _LOOKUP_NAMES = [table.name for table in (STATUS, PROFILES, ATTRIBUTES, UP_CHANNELS, NODE_MAP)]
@@ -68,14 +69,18 @@ def _roll_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphan_counts(readings: DataFrame, lookups: Lookups) -> DataFrame:
     """For each CMTS and lookup table, the stored readings that find no row there, and the modems behind them.
 
-    The readings are scanned once and rolled up step by step: to modem-days, to modems, to CMTS. Each table is looked
-    up at the last step that still has its key.
+    The readings are scanned once and counted twice over, by modem and day and by modem and channel. Only those counts
+    are looked up, and then rolled up to modems and to CMTS.
     """
-    rows = readings.withColumn("readings", F.lit(1))
-    rows = _count_orphans(rows, CHANNEL, {UP_CHANNELS: lookups.up_channels, NODE_MAP: lookups.node_map})
-    rows = _count_orphans(_roll_up(rows, MODEM_DAY), MODEM_DAY, {STATUS: lookups.status, PROFILES: lookups.profiles})
-    inventory = lookups.attributes.withColumnRenamed("macaddr", "cm_mac")
-    rows = _count_orphans(_roll_up(rows, ["cm_mac"]), ["cm_mac"], {ATTRIBUTES: inventory})
+    modem = ["cmts_id", "cm_mac"]
+    grouped = readings.groupingSets([[*modem, "ptime"], [*modem, "channel_name"]], *modem, "ptime", "channel_name")
+    counts = materialize(grouped.agg((F.grouping("ptime") == 0).alias("by_day"), F.count("*").alias("readings")))
+    by_day = _count_orphans(counts.where("by_day"), MODEM_DAY, {STATUS: lookups.status, PROFILES: lookups.profiles})
+    by_channel = _count_orphans(
+        counts.where("NOT by_day"), CHANNEL, {UP_CHANNELS: lookups.up_channels, NODE_MAP: lookups.node_map}
+    )
+    rows = _roll_up(by_day.unionByName(by_channel.drop("readings"), allowMissingColumns=True), ["cm_mac"])
+    rows = _count_orphans(rows, ["cm_mac"], {ATTRIBUTES: lookups.attributes.withColumnRenamed("macaddr", "cm_mac")})
     findings = (
         F.struct(
             F.lit(name).alias("lookup_table"),
