@@ -27,7 +27,8 @@ LEFT JOIN ({extracts_sql.service_group_minislot_peak(week.start, week.end)}) s O
 """
 
 
-def _documents(week: Period) -> str:
+def capacity_documents(week: Period) -> str:
+    """The documents of any week."""
     whole = ", ".join(f"TRY_CAST(trunc({figure}) AS BIGINT) AS {figure}" for figure in CAPACITY_FIGURES)
     largest = f"greatest({', '.join(f'abs(w.{figure})' for figure in CAPACITY_FIGURES)})"
     return f"""
@@ -42,9 +43,9 @@ WHERE fiber_node IS NOT NULL AND {largest} < pow(2, 63)
 
 CAPACITY_ENRICHED = _wide_table(Period(WEEK_START, WEEK_END))
 
-CAPACITY_REPORT_WEEKLY = f"SELECT * EXCLUDE (week_start) FROM ({_documents(Period(WEEK_START, WEEK_END))})"
+CAPACITY_REPORT_WEEKLY = f"SELECT * EXCLUDE (week_start) FROM ({capacity_documents(Period(WEEK_START, WEEK_END))})"
 
-CAPACITY_REPORT_BACKFILL = " UNION ALL ".join(map(_documents, weeks_starting(FIRST_WEEK_START, WEEK_START)))
+CAPACITY_REPORT_BACKFILL = " UNION ALL ".join(map(capacity_documents, weeks_starting(FIRST_WEEK_START, WEEK_START)))
 
 CAPACITY_REPORT_FILLED = f"""
 SELECT hub_id, cmts_id, cable_mac, sg_id, ds_hub_id, fiber_node,
