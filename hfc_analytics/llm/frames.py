@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hfc_analytics.llm.arrays import offsets_of, opens_run
+from hfc_analytics.operators.joins import prefilter
 
 # Ids can be null or repeated, so a row is known by its id together with a hash of its text.
 ROW_KEY = ("doc_id", "text_hash")
@@ -51,6 +52,18 @@ def join_by_row(docs: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return docs.drop(*others).join(keyed, F.struct(*row_key()) == F.col(key), how).drop(key)
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``text`` bytes of each row that ``wanted`` names by its ``ROW_KEY``, followed by ``wanted``'s other columns.
+
+    Dropping repeated rows and joining go by the same key, so texts are shuffled once. If the wanted keys are measured
+    to be few, no other text is shuffled at all.
+    """
+    key = F.struct(*ROW_KEY).alias("row_key")
+    texts = prefilter(docs.select(*row_key(), text_bytes()), wanted.select(*ROW_KEY)).select(key, "text")
+    requests = wanted.select(key, *wanted.drop(*ROW_KEY).columns)
+    return texts.dropDuplicates(["row_key"]).join(requests, "row_key").drop("row_key")
+
+
 def add_text_columns(docs: DataFrame, function: Callable[..., Columns], schema: str, *more: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` makes from a list of UTF-8 texts and arrays of ``more``.
 

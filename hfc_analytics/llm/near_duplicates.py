@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import list_column
-from hfc_analytics.llm.frames import ROW_KEY, Columns, add_text_columns, join_by_row, row_key, spare_name, text_bytes
-from hfc_analytics.llm.minhash import ShingleSets, band_buckets
+from hfc_analytics.llm.frames import (
+    ROW_KEY,
+    Columns,
+    add_text_columns,
+    join_by_row,
+    row_key,
+    spare_name,
+    texts_of,
+)
+from hfc_analytics.llm.minhash import ShingleSets, band_buckets, parity_bitmaps
 from hfc_analytics.operators.graphs import connected_components
-from hfc_analytics.operators.joins import look_up, prefilter
-from hfc_analytics.session import materialize
+from hfc_analytics.operators.joins import look_up
+from hfc_analytics.session import materialize, run_together
 
 # A bucket that is still unsettled gets this many times more hubs in each further pass.
 _HUB_GROWTH = 32
@@ -69,22 +77,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and ``n_shingles``, with the key of its group's ``leader``."""
     schema = "set_id binary, n_shingles long, buckets array<long>"
-    keyed = docs.select(*row_key(), "text")
-    sketches = materialize(add_text_columns(keyed, partial(_sketch, similarity), schema).drop("text"))
+    sketched = add_text_columns(docs.select(*row_key(), "text"), partial(_sketch, similarity), schema)
+    sketches = materialize(sketched.drop("text"))
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), *ROW_KEY)
     filled = sketches.where(F.col("n_shingles") > 0)
 
     # Copies with equal sets become one vertex inside each task, so they never meet in a bucket.
-    sets = filled.groupBy("set_id", "n_shingles", "buckets").agg(F.min(rank).alias("leader"))
-    sets = materialize(sets)
+    sets = materialize(filled.groupBy("set_id", "n_shingles", "buckets").agg(F.min(rank).alias("leader")))
     members = sets.select("set_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = materialize(look_up(members, shared, ["bucket"], "left_semi"))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    members = materialize(look_up(members, shared, ["bucket"]))
 
-    sources = sets.join(members.select("set_id").distinct(), "set_id")
-    sources = materialize(sources.select("set_id", "leader.doc_id", "leader.text_hash"))
-    texts = join_by_row(prefilter(keyed, sources.select(*ROW_KEY)), sources, "inner").select("set_id", text_bytes())
-    components = _link(members, materialize(texts.dropDuplicates(["set_id"])), similarity)
+    company = members.groupBy("set_id").agg(F.sum("count").alias("company"))
+    candidates = materialize(company.join(sets.select("set_id", "leader.doc_id", "leader.text_hash"), "set_id"))
+    texts = texts_of(docs, candidates).select("set_id", "text")
+    members = members.drop("count").join(candidates.select("set_id", "company"), "set_id")
+    members, texts = run_together(docs.sparkSession, partial(materialize, members), partial(materialize, texts))
+    components = _link(members, texts, similarity)
 
     sets = _relabel(sets.select("set_id", "leader", F.col("set_id").alias("component")), components)
     leaders = sets.groupBy("component").agg(F.min("leader").alias("leader"))
@@ -96,18 +105,20 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each linked set, as a ``vertex``: the same as if all pairs in every bucket were compared.
 
-    At first each bucket is one star around its smallest set, which is the likeliest partner of texts that share
-    boilerplate. That settles most buckets with one edge per member. Members that don't match the hub may still match
-    each other, so a bucket that holds several components gets further hubs until no link between them is possible.
+    At first each bucket is one star. Its hub is the member with the most ``company`` over all its buckets, which tends
+    to be the original that the others vary. That settles most buckets with one edge per member. Members that don't
+    match the hub may still match each other, so a bucket that holds several components gets further hubs until no link
+    between them is possible.
     """
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "set_id")).alias("hub"))
-    edges = look_up(members, hubs, ["bucket"]).where(F.col("set_id") != F.col("hub.set_id"))
-    edges = edges.where(similarity.reached(F.col("hub.n_shingles"), F.col("n_shingles")))
-    pairs = edges.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"))
-    components = materialize(connected_components(_confirm(pairs, texts, similarity)))
-
-    others = look_up(members, hubs, ["bucket"]).where(F.col("set_id") != F.col("hub.set_id")).drop("hub")
-    members = materialize(_in_mixed_buckets(_relabel(others.withColumn("component", F.col("set_id")), components)))
+    centrality = F.struct(-F.col("company"), "n_shingles", "set_id")
+    hubs = members.groupBy("bucket").agg(F.min(centrality).alias("hub"))
+    spokes = materialize(look_up(members.drop("company"), hubs, ["bucket"]).where("set_id != hub.set_id"))
+    sizes = (F.col("n_shingles"), F.col("hub.n_shingles"))
+    pairs = spokes.where(similarity.reached(F.least(*sizes), F.greatest(*sizes))).select("set_id", "hub.set_id")
+    components = materialize(connected_components(_confirm(pairs.toDF("a", "b"), texts, similarity)))
+
+    members = _relabel(spokes.drop("hub").withColumn("component", F.col("set_id")), components)
+    members = materialize(_in_mixed_buckets(members))
     if members.isEmpty():
         return components
 
@@ -133,18 +144,20 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _with_common_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``n_common``, how many of a set's shingles some member of another component has too.
+    """Add each set's ``bitmap``, and ``n_common``: how many of its shingles a member of another component has too.
 
     No intersection that could still join two components is larger. Sets with too few of them are settled and left
     out, which empties the large buckets of unrelated texts that share a passage.
     """
     sets = members.select("set_id", F.xxhash64("component").alias("owner")).distinct().join(texts, "set_id")
-    listed = add_text_columns(sets, partial(_list_shingles, similarity.shingle_words), "shingles array<long>")
-    shingles = materialize(listed.drop("text")).select("set_id", "owner", F.explode("shingles").alias("shingle"))
+    describe = partial(_list_shingles, similarity.shingle_words)
+    listed = materialize(add_text_columns(sets, describe, "shingles array<long>, bitmap array<long>").drop("text"))
+    shingles = listed.select("set_id", "owner", F.explode("shingles").alias("shingle"))
     owners = shingles.groupBy("shingle").agg((F.min("owner") != F.max("owner")).alias("is_common"))
     common = look_up(shingles, owners.where("is_common").select("shingle"), ["shingle"], "left_semi")
     counted = members.join(common.groupBy("set_id").agg(F.count("*").alias("n_common")), "set_id")
-    return materialize(counted.where(similarity.reached(F.col("n_common"), F.col("n_shingles"))))
+    hopeful = counted.where(similarity.reached(F.col("n_common"), F.col("n_shingles")))
+    return materialize(hopeful.join(listed.select("set_id", "bitmap"), "set_id"))
 
 
 def _choose_hubs(members: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
@@ -169,23 +182,41 @@ def _choose_hubs(members: DataFrame, quota: int, similarity: Similarity) -> Data
 
 
 def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from each hub to the members of other components in its bucket that it could match."""
-    own, hub = F.struct("set_id", "component", "n_shingles", "n_common"), F.col("hub")
-    edges = look_up(members, members.where("is_hub").select("bucket", own.alias("hub")), ["bucket"])
-    most_shared = F.least(own["n_common"], hub["n_common"])
-    possible = similarity.reached(most_shared, own["n_shingles"] + hub["n_shingles"] - most_shared)
-    first, second = F.least(own, hub), F.greatest(own, hub)
-    return edges.where((own["component"] != hub["component"]) & possible).select(
-        first["set_id"].alias("a"),
-        second["set_id"].alias("b"),
-        first["component"].alias("a_component"),
-        second["component"].alias("b_component"),
-    )
+    """Pairs from each hub to those members of other components in its bucket that it could match.
+
+    Two exact bounds on the intersection are part of the join's condition, so hardly any other pair becomes a row.
+    """
+    hubs = members.where("is_hub").select("bucket", F.struct(*members.drop("bucket").columns).alias("hub"))
+    both_sizes = F.col("n_shingles") + F.col("hub.n_shingles")
+    bounds = (F.least("n_common", "hub.n_common"), (both_sizes - _differing_bits("bitmap", "hub.bitmap")) / 2)
+    by_counts, by_bits = (similarity.reached(shared, both_sizes - shared) for shared in bounds)
+    possible = F.when((F.col("component") != F.col("hub.component")) & by_counts, by_bits)
+
+    ends = (F.struct("set_id", "component"), F.struct("hub.set_id", "hub.component"))
+    edges = look_up(members, hubs, ["bucket"]).where(possible).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b")
+    return edges.select("a.*", "b.*").toDF("a", "a_component", "b", "b_component")
+
+
+def _differing_bits(first: str, second: str) -> Column:
+    """In how many bits two parity bitmaps differ, of which one may be twice as long. Zero if it is longer still."""
+    width = F.least(F.array_size(first), F.array_size(second))
+
+    def halved(bitmap: str) -> Column:
+        halves = (F.slice(bitmap, start, width) for start in (1, width + 1))
+        return F.when(F.array_size(bitmap) == width, F.col(bitmap)).otherwise(F.zip_with(*halves, _exclusive_or))
+
+    differences = F.zip_with(halved(first), halved(second), _exclusive_or)
+    bits = F.aggregate(differences, F.lit(0), lambda total, word: total + F.bit_count(word))
+    return F.when(F.array_size(first) + F.array_size(second) <= 3 * width, bits).otherwise(0)
+
+
+def _exclusive_or(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct ``pairs`` of sets (``a``, ``b``) that really are similar. Texts travel, being smaller than sets."""
-    both = look_up(look_up(pairs.distinct(), texts.toDF("b", "second"), ["b"]), texts.toDF("a", "first"), ["a"])
+    both = look_up(look_up(pairs.distinct(), texts.toDF("a", "first"), ["a"]), texts.toDF("b", "second"), ["b"])
     joined = both.select(*pairs.columns, F.concat("first", "second").alias("text"), F.length("first").alias("cut"))
     measure = partial(_overlaps, similarity.shingle_words)
     measured = add_text_columns(joined, measure, "n_shared long, n_either long", F.col("cut"))
@@ -201,7 +232,7 @@ def _sketch(similarity: Similarity, texts: list[bytes]) -> Columns:
 
 def _list_shingles(width: int, texts: list[bytes]) -> Columns:
     sets = ShingleSets.of(texts, width)
-    return [list_column(sets.hashes.view(np.int64), sets.offsets)]
+    return list_column(sets.hashes.view(np.int64), sets.offsets), list_column(*parity_bitmaps(sets))
 
 
 def _overlaps(width: int, joined_pairs: list[bytes], cuts: pa.Array) -> Columns:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hfc_analytics.llm import near_duplicates, queries
-from hfc_analytics.llm.minhash import ShingleSets, band_buckets, signatures
+from hfc_analytics.llm.minhash import ShingleSets, band_buckets, parity_bitmaps, signatures
 from hfc_analytics.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows, unordered, words_of
 
@@ -49,6 +49,16 @@ def test_signatures_agree_as_often_as_sets_overlap(words):
     assert np.mean(found[0::2] == found[1::2]) == pytest.approx(1 - words // 4 / (words - 4), abs=0.015)
 
 
+def test_bitmaps_never_overstate_a_difference_and_seldom_miss_much_of_it():
+    draw = random.Random(0)
+    for words in range(20, 400, 7):
+        texts = [prose(words, words), edited(prose(words, words + words // 10), words // 50, draw)]
+        bitmaps, offsets = parity_bitmaps(ShingleSets.of([text.encode() for text in texts], 5))
+        differing = np.bitwise_count(np.bitwise_xor.reduce(bitmaps.view(np.uint64).reshape(-1, offsets[1]))).sum()
+        difference = len(shingles(texts[0]) ^ shingles(texts[1]))
+        assert 0.7 * difference - 2 <= differing <= difference
+
+
 def test_odd_documents_chains_and_the_threshold(spark):
     words, others = prose(1, 400).split(), prose(2, 200).split()
     chain = [(50 - step, " ".join(words[10 * step : 10 * step + 104])) for step in range(12)]
