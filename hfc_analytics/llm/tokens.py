@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,7 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_column(data, cuts).dictionary_encode()
-        known = self._look_up(words.dictionary.to_pylist())
+        known = self._look_up(_as_bytes(words.dictionary))
 
         known_offsets = offsets_of(np.fromiter(map(len, known), np.int64, len(known))) // ID_TYPE.itemsize
         entries = words.indices.to_numpy()
@@ -104,13 +104,15 @@ class Encoder:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            # The words that came first are mostly the frequent ones.
+            self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+            self._memo_bytes = sum(len(word) + len(ids) + _MEMO_ENTRY_BYTES for word, ids in self._memo.items())
         found = list(map(self._memo.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], 1000):
+        for places in batched([place for place, ids in enumerate(found) if ids is None], 200):
             unknown = [words[place].decode(errors="replace") for place in places]
             lists = [each.ids for each in self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
             packed = id_column(np.fromiter(chain.from_iterable(lists), ID_TYPE), list(map(len, lists)))
-            for place, ids in zip(places, packed.to_pylist(), strict=True):
+            for place, ids in zip(places, _as_bytes(packed), strict=True):
                 found[place] = self._memo[words[place]] = ids
             self._memo_bytes += sum(map(len, unknown)) + packed.nbytes + _MEMO_ENTRY_BYTES * len(places)
         return found
@@ -148,6 +150,11 @@ def _binary_column(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _as_bytes(column: pa.Array) -> list[bytes]:
+    """For many short values this is several times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _word_starts(data: bytes) -> np.ndarray:
     """Whether a text may be cut before each byte, and at its end.
 
