@@ -55,7 +55,8 @@ class Encoder:
 
     Words repeat, so where the tokenizer's definition shows that it treats them one by one, it is asked only about
     words that a memo of bounded size doesn't hold. Any other tokenizer gets whole texts. Truncation and padding are
-    off, and bytes that aren't UTF-8 count as U+FFFD.
+    off, and bytes that aren't UTF-8 count as U+FFFD. If ``end_id`` is a special token, the special tokens' strings
+    count as ordinary text, so that no document can imitate its own end.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -100,6 +101,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.end_id in tokenizer.get_added_tokens_decoder()
         return tokenizer
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
