@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.operators import modem_history, modems
 from hfc_analytics.operators.readings import cloned_addresses, rate_channels, trusted_readings
 from hfc_analytics.schemas import NODE_MAP, READINGS, STATUS
-from hfc_analytics.sources.tables import Source, read_table, read_tables
+from hfc_analytics.sources.tables import Source, newest_time, read_table, read_tables
 
 
 def cloned_modems(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,7 +49,8 @@ def category_histogram(spark: SparkSession, source: Source) -> DataFrame:
 def _daily_severities(spark: SparkSession, source: Source) -> tuple[DataFrame, Column]:
     """Each modem's worst severity per day, and the last day that has readings."""
     readings, status = read_tables(spark, source, READINGS, STATUS)
-    return modems.worst_per_day(modems.classify_readings(readings, status)), readings.agg(F.max("ptime")).scalar()
+    last_day = F.lit(newest_time(spark, source, READINGS)).cast("date")
+    return modems.worst_per_day(modems.classify_readings(readings, status)), last_day
 
 
 def chronic_modems(spark: SparkSession, source: Source, *, min_days: int = 3) -> DataFrame:

@@ -50,6 +50,16 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder. It is removed, with all that it holds, when the application ends."""
+    folder = new_folder(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's output folder, or else a new one in the shared folder."""
     return str(output).rstrip("/") if output else new_folder(spark)
@@ -68,10 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     from pass to pass until computing them takes longer than the job. The table goes when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark)
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, compression="zstd")
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
