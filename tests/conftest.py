@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from hfc_analytics.session import build_session
@@ -12,6 +13,10 @@ from tests.support import make_source, sample_folder
 # The tests run many tiny queries, for which quick compilation beats fast code.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Spark keeps the machine busy, so no property test may fail for being slow.
+settings.register_profile("patient", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
