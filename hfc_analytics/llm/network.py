@@ -42,8 +42,8 @@ class Network:
             return cls(np.zeros(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.log(odds)))
 
         set_aside = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels)) % _CALIBRATION_SHARE == 0
-        centre = features[~set_aside].mean(axis=0)
-        network = cls(centre, _descend(features[~set_aside] - centre, labels[~set_aside], training))
+        centre = features.mean(axis=0, where=~set_aside[:, None])
+        network = cls(centre, _descend(features, centre, labels, np.flatnonzero(~set_aside), training))
         return replace(network, temperature=fit_temperature(network.logits(features[set_aside]), labels[set_aside]))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
@@ -81,15 +81,17 @@ def _forward(parameters: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.n
     return hidden, hidden @ output_weights + output_bias
 
 
-def _descend(inputs: np.ndarray, labels: np.ndarray, training: Training) -> list[np.ndarray]:
-    """Adam on the cross-entropy, with a learning rate that falls to zero."""
+def _descend(
+    inputs: np.ndarray, centre: np.ndarray, labels: np.ndarray, usable: np.ndarray, training: Training
+) -> list[np.ndarray]:
+    """Adam on the cross-entropy of the ``usable`` rows, with a rate that falls to zero. Only batches are copied."""
     random, units = np.random.default_rng(training.seed), training.hidden_units
     parameters = [random.normal(0, 0.1, (inputs.shape[1], units)), np.zeros(units), random.normal(0, 0.1, units)]
     parameters.append(np.zeros(1))
     means, variances = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        batch = random.integers(len(labels), size=training.batch_rows)
-        rows = inputs[batch].astype(np.float64)
+        batch = usable[random.integers(len(usable), size=training.batch_rows)]
+        rows = (inputs[batch] - centre).astype(np.float64)
         hidden, logits = _forward(parameters, rows)
         errors = (_logistic(logits) - labels[batch]) / len(batch)
         hidden_errors = np.outer(errors, parameters[2]) * (hidden > 0)

@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.arrays import list_column
 from hfc_analytics.llm.frames import Columns, add_text_columns, share
 from hfc_analytics.llm.network import Network, Training
 from hfc_analytics.llm.random_indexing import WordVectors
+from hfc_analytics.session import materialize
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,20 @@ class QualityClassifier:
         shared = share(docs.sparkSession, vectors)
 
         def pool(texts: list[bytes]) -> Columns:
-            features = shared.value.pool(texts)
-            return [list_column(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])]
+            return [[features.tobytes() for features in shared.value.pool(texts)]]
 
         chosen = F.broadcast(_draw_labels(labels, max_training_rows))
         examples = docs.select("doc_id", "text").join(chosen, "doc_id").distinct()
         examples = examples.select(F.xxhash64("doc_id", "text").alias("order"), "quality", "text")
-        sample = add_text_columns(examples, pool, "features array<float>").drop("text").orderBy("order")
-        sample = sample.limit(max_training_rows).toArrow().sort_by("order")
-        features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.pool([b""]).shape[1])
-        return cls(vectors, Network.fit(features, sample["quality"].to_numpy(), training))
+        sample = add_text_columns(examples, pool, "features binary").drop("text").orderBy("order")
+        sample = materialize(sample.limit(max_training_rows))
+
+        # The rows arrive a partition at a time and go straight into the only copy of them.
+        features = np.empty((sample.count(), vectors.pool([b""]).shape[1]), np.float32)
+        qualities = np.empty(len(features), np.int64)
+        for number, row in enumerate(sample.orderBy("order").toLocalIterator()):
+            features[number], qualities[number] = np.frombuffer(row.features, np.float32), row.quality
+        return cls(vectors, Network.fit(features, qualities, training))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from the text alone. All texts without words share one score."""

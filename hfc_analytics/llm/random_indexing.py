@@ -38,10 +38,11 @@ class WordVectors:
         """Sum context vectors over every word of every text. A task sends one table, however skewed its words."""
         schema = ", ".join(["row int", *(f"dimension_{number} long" for number in range(CONTEXT_SIZE))])
         in_tasks = map_partitions(docs.select(text_bytes()), _sum_contexts, schema)
-        rows, *sums = (column.to_numpy() for column in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toArrow())
-        contexts = np.zeros((TABLE_ROWS, CONTEXT_SIZE))
-        contexts[rows] = np.column_stack(sums)
-        return cls((contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)).astype(np.float32))
+        contexts = np.zeros((TABLE_ROWS, CONTEXT_SIZE), np.float32)
+        for row, *sums in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toLocalIterator():
+            contexts[row] = sums
+        contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+        return cls(contexts)
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
         """One row for each text: the mean of its form and context vectors, and the cohesion of all three parts.
