@@ -1,7 +1,7 @@
 """Groups of near copies: MinHash buckets propose star-shaped edges, and whole shingle sets confirm them."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,52 +84,53 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Copies with equal sets become one vertex inside each task, so they never meet in a bucket.
     sets = materialize(filled.groupBy("set_id", "n_shingles", "buckets").agg(F.min(rank).alias("leader")))
-    members = sets.select("set_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(look_up(members, shared, ["bucket"]))
-
-    company = members.groupBy("set_id").agg(F.sum("count").alias("company"))
-    candidates = materialize(company.join(sets.select("set_id", "leader.doc_id", "leader.text_hash"), "set_id"))
-    texts = texts_of(docs, candidates).select("set_id", "text")
-    members = members.drop("count").join(candidates.select("set_id", "company"), "set_id")
-    members, texts = run_together(docs.sparkSession, partial(materialize, members), partial(materialize, texts))
-    components = _link(members, texts, similarity)
-
-    sets = _relabel(sets.select("set_id", "leader", F.col("set_id").alias("component")), components)
+    merges = _link(_find_candidates(sets), docs, similarity)
+    sets = reduce(_relabel, merges, sets.select("set_id", "leader", F.col("set_id").alias("component")))
     leaders = sets.groupBy("component").agg(F.min("leader").alias("leader"))
     led = look_up(filled, look_up(sets.drop("leader"), leaders, ["component"]), ["set_id"])
     alone = sketches.where(F.col("n_shingles") == 0).withColumn("leader", rank)
     return led.select(*ROW_KEY, "n_shingles", "leader").union(alone.select(*ROW_KEY, "n_shingles", "leader"))
 
 
-def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each linked set, as a ``vertex``: the same as if all pairs in every bucket were compared.
+def _find_candidates(sets: DataFrame) -> DataFrame:
+    """The sets that share some ``buckets``, with the sum of those buckets' sizes as ``company`` and one row's key."""
+    members = sets.select("set_id", F.explode("buckets").alias("bucket"))
+    shared = look_up(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    gathered = shared.groupBy("set_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+    return materialize(gathered.join(sets.select("set_id", "n_shingles", "leader.*").drop("nameless"), "set_id"))
+
+
+def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """Successive merges of sets, which end in the same components as if all pairs in every bucket were compared.
 
     At first each bucket is one star. Its hub is the member with the most ``company`` over all its buckets, which tends
     to be the original that the others vary. That settles most buckets with one edge per member. Members that don't
     match the hub may still match each other, so a bucket that holds several components gets further hubs until no link
     between them is possible.
     """
-    centrality = F.struct(-F.col("company"), "n_shingles", "set_id")
-    hubs = members.groupBy("bucket").agg(F.min(centrality).alias("hub"))
-    spokes = materialize(look_up(members.drop("company"), hubs, ["bucket"]).where("set_id != hub.set_id"))
+    members = candidates.select("set_id", "n_shingles", "company", F.explode("buckets").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "n_shingles", "set_id")).alias("hub"))
+    spokes = look_up(members.drop("company"), hubs, ["bucket"]).where("set_id != hub.set_id")
+    spokes, texts = run_together(
+        docs.sparkSession,
+        partial(materialize, spokes),
+        lambda: materialize(texts_of(docs, candidates).select("set_id", "text")),
+    )
     sizes = (F.col("n_shingles"), F.col("hub.n_shingles"))
     pairs = spokes.where(similarity.reached(F.least(*sizes), F.greatest(*sizes))).select("set_id", "hub.set_id")
-    components = materialize(connected_components(_confirm(pairs.toDF("a", "b"), texts, similarity)))
+    merges = [materialize(connected_components(_confirm(pairs.toDF("a", "b"), texts, similarity)))]
 
-    members = _relabel(spokes.drop("hub").withColumn("component", F.col("set_id")), components)
-    members = materialize(_in_mixed_buckets(members))
+    members = _relabel(spokes.drop("hub").withColumn("component", F.col("set_id")), merges[0])
+    members = materialize(_shared_between_components(members.withColumn("owner", F.xxhash64("component")), "bucket"))
     if members.isEmpty():
-        return components
+        return merges
 
-    members, quota = _with_common_shingles(members, texts, similarity), _HUB_GROWTH
-    while not (members := materialize(_choose_hubs(members, quota, similarity))).isEmpty():
+    members, quota = _hopeful_members(members, texts, similarity), _HUB_GROWTH
+    while not (members := materialize(_choose_hubs(members, quota))).isEmpty():
         links = _confirm(_star_edges(members, similarity), texts, similarity)
-        merges = materialize(connected_components(links.select("a_component", "b_component").toDF("a", "b")))
-        members = _relabel(members.where(~F.col("is_hub")).drop("is_hub"), merges)
-        components = materialize(_relabel(components, merges).unionByName(merges).distinct())
-        quota *= _HUB_GROWTH
-    return components
+        merges.append(materialize(connected_components(links.select("a_component", "b_component").toDF("a", "b"))))
+        members, quota = _relabel(members.where(~F.col("is_hub")).drop("is_hub"), merges[-1]), quota * _HUB_GROWTH
+    return merges
 
 
 def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -138,46 +139,44 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return followed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    kinds = members.select("bucket", "component").distinct().groupBy("bucket").count()
-    return look_up(members, kinds.where(F.col("count") > 1).select("bucket"), ["bucket"], "left_semi")
+def _shared_between_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` has more than one ``owner``, which is a hash of a component."""
+    owners = rows.groupBy(key).agg((F.min("owner") != F.max("owner")).alias("is_shared"))
+    return look_up(rows, owners.where("is_shared").select(key), [key], "left_semi")
 
 
-def _with_common_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each set's ``bitmap``, and ``n_common``: how many of its shingles a member of another component has too.
+def _hopeful_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still match one of another component, each with its ``bitmap`` and ``n_common``.
 
-    No intersection that could still join two components is larger. Sets with too few of them are settled and left
-    out, which empties the large buckets of unrelated texts that share a passage.
+    That is how many of its shingles any member of another component has too, so no such intersection is larger. The
+    bucket's smallest sets likewise bound the union. This empties the buckets of unrelated texts that share a passage.
     """
-    sets = members.select("set_id", F.xxhash64("component").alias("owner")).distinct().join(texts, "set_id")
+    sets = members.select("set_id", "owner").distinct().join(texts, "set_id")
     describe = partial(_list_shingles, similarity.shingle_words)
     listed = materialize(add_text_columns(sets, describe, "shingles array<long>, bitmap array<long>").drop("text"))
     shingles = listed.select("set_id", "owner", F.explode("shingles").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg((F.min("owner") != F.max("owner")).alias("is_common"))
-    common = look_up(shingles, owners.where("is_common").select("shingle"), ["shingle"], "left_semi")
-    counted = members.join(common.groupBy("set_id").agg(F.count("*").alias("n_common")), "set_id")
-    hopeful = counted.where(similarity.reached(F.col("n_common"), F.col("n_shingles")))
-    return materialize(hopeful.join(listed.select("set_id", "bitmap"), "set_id"))
+    counts = _shared_between_components(shingles, "shingle").groupBy("set_id").agg(F.count("*").alias("n_common"))
 
+    size, common = F.col("n_shingles"), F.col("n_common")
+    counted = materialize(members.drop("owner").join(counts, "set_id").where(similarity.reached(common, size)))
+    least = counted.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min(size - common).alias("least_own"))
+    least_union = size + F.greatest("least_own", F.col("least_size") - common)
+    hopeful = look_up(counted, least, ["bucket"]).where(similarity.reached(common, least_union))
+    return materialize(hopeful.select(counted.columns).join(listed.select("set_id", "bitmap"), "set_id"))
 
-def _choose_hubs(members: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
-    """The members that could still be linked across components, with about ``quota`` in each bucket marked ``is_hub``.
+
+def _choose_hubs(members: DataFrame, quota: int) -> DataFrame:
+    """The members of the buckets that hold several components, with about ``quota`` in each marked ``is_hub``.
 
     Hubs come from outside the bucket's largest component, whose members need no comparing with each other.
     """
-    size, common = F.col("n_shingles"), F.col("n_common")
-    least = members.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min(size - common).alias("least_own"))
-    least_union = size + F.greatest("least_own", F.col("least_size") - common)
-    hopeful = look_up(members, least, ["bucket"]).where(similarity.reached(common, least_union))
-    hopeful = materialize(hopeful.select(members.columns))
-
-    parts = hopeful.groupBy("bucket", "component").count()
+    parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     drawn = F.pmod(F.xxhash64("set_id"), F.col("outsiders")) < quota
-    unsettled = look_up(hopeful, buckets.where(F.col("outsiders") > 0), ["bucket"])
+    unsettled = look_up(members, buckets.where(F.col("outsiders") > 0), ["bucket"])
     return unsettled.select(*members.columns, ((F.col("component") != F.col("largest")) & drawn).alias("is_hub"))
 
 
