@@ -18,7 +18,9 @@ from hfc_analytics.session import materialize
 
 _MODELS = ("target", "background")
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
-_CHUNKS_PER_TALLY, _MAX_TALLIED_KEYS = 16, 2**21
+# Losses are added up as whole multiples of this many bits, so sums are short and the same in any order.
+_LOSS_UNIT = 2.0**-30
+_CHUNKS_PER_TALLY, _MAX_TALLIED_KEYS = 16, 3_000_000
 _NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
@@ -138,26 +140,31 @@ class MatchedModels:
             losses, is_rare = -np.log2(smoothing.value.unseen(bigrams)), found < 0
             losses[~is_rare] -= gains.take(found[~is_rare], axis=0)
             rare = list_column(bigrams[is_rare], offsets_of(is_rare)[offsets])
-            return np.diff(offsets), *row_sums(losses, offsets).T, rare
+            return np.diff(offsets), *_in_units(row_sums(losses, offsets)), rare
 
-        @F.arrow_udf("target double, background double")
+        @F.arrow_udf("target long, background long")
         def gains_of(bigrams: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
             gains = smoothing.value.gains(bigrams.to_numpy(), np.column_stack([in_target, in_background]))
-            return pa.StructArray.from_arrays(list(gains.T), _MODELS)
+            return pa.StructArray.from_arrays(_in_units(gains), _MODELS)
 
-        schema = "n_tokens long, target double, background double, rare array<long>"
+        schema = "n_tokens long, target long, background long, rare array<long>"
         local = materialize(add_text_columns(docs.select("doc_id", "text"), score_locally, schema).drop("text"))
         # Counts are much smaller than gains, so they are what travels.
         looked_up = local.select("doc_id", F.explode("rare").alias("bigram")).join(self.rare, "bigram")
         gains = looked_up.select("doc_id", gains_of("bigram", *_MODELS).alias("gain"))
-        parts = local.drop("rare").union(gains.select("doc_id", F.lit(0), *(-F.col("gain")[name] for name in _MODELS)))
+        credits = gains.select("doc_id", F.lit(0).alias("n_tokens"), "gain.*")
+        parts = credits.union(local.select("doc_id", "n_tokens", *(-F.col(name) for name in _MODELS)))
 
         tokens = F.sum("n_tokens")
-        losses = ((F.sum(name) / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
+        losses = ((-F.sum(name) * _LOSS_UNIT / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
         scored = parts.groupBy("doc_id").agg(tokens.alias("n_tokens"), *losses)
         return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _in_units(bits: np.ndarray) -> list[np.ndarray]:
+    return list(np.rint(bits / _LOSS_UNIT).astype(np.int64).T)
+
+
 def _count_in_tasks(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Partial counts of the keys in all texts: a task sums millions of occurrences before it makes any row."""
 
