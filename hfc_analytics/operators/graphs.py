@@ -1,7 +1,11 @@
 """Graph searches as repeated joins. Every pass is written out, so plans stay short and survive lost executors."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +13,16 @@ from hfc_analytics.operators.joins import look_up
 from hfc_analytics.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, max_task_edges: int = 0) -> DataFrame:
     """Label each ``vertex`` that an undirected edge (``a``, ``b``) joins to another with a vertex of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex merges into its
     neighbour with the smallest hash, itself included, and edges inside a merged vertex vanish. A constant share of
     the vertices goes each time, so passes grow only with the logarithm of a component's size, whatever its shape.
     Before that, each ``a`` merges into one of its ``b``, which settles at once a star whose edges point to its hub.
+
+    The last passes have hardly any edges, yet each costs several shuffles. So once contraction has left no more than
+    ``max_task_edges``, one task settles those. The components are the same; the vertices must be of an atomic type.
     """
     merges = []
     for seed in count():
@@ -24,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), backward)
         both_ways = F.array(F.struct("a", "b", forward), turned)
         edges = materialize(edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct())
-        if edges.isEmpty():
+        left = edges.count() // 2
+        if left <= (max_task_edges if merges else 0):
             break
         own, neighbour = (
             F.struct(rank.alias("rank"), F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
@@ -35,13 +43,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = look_up(edges.where(F.col("a") < F.col("b")), merge.toDF("a", "merged_a"), ["a"])
         edges = look_up(edges, merge.toDF("b", "merged_b"), ["b"]).select("merged_a", "merged_b").toDF("a", "b")
 
-    labels = edges.drop("rank").toDF("vertex", "component")
+    labels = edges.where(F.col("a") > F.col("b")).drop("rank").toDF("vertex", "component")
+    if left:
+        labels = materialize(_settle_in_one_task(labels))
     for merge in reversed(merges):
         followed = look_up(merge, labels.toDF("component", "later"), ["component"], "left")
         labels = followed.select("vertex", F.coalesce("later", "component").alias("component"))
     return labels
 
 
+def _settle_in_one_task(edges: DataFrame) -> DataFrame:
+    """Turn a bounded number of edges into one from each vertex to the smallest of its component."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        vertices = pa.chunked_array([chunk for ends in table.columns for chunk in ends.chunks]).unique().sort()
+        ends = np.array([pc.index_in(column, vertices).to_numpy() for column in table.columns])
+        roots = np.arange(len(vertices))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.RecordBatch.from_arrays([vertices, vertices.take(roots)], schema=table.schema)
+
+    return edges.coalesce(1).mapInArrow(settle, edges.schema)
+
+
 def shortest_routes(steps: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each ``source`` to every final ``target`` that it can reach.
 

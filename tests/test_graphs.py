@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+
 from hfc_analytics.operators.graphs import connected_components, shortest_routes
 from hfc_analytics.plans import audits, audits_sql
 from hfc_analytics.schemas import PLANT_MAP
@@ -69,3 +71,17 @@ def test_lineage_of_a_long_chain_and_a_crowded_channel(spark, tmp_path):
     ]
     source = make_source(tmp_path, {PLANT_MAP: chain + crowd + records("us3", ["dead end"], 5)})
     assert_matches_sql(audits.node_lineage(spark, source), source, audits_sql.NODE_LINEAGE)
+
+
+@pytest.mark.parametrize("max_task_edges", [60, 1000])
+def test_components_stay_whole_when_one_task_settles_the_last_edges(spark, max_task_edges):
+    names = [f"v{number}" for number in random.Random(0).sample(range(400), 400)]
+    groups = [names[:300], names[300:398], names[398:]]
+    edges = [(group[at], group[at + 1])[:: (-1) ** at] for group in groups for at in range(len(group) - 1)]
+    edges += [edges[0], ("loop", "loop"), (None, names[0])]
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), max_task_edges=max_task_edges)
+    found = defaultdict(list)
+    for vertex, component in labels.collect():
+        found[component].append(vertex)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    assert all(component in members for component, members in found.items())
