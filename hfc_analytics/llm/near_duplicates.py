@@ -26,6 +26,8 @@ from hfc_analytics.session import materialize, run_together
 
 # A bucket that is still unsettled gets this many times more hubs in each further pass.
 _HUB_GROWTH = 32
+# Links are contracted across the cluster until no more than this many are left, which take 10 MB.
+_MAX_TASK_LINKS = 250_000
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> lis
     )
     sizes = (F.col("n_shingles"), F.col("hub.n_shingles"))
     pairs = spokes.where(similarity.reached(F.least(*sizes), F.greatest(*sizes))).select("set_id", "hub.set_id")
-    merges = [materialize(connected_components(_confirm(pairs.toDF("a", "b"), texts, similarity)))]
+    merges = [_merge(_confirm(pairs.toDF("a", "b"), texts, similarity))]
 
     members = _relabel(spokes.drop("hub").withColumn("component", F.col("set_id")), merges[0])
     members = materialize(_shared_between_components(members.withColumn("owner", F.xxhash64("component")), "bucket"))
@@ -128,11 +130,16 @@ def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> lis
     members, quota = _hopeful_members(members, texts, similarity), _HUB_GROWTH
     while not (members := materialize(_choose_hubs(members, quota))).isEmpty():
         links = _confirm(_star_edges(members, similarity), texts, similarity)
-        merges.append(materialize(connected_components(links.select("a_component", "b_component").toDF("a", "b"))))
+        merges.append(_merge(links.select("a_component", "b_component")))
         members, quota = _relabel(members.where(~F.col("is_hub")).drop("is_hub"), merges[-1]), quota * _HUB_GROWTH
     return merges
 
 
+def _merge(links: DataFrame) -> DataFrame:
+    """The component of each end of the ``links``."""
+    return materialize(connected_components(links.toDF("a", "b"), max_task_edges=_MAX_TASK_LINKS))
+
+
 def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """Follow each row's ``component`` into the one that it has been merged with, if any."""
     followed = look_up(rows, merges.toDF("component", "merged"), ["component"], "left")

@@ -59,7 +59,9 @@ def test_bitmaps_never_overstate_a_difference_and_seldom_miss_much_of_it():
         assert 0.7 * difference - 2 <= differing <= difference
 
 
-def test_odd_documents_chains_and_the_threshold(spark):
+@pytest.mark.parametrize("max_task_links", [0, 1000])
+def test_odd_documents_chains_and_the_threshold(spark, monkeypatch, max_task_links):
+    monkeypatch.setattr(near_duplicates, "_MAX_TASK_LINKS", max_task_links)
     words, others = prose(1, 400).split(), prose(2, 200).split()
     chain = [(50 - step, " ".join(words[10 * step : 10 * step + 104])) for step in range(12)]
     on_the_limit = [(60, " ".join(others[:104])), (61, " ".join(others[:79])), (62, " ".join(others[26:104]))]
