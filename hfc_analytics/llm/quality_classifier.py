@@ -41,11 +41,14 @@ class QualityClassifier:
         sample = add_text_columns(examples, pool, "features binary").drop("text").orderBy("order")
         sample = materialize(sample.limit(max_training_rows))
 
-        # The rows arrive a partition at a time and go straight into the only copy of them.
+        # The rows go straight into arrays and are sorted there, since sorted partitions would each take a job.
         features = np.empty((sample.count(), vectors.pool([b""]).shape[1]), np.float32)
-        qualities = np.empty(len(features), np.int64)
-        for number, row in enumerate(sample.orderBy("order").toLocalIterator()):
-            features[number], qualities[number] = np.frombuffer(row.features, np.float32), row.quality
+        orders, qualities = np.empty((2, len(features)), np.int64)
+        for number, row in enumerate(sample.toLocalIterator()):
+            features[number] = np.frombuffer(row.features, np.float32)
+            orders[number], qualities[number] = row.order, row.quality
+        in_order = np.argsort(orders)
+        features, qualities = features[in_order], qualities[in_order]
         return cls(vectors, Network.fit(features, qualities, training))
 
     def score(self, docs: DataFrame) -> DataFrame:

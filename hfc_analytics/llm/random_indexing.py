@@ -39,8 +39,9 @@ class WordVectors:
         schema = ", ".join(["row int", *(f"dimension_{number} long" for number in range(CONTEXT_SIZE))])
         in_tasks = map_partitions(docs.select(text_bytes()), _sum_contexts, schema)
         contexts = np.zeros((TABLE_ROWS, CONTEXT_SIZE), np.float32)
-        for row, *sums in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toLocalIterator():
-            contexts[row] = sums
+        for batch in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toArrow().to_batches():
+            rows, *sums = (column.to_numpy() for column in batch.columns)
+            contexts[rows] = np.column_stack(sums)
         contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
         return cls(contexts)
 
