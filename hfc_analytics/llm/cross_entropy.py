@@ -11,77 +11,35 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.arrays import list_column, offsets_of, opens_run, row_sums
+from hfc_analytics.llm.arrays import list_column, mix, offsets_of, opens_run, row_sums
 from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, share, text_bytes
+from hfc_analytics.llm.vocabulary import BOUNDARY, FIRST_WORD, Vocabulary, unpack_tokens
 from hfc_analytics.llm.words import Words
-from hfc_analytics.session import materialize
+from hfc_analytics.session import materialize, temporary_table
 
 _MODELS = ("target", "background")
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
+_WORD_COUNTS, _PACKED_COUNTS = "word long, count long", "bucket long, packed binary"
 # Losses are added up as whole multiples of this many bits, so sums are short and the same in any order.
 _LOSS_UNIT = 2.0**-30
 _CHUNKS_PER_TALLY, _MAX_TALLIED_KEYS = 16, 3_000_000
+_ENCODED_BYTES_PER_BUCKET = 2**22
 _NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
-class Vocabulary:
-    """Numbers for the words that both models know, for all other words together, and for the edge of a text."""
-
-    def __init__(self, word_hashes: np.ndarray) -> None:
-        self._words = pd.Index(word_hashes)
-        self.size = len(word_hashes) + _FIRST_WORD
-
-    def bigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """``context * size + token`` for every word and for the end of each text that has words, with offsets."""
-        words = Words.of(texts)
-        found = self._words.get_indexer(words.hashes.view(np.int64))
-        tokens, filled = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD), words.counts > 0
-        contexts = np.insert(tokens, words.offsets[:-1][filled], _BOUNDARY)
-        tokens = np.insert(tokens, words.offsets[1:][filled], _BOUNDARY)
-        return contexts * self.size + tokens, offsets_of(words.counts + filled)
-
-
-@dataclass(frozen=True)
-class _Smoothing:
-    """What both models know about single tokens. Each array has a row for each token and a column for each model.
-
-    With absolute discounting, p(token | context) = max(count - discount, 0) / total + reserve * unigram, where the
-    total and the reserved share belong to the context. A token's loss is split into that of an unseen bigram, which
-    needs only these arrays, less a gain for the bigram's count.
-    """
-
-    discount: float
-    totals: np.ndarray
-    reserves: np.ndarray
-    unigrams: np.ndarray
-
-    @classmethod
-    def of(cls, totals: np.ndarray, followers: np.ndarray, discount: float) -> "_Smoothing":
-        # Texts begin and end with the boundary, so every token is counted as often as it is a context.
-        unigrams = (totals + 1) / (totals + 1).sum(axis=0)
-        return cls(discount, totals, np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1), unigrams)
-
-    def unseen(self, bigrams: np.ndarray) -> np.ndarray:
-        contexts, tokens = np.divmod(bigrams, len(self.totals))
-        return self.reserves.take(contexts, axis=0) * self.unigrams.take(tokens, axis=0)
-
-    def gains(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        totals = np.maximum(self.totals.take(bigrams // len(self.totals), axis=0), 1)
-        return np.log2(1 + np.maximum(counts - self.discount, 0) / totals / self.unseen(bigrams))
-
-
 @dataclass(frozen=True)
 class MatchedModels:
     """A target and a background model with the same vocabulary, order and smoothing.
 
-    The most frequent bigrams are broadcast with their gains. All others stay in the table ``rare`` and are joined, so
-    the models are exact at any size, and no frequent bigram becomes a hot key.
+    A text's loss is a sum of terms, one for each of its tokens and bigrams. The most frequent terms are broadcast. All
+    others stay in the table ``rare`` and are joined, so the models are exact at any size, and no frequent term becomes
+    a hot key.
     """
 
-    vocabulary: Broadcast
-    smoothing: Broadcast
+    vocabulary: Vocabulary
     frequent: Broadcast
     rare: DataFrame
+    background: DataFrame
+    encoded_background: DataFrame
 
     @classmethod
     def fit(
@@ -89,41 +47,31 @@ class MatchedModels:
         target: DataFrame,
         background: DataFrame,
         *,
-        max_words: int = 2**16,
         min_word_count: int = 2,
         discount: float = 1.0,
+        max_broadcast_words: int = 2**16,
         max_broadcast_bigrams: int = 2**20,
     ) -> "MatchedModels":
         """Count every bigram in the ``text`` of every row of both tables. Words end at white space; A-Z are folded.
 
-        The vocabulary is the target's most frequent words: at most ``max_words``, each seen ``min_word_count`` times
-        or more. Equally frequent words enter together or not at all. All other words are one unknown token in both
-        models. ``discount``, above 0 and at most 1, is taken off every count; at 1, a scored document that was also
-        counted gains nothing from a bigram that occurs only once. An empty table gives a uniform model.
+        The vocabulary is every word that the target has ``min_word_count`` times or more. All other words are one
+        unknown token in both models. ``discount``, above 0 and at most 1, is taken off every count; at 1, a scored
+        document that was also counted gains nothing from a bigram that occurs only once. An empty table gives a uniform
+        model. The two bounds say how many words and how many terms are broadcast, not joined; they change no score.
         """
-        spark = target.sparkSession
-        words = _count_in_tasks(target, lambda texts: Words.of(texts).hashes.view(np.int64))
-        words = words.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= min_word_count)
-        words = materialize(words)
-        known = words.where(_is_among_largest(words, F.col("count"), max_words)).toArrow()
-        by_frequency = known.sort_by([("count", "descending"), ("key", "ascending")])["key"].to_numpy()
-        vocabulary = share(spark, Vocabulary(by_frequency))
-
-        in_target, in_background = (
-            _count_in_tasks(texts, lambda texts: vocabulary.value.bigrams(texts)[0]) for texts in (target, background)
-        )
-        # The sign tells the models apart, which keeps rows narrow. Tasks have summed their own counts already.
+        words = _count_in_tasks(target, lambda texts: Words.of(texts).hashes.view(np.int64), _in_batches, _WORD_COUNTS)
         count = F.col("count")
-        signed = in_background.union(in_target.withColumn("count", -count)).repartition("key")
-        sums = (F.sum(F.greatest(part, F.lit(0))) for part in (-count, count))
-        counts = materialize(signed.groupBy("key").agg(*sums).toDF("bigram", *_MODELS))
-
-        smoothing = _fit_smoothing(counts, len(by_frequency) + _FIRST_WORD, discount)
-        useful = counts.where(F.greatest(*_MODELS) > discount)
-        is_frequent = _is_among_largest(useful, F.col("target") + F.col("background"), max_broadcast_bigrams)
-        bigrams, *totals = (column.to_numpy() for column in useful.where(is_frequent).toArrow().columns)
-        frequent = (pd.Index(bigrams), smoothing.gains(bigrams, np.column_stack(totals)))
-        return cls(vocabulary, share(spark, smoothing), share(spark, frequent), useful.where(~is_frequent))
+        words = words.groupBy("word").agg(F.sum(count).alias("count"))
+        words = materialize(words.where(count >= min_word_count))
+        vocabulary = Vocabulary.of(words, max_broadcast_words)
+
+        size, encoded = vocabulary.size, [vocabulary.encode(docs) for docs in (target, background)]
+        with temporary_table(_count_bigrams(*encoded, size)) as counts:
+            terms = materialize(_loss_terms(counts, size, discount))
+        is_frequent = _is_among_largest(terms, count, max_broadcast_bigrams)
+        keys, *losses = (column.to_numpy() for column in terms.where(is_frequent).drop("count").toArrow().columns)
+        frequent = share(target.sparkSession, (pd.Index(keys), np.column_stack(losses)))
+        return cls(vocabulary, frequent, terms.where(~is_frequent).drop("count"), background, encoded[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each ``doc_id``: ``n_tokens``, the bits per token ``target_loss`` and ``background_loss``, and ``score``.
@@ -132,40 +80,83 @@ class MatchedModels:
         are the words and the end of the text. A document without words has none, and its losses and score are 0.
         Rows that share an id, or that have none, are scored together as one document. Other columns are left out.
         """
-        vocabulary, smoothing, frequent = self.vocabulary, self.smoothing, self.frequent
-
-        def score_locally(texts: list[bytes]) -> Columns:
-            (bigrams, offsets), (index, gains) = vocabulary.value.bigrams(texts), frequent.value
-            found = index.get_indexer(bigrams)
-            losses, is_rare = -np.log2(smoothing.value.unseen(bigrams)), found < 0
-            losses[~is_rare] -= gains.take(found[~is_rare], axis=0)
-            rare = list_column(bigrams[is_rare], offsets_of(is_rare)[offsets])
-            return np.diff(offsets), *_in_units(row_sums(losses, offsets)), rare
-
-        @F.arrow_udf("target long, background long")
-        def gains_of(bigrams: pa.Array, in_target: pa.Array, in_background: pa.Array) -> pa.Array:
-            gains = smoothing.value.gains(bigrams.to_numpy(), np.column_stack([in_target, in_background]))
-            return pa.StructArray.from_arrays(_in_units(gains), _MODELS)
-
-        schema = "n_tokens long, target long, background long, rare array<long>"
-        local = materialize(add_text_columns(docs.select("doc_id", "text"), score_locally, schema).drop("text"))
-        # Counts are much smaller than gains, so they are what travels.
-        looked_up = local.select("doc_id", F.explode("rare").alias("bigram")).join(self.rare, "bigram")
-        gains = looked_up.select("doc_id", gains_of("bigram", *_MODELS).alias("gain"))
-        credits = gains.select("doc_id", F.lit(0).alias("n_tokens"), "gain.*")
-        parts = credits.union(local.select("doc_id", "n_tokens", *(-F.col(name) for name in _MODELS)))
+        size, frequent = self.vocabulary.size, self.frequent
+
+        def sum_frequent(texts: list[bytes]) -> Columns:
+            (terms, offsets), (index, losses) = _terms(texts, size), frequent.value
+            found = index.get_indexer(terms)
+            sums = row_sums(losses.take(found[found >= 0], axis=0), offsets_of(found >= 0)[offsets])
+            return np.diff(offsets) // 2, *sums.T
+
+        def list_rare(texts: list[bytes]) -> Columns:
+            terms, offsets = _terms(texts, size)
+            is_rare = frequent.value[0].get_indexer(terms) < 0
+            return [list_column(terms[is_rare], offsets_of(is_rare)[offsets])]
+
+        encoded = self.encoded_background if docs is self.background else self.vocabulary.encode(docs)
+        # The tokens are read twice, since the lists of rare terms would take more disk than they do.
+        local = add_text_columns(encoded, sum_frequent, "n_tokens long, target long, background long")
+        rare = add_text_columns(encoded, list_rare, "rare array<long>")
+        looked_up = rare.select("doc_id", F.explode("rare").alias("term")).join(self.rare, "term")
+        parts = local.select("doc_id", "n_tokens", *_MODELS).union(looked_up.select("doc_id", F.lit(0), *_MODELS))
 
         tokens = F.sum("n_tokens")
-        losses = ((-F.sum(name) * _LOSS_UNIT / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
+        losses = ((F.sum(name) * _LOSS_UNIT / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
         scored = parts.groupBy("doc_id").agg(tokens.alias("n_tokens"), *losses)
         return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _in_units(bits: np.ndarray) -> list[np.ndarray]:
-    return list(np.rint(bits / _LOSS_UNIT).astype(np.int64).T)
+def _bigrams(encoded: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``context * size + token`` for every word and for the end of each text that has words, with offsets."""
+    words, offsets = unpack_tokens(encoded)
+    filled = np.diff(offsets) > 0
+    contexts = np.insert(words, offsets[:-1][filled], BOUNDARY)
+    tokens = np.insert(words, offsets[1:][filled], BOUNDARY)
+    return contexts * size + tokens, offsets + offsets_of(filled)
 
 
-def _count_in_tasks(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+def _terms(encoded: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every bigram followed by ``-1 - token`` for its second token, with offsets."""
+    bigrams, offsets = _bigrams(encoded, size)
+    return np.column_stack([bigrams, -1 - bigrams % size]).ravel(), 2 * offsets
+
+
+def _count_bigrams(target: DataFrame, background: DataFrame, size: int) -> DataFrame:
+    """Each ``bigram`` of two encoded tables with its count in either.
+
+    Partial counts travel packed, dealt by hash into buckets whose number grows with the texts. That is far cheaper than
+    a row for each, and keeps every bucket small enough to be added up in memory.
+    """
+    texts = target.select("text").union(background.select("text"))
+    n_buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _ENCODED_BYTES_PER_BUCKET + 1
+
+    def deal(keys: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
+        buckets = (mix(keys.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(opens_run(buckets[order]))
+        # The steps between sorted keys compress better than the keys.
+        parts = (np.stack([np.diff(keys[part], prepend=0), counts[part]]) for part in np.split(order, starts)[1:])
+        yield buckets[order[starts]].astype(np.int64), [part.tobytes() for part in parts]
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(packed, np.int64).reshape(2, -1) for packed in bucket["packed"].to_pylist()]
+        bigrams, rows = np.unique(np.concatenate([np.cumsum(steps) for steps, _ in parts]), return_inverse=True)
+        models = np.repeat(bucket["model"].to_numpy(), [part.shape[1] for part in parts])
+        sums = np.zeros((len(_MODELS), len(bigrams)), np.int64)
+        np.add.at(sums.ravel(), models * len(bigrams) + rows, np.concatenate([counts for _, counts in parts]))
+        return pa.table([bigrams, *sums], ["bigram", *_MODELS])
+
+    in_target, in_background = (
+        _count_in_tasks(docs, lambda texts: _bigrams(texts, size)[0], deal, _PACKED_COUNTS).withColumn("model", model)
+        for docs, model in ((target, F.lit(0)), (background, F.lit(1)))
+    )
+    buckets = in_target.union(in_background).groupBy("bucket")
+    return buckets.applyInArrow(add_up, "bigram long, target long, background long")
+
+
+def _count_in_tasks(
+    docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], emit: Callable[..., Iterator[Columns]], schema: str
+) -> DataFrame:
     """Partial counts of the keys in all texts: a task sums millions of occurrences before it makes any row."""
 
     def count(chunks: Iterable[tuple]) -> Iterator[Columns]:
@@ -173,11 +164,11 @@ def _count_in_tasks(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray
         for keys in batched((keys_of(texts) for (texts,) in chunks), _CHUNKS_PER_TALLY):
             tally = _add_counts(tally, np.unique(np.concatenate(keys), return_counts=True))
             if len(tally[0]) >= _MAX_TALLIED_KEYS:
-                yield from _in_batches(*tally)
+                yield from emit(*tally)
                 tally = _NO_COUNTS
-        yield from _in_batches(*tally)
+        yield from emit(*tally)
 
-    return map_partitions(docs.select(text_bytes()), count, "key long, count long")
+    return map_partitions(docs.select(text_bytes()), count, schema)
 
 
 def _add_counts(first: Columns, second: Columns) -> Columns:
@@ -203,11 +194,42 @@ def _is_among_largest(rows: DataFrame, count: Column, limit: int) -> Column:
     return F.lit(True)
 
 
-def _fit_smoothing(counts: DataFrame, size: int, discount: float) -> _Smoothing:
-    by_context = counts.groupBy(F.floor(F.col("bigram") / size)).agg(
-        *(F.sum(name) for name in _MODELS), *(F.count_if(F.col(name) > 0) for name in _MODELS)
+def _loss_terms(counts: DataFrame, size: int, discount: float) -> DataFrame:
+    """Each ``term`` with its ``count`` and with what it adds to a text's loss under each model.
+
+    With absolute discounting, p(token | context) = max(count - discount, 0) / total + reserve * unigram, where the
+    total and the reserved share belong to the context. So a bigram's loss is that of an unseen one, less a gain for its
+    count. Texts begin and end with the boundary, so every token occurs as often as it is a context, and the losses of
+    unseen bigrams add up to one term for each token, made of its own reserve and unigram.
+    """
+    context, token = F.expr(f"bigram div {size}"), F.col("bigram") % size
+    always = counts.sparkSession.range(FIRST_WORD, numPartitions=1).select("id", F.lit(0), F.lit(0))
+    by_context = counts.select(context.alias("token"), *_MODELS).union(always).groupBy("token")
+    tokens = materialize(
+        by_context.agg(
+            *(F.sum(name).alias(f"{name}_total") for name in _MODELS),
+            *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in _MODELS),
+        )
     )
-    contexts, *columns = (column.to_numpy() for column in by_context.toArrow().columns)
-    table = np.zeros((size, len(columns)))
-    table[contexts] = np.column_stack(columns)
-    return _Smoothing.of(*map(np.ascontiguousarray, np.hsplit(table, 2)), discount)
+    totals, followers = ({name: F.col(f"{name}_{part}") for name in _MODELS} for part in ("total", "followers"))
+    overall = tokens.agg(*(F.sum(totals[name]).alias(name) for name in _MODELS)).first()
+
+    def unigram(name: str) -> Column:
+        return (totals[name] + 1) / (overall[name] + size)
+
+    def token_factor(name: str) -> Column:
+        return F.when(totals[name] > 0, discount * followers[name] / totals[name]).otherwise(1) * unigram(name)
+
+    def bigram_factor(name: str) -> Column:
+        seen = F.greatest(F.col(name) - discount, F.lit(0))
+        return 1 + seen / (discount * F.greatest(followers[name], F.lit(1)) * unigram(name))
+
+    def terms(rows: DataFrame, term: Column, count: Column, factor: Callable[[str], Column]) -> DataFrame:
+        losses = (F.rint(-F.log2(factor(name)) / _LOSS_UNIT).cast("long").alias(name) for name in _MODELS)
+        return rows.select(term.alias("term"), count.alias("count"), *losses)
+
+    useful = counts.where(F.greatest(*_MODELS) > discount)
+    for key, figures in ((context, followers), (token, totals)):
+        useful = useful.withColumn("token", key).join(tokens.select("token", *figures.values()), "token")
+    of_tokens = terms(tokens, -1 - F.col("token"), sum(totals.values()), token_factor)
+    return of_tokens.union(terms(useful, F.col("bigram"), sum(map(F.col, _MODELS)), bigram_factor))

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -77,10 +78,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint keeps the size that was estimated for its plan, and joins multiply such estimates
     from pass to pass until computing them takes longer than the job. The table goes when the application ends.
     """
+    return _write_table(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table's new folder goes at the end of the block, so nothing may read it later."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
+    try:
+        yield _write_table(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,9 +7,9 @@ from statistics import median
 
 import pytest
 
-from hfc_analytics.llm import queries
+from hfc_analytics.llm import cross_entropy, queries, vocabulary
 from hfc_analytics.llm.cross_entropy import MatchedModels
-from tests.llm.corpus import ODD_DOCUMENTS, frame, sample_corpus, sample_rows, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows, words_of
 
 
 def brute_force(target, background, scored, discount):
@@ -55,6 +55,30 @@ def test_scores_are_exact_however_many_bigrams_are_broadcast(spark, discount, br
     assert found == dict(brute_force(target, background, scored, discount))
 
 
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    target = [(number, prose(number, 2000)) for number in range(45)] * 2
+    docs = target[:20] + [(number, prose(number, 500)) for number in range(40, 50)]
+    assert len({word for _, text in target for word in words_of(text)}) > 2**16
+    background = frame(spark, docs)
+    rows = MatchedModels.fit(frame(spark, target), background).score(background).collect()
+    assert {row.doc_id: row[1:] for row in rows} == dict(brute_force(target, docs, docs, 1.0))
+
+
+@pytest.mark.parametrize("broadcast", [0, 5])
+def test_scores_are_exact_however_few_words_are_broadcast(spark, monkeypatch, broadcast):
+    # A crowded bitmap sends many unknown words through the join too.
+    monkeypatch.setattr(vocabulary, "_BITMAP_CELLS", 16)
+    monkeypatch.setattr(cross_entropy, "_ENCODED_BYTES_PER_BUCKET", 2**15)
+    sample = sample_rows("documents", "doc_id", "text")
+    target, background = sample[:60] + ODD_DOCUMENTS[:11], sample[30:150] + ODD_DOCUMENTS
+    scored = sample[:200] + ODD_DOCUMENTS
+    options = {"discount": 0.7, "max_broadcast_words": broadcast, "max_broadcast_bigrams": 50}
+    models = MatchedModels.fit(frame(spark, target), frame(spark, background), **options)
+    assert len(models.vocabulary.frequent.value) == broadcast
+    found = {row.doc_id: row[1:] for row in models.score(frame(spark, scored)).collect()}
+    assert found == dict(brute_force(target, background, scored, 0.7))
+
+
 def test_an_empty_target_is_a_uniform_model(spark):
     docs = frame(spark, [(1, "a b c")])
     assert MatchedModels.fit(frame(spark, []), docs).score(docs).first().target_loss == pytest.approx(1)
