@@ -26,12 +26,20 @@ class Matching:
     An item is cut into passages of ``passage_chars`` that start every ``stride``, plus one that ends with it. A shorter
     item is one passage, and one shorter than ``gram`` is too short to be evidence. A passage may differ from its match
     by ``error_rate`` edits per character, or by fewer where the lemma would otherwise demand no shared gram.
+
+    Each (length, stride) in ``excerpts`` cuts the item once more, into shorter passages that follow the others. They
+    find shorter quotations, while the long passages still find those whose edits lie close together.
     """
 
     passage_chars: int = 80
     stride: int = 20
     error_rate: float = 0.1
     gram: int = 8
+    excerpts: tuple[tuple[int, int], ...] = ()
+
+    def __post_init__(self) -> None:
+        if not all(self.gram <= length < self.passage_chars for length, _ in self.excerpts):
+            raise ValueError("An excerpt must hold a gram and be shorter than a passage")
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed for passages of these lengths."""
@@ -40,9 +48,13 @@ class Matching:
     def passages(self, item: bytes) -> list[str]:
         """The normalised passages of a benchmark item."""
         text = self.normalise([item], 1)[0].tobytes().decode("utf-32-le").strip("\0 ")
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.stride), last] if len(text) >= self.gram else []
-        return [text[start : start + self.passage_chars] for start in starts]
+        cuts = [(self.passage_chars, self.stride)] if len(text) >= self.gram else []
+        cuts += [(length, stride) for length, stride in self.excerpts if length < len(text)]
+        return [
+            text[start : start + length]
+            for length, stride in cuts
+            for start in [*range(0, len(text) - length, stride), max(len(text) - length, 0)]
+        ]
 
     def normalise(self, texts: Sequence[bytes], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts in lower case with one space for each run of other things than letters and digits.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.cross_entropy import MatchedModels
 from hfc_analytics.llm.frames import text_bytes
+from hfc_analytics.llm.gram_filter import Matching
 from hfc_analytics.llm.licenses import scan_licenses
 from hfc_analytics.llm.line_windows import remove_repeated_lines
 from hfc_analytics.llm.near_duplicates import group_near_duplicates
@@ -24,6 +25,9 @@ from hfc_analytics.session import materialize, output_folder
 SEQUENCE_TOKENS = 4096
 MIN_QUALITY_SCORE = 0.3
 
+# The short passages find every verbatim excerpt of 55 normalised characters or more.
+BENCHMARK_MATCHING = Matching(excerpts=((56, 10),))
+
 # Tokenizer files, each with the id that closes a document.
 WORD_TOKENIZER = ("word_bpe_49k.json", 1)
 BYTE_TOKENIZER = ("byte_bpe_50k.json", 50256)
@@ -83,7 +87,8 @@ def repeated_line_removal(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each document whether it quotes the benchmark, how many of its passages, and which ones where."""
-    flagged = flag_contamination(_texts(spark, source), read_corpus_table(spark, source, "benchmark"))
+    benchmark = read_corpus_table(spark, source, "benchmark")
+    flagged = flag_contamination(_texts(spark, source), benchmark, BENCHMARK_MATCHING)
     return flagged.select(
         "doc_id", "contaminated", F.array_size("benchmark_matches").alias("n_passages"), "benchmark_matches"
     )

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.line_windows import remove_repeated_lines
 from hfc_analytics.llm.near_duplicates import drop_near_duplicates
-from hfc_analytics.llm.queries import MIN_QUALITY_SCORE, classify_quality, pack_documents, read_corpus_table
+from hfc_analytics.llm.queries import (
+    BENCHMARK_MATCHING,
+    MIN_QUALITY_SCORE,
+    classify_quality,
+    pack_documents,
+    read_corpus_table,
+)
 from hfc_analytics.session import output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -44,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that quote the benchmark. Null and empty texts stay."""
-    flagged = flag_contamination(_wrap(docs), read_corpus_table(spark, source, "benchmark"))
+    flagged = flag_contamination(_wrap(docs), read_corpus_table(spark, source, "benchmark"), BENCHMARK_MATCHING)
     return _unwrap(flagged, ~F.col("contaminated"))
 
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from hfc_analytics.llm import gram_filter, queries
+from hfc_analytics.llm import gram_filter, queries, stages
 from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.gram_filter import Matching, PassageIndex
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows
@@ -69,6 +69,19 @@ def test_odd_documents_and_items(spark):
     assert list(map(tuple, found[None].benchmark_matches)) == [(1, 0, 0, 0, len(item))]
 
 
+def test_short_excerpts_are_found_beside_long_ones_with_crowded_edits(spark, tmp_path):
+    item, other = normalised(prose(1, 60)), normalised(prose(2, 30)).replace(" ", "")[:80]
+    quoting = [(start, item[start : start + 55]) for start in range(len(item) - 54)]
+    # Made-up damage: eight edits that fall into every short passage of the item.
+    quoting.append((1000, other[:36] + "q" * 8 + other[44:]))
+    clean = [(seed, prose(seed, 200)) for seed in range(2000, 2050)]
+    frame(spark, quoting + clean).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark_frame(spark, [(1, item), (2, other)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = queries.benchmark_contamination(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in rows if row.contaminated} == dict(quoting).keys()
+    assert dict(stages.drop_contaminated(spark, frame(spark, quoting + clean), str(tmp_path)).collect()) == dict(clean)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert flag_contamination(frame(spark, ODD_DOCUMENTS), benchmark_frame(spark, [])).where("contaminated").isEmpty()
 
