@@ -1,16 +1,28 @@
 """Finding the documents that quote a benchmark, word for word or with small changes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.frames import ROW_KEY, Columns, add_text_columns, join_by_row, row_key, share, spare_name
+from hfc_analytics.llm.frames import (
+    ROW_KEY,
+    Columns,
+    add_text_columns,
+    join_by_row,
+    pack,
+    row_key,
+    share,
+    share_packed,
+    spare_name,
+)
 from hfc_analytics.llm.gram_filter import Matching, PassageIndex
-from hfc_analytics.session import materialize
+from hfc_analytics.operators.ranking import number_rows
+from hfc_analytics.session import materialize, scratch_folder
 
 _MATCHES = "benchmark_matches"
 
@@ -25,19 +37,18 @@ def flag_contamination(
     ``edits``, and the ``start`` and ``end`` in characters of the text. Among equally good places the first is given.
 
     Null and empty texts match nothing, and neither do such items. Repeated items count once, and one without an id is
-    searched like any other. The benchmark is indexed and broadcast in blocks of ``block_passages``, about 60 MB at the
-    default, and the corpus is read once for each. With a single block no document is shuffled.
+    searched like any other. The benchmark is indexed by tasks and broadcast in blocks of ``block_passages``, about
+    60 MB at the default, and the corpus is read once for each. With a single block no document is shuffled.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     cut = add_text_columns(items, lambda texts: [list(map(matching.passages, texts))], "passages array<string>")
     passages = materialize(cut.select("item_id", F.posexplode("passages").alias("passage", "content")))
-    blocks = batched(passages.toLocalIterator(), block_passages)
+    blocks = _index_blocks(passages, matching, block_passages)
 
-    flagged = _match(docs, next(blocks, ()), matching)
+    flagged = _match(docs, next(blocks))
     keyed = docs.select(*row_key(), "text")
     further = [
-        materialize(_match(keyed, block, matching).select(*ROW_KEY, F.explode(_MATCHES).alias("match")))
-        for block in blocks
+        materialize(_match(keyed, block).select(*ROW_KEY, F.explode(_MATCHES).alias("match"))) for block in blocks
     ]
     if further:
         name = spare_name(flagged, "further_matches")
@@ -47,9 +58,29 @@ def flag_contamination(
     return flagged.withColumns({_MATCHES: F.sort_array(_MATCHES), "contaminated": F.array_size(_MATCHES) > 0})
 
 
-def _match(docs: DataFrame, passages: Sequence[Row], matching: Matching) -> DataFrame:
-    names = [{"item_id": row.item_id, "passage": row.passage} for row in passages]
-    shared = share(docs.sparkSession, (matching, PassageIndex([row.content for row in passages], matching), names))
+def _index_blocks(passages: DataFrame, matching: Matching, block_passages: int) -> Iterator[Broadcast]:
+    """Build each block's index in a task, and broadcast the finished ones in turn. There is at least one."""
+    spark, count = passages.sparkSession, passages.count()
+    if not count:
+        yield share(spark, (matching, PassageIndex([], matching), []))
+        return
+
+    def build(block: pa.Table) -> pa.Table:
+        index = PassageIndex(block["content"].to_pylist(), matching)
+        names = block.select(["item_id", "passage"]).to_pylist()
+        return pa.table({"block": block["block"][:1], "packed": [pack((matching, index, names))]})
+
+    numbered = number_rows(passages, [], passages.columns, "number")
+    blocks = numbered.withColumn("block", F.expr(f"(number - 1) div {block_passages}")).groupBy("block")
+    indexes = blocks.applyInArrow(build, "block long, packed binary")
+    # With a folder for each block, fetching one reads no other.
+    path = f"{scratch_folder(spark)}/indexes"
+    indexes.write.partitionBy("block").parquet(path)
+    for block in range((count - 1) // block_passages + 1):
+        yield share_packed(spark, spark.read.schema("packed binary").parquet(f"{path}/block={block}").first().packed)
+
+
+def _match(docs: DataFrame, shared: Broadcast) -> DataFrame:
     schema = f"{_MATCHES} array<struct<item_id: long, passage: int, edits: int, start: long, end: long>>"
     return add_text_columns(docs, lambda texts: _best_matches(texts, *shared.value), schema)
 

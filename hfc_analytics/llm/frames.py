@@ -1,6 +1,7 @@
 """Running numpy code over the texts of a DataFrame, and joining findings back to the rows that they came from."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -107,6 +108,26 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def pack(value: Any) -> bytes:
+    """An object with its code as compressed bytes, in which a task can hand it to ``share_packed``."""
+    return zlib.compress(cloudpickle.dumps(value), 1)
+
+
+def share_packed(spark: SparkSession, packed: bytes) -> Broadcast:
+    """Like ``share``, for what ``pack`` made. Only the Python workers unpack it."""
+    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zlib.decompress, packed)))
+
+
+class _Call:
+    """Unpickles as the result of a function for one argument."""
+
+    def __init__(self, function: Callable[[Any], Any], argument: Any) -> None:
+        self._call = function, (argument,)
+
+    def __reduce__(self) -> tuple:
+        return self._call
+
+
 class _WithCode:
     """Broadcasts use plain pickle, which names classes instead of carrying them. This unpickles as its content."""
 

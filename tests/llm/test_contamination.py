@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from hfc_analytics.llm import gram_filter, queries, stages
+from hfc_analytics.llm import contamination, gram_filter, queries, stages
 from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.gram_filter import Matching, PassageIndex
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows
@@ -82,6 +83,19 @@ def test_short_excerpts_are_found_beside_long_ones_with_crowded_edits(spark, tmp
     assert dict(stages.drop_contaminated(spark, frame(spark, quoting + clean), str(tmp_path)).collect()) == dict(clean)
 
 
+def test_indexes_are_built_in_tasks_from_bounded_blocks(spark, monkeypatch):
+    def build_in_task(passages, matching):
+        if TaskContext.get() is None or len(passages) > 4:
+            raise RuntimeError("An index was built outside a task or from too many passages")
+        return PassageIndex(passages, matching)
+
+    monkeypatch.setattr(contamination, "PassageIndex", build_in_task)
+    items = [(number, prose(number, 5)) for number in range(8)]
+    rows = flag_contamination(frame(spark, items), benchmark_frame(spark, items), block_passages=4).collect()
+    found = sorted((row.doc_id, match.item_id) for row in rows for match in row.benchmark_matches)
+    assert found == [(number, number) for number in range(8)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert flag_contamination(frame(spark, ODD_DOCUMENTS), benchmark_frame(spark, [])).where("contaminated").isEmpty()
 
