@@ -1,4 +1,4 @@
-"""Row numbers for groups that are too large for one task."""
+"""Row numbers and leading rows of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hfc_analytics.operators.joins import join_null_safe
 from hfc_analytics.session import checkpoint
 
+_HEATS = 256
+
 
 def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers each group of ``within`` from 1 in the given order.
@@ -27,3 +29,18 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
     shifts = pieces.select(*piece, (last_number - F.col("piece_end")).alias("sort_shift"))
     number = F.col("sort_position") + F.col("sort_shift")
     return join_null_safe(ordered, shifts, piece).select(*rows.columns, number.alias(name))
+
+
+def top_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group of ``within`` in the given order, with their ``rank`` from 1.
+
+    Every task sends on only its own first rows of a group. These compete in heats, so the task that ranks a group
+    gets a bounded number of rows, however many tasks there are.
+    """
+
+    def leading(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    in_heats = rows.withColumn("heat", F.spark_partition_id() % _HEATS)
+    return leading(leading(in_heats, [*within, "heat"]).drop("heat", "rank"), within)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder of the innermost ``scratch_scope`` that is open.
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size are left to ``spark-submit`` or ``settings``."""
@@ -52,15 +56,38 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder. It is removed, with all that it holds, when the application ends."""
-    folder = new_folder(spark)
+    """A new, empty folder in the shared folder. It goes with its ``scratch_scope``, or when the application ends."""
+    scope = _scope.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
-    files.deleteOnExit(path)
+    if not scope:
+        files.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def _temporary_folder(spark: SparkSession) -> Iterator[str]:
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders and tables that were made in it."""
+    with _temporary_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's output folder, or else a new one in the shared folder."""
     return str(output).rstrip("/") if output else new_folder(spark)
@@ -76,21 +103,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose size Spark knows and whose columns it can read singly.
 
     Loops need this. A checkpoint keeps the size that was estimated for its plan, and joins multiply such estimates
-    from pass to pass until computing them takes longer than the job. The table goes when the application ends.
+    from pass to pass until computing them takes longer than the job. The table lies in a ``scratch_folder``.
     """
     return _write_table(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, then free the tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write_table(compute(), folder)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table's new folder goes at the end of the block, so nothing may read it later."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    try:
+    with _temporary_folder(rows.sparkSession) as folder:
         yield _write_table(rows, folder)
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -105,5 +134,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     If some fail, the others still finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
