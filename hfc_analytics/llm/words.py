@@ -17,6 +17,7 @@ def folding(separators: str = string.whitespace, lower_case: bool = True) -> byt
 
 LOWER_CASE = folding()
 KEEP_CASE = folding(lower_case=False)
+LETTERS_AND_DIGITS = folding("".join(character for character in map(chr, range(128)) if not character.isalnum()))
 
 
 @dataclass(frozen=True)
