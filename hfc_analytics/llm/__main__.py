@@ -8,6 +8,7 @@ from hfc_analytics.session import build_session
 QUERIES = (
     queries.quality_rule_verdicts,
     queries.quality_scores,
+    queries.toxicity_scores,
     queries.cross_entropy_scores,
     queries.license_findings,
     queries.repeated_line_removal,
@@ -16,6 +17,8 @@ QUERIES = (
     queries.benchmark_contamination,
     queries.sequence_packing,
     queries.token_matrices,
+    queries.ranked_search,
+    queries.hard_negative_triplets,
 )
 
 

@@ -1,6 +1,7 @@
 """Each operator with its production settings, over a folder that holds the corpus as Parquet tables.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding, label).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.cross_entropy import MatchedModels
 from hfc_analytics.llm.frames import text_bytes
 from hfc_analytics.llm.gram_filter import Matching
+from hfc_analytics.llm.hard_negatives import mine_hard_negatives
+from hfc_analytics.llm.lexical_search import LexicalIndex
 from hfc_analytics.llm.licenses import scan_licenses
 from hfc_analytics.llm.line_windows import remove_repeated_lines
 from hfc_analytics.llm.near_duplicates import group_near_duplicates
@@ -19,11 +22,15 @@ from hfc_analytics.llm.quality_rules import run_cascade
 from hfc_analytics.llm.repeated_spans import remove_repeated_spans
 from hfc_analytics.llm.token_matrices import write_token_matrices
 from hfc_analytics.llm.tokens import Encoder, read_encoder, tokenize, tokenizer_path
+from hfc_analytics.llm.toxicity import ToxicityClassifier
 from hfc_analytics.operators.joins import prefilter
 from hfc_analytics.session import materialize, output_folder
 
 SEQUENCE_TOKENS = 4096
 MIN_QUALITY_SCORE = 0.3
+MIN_TOXIC_SCORE = 0.5
+RESULTS_PER_ITEM = 50
+ROWS_PER_ANCHOR = 100
 
 # The short passages find every verbatim excerpt of 55 normalised characters or more.
 BENCHMARK_MATCHING = Matching(excerpts=((56, 10),))
@@ -54,6 +61,11 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     return pack_pieces(tokenize(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
+def mine_triplets(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all rows, of each row whose id is a multiple of ``ROWS_PER_ANCHOR``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
 def sequence_packing(spark: SparkSession, source: str, *, tokenizer_folder: str | None = None) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum in place of its ids."""
     pieces = tokenize(_texts(spark, source), _encoder(spark, *WORD_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS)
@@ -128,6 +140,25 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
     return scan_licenses(_texts(spark, source)).select("doc_id", "licenses", "license_matches")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's toxicity and predict its label, learning only from labels that aren't held out."""
+    docs, labels = _texts(spark, source), read_corpus_table(spark, source, "labels")
+    scored = ToxicityClassifier.fit(docs, labels.where(~is_held_out())).score(docs)
+    predicted = (F.col("score") >= MIN_TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, source: str) -> DataFrame:
+    """Find the 50 documents that match each benchmark item best, by BM25 over all of its terms."""
+    index = LexicalIndex.build(_texts(spark, source))
+    return index.search(read_corpus_table(spark, source, "benchmark"), RESULTS_PER_ITEM)
+
+
+def hard_negative_triplets(spark: SparkSession, source: str) -> DataFrame:
+    """Give every hundredth embedding its closest rows of the same label, and nearly as close ones of other labels."""
+    return mine_triplets(read_corpus_table(spark, source, "embeddings"))
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus_table(spark, source, "documents").select("doc_id", "text")
 

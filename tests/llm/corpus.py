@@ -42,9 +42,9 @@ def frame(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(list(documents), "doc_id long, text string").coalesce(3)
 
 
-def sample_corpus() -> str:
-    """The folder of a corpus with a thousand documents."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_corpus(scale: str = "sf0.01") -> str:
+    """The folder of a generated corpus, by default one with a thousand documents."""
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 def sample_rows(table: str, *columns: str) -> list[tuple]:

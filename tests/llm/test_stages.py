@@ -106,7 +106,7 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     source = write_corpus(tmp_path, [])
     runs = (*command_line.QUERIES, corpus_pipeline.run)
     actions = (partial(lambda run: run(spark, source).collect(), run) for run in runs)
-    assert run_together(spark, *actions) == [[]] * 11
+    assert run_together(spark, *actions) == [[]] * 14
 
 
 def test_the_command_line_saves_a_result(spark, tmp_path, monkeypatch):
