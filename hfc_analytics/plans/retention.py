@@ -39,14 +39,15 @@ def thin_sample_history(spark: SparkSession, source: str, *, cutoff: TimeLike, d
     """Thin the days of ``source/sample_history`` before ``cutoff`` in place, to each series' peak sample of each hour.
 
     Later days, undated rows and thinned days that have gained no rows are not touched. Days change over
-    ``days_per_step`` at a time and completely, so a stopped run can simply be repeated. The report
-    ``source/thinned_days`` (CSV) gives each thinned day's rows before and after. Returns the whole history.
+    ``days_per_step`` at a time and completely, so a stopped run can simply be repeated. A thinned day's files hold
+    its remaining rows only. The report ``source/thinned_days`` (CSV) gives each thinned day's rows before and after.
+    Returns the whole history.
     """
     history, cutoff = _history(spark, source), as_date(cutoff)
     rows_before = history.progress().get("rows_before", {})
     for days in batched(sorted(day for day in history.unmerged_days() if day < cutoff), days_per_step):
-        rows_before |= _rows_per_day(history, days)
-        history.replace(thin(history.read(days)), days, {"rows_before": rows_before})
+        rows_before = _rows_per_day(history, days) | rows_before
+        history.compact(days, thin, {"rows_before": rows_before})
 
     # The counts are committed with the rows and cleared after the report, so a resumed run still reports every day.
     rows_after = _rows_per_day(history, list(map(date.fromisoformat, rows_before)))

@@ -1,7 +1,8 @@
 """Plain Parquet tables, which any engine can read: written whole, or split into one folder per day."""
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,6 +40,18 @@ def replace_folders(rows: DataFrame, path: str, folder_columns: Sequence[str], f
             write_parquet(rows.drop(*folder_columns).limit(0), folder)
 
 
+@contextmanager
+def staged(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> Iterator[None]:
+    """Write ``rows`` as the split table at ``path``, and take it away again once the block has succeeded.
+
+    If the block fails the table stays, since it may be the only copy of its rows.
+    """
+    _split_writer(rows, folder_columns).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    yield
+    written = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(written, True)
+
+
 class DayTable:
     """A table with a folder ``<day_column>=<date>`` for each day, and one writer at a time."""
 

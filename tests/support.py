@@ -120,6 +120,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def rows_in_files(folder: Path) -> int:
+    """How many rows the Parquet files below a folder hold, whether or not any reader sees them."""
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
 def recording_receiver(folder: Path, failures: int = 0, status: int = 201) -> Callable[[bytes, float], dict]:
     """A receiver that keeps each request as a bulk file, fails its first requests, and gives documents a status."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.filesystem import Location
+from hfc_analytics.sinks import merge_table
 from hfc_analytics.sinks.csv_files import read_csv, write_csv
 from hfc_analytics.sinks.merge_table import MergeTable, SummaryTable
 from hfc_analytics.sinks.parquet_tables import DayTable
-from tests.support import INF, NAN, assert_rows, data_files, frame, jan
+from tests.support import INF, NAN, assert_rows, crash_at, data_files, frame, jan, rows_in_files
 
 SCHEMA = "ptime date, value bigint"
 
@@ -94,11 +95,31 @@ def test_summaries_are_layered_and_only_a_full_day_is_compacted(spark, tmp_path)
     table, stored_rows = SummaryTable(spark, str(tmp_path), SCHEMA, "ptime", largest, max_layers=2), []
     for rows in ([(jan(1), 5)], [(jan(1), 9), (jan(2), 1)], [(jan(1), 7), (jan(2), 2)], [(jan(1), 8)]):
         table.add(frame(spark, SCHEMA, rows), [day for day, _ in rows])
-        stored_rows.append(table.read().count())
-    assert stored_rows == [1, 3, 3, 4]
+        stored_rows.append((table.read().count(), rows_in_files(tmp_path)))
+    assert stored_rows == [(1, 1), (3, 3), (3, 3), (4, 4)]
     assert_rows(table.current(), [(jan(1), 9), (jan(2), 2)])
 
 
+@pytest.mark.parametrize(
+    ("owner", "method", "call"),
+    [*((Location, "create_text", call) for call in (1, 2, 3)), (merge_table, "run_together", 1)],
+)
+def test_a_compaction_that_stops_at_any_step_loses_nothing_and_is_finished_later(spark, tmp_path, owner, method, call):
+    def total(rows):
+        return rows.groupBy("ptime").agg(F.sum("value").alias("value")).where("value > 0")
+
+    table = MergeTable(spark, str(tmp_path), SCHEMA, split_by="ptime")
+    table.append(frame(spark, SCHEMA, [(jan(1), 1), (jan(1), 2), (jan(2), 0), (jan(3), 4), (jan(3), 5)]))
+    with crash_at(owner, method, call):
+        table.compact([jan(1), jan(2)], total)
+    assert_rows(total(table.read()), [(jan(1), 3), (jan(3), 9)])
+
+    table.append(frame(spark, SCHEMA, [(jan(1), 10)]))
+    table.compact(table.unmerged_days() - {jan(3)}, total)
+    assert_rows(table.read(), [(jan(1), 13), (jan(3), 4), (jan(3), 5)])
+    assert rows_in_files(tmp_path) == 3 and table.unmerged_days() == {jan(3)}
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     commit = Location(spark, f"{tmp_path}/commit.json")
     commit.create_text("fírst")
