@@ -1,7 +1,6 @@
 """Reading source tables from a relational database over JDBC."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
@@ -9,26 +8,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from hfc_analytics.periods import DAY, DayRange, TimeLike, as_date
 from hfc_analytics.schemas import SourceTable
+from hfc_analytics.sources.dialects import dialect_of
 
-# Only such values are written into SQL, where they need no escaping in any dialect.
-_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_.:-]+")
-
-
-def key_ranges(key: str, values: Sequence[str | None], parts: int) -> list[str]:
-    """Up to ``parts`` SQL conditions that divide the ``values`` of the expression ``key`` evenly.
-
-    Each excludes all before it, so every row meets exactly one: also if its key is null or not among the values, and
-    in whichever order the database's collation puts them.
-    """
-    plain = sorted(value for value in values if value and _PLAIN_TEXT.fullmatch(value))
-    cuts = [plain[place] for place in sorted({len(plain) * part // parts for part in range(parts)} - {0})]
-    passed = [f"{key} >= '{cut}'" for cut in cuts]
-    bounded = [" AND ".join([*passed[:number], f"{key} < '{cut}'"]) for number, cut in enumerate(cuts)]
-    return [*bounded, f"{key} IS NULL OR ({' AND '.join(passed) or '1 = 1'})"]
+# Rows are dealt to the connections by all of these that their table has, so even one CMTS is spread over them.
+_SPLIT_COLUMNS = ("cmts_id", "cable_mac", "channel_name", "cm_mac", "macaddr")
 
 
 @dataclass(frozen=True)
@@ -36,20 +22,23 @@ class Database:
     """How to reach the telemetry database.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. Tables are looked up by their upper-case
-    names unless ``table_names`` gives another. A table is read over up to ``max_connections`` at once.
+    names unless ``table_names`` gives another. A table is read over up to ``max_connections`` at once. The database
+    computes the capacity summaries itself, unless ``summarizes`` is off; then it sends their rows to Spark.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 8
+    summarizes: bool = True
 
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
-        """A checked table, of which each connection reads a range of CMTS, or of modem vendors if it has no CMTS.
+        """A checked table, whose rows are dealt to the connections by a hash. No row is read to plan that.
 
-        Later filters on literals and choices of columns run in the database, so even a single day is read in parallel.
+        Later filters on times and numbers, and choices of columns, run in the database. So even a single day is read in
+        parallel.
         """
-        return self._read_split(spark, table, self.max_connections)
+        return StoredTable(spark, self, table).read(self.max_connections)
 
     def read_dates(self, spark: SparkSession, table: SourceTable, first: TimeLike, last: TimeLike) -> DataFrame:
         """A fact table's rows from the date ``first`` to the date ``last``; no other row leaves the database.
@@ -61,38 +50,48 @@ class Database:
         stretches = min(self.max_connections, days)
         cuts = [dates.first + DAY * (days * number // stretches) for number in range(stretches + 1)]
         bounds = [F.lit(cut).cast(table.columns[column]) for cut in cuts]
-        rows, time = self._read_split(spark, table, self.max_connections // stretches), F.col(column)
+        rows, time = StoredTable(spark, self, table).read(self.max_connections // stretches), F.col(column)
         return reduce(DataFrame.union, (rows.where((time >= low) & (time < high)) for low, high in pairwise(bounds)))
 
-    def newest(self, spark: SparkSession, table: SourceTable) -> date | datetime | None:
-        """A fact table's greatest date or time, which the database finds by itself."""
-        column = table.time_column
-        stored = self._quoted(spark, self._field(spark, table, column))
-        found = self._open(spark, f"(SELECT MAX({stored}) AS newest FROM {self._name(table)}) latest")
-        return found.select(found[0].cast(table.columns[column])).first()[0]
-
-    def _read_split(self, spark: SparkSession, table: SourceTable, parts: int) -> DataFrame:
-        name, conditions = self._name(table), None
-        column = next((column for column in ("cmts_id", "macaddr") if column in table.columns), None)
-        stored = self._field(spark, table, column) if column and parts > 1 else None
-        # Large objects cannot be compared.
-        if stored and not stored.metadata.get("jdbcClientType", "").endswith("LOB"):
-            key = self._quoted(spark, stored) if column == "cmts_id" else f"SUBSTR({self._quoted(spark, stored)}, 1, 8)"
-            values = self._open(spark, f"(SELECT DISTINCT {key} AS split_key FROM {name}) split_keys").collect()
-            conditions = key_ranges(key, [value for (value,) in values], parts)
-        return table.conform(self._open(spark, name, conditions))
-
-    def _open(self, spark: SparkSession, relation: str, conditions: list[str] | None = None) -> DataFrame:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.jdbc(self.url, relation, predicates=conditions, properties=options)
-
-    def _name(self, table: SourceTable) -> str:
-        return self.table_names.get(table.name, table.name.upper())
-
-    def _field(self, spark: SparkSession, table: SourceTable, column: str) -> StructField:
-        rows = self._open(spark, self._name(table))
-        table.conform(rows)
-        return next(stored for stored in rows.schema if stored.name.lower() == column)
 
-    def _quoted(self, spark: SparkSession, stored: StructField) -> str:
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(stored.name)
+class StoredTable:
+    """A source table as one database has it. Raises ``SchemaError`` if a column is missing or of the wrong type."""
+
+    def __init__(self, spark: SparkSession, database: Database, table: SourceTable) -> None:
+        self._spark, self.database, self.table = spark, database, table
+        self.name = database.table_names.get(table.name, table.name.upper())
+        self.dialect = dialect_of(database.url)
+        rows = self._open(self.name)
+        table.conform(rows)
+        self._fields = {stored.name.lower(): stored for stored in rows.schema}
+
+    def __getitem__(self, column: str) -> str:
+        """A declared column's name in SQL."""
+        return self.dialect.quoted(self._fields[column].name)
+
+    def read(self, parts: int) -> DataFrame:
+        """The declared columns, over up to ``parts`` connections."""
+        keys = (column for column in _SPLIT_COLUMNS if column in self.table.columns)
+        rows = self.table.conform(self._open(self.name, self.splits(keys, parts)))
+        # Spark cannot push down a filter on such a copy, and so never leaves a comparison to the database's collation.
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})
+
+    def splits(self, keys: Iterable[str], parts: int) -> list[str]:
+        """Conditions that deal the rows by some text columns, leaving out any that are stored as large objects."""
+        usable = [key for key in keys if not self._fields[key].metadata.get("jdbcClientType", "").endswith("LOB")]
+        return self.dialect.hash_splits([self[key] for key in usable], parts)
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query, which the database runs whole."""
+        return self._open(f"({sql}) answer")
+
+    def newest(self, last: date | None = None) -> date | datetime | None:
+        """A fact table's greatest date or time, up to ``last`` if that is given. The database finds it by itself."""
+        column = self.table.time_column
+        limit = f" WHERE {self[column]} <= {self.dialect.literal(last)}" if last else ""
+        found = self.query(f"SELECT MAX({self[column]}) AS newest FROM {self.name}{limit}")
+        return found.select(found[0].cast(self.table.columns[column])).first()[0]
+
+    def _open(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.database.options}
+        return self._spark.read.jdbc(self.database.url, relation, predicates=conditions, properties=options)
