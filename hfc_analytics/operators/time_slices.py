@@ -17,7 +17,7 @@ from hfc_analytics.periods import DayRange, Period
 WEEK_START = "week_start"
 
 # A search for the newest rows looks back this many days, step by step, and at last without any limit.
-LOOK_BACK_DAYS = (0, 3, 31, 366)
+_LOOK_BACK_DAYS = (0, 3, 31, 366)
 
 
 def newest(rows: DataFrame, time: str) -> date | datetime | None:
@@ -31,7 +31,7 @@ def snapshot_days(rows: DataFrame, last_days: Iterable[date]) -> dict[date, date
     The search widens only for those that are still without one, so it normally reads just the snapshots themselves.
     """
     found, day = dict.fromkeys(last_days), F.col("ptime")
-    for days in (*LOOK_BACK_DAYS, None):
+    for days in (*_LOOK_BACK_DAYS, None):
         if not (waiting := [last for last, snapshot in found.items() if snapshot is None]):
             break
         spans = [day <= last if days is None else day.between(F.date_sub(F.lit(last), days), last) for last in waiting]

@@ -43,6 +43,16 @@ class SourceTable:
         """The declared type of each column, in order."""
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether this is a fact table, of daily rows or of samples."""
+        return "ptime" in self.columns or "start_time" in self.columns
+
+    @property
+    def day_column(self) -> str:
+        """The column that names a fact table's folders, if it is split by day."""
+        return "ptime" if self.time_column == "ptime" else "sample_date"
+
     @property
     def time_column(self) -> str:
         """The column that dates a fact table's rows. Raises ``ValueError`` for any other table."""

@@ -1,13 +1,23 @@
 """What the file system records about a table's files. No file is opened."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_identity() -> list[Column]:
+    """The ``file`` that a row was read from, its ``file_size`` and its ``modified`` time in milliseconds."""
+    path, size, time = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
+    return [path.alias("file"), size.alias("file_size"), F.unix_millis(time).alias("modified")]
+
+
+def modified_since(milliseconds: int) -> Column:
+    """Whether a row's file is that recent. Spark applies this to its listing, and opens no older file."""
+    return F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(milliseconds))
+
+
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The ``file``, ``file_size`` and ``modified`` time in milliseconds of every data file at or below ``paths``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.select("path", "length", F.unix_millis("modificationTime")).toDF("file", "file_size", "modified")
+    """The ``file_identity`` of every data file at or below ``paths``."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select(file_identity())
 
 
 def listing_digest(spark: SparkSession, *paths: str) -> int:

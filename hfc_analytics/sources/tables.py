@@ -1,37 +1,62 @@
 """Opening the source tables. A folder holds each table as ``<name>.parquet``, one file or a folder of files."""
 
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hfc_analytics.filesystem import Location
-from hfc_analytics.operators.time_slices import LOOK_BACK_DAYS, between_days, is_sampled_in, newest
-from hfc_analytics.periods import DAY, DayRange, Period
+from hfc_analytics.operators.time_slices import between_days, is_sampled_in, newest
+from hfc_analytics.periods import DayRange, Period
 from hfc_analytics.schemas import SourceTable
 from hfc_analytics.session import run_together
-from hfc_analytics.sources.database import Database
-from hfc_analytics.sources.file_statistics import recent_time, row_group_filter
+from hfc_analytics.sources.database import Database, StoredTable
+from hfc_analytics.sources.day_folders import DayFolders
+from hfc_analytics.sources.listings import list_files, modified_since
+from hfc_analytics.sources.summaries import DatabaseSummaries
 
-Source = str | Database
+
+@dataclass(frozen=True)
+class Overlay:
+    """A source in which the configuration and topology tables in ``folder`` take the place of the ``base``'s."""
+
+    base: str | Database
+    folder: str
+
+
+Source = str | Database | Overlay
+
+
+def locate(spark: SparkSession, source: Source, table: SourceTable) -> str | Database:
+    """A table's path, or the database that holds it."""
+    if isinstance(source, Overlay):
+        path = locate(spark, source.folder, table)
+        return path if not table.is_dated and Location(spark, path).exists() else locate(spark, source.base, table)
+    return source if isinstance(source, Database) else f"{source}/{table.name}.parquet"
+
+
+def summarizer(spark: SparkSession, source: Source) -> DatabaseSummaries | None:
+    """The source's own capacity summaries, if it is a database that computes them."""
+    base = source.base if isinstance(source, Overlay) else source
+    return DatabaseSummaries(spark, base) if isinstance(base, Database) and base.summarizes else None
 
 
 def read_table(spark: SparkSession, source: Source, table: SourceTable, period: Period | None = None) -> DataFrame:
     """A table's declared columns. Raises ``SchemaError`` if one is missing or of the wrong type.
 
-    Of a table of samples, only those in ``period`` are read. Other tables are not affected by it.
+    Of a table of samples, only those in ``period`` are given, and if it is split by day no other day is read. Other
+    tables are not affected by it.
     """
-    is_cut = period is not None and "start_time" in table.columns
-    if isinstance(source, Database):
-        rows = source.read(spark, table)
+    place, period = locate(spark, source, table), period if "start_time" in table.columns else None
+    if isinstance(place, Database):
+        rows = place.read(spark, table)
+    elif folders := DayFolders.find(spark, place, table):
+        rows = folders.read(period)
     else:
-        path = f"{source}/{table.name}.parquet"
-        stored = spark.read.parquet(path)
-        for name, kind in stored.dtypes if is_cut else ():
-            if (name.lower(), kind) == ("start_time", "timestamp_ntz"):
-                stored = spark.read.schema(stored.schema).options(**row_group_filter(spark, name, period)).parquet(path)
-        rows = table.conform(stored)
-    return rows.where(is_sampled_in(period)) if is_cut else rows
+        rows = table.conform(spark.read.parquet(place))
+    return rows.where(is_sampled_in(period)) if period else rows
 
 
 def read_tables(
@@ -44,18 +69,20 @@ def read_tables(
 def newest_time(spark: SparkSession, source: Source, table: SourceTable) -> date | datetime | None:
     """A fact table's greatest date or time, or None if it has none.
 
-    Only the rows from about the newest that its last files record are read. The answer is exact whatever they record.
+    Of a table that is split by day, only the last day with rows is read. Of other daily tables, the files written last
+    give a date, and Parquet's statistics skip what is older. Samples that are not split by day have all times read.
     """
-    if isinstance(source, Database):
-        return source.newest(spark, table)
-    column = table.time_column
-    guess = recent_time(spark, f"{source}/{table.name}.parquet", column)
-    for days in LOOK_BACK_DAYS if guess else ():
-        since = guess - min(days * DAY, guess - datetime.min)
-        rows = read_table(spark, source, table, Period(since, datetime.max))
-        if found := newest(between_days(rows, DayRange(since.date())) if column == "ptime" else rows, column):
-            return found
-    return newest(read_table(spark, source, table), column)
+    place, column = locate(spark, source, table), table.time_column
+    if isinstance(place, Database):
+        return StoredTable(spark, place, table).newest()
+    if folders := DayFolders.find(spark, place, table):
+        return next(filter(None, (newest(rows, column) for rows in folders.newest_first())), None)
+    stored = spark.read.parquet(place)
+    if column == "ptime" and not Location(spark, place).is_file():
+        last_written = list_files(spark, place).agg(F.max("modified")).first()[0]
+        recent = newest(table.conform(stored.where(modified_since(last_written))), column)
+        return newest(between_days(table.conform(stored), DayRange(recent)), column)
+    return newest(table.conform(stored), column)
 
 
 def stream_table(spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
@@ -68,4 +95,4 @@ def stream_table(spark: SparkSession, folder: str, table: SourceTable, files_per
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern with one alternative.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}" if location.is_file() else path)
+    return reader.parquet(f"{folder}/{{{table.name}.parquet}}" if location.is_file() else path).select(*table.columns)

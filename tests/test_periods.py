@@ -6,19 +6,38 @@ import pyarrow.parquet as pq
 import pytest
 
 from hfc_analytics.periods import DAY, Period, week_holding
-from hfc_analytics.plans import defaults, extracts, feed, health
+from hfc_analytics.plans import defaults, extracts, feed, health, ingest
 from hfc_analytics.schemas import DOWN_SAMPLES, NODE_MAP, PROFILES, READINGS, STATUS, UP_SAMPLES
 from hfc_analytics.sources.tables import newest_time, read_table
-from tests.support import add_rows, assert_rows, make_source, reading, rows_moved
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    jan,
+    make_source,
+    reading,
+    rows_moved,
+    run_job,
+    specification,
+)
 
 LAST = datetime(2031, 3, 12, 9, 30)
 
 
+def split_samples(flat, folder):
+    name = f"{DOWN_SAMPLES.name}.parquet"
+    rows = pq.read_table(flat / name)
+    dated = rows.append_column("sample_date", rows["start_time"].cast("date32"))
+    pq.write_to_dataset(dated, folder / name, ["sample_date"])
+
+
 def history(folder, days, in_folders=False):
-    """Fifty samples and sold speeds on each of the days up to ``LAST``, in a file or a folder for each day."""
+    """Fifty samples and sold speeds on each of the days up to ``LAST``. A day's speeds have a file or a folder."""
     for time in (LAST - age * DAY for age in reversed(range(days))):
-        add_rows(folder, DOWN_SAMPLES, [("h", "c", f"m{number}", 5.0, time) for number in range(50)])
+        add_rows(folder / "flat", DOWN_SAMPLES, [("h", "c", f"m{number}", 5.0, time) for number in range(50)])
         add_rows(folder / "flat" if in_folders else folder, PROFILES, [(time.date(), "c", "m", "a", time.day, 1)] * 50)
+    split_samples(folder / "flat", folder)
     if in_folders:
         name = f"{PROFILES.name}.parquet"
         pq.write_to_dataset(pq.read_table(folder / "flat" / name), folder / name, ["ptime"])
@@ -35,14 +54,14 @@ def test_rows_read_do_not_grow_with_the_number_of_old_days(spark, tmp_path, in_f
             assert_rows(extracts.profile_mix(spark, source, as_of=LAST - DAY), [("c", "m", 11.0, 1.0, 1)])
             assert extracts.downstream_utilization(spark, source, start=LAST - DAY, end=LAST).count() == 50
         # Listing a table's files counts as a row for each.
-        return moved["read"] - 2 * days
+        return moved["read"] - (0 if in_folders else days)
 
     assert rows_read(5) == rows_read(30)
 
 
 @pytest.mark.parametrize("unit", ["ms", "us"])
 @pytest.mark.parametrize("start", [LAST, datetime(1970, 1, 1)])
-def test_skipping_row_groups_loses_no_sample(spark, tmp_path, unit, start):
+def test_a_period_loses_no_sample_in_any_unit_of_time(spark, tmp_path, unit, start):
     samples = [("h", "c", "m", 5.0, start + step * DAY) for step in range(-40, 40)]
     add_rows(tmp_path / "plain", DOWN_SAMPLES, samples)
     name = f"{DOWN_SAMPLES.name}.parquet"
@@ -52,6 +71,39 @@ def test_skipping_row_groups_loses_no_sample(spark, tmp_path, unit, start):
     assert_rows(read_table(spark, str(tmp_path), DOWN_SAMPLES, Period(start, start + 5 * DAY)), samples[40:46])
 
 
+def test_files_that_spell_a_column_differently_lose_no_sample(spark, tmp_path):
+    for _ in range(2):
+        add_rows(tmp_path, DOWN_SAMPLES, [("h", "c", "m", 5.0, LAST)])
+    file = max(data_files(tmp_path))
+    pq.write_table(pq.read_table(file).rename_columns({"start_time": "Start_Time"}), file)
+    assert read_table(spark, str(tmp_path), DOWN_SAMPLES, Period(LAST, LAST)).count() == 2
+
+
+def test_only_the_folders_of_a_period_and_of_the_newest_samples_are_opened(spark, tmp_path):
+    times = [jan(1, "12:00"), jan(9, "23:50"), jan(9, "23:59:59.999999"), jan(10, "00:00"), jan(10, "00:05"), None]
+    add_rows(tmp_path / "flat", DOWN_SAMPLES, [("h", "c", "m", 5.0, time) for time in times])
+    split_samples(tmp_path / "flat", tmp_path)
+    source, table = str(tmp_path), tmp_path / f"{DOWN_SAMPLES.name}.parquet"
+    (table / "sample_date=2024-01-11").mkdir()
+    assert read_table(spark, source, DOWN_SAMPLES).count() == len(times)
+
+    for day in range(2, 9):
+        (table / f"sample_date=2024-01-0{day}").mkdir()
+    # Deliberately corrupted for the test, so that opening this day would fail.
+    min(table.glob("sample_date=2024-01-01/*")).write_text("not Parquet")
+    assert feed.downstream_feed_poll(spark, source).count() == 3
+    assert read_table(spark, source, DOWN_SAMPLES, Period(LAST, LAST)).count() == 0
+
+
+def test_jobs_give_the_same_results_from_a_copy_that_is_split_by_day(spark, generated_source, tmp_path):
+    ingest.split_by_day(spark, generated_source, first_day=jan(22), last_day=jan(28), output=tmp_path)
+    earlier = {file for file in data_files(tmp_path) if file.parent.name.endswith("=2024-01-27")}
+    ingest.split_by_day(spark, generated_source, first_day=jan(28), last_day=jan(31), output=tmp_path)
+    assert len(earlier) == 6 and earlier < data_files(tmp_path)
+    for job in ("capacity_enriched", "downstream_feed_poll"):
+        assert_matches_sql(run_job(spark, job, f"{tmp_path}/by_day"), generated_source, specification(job))
+
+
 @pytest.mark.parametrize("age", [2, 30, 365, 5000])
 def test_an_old_snapshot_is_still_found(spark, tmp_path, age):
     assert_rows(extracts.profile_mix(spark, history(tmp_path, 3), as_of=LAST + age * DAY), [("c", "m", 12.0, 1.0, 1)])

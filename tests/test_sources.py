@@ -1,6 +1,7 @@
 """Checking source tables, and reading them from a database."""
 
 import uuid
+from dataclasses import replace
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.plans import audits, feed, feed_sql, ingest
 from hfc_analytics.schemas import ATTRIBUTES, DOWN_SAMPLES, MINISLOTS, STATUS, SchemaError
-from hfc_analytics.sources.database import Database, key_ranges
+from hfc_analytics.sources.database import Database
+from hfc_analytics.sources.dialects import MYSQL, POSTGRESQL, dialect_of
 from hfc_analytics.sources.tables import newest_time, read_table, stream_table
+from tests.database import make_database
 from tests.support import (
     ALL_TABLES,
     assert_matches_sql,
@@ -22,6 +25,7 @@ from tests.support import (
     job_plans,
     make_source,
     physical_plan,
+    rows_moved,
     run_job,
     specification,
 )
@@ -92,38 +96,43 @@ def test_the_range_is_applied_inside_the_database(spark, database_url):
     assert "*GreaterThanOrEqual(PTIME,2024-01-26), *LessThan(PTIME,2024-01-30)" in physical_plan(rows)
 
 
+@pytest.mark.parametrize("dialect", [MYSQL, POSTGRESQL])
 @pytest.mark.parametrize("collation", ["", "COLLATE NOCASE"])
 @settings(deadline=None, max_examples=25)
 @given(keys=st.lists(st.none() | st.text("aAbB1-' \\", max_size=2)), parts=st.integers(1, 9))
-def test_key_ranges_hold_every_row_once_in_any_collation(keys, parts, collation):
-    conditions = key_ranges("key", keys[::2], parts)
+def test_hash_splits_hold_every_row_once_in_any_collation(keys, parts, collation, dialect):
+    conditions = dialect.hash_splits(["key", "reverse(key)"], parts)
     with duckdb.connect() as database:
+        database.execute("CREATE MACRO crc32(text) AS length(text) * (hash(text) % 2147483648)")
+        database.execute("CREATE MACRO hashtext(text) AS CAST(crc32(text) - 2147483648 AS INTEGER)")
         database.execute(f"CREATE TABLE facts (key VARCHAR {collation})")
         database.execute("INSERT INTO facts SELECT unnest(?)", [[*keys, None]])
         found = [row for condition in conditions for row in database.sql(f"FROM facts WHERE {condition}").fetchall()]
-    assert len(conditions) <= parts
+    assert len(conditions) == parts
     assert_rows(found, [(key,) for key in [*keys, None]])
 
 
-def test_ordinary_reads_and_single_days_use_several_connections(spark, database_url):
-    facts = [(jan(day), cmts, "m", "us1", 0.1) for day in (21, 22) for cmts in (None, "", "it's", *"abcdefgh")]
-    inventory = [(address, "docsis31") for address in (None, *(f"0{vendor}:00:00:01:02:03" for vendor in range(6)))]
-    for table, rows, key in ((MINISLOTS, facts, "cmts_id"), (ATTRIBUTES, inventory, "macaddr")):
-        # Spark cannot insert a null into such a column of Derby, so those keys are set afterwards.
-        named = frame(spark, table, [["none" if value is None else value for value in row] for row in rows])
-        named.write.option("createTableColumnTypes", f"{key} VARCHAR(40)").jdbc(database_url, f"keyed_{table.name}")
-        connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
-        connection.createStatement().execute(f"""UPDATE keyed_{table.name} SET "{key}" = NULL WHERE "{key}" = 'none'""")
-        connection.close()
-    names = {table.name: f"keyed_{table.name}" for table in (MINISLOTS, ATTRIBUTES)}
-    database = Database(database_url, table_names=names, max_connections=4)
+def test_the_url_tells_how_names_are_quoted():
+    quoted = [dialect_of(f"jdbc:{kind}:telemetry").quoted('a`"') for kind in ("mysql", "postgresql", "derby")]
+    assert quoted == ['`a``"`', '"a`"""', '"a`"""']
+
+
+def test_ordinary_reads_and_single_days_spread_even_one_cmts_without_asking_for_keys(spark):
+    names = (None, "", " ", "it's", *(f"Cable-{number}" for number in range(16)))
+    facts = [(jan(day), "c", name, None, 0.1) for day in (21, 22) for name in names]
+    inventory = [(address, "docsis31") for address in (None, *(f"02:00:00:01:02:{end:02x}" for end in range(20)))]
+    database = Database(make_database(spark, {MINISLOTS: facts, ATTRIBUTES: inventory}), max_connections=4)
+    with rows_moved(spark) as moved:
+        read_table(spark, database, MINISLOTS)
+    assert moved["read"] == 0
+    assert_rows(read_table(spark, replace(database, max_connections=1), MINISLOTS), facts)
 
     for read, rows in (
         (read_table(spark, database, MINISLOTS), facts),
         (read_table(spark, database, ATTRIBUTES), inventory),
-        (database.read_dates(spark, MINISLOTS, jan(22), jan(22)), facts[11:]),
+        (database.read_dates(spark, MINISLOTS, jan(22), jan(22)), facts[20:]),
     ):
-        assert read.rdd.getNumPartitions() == 4
+        assert len(set(read.select(F.spark_partition_id()).collect())) == 4
         assert_rows(read, rows)
     assert newest_time(spark, database, MINISLOTS) == jan(22)
 
@@ -134,6 +143,12 @@ def test_a_job_can_read_straight_from_the_database(spark, database_url, tmp_path
     assert_matches_sql(documents, make_source(tmp_path, {DOWN_SAMPLES: SAMPLE_ROWS}), feed_sql.DOWNSTREAM_FEED_POLL)
 
 
+def test_an_extract_without_rows_is_still_a_source(spark, database_url, tmp_path):
+    days = {"first_day": jan(1), "last_day": jan(2)}
+    ingest.extract_dates(spark, Database(database_url), table=DOWN_SAMPLES.name, output=tmp_path, **days)
+    assert feed.downstream_feed_poll(spark, f"{tmp_path}/2024-01-01_2024-01-02").collect() == []
+
+
 def test_a_failed_read_fails_the_extract(spark, database_url):
     with pytest.raises(Exception, match="CM_STATUS_DAY_FACTS"):
         ingest.extract_dates(spark, Database(database_url), table=STATUS.name, first_day=jan(22), last_day=jan(29))
