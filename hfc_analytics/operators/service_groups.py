@@ -74,10 +74,10 @@ def channel_minislot_peaks(minislots: DataFrame, per: Sequence[str] = ()) -> Dat
     return minislots.groupBy(*per, *_DOMAIN_CHANNEL).agg(peak)
 
 
-def group_minislot_peaks(minislots: DataFrame, up_channels: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def group_minislot_peaks(channel_peaks: DataFrame, up_channels: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each fully named group's greatest mini-slot utilization over its configured channels."""
     configured = up_channels.where(present(*SERVICE_GROUP)).distinct()
-    peaks = join_null_safe(channel_minislot_peaks(minislots, per), configured, _DOMAIN_CHANNEL)
+    peaks = join_null_safe(channel_peaks, configured, _DOMAIN_CHANNEL)
     return peaks.groupBy(*per, *SERVICE_GROUP).agg(F.max("ms_utilization").alias("ms_utilization"))
 
 
