@@ -12,16 +12,19 @@ from typing import Any, get_args
 from hfc_analytics.catalog import JOBS
 from hfc_analytics.periods import DayRange
 from hfc_analytics.session import build_session
-from hfc_analytics.sinks.receivers import HttpReceiver, Receiver
+from hfc_analytics.sinks.receivers import BulkSender, Destination, HttpReceiver, Receiver
 from hfc_analytics.sources.database import Database
+from hfc_analytics.sources.tables import Overlay, Source
 
 
 def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
-def _receiver(path: str) -> HttpReceiver:
-    return HttpReceiver(**json.loads(Path(path).read_text()))
+def _receiver(path: str) -> Destination:
+    settings = json.loads(Path(path).read_text())
+    delivery = settings.pop("delivery", None)
+    return BulkSender(HttpReceiver(**settings), **delivery) if delivery else HttpReceiver(**settings)
 
 
 def _day_range(text: str) -> DayRange:
@@ -34,7 +37,7 @@ _READERS = {
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Sequence[DayRange]: {"nargs": "+", "type": _day_range, "help": "like 2024-01-15..2024-01-22 or 2024-01-23.."},
-    Receiver: {"type": _receiver, "help": "JSON file with the search cluster's url, user, password and ca_file"},
+    Receiver: {"type": _receiver, "help": "JSON file with the search cluster's url, credentials and delivery"},
     int: {"type": int},
     float: {"type": float},
 }
@@ -66,6 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         if inspect.signature(job).parameters["source"].annotation is not str:
             database_help = "JSON file with the database's url and options"
             source.add_argument("--database", dest="source", type=_database, metavar="FILE", help=database_help)
+        if inspect.signature(job).parameters["source"].annotation is Source:
+            command.add_argument("--overlay", metavar="FOLDER", help="folder of topology tables to use instead")
         command.add_argument("--save", metavar="FOLDER", help="new folder for the result, instead of a preview")
         for option in _options_of(name):
             if dataclasses.is_dataclass(option.annotation):
@@ -88,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return option.annotation(**{field.name: given[field.name] for field in dataclasses.fields(option.annotation)})
 
     options = {option.name: value_of(option) for option in _options_of(given["job"])}
-    result = JOBS[given["job"]](build_session(), given["source"], **options)
+    source = Overlay(given["source"], given["overlay"]) if given.get("overlay") else given["source"]
+    result = JOBS[given["job"]](build_session(), source, **options)
     if given["save"]:
         result.write.parquet(given["save"])
     else:

@@ -13,7 +13,7 @@ from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.bulk_files import bulk_actions, read_bulk_files, write_bulk_files
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.parquet_tables import write_parquet
-from hfc_analytics.sinks.receivers import BulkSender, Receiver
+from hfc_analytics.sinks.receivers import BulkSender, Destination
 from hfc_analytics.sinks.search_index import deliver, publish
 from hfc_analytics.sources.tables import Source, newest_time, read_table
 
@@ -24,7 +24,7 @@ def downstream_feed_poll(
     *,
     output: str | None = None,
     index: str = DOWNSTREAM_LAYOUT.default_index,
-    receiver: Receiver | None = None,
+    receiver: Destination | None = None,
     document_ids: bool = False,
 ) -> DataFrame:
     """Publish the downstream samples of the 14 minutes up to the newest one, a document for each stored row.
@@ -63,22 +63,27 @@ def bulk_delivery(
     spark: SparkSession,
     source: Source,
     *,
-    receiver: Receiver,
+    receiver: Destination,
     index: str = DOWNSTREAM_LAYOUT.default_index,
     output: str | None = None,
-    request_size: int = 500,
-    timeout: float = 60.0,
+    request_size: int | None = None,
+    max_request_bytes: int | None = None,
+    timeout: float | None = None,
+    busy_retries: int | None = None,
     document_ids: bool = False,
     fail_on_rejection: bool = False,
 ) -> DataFrame:
     """Send the whole downstream history to a search index, and account for every document by its sample date.
 
-    A request that fails is tried once more and then fails the run. Rejected documents are written with their errors
-    to ``output/rejected_documents``. With ``document_ids`` a resend overwrites instead of repeating.
+    By default a request has up to 500 documents of any size and 60 seconds. One that fails is tried once more and then
+    fails the run. Documents that a busy index refuses are resent alone up to ``busy_retries`` times, by default never.
+    Rejected documents are written with their errors to ``output/rejected_documents``. With ``document_ids`` a resend
+    overwrites instead of repeating.
     """
     history = _history(spark, source)
     actions = bulk_actions(history, DOWNSTREAM_LAYOUT, index, with_ids=document_ids, keep=["sample_date"])
-    sender = BulkSender(receiver, request_size, timeout)
+    bounds = {"request_size": request_size, "max_request_bytes": max_request_bytes}
+    sender = BulkSender.to(receiver, timeout=timeout, busy_retries=busy_retries, **bounds)
     receipts = deliver(actions, sender, output_folder(spark, output), fail_on_rejection=fail_on_rejection)
     return receipts.groupBy("sample_date").agg(
         F.count("*").alias("documents"),

@@ -8,7 +8,7 @@ from hfc_analytics.catalog import JOBS
 from hfc_analytics.cli import build_parser, main
 from hfc_analytics.periods import DayRange
 from hfc_analytics.schemas import NODE_MAP, READINGS, STATUS
-from hfc_analytics.sinks.receivers import HttpReceiver
+from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver
 from hfc_analytics.sources.database import Database
 from tests.support import assert_rows, jan, make_source, reading
 
@@ -45,5 +45,8 @@ def test_connections_come_from_files_and_loads_from_ranges(tmp_path):
 
     poll = parse(["downstream_feed_poll", f"--database={tmp_path}/database.json", f"--receiver={tmp_path}/search.json"])
     assert (poll.source, poll.receiver) == (Database(**database), HttpReceiver(**receiver))
+    (tmp_path / "patient.json").write_text(json.dumps({**receiver, "delivery": {"busy_retries": 6}}))
+    patient = parse(["node_health_daily", "--source=tables", "--overlay=fixed", f"--receiver={tmp_path}/patient.json"])
+    assert (patient.overlay, patient.receiver) == ("fixed", BulkSender(HttpReceiver(**receiver), busy_retries=6))
     merge = parse(["modem_registry_merge", "--source", "tables", "--loads", "..2024-01-05", "2024-01-06..2024-01-07"])
     assert merge.loads == [DayRange(None, jan(5)), DayRange(jan(6), jan(7))]

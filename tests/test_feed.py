@@ -2,6 +2,7 @@
 
 import io
 import json
+import urllib.error
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hfc_analytics.catalog import JOBS
 from hfc_analytics.plans import feed, feed_sql
 from hfc_analytics.schemas import DOWN_SAMPLES
-from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver, RangeCheckReceiver
+from hfc_analytics.sinks.receivers import BulkSender, HttpReceiver, RangeCheckReceiver, accept_all
 from hfc_analytics.sinks.search_index import RejectedDocuments
 from tests.support import NAN, assert_rows, bulk_pairs, jan, make_source, recording_receiver, run_sql, settings
 
@@ -116,6 +117,60 @@ def test_a_response_must_answer_for_every_document():
         list(sender.send_batches([pa.record_batch({"action": ["{}", "{}"], "document": ["{}", "{}"]})]))
 
 
+def send(sender, documents):
+    actions = ['{"index":{}}' if document else '{"delete":{"_index":"live"}}' for document in documents]
+    with patch("time.sleep") as sleep:
+        (receipts,) = sender.send_batches([pa.record_batch({"action": actions, "document": documents})])
+    statuses = [error and json.loads(error)["status"] for error in receipts["error"].to_pylist()]
+    return statuses, receipts["request_size"].to_pylist(), [call.args[0] for call in sleep.call_args_list]
+
+
+@pytest.mark.parametrize(
+    ("busy_retries", "sent", "statuses"),
+    [(0, ["abcd"], [None, 429, 400, 429]), (4, ["abcd", "bd", "d", "d", "d"], [None, None, 400, 429])],
+)
+def test_only_the_documents_that_a_busy_index_refuses_are_resent(busy_retries, sent, statuses):
+    answers, requests = {"a": [201], "b": [429, 200], "c": [400], "d": [429] * 9}, []
+
+    def receive(body, timeout):
+        requests.append("".join(body.decode().split()[1::2]))
+        return {"items": [{"index": {"status": answers[document].pop(0)}} for document in requests[-1]]}
+
+    found, _, pauses = send(BulkSender(receive, retry_pause=10, busy_retries=busy_retries, max_pause=50), [*"abcd"])
+    assert (found, requests) == (statuses, sent)
+    limits = [10, 20, 40, 50][:busy_retries]
+    assert all(limit / 2 <= pause <= limit for pause, limit in zip(pauses, limits, strict=True))
+
+
+def test_a_whole_request_that_is_refused_as_one_too_many_backs_off_too():
+    refusals = iter(range(3))
+
+    def receive(body, timeout):
+        if next(refusals, None) is not None:
+            raise urllib.error.HTTPError("", 429, "Too Many Requests", None, None)
+        return accept_all(body, timeout)
+
+    statuses, _, pauses = send(BulkSender(receive, busy_retries=5), ["a", "b"])
+    assert statuses == [None, None] and len(pauses) == 3
+
+
+def test_requests_stay_within_their_bytes_and_an_oversized_document_goes_alone():
+    documents = ["é" * 3, "a" * 6, "a" * 6, "a" * 7, "a" * 99, "a"]
+    assert send(BulkSender(accept_all, max_request_bytes=40), documents)[1] == [2, 2, 1, 1, 1, 1]
+
+
+@pytest.mark.parametrize(("receiver", "last"), [(accept_all, None), (RANGE_CHECK, 400)])
+def test_the_dry_runs_answer_deletions_too(receiver, last):
+    assert send(BulkSender(receiver), [None, '{"scqam_utilization":1}', None, "{}"])[0] == [None, None, None, last]
+
+
+def test_any_job_takes_a_sender_with_its_own_bounds(spark, tmp_path):
+    sender = BulkSender(recording_receiver(tmp_path / "sent"), max_request_bytes=1000)
+    feed.downstream_feed_poll(spark, source_with(tmp_path, 50), receiver=sender)
+    assert len(bulk_pairs(tmp_path / "sent")) == 50
+    assert 800 < max(file.stat().st_size for file in (tmp_path / "sent").iterdir()) <= 1000
+
+
 def test_the_http_receiver_posts_to_the_bulk_endpoint():
     # The address and credentials are made up for the test, and no connection is opened.
     receiver = HttpReceiver("https://search.example/", user="someone", password="made-up")
