@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -108,6 +110,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_table(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialize``, but bucketed, so that no reader needs a shuffle to group by ``keys``."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    buckets = spark.sparkContext.defaultParallelism
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, list(keys))
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows", compression="zstd")
+    table = spark.table(name)
+    # Only the catalog can tell Spark about buckets. The opened table keeps knowing of them, and its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``compute`` returns, then free the tables that it made on the way."""
     folder = scratch_folder(spark)

@@ -1,5 +1,7 @@
 """The downstream feed as a stream, which neither loses late samples nor repeats resent ones as the poll does."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.functions.values import finite_or_null, present
@@ -8,20 +10,20 @@ from hfc_analytics.operators.utilization import UTILIZATION
 from hfc_analytics.schemas import DOWN_SAMPLES
 from hfc_analytics.session import output_folder
 from hfc_analytics.sinks.bulk_files import bulk_actions
-from hfc_analytics.sinks.parquet_tables import DayTable
-from hfc_analytics.sinks.receivers import BulkSender, Receiver
+from hfc_analytics.sinks.receivers import BulkSender, Destination
 from hfc_analytics.sinks.search_index import deliver
 from hfc_analytics.sources.tables import stream_table
-from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
+from hfc_analytics.streaming.distinct import DistinctRows
+from hfc_analytics.streaming.runner import CATCH_UP, Pace
 
-_SAMPLE = list(DOWN_SAMPLES.columns)
 _PUBLISHED_SCHEMA = f"doc_timestamp string, g_dsg string, {DOWN_SAMPLES.ddl}, sample_date date"
 
 
 def _sample_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The samples that have a time, as they are compared for repeats: with NaN and infinities as null."""
     samples = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch).where(present("start_time"))
-    return samples.withColumn(UTILIZATION, finite_or_null(UTILIZATION))
+    # The state store compares bits, and adding zero makes a negative zero plain.
+    return samples.withColumn(UTILIZATION, finite_or_null(UTILIZATION) + 0.0)
 
 
 def downstream_feed_stream(
@@ -31,24 +33,23 @@ def downstream_feed_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     index: str = DOWNSTREAM_LAYOUT.default_index,
-    receiver: Receiver | None = None,
+    receiver: Destination | None = None,
+    memory_hours: float = 96.0,
 ) -> DataFrame:
     """Publish each distinct downstream sample exactly once, however late it is or however often it is resent.
 
-    Documents are appended to ``output/downstream_feed/documents`` beside the sample that each stands for, so that
-    folder is also the memory of what has been published. Given a ``receiver``, new documents are first sent to
+    Documents are appended to ``output/downstream_feed/documents`` beside the sample that each stands for. Samples that
+    arrived in the last ``memory_hours`` are kept in Spark's state store, so a batch reads no earlier document unless it
+    has a sample of a day that was published before that. Given a ``receiver``, new documents are first sent to
     ``index`` with ids, which makes a replayed batch harmless there too. Returns all published documents.
     """
     folder = f"{output_folder(spark, output)}/downstream_feed"
-    published = DayTable(spark, f"{folder}/documents", _PUBLISHED_SCHEMA, "sample_date")
+    published = DistinctRows(spark, f"{folder}/documents", _PUBLISHED_SCHEMA, "sample_date")
 
-    def publish(batch: DataFrame, _: int) -> None:
-        documents = downstream_documents(batch.distinct())
-        if receiver is None:
-            published.append_missing(documents, _SAMPLE)
-            return
-        with first_sight(published, documents, folder, _SAMPLE) as new:
-            deliver(bulk_actions(new, DOWNSTREAM_LAYOUT, index, with_ids=True), BulkSender(receiver), folder)
+    def send(new: DataFrame) -> None:
+        if receiver is not None:
+            deliver(bulk_actions(new, DOWNSTREAM_LAYOUT, index, with_ids=True), BulkSender.to(receiver), folder)
 
-    run_stream(_sample_stream(spark, source, pace), publish, folder, pace)
+    samples = _sample_stream(spark, source, pace)
+    published.fill(samples, downstream_documents, send, folder, pace, timedelta(hours=memory_hours))
     return published.read().select(*DOWNSTREAM_LAYOUT.fields.values())

@@ -1,5 +1,6 @@
 """Streams must end at their specified result whatever the arrival order, batch boundaries, repeats and crashes."""
 
+import shutil
 import threading
 import time
 from datetime import timedelta
@@ -11,6 +12,7 @@ from hfc_analytics.filesystem import Location
 from hfc_analytics.schemas import DOWN_SAMPLES, NODE_MAP, READINGS, STATUS, UP_SAMPLES
 from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.streaming import congestion, feed, health
+from hfc_analytics.streaming.distinct import DistinctRows
 from hfc_analytics.streaming.runner import Pace
 from tests.odd_network import odd_network
 from tests.support import (
@@ -32,7 +34,7 @@ STREAMED = (READINGS, UP_SAMPLES, DOWN_SAMPLES)
 
 # The last write of each stream's batch step: the method, and which of its calls.
 LAST_WRITES = {
-    "downstream_feed_stream": (DayTable, "append", 1),
+    "downstream_feed_stream": (DistinctRows, "add", 1),
     "hourly_peak_stream": (Location, "create_text", 1),
     "latest_utilization_stream": (Location, "create_text", 1),
     "hub_sliding_load_stream": (DayTable, "append", 1),
@@ -110,6 +112,37 @@ def test_a_sample_from_the_future_does_not_silence_the_feed(spark, tmp_path):
     assert published_after(30, 31, 1) == [1, 30, 31, 400]
 
 
+def feed_samples(day, domains):
+    return [("h", "c", f"m{number}", None if number % 2 else -0.0, jan(day, "12:00")) for number in domains]
+
+
+def test_a_batch_of_the_feed_reads_none_of_the_documents_before_it(spark, tmp_path):
+    add_rows(tmp_path, DOWN_SAMPLES, feed_samples(27, range(1000)) + feed_samples(30, range(1000)))
+    feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path)
+    resent_with_plain_zero = ("h", "c", "m0", 0.0, jan(30, "12:00"))
+    add_rows(tmp_path, DOWN_SAMPLES, [*feed_samples(27, range(998, 1002)), resent_with_plain_zero])
+    with rows_moved(spark) as moved:
+        documents = feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path)
+    assert moved["read"] < 50 and moved["written"] == 2
+    assert documents.count() == 2002
+
+
+def test_a_sample_that_the_state_has_forgotten_or_lost_is_still_not_repeated(spark, tmp_path):
+    def run(output, **options):
+        return feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path / output, **options)
+
+    make_source(tmp_path, {DOWN_SAMPLES: feed_samples(1, range(3))})
+    for day, domains in ((2, range(3)), (3, range(3)), (1, range(1, 5)), (1, range(6))):
+        add_rows(tmp_path, DOWN_SAMPLES, feed_samples(day, domains))
+    forgetful = {"memory_hours": 1e-6, "pace": Pace(files_per_batch=1)}
+    with crash_at(DistinctRows, "add", call=4, after=True):
+        run("first", **forgetful)
+    assert_matches_sql(run("first", **forgetful), str(tmp_path), specification("downstream_feed_stream"))
+
+    shutil.copytree(tmp_path / "first/downstream_feed/documents", tmp_path / "stateless/downstream_feed/documents")
+    assert run("stateless").count() == 12
+
+
 @pytest.mark.parametrize("job", ["clone_alert_stream", "node_health_stream", "hourly_peak_stream"])
 def test_four_new_rows_do_not_rewrite_four_days(spark, tmp_path, job):
     def facts(numbers):
