@@ -5,35 +5,30 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.functions.values import present
 from hfc_analytics.operators.joins import join_null_safe
-from hfc_analytics.operators.readings import fingerprinted_readings
+from hfc_analytics.operators.modems import is_one_modem
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY
 
 
-def run_metrics(
-    readings: DataFrame, status: DataFrame, node_map: DataFrame, rules: HealthRules = DEFAULT_RULES
-) -> DataFrame:
-    """One row of counts for each day in ``readings``, from a single scan of each table.
-
-    Before they meet, an address's readings of a day shrink to one row, and its status rows to one for each CMTS.
-    """
-    joined = _count_readings(readings).join(_count_reports(status), MODEM_DAY, "full")
-    # An address that several CMTS report has a row for each, and its own figures count on the first.
-    once = F.coalesce("is_first", F.lit(True))
-    cloned = present("cm_mac") & (F.col("row_count") > rules.max_daily_readings)
-    kept_modem = present("cm_mac") & ~cloned
+def run_metrics(days: DataFrame, node_map: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """One row of counts for each day with readings, from ``modems.address_days``."""
+    # An address with several status rows has a row for each, and its own figures count on the first.
+    numbered = days.withColumn("is_first", F.row_number().over(Window.partitionBy(*MODEM_DAY).orderBy("cmts_id")) == 1)
+    has_status, kept_modem = F.col("has_status"), is_one_modem(rules)
+    once = F.col("is_first") | ~has_status
+    cloned = present("cm_mac", "row_count") & ~kept_modem
     counts = {
         "raw_rows": _total("stored_rows", once),
         "distinct_rows": _total("row_count", once),
         "cloned_macs": F.count_if(once & cloned),
         "kept_rows": _total("row_count", once & ~cloned),
         "kept_modems": F.count_if(once & kept_modem),
-        "status_rows": F.sum("reports"),
-        "status_modems": F.count_if(F.col("is_first") & present("cm_mac")),
-        "classified_rows": _total(F.coalesce("reports", F.lit(1)), kept_modem),
-        "rows_without_online_count": _total(F.coalesce("unpolled", F.lit(1)), kept_modem),
+        "status_rows": F.count_if(has_status),
+        "status_modems": F.count_if(once & has_status & present("cm_mac")),
+        "classified_rows": F.count_if(kept_modem),
+        "rows_without_online_count": F.count_if(kept_modem & F.col("online_count").isNull()),
     }
-    per_channel = joined.groupBy("ptime", *CHANNEL).agg(*(count.alias(name) for name, count in counts.items()))
+    per_channel = numbered.groupBy("ptime", *CHANNEL).agg(*(count.alias(name) for name, count in counts.items()))
 
     channels = node_map.groupBy(*CHANNEL).agg(F.bool_or(F.col("fiber_node").isNull()).alias("has_null_node"))
     without_node = _total("classified_rows", F.coalesce("has_null_node", F.lit(True)))
@@ -42,21 +37,5 @@ def run_metrics(
     return totals.where(present("raw_rows")).fillna(0)
 
 
-def _total(value: Column | str, condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value))
-
-
-def _count_readings(readings: DataFrame) -> DataFrame:
-    """Unlike the ranking, this needs exact counts of clones too, so repeats are removed by their fingerprints."""
-    distinct = fingerprinted_readings(readings).groupBy(*MODEM_DAY, "channel_name", "fingerprint").count()
-    return distinct.groupBy(*MODEM_DAY).agg(
-        F.sum("count").alias("stored_rows"),
-        F.count("*").alias("row_count"),
-        F.min("channel_name").alias("channel_name"),
-    )
-
-
-def _count_reports(status: DataFrame) -> DataFrame:
-    per_cmts = status.where(present("ptime")).distinct().groupBy(*MODEM_DAY, "cmts_id")
-    counted = per_cmts.agg(F.count("*").alias("reports"), F.count_if(F.col("online_count").isNull()).alias("unpolled"))
-    return counted.withColumn("is_first", F.row_number().over(Window.partitionBy(*MODEM_DAY).orderBy("cmts_id")) == 1)
+def _total(column: str, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(column)))

@@ -27,6 +27,11 @@ def _log_sketch_size(rules: HealthRules) -> int:
     return max(4, rules.max_daily_readings.bit_length())
 
 
+def _rate(readings: DataFrame, rules: HealthRules) -> DataFrame:
+    ratings = {"worst_reading": reading_severity(rules), "in_partial_service": in_partial_service()}
+    return fingerprinted_readings(readings).withColumns(ratings)
+
+
 def summarize_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """One row per day and address in the readings; clones and the null address are still among them.
 
@@ -35,8 +40,7 @@ def summarize_addresses(readings: DataFrame, rules: HealthRules = DEFAULT_RULES)
     sketch, which holds them all up to a size beyond the limit and then stops growing. Every task reduces an address
     to one small row, however many readings it has, and only those rows are shuffled.
     """
-    ratings = {"worst_reading": reading_severity(rules), "in_partial_service": in_partial_service()}
-    rated = fingerprinted_readings(readings).withColumns(ratings)
+    rated = _rate(readings, rules)
     fingerprints = F.theta_sketch_agg("fingerprint", _log_sketch_size(rules)).alias("fingerprints")
     return rated.groupBy(*MODEM_DAY).agg(fingerprints, *(pick(name).alias(name) for name, pick in _EXTREMES.items()))
 
@@ -89,6 +93,31 @@ def classify_readings(readings: DataFrame, status: DataFrame, rules: HealthRules
     return classify(summarize_addresses(readings, rules), status, rules)
 
 
+def address_days(readings: DataFrame, status: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """Every address and day in either table, once for each of its distinct status rows, or once without any.
+
+    Both the ranking and its accounts follow from this table. The accounts need exact counts of clones too, so unlike in
+    ``summarize_addresses`` repeats are removed by their fingerprints, which spreads evenly whatever the addresses.
+    """
+    worst = [_EXTREMES[name](name).alias(name) for name in ("worst_reading", "in_partial_service")]
+    repeats = _rate(readings, rules).groupBy(*MODEM_DAY, "channel_name", "fingerprint")
+    distinct = repeats.agg(F.count("*").alias("copies"), *worst).groupBy(*MODEM_DAY)
+    counts = F.sum("copies").alias("stored_rows"), F.count("*").alias("row_count")
+    addresses = distinct.agg(*counts, F.min("channel_name").alias("channel_name"), *worst)
+    reports = status.where(present("ptime")).distinct().withColumn("has_status", F.lit(True))
+    return addresses.join(reports, MODEM_DAY, "full").fillna(False, "has_status")
+
+
+def is_one_modem(rules: HealthRules) -> Column:
+    """Whether one of the ``address_days`` has an address and readings, and no more of them than one modem can."""
+    return present("cm_mac", "row_count") & (F.col("row_count") <= rules.max_daily_readings)
+
+
+def classify_days(days: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
+    """``classify``, starting from ``address_days``."""
+    return days.where(is_one_modem(rules)).withColumn("severity", modem_severity(rules))
+
+
 def describe_classification(classified: DataFrame) -> DataFrame:
     """Classified modems with the status figures behind each category."""
     return classified.select(

@@ -6,8 +6,6 @@ from datetime import date, datetime
 from functools import partial
 from itertools import batched
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,17 @@ from hfc_analytics.filesystem import Journal
 from hfc_analytics.operators import documents as shapes
 from hfc_analytics.operators import modems, nodes, schedules
 from hfc_analytics.operators.time_slices import WEEK_START, on_days
-from hfc_analytics.periods import WEEK_OPENS, TimeLike, as_datetime, week_holding
+from hfc_analytics.periods import WEEK_OPENS, Period, TimeLike, as_datetime, week_holding
 from hfc_analytics.plans.publishing import capacity_actions, health_actions, read_wide_table
+from hfc_analytics.plans.revisions import capacity_digests, health_digests
+from hfc_analytics.retries import RETRY_SECONDS, try_twice
 from hfc_analytics.schemas import NODE_MAP, READINGS, STATUS, UP_SAMPLES
 from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.csv_files import write_csv
-from hfc_analytics.sinks.receivers import BulkSender, Receiver
+from hfc_analytics.sinks.progress import changed_steps
+from hfc_analytics.sinks.receivers import BulkSender, Destination
 from hfc_analytics.sinks.search_index import deliver
+from hfc_analytics.sinks.sent_documents import SentDocuments
 from hfc_analytics.sources.tables import Source, newest_time, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -40,20 +42,26 @@ def publish_due_periods(
     spark: SparkSession,
     source: Source,
     *,
-    receiver: Receiver,
+    receiver: Destination,
     now: TimeLike | None = None,
     output: str | None = None,
     health_index: str = shapes.HEALTH_LAYOUT.default_index,
     capacity_index: str = shapes.CAPACITY_LAYOUT.default_index,
     periods_per_step: int = 16,
+    retry_seconds: float = RETRY_SECONDS,
+    revise: bool = False,
 ) -> DataFrame:
     """Publish every health day and capacity week that is due and that no earlier run with this ``output`` published.
 
     A day is due at 04:00 on the next, and a week when it ends on Monday at 06:00. ``now`` is by default the time of
     the newest upstream sample. Periods are built ``periods_per_step`` at a time, and a step that fails is tried once
-    more. They enter the ledger in ``output/catch_up`` only when all their documents are answered, so a stopped run
-    carries on where it was, and documents have ids, so resending does no harm. Each step's folder there holds its
-    ``rejected_documents``, and for capacity the ``rejected_rows`` with numbers that cannot be converted.
+    more after ``retry_seconds``. They enter the ledger in ``output/catch_up`` only when all their documents are
+    answered, so a stopped run carries on where it was, and documents have ids, so resending does no harm. Each step's
+    folder there holds its ``rejected_documents``, and for capacity the ``rejected_rows`` with numbers that cannot be
+    converted.
+
+    With ``revise``, a published period is published again if its facts have changed since the last such run, and the
+    documents that it no longer has are deleted. Only new and rewritten files are read to find that out.
 
     Returns the whole ledger: each period's run, its accepted documents, their modems and the rows dropped.
     """
@@ -66,23 +74,32 @@ def publish_due_periods(
         return health_actions(nodes.rank(classified, node_map), health_index), {}
 
     def build_capacity(mondays: Sequence[date], reports: str) -> tuple[DataFrame, dict[date, int]]:
-        weeks = [week_holding(as_datetime(monday) + WEEK_OPENS) for monday in mondays]
-        wide = checkpoint(read_wide_table(spark, source, weeks))
+        wide = checkpoint(read_wide_table(spark, source, _weeks(mondays)))
         dropped = write_csv(shapes.capacity_rejects(wide), f"{reports}/rejected_rows").groupBy(WEEK_START).count()
         return capacity_actions(shapes.capacity_documents(wide), capacity_index), dict(dropped.collect())
 
+    def digest_weeks(mondays: Sequence[date]) -> dict[date, list]:
+        return capacity_digests(spark, source, folder, _weeks(mondays))
+
+    digest_days = partial(health_digests, spark, source, folder)
     samples_in = partial(read_table, spark, source, UP_SAMPLES)
     jobs = {
-        "health": (partial(schedules.due_health_days, readings), build_health),
-        "capacity": (partial(schedules.due_capacity_weeks, samples_in), build_capacity),
+        "health": (partial(schedules.due_health_days, readings), digest_days, build_health, health_index),
+        "capacity": (partial(schedules.due_capacity_weeks, samples_in), digest_weeks, build_capacity, capacity_index),
     }
     journal = Journal(spark, f"{folder}/ledger")
     ledger = journal.last({"runs": 0, **{job: {} for job in jobs}})
     ledger["runs"] += 1
     journal.add(ledger)
-    for job, (find_due, build) in jobs.items() if now else ():
-        for step in batched(find_due(list(map(date.fromisoformat, ledger[job])), now), periods_per_step):
-            outcomes = _publish(build, step, f"{folder}/{job}/{step[0]}_{step[-1]}", BulkSender(receiver))
+    for job, (find_due, digest, build, index) in jobs.items() if now else ():
+        published = list(map(date.fromisoformat, ledger[job]))
+        due, sent = find_due(published, now), SentDocuments(spark, f"{folder}/{job}_sent", index)
+        steps = batched(due, periods_per_step)
+        if revise:
+            steps = changed_steps(spark, f"{folder}/{job}_digests", digest([*published, *due]), periods_per_step)
+        for step in steps:
+            attempt = partial(_publish, build, step, f"{folder}/{job}/{step[0]}_{step[-1]}", sent, receiver)
+            outcomes = try_twice(attempt, retry_seconds, f"Publishing {job} from {step[0]} to {step[-1]}")
             ledger[job] |= {start.isoformat(): [ledger["runs"], *outcome] for start, outcome in outcomes.items()}
             journal.add(ledger)
             log.info("Published %s from %s to %s", job, step[0], step[-1])
@@ -94,18 +111,18 @@ def _dated(job: str, start: str) -> tuple[date, datetime]:
     return date.fromisoformat(start), _SCHEDULES[job].due_at(date.fromisoformat(start))
 
 
-def _publish(build: _Build, starts: Sequence[date], folder: str, sender: BulkSender) -> dict[date, tuple[int, ...]]:
-    """Each period's accepted documents, their modems and its dropped rows."""
+def _weeks(mondays: Sequence[date]) -> list[Period]:
+    return [week_holding(as_datetime(monday) + WEEK_OPENS) for monday in mondays]
 
-    def attempt() -> dict[date, tuple[int, ...]]:
-        actions, dropped = build(starts, folder)
-        accepted = deliver(actions, sender, folder, fail_on_rejection=False).where(F.col("error").isNull())
-        totals = accepted.groupBy("period_start").agg(F.count("*"), F.coalesce(F.sum("modems"), F.lit(0)))
-        by_start = {start: counts for start, *counts in totals.collect()}
-        return {start: (*by_start.get(start, (0, 0)), dropped.get(start, 0)) for start in starts}
-
-    try:
-        return attempt()
-    except (PySparkException, Py4JError) as error:
-        log.warning("Publishing %s to %s failed and is tried once more: %s", starts[0], starts[-1], error)
-        return attempt()
+
+def _publish(
+    build: _Build, starts: Sequence[date], folder: str, sent: SentDocuments, receiver: Destination
+) -> dict[date, tuple[int, ...]]:
+    """Each period's accepted documents, their modems and its dropped rows."""
+    actions, dropped = build(starts, folder)
+    actions = sent.with_deletions(actions, starts)
+    receipts = deliver(actions, BulkSender.to(receiver), folder, fail_on_rejection=False)
+    accepted = receipts.where(F.col("error").isNull())
+    totals = accepted.groupBy("period_start").agg(F.count("*"), F.coalesce(F.sum("modems"), F.lit(0)))
+    by_start = {start: counts for start, *counts in totals.collect()}
+    return {start: (*by_start.get(start, (0, 0)), dropped.get(start, 0)) for start in starts}

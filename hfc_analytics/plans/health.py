@@ -13,16 +13,18 @@ from hfc_analytics.operators.topology import inconsistent_nodes
 from hfc_analytics.periods import DayRange, TimeLike
 from hfc_analytics.plans import defaults
 from hfc_analytics.plans.publishing import health_actions
+from hfc_analytics.plans.revisions import health_digests
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
-from hfc_analytics.schemas import NODE, NODE_MAP, READINGS, STATUS
-from hfc_analytics.session import checkpoint, materialize, output_folder, run_together
+from hfc_analytics.schemas import MODEM_DAY, NODE, NODE_MAP, READINGS, STATUS
+from hfc_analytics.session import checkpoint, materialize_by, output_folder, run_together
 from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.merge_table import MergeTable
 from hfc_analytics.sinks.parquet_tables import DayTable, write_parquet
-from hfc_analytics.sinks.progress import unfinished_steps
-from hfc_analytics.sinks.receivers import Receiver
+from hfc_analytics.sinks.progress import changed_steps, unfinished_steps
+from hfc_analytics.sinks.receivers import Destination
 from hfc_analytics.sinks.search_index import publish
+from hfc_analytics.sinks.sent_documents import SentDocuments
 from hfc_analytics.sources.tables import Source, read_tables
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,7 @@ def node_health_daily(
     interval_end: TimeLike | None = None,
     output: str | None = None,
     index: str = HEALTH_LAYOUT.default_index,
-    receiver: Receiver | None = None,
+    receiver: Destination | None = None,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score every fiber node for the day before ``interval_end`` and publish which need attention first.
@@ -55,8 +57,8 @@ def node_health_daily(
     day = defaults.health_day(spark, source, interval_end)
     folder = f"{output_folder(spark, output)}/{day}"
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
-    readings, status = on_days(readings, [day]), on_days(status, [day])
-    classified = materialize(modems.classify_readings(readings, status, rules))
+    addresses = materialize_by(modems.address_days(on_days(readings, [day]), on_days(status, [day]), rules), MODEM_DAY)
+    classified = modems.classify_days(addresses, rules)
 
     def publish_ranking() -> DataFrame:
         documents = health_documents(nodes.rank(classified, node_map, rules))
@@ -68,7 +70,7 @@ def node_health_daily(
         return documents
 
     def report_metrics() -> None:
-        counts = write_csv(run_metrics(readings, status, node_map, rules), f"{folder}/metrics").first()
+        counts = write_csv(run_metrics(addresses, node_map, rules), f"{folder}/metrics").first()
         log.info("Node health for %s: %s", day, counts.asDict() if counts else "no readings")
 
     documents, *_ = run_together(
@@ -90,8 +92,9 @@ def node_health_backfill(
     last_day: TimeLike | None = None,
     output: str | None = None,
     index: str = HEALTH_LAYOUT.default_index,
-    receiver: Receiver | None = None,
+    receiver: Destination | None = None,
     resume: bool = False,
+    revise: bool = False,
     days_per_step: int = 31,
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -100,16 +103,27 @@ def node_health_backfill(
     Days are computed ``days_per_step`` at a time in one plan, and appear whole or not at all. Each step's documents are
     written as bulk files for ``index`` under ``output/health_published``, and go to ``receiver`` if there is one. A
     rerun replaces the days in its range; with ``resume`` it skips those that the last run finished publishing.
-    Returns the whole table.
+
+    With ``revise`` it skips those whose readings and status have not changed since the last such run, and deletes the
+    documents of nodes that a day no longer has. Returns the whole table.
     """
     readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     folder, span = output_folder(spark, output), DayRange.of(first_day, last_day)
     table = DayTable(spark, f"{folder}/node_rankings", nodes.RANKING_SCHEMA, "ptime")
-    wanted = [*days_in(between_days(readings, span), "ptime"), *(day for day in table.days() if day in span)]
-    for days in unfinished_steps(spark, f"{folder}/node_rankings_progress", wanted, days_per_step, resume):
+    stored, sent = [day for day in table.days() if day in span], SentDocuments(spark, f"{folder}/health_sent", index)
+    if revise:
+        digests = health_digests(spark, source, folder, stored, span)
+        steps = changed_steps(spark, f"{folder}/node_rankings_digests", digests, days_per_step)
+    else:
+        wanted = [*days_in(between_days(readings, span), "ptime"), *stored]
+        steps = unfinished_steps(spark, f"{folder}/node_rankings_progress", wanted, days_per_step, resume)
+    for days in steps:
+        if revise:
+            sent.note(health_actions(table.read(days), index))
         classified = modems.classify_readings(on_days(readings, days), on_days(status, days), rules)
         table.replace_days(nodes.rank(classified, node_map, rules), days)
-        publish(health_actions(table.read(days), index), f"{folder}/health_published/{days[0]}_{days[-1]}", receiver)
+        actions, published = health_actions(table.read(days), index), f"{folder}/health_published/{days[0]}_{days[-1]}"
+        publish(sent.with_deletions(actions, days) if revise else actions, published, receiver)
         log.info("Ranked the nodes from %s to %s", days[0], days[-1])
     return table.read()
 
@@ -138,4 +152,5 @@ def node_health_upsert(
 
 def health_run_metrics(spark: SparkSession, source: Source, *, rules: HealthRules = DEFAULT_RULES) -> DataFrame:
     """Account for each day's health run: rows read, clones removed, and modems that lack a status or a node."""
-    return run_metrics(*read_tables(spark, source, READINGS, STATUS, NODE_MAP), rules)
+    readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
+    return run_metrics(modems.address_days(readings, status, rules), node_map, rules)

@@ -44,6 +44,15 @@ def test_classification_shuffles_summaries_and_never_readings(spark, generated_s
     assert shuffle_keys(plan) == [set(MODEM_DAY), set(STATUS.columns), set(MODEM_DAY)]
 
 
+def test_the_daily_job_scans_readings_and_status_once_and_never_shuffles_its_addresses_again(spark, generated_source):
+    plans = job_plans(spark, "node_health_daily", generated_source).split("== Physical Plan ==")
+    assert [sum(f"{table.name}.parquet" in plan for plan in plans) for table in (READINGS, STATUS)] == [1, 1]
+    later = [plan for plan in plans if f"{READINGS.name}.parquet" not in plan]
+    assert sum("Bucketed: true" in plan for plan in later) >= 3
+    assert not any("cm_mac" in keys for plan in later for keys in shuffle_keys(plan))
+    assert spark.catalog.listTables(pattern="scratch_*") == []
+
+
 def test_a_mass_clone_is_cut_short_before_the_shuffle_by_address(spark, generated_source):
     plan = job_plans(spark, "channel_status_counts", generated_source)
     assert "row_number(), 9, Partial" in plan

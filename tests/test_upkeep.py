@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from hfc_analytics import retries
 from hfc_analytics.filesystem import Location
 from hfc_analytics.operators.index_repair import INDEXED_DOCUMENTS
 from hfc_analytics.plans import catch_up, feed, retention
@@ -31,6 +32,7 @@ from tests.support import (
     make_source,
     reading,
     recording_receiver,
+    rows_in_files,
 )
 
 
@@ -74,12 +76,14 @@ def test_each_due_period_is_published_once_despite_a_stop(spark, network, tmp_pa
     )
 
 
-def test_a_failed_period_is_tried_again_and_rejections_are_kept(spark, network, tmp_path):
-    receiver = recording_receiver(tmp_path / "sent", failures=2, status=400)
+def test_a_failed_period_is_tried_again_later_and_rejections_are_kept(spark, network, tmp_path, monkeypatch):
+    receiver, waits = recording_receiver(tmp_path / "sent", failures=2, status=400), []
+    monkeypatch.setattr(retries, "sleep", waits.append)
     ledger = catch_up.publish_due_periods(spark, network, receiver=receiver, now=jan(16), output=tmp_path)
     assert_rows(ledger, [("capacity", jan(8), jan(15, "06:00"), 1, 0, 0, 0)])
     rejected = spark.read.parquet(f"{tmp_path}/catch_up/capacity/2024-01-08_2024-01-08/rejected_documents")
     assert [json.loads(row.error)["status"] for row in rejected.collect()] == [400]
+    assert waits == [300]
 
 
 def test_old_days_keep_their_hourly_peaks_through_late_rows_and_a_stop(spark, tmp_path):
@@ -103,11 +107,13 @@ def test_old_days_keep_their_hourly_peaks_through_late_rows_and_a_stop(spark, tm
     settled = [(-1.0, jan(1, "11:00"), 1), (None, jan(2, "23:15"), 2), *((*sample, 1) for sample in recent)]
     assert_rows(thin(), [(7.0, jan(1, "10:30"), 3), *settled])
     assert report() == [("2024-01-01", "4", "2"), ("2024-01-02", "2", "1")]
+    assert rows_in_files(tmp_path / "sample_history") == 6
 
     others = {file for file in data_files(tmp_path / "sample_history") if "part=2024-01-01" not in file.parts}
     store("late", (7.0, jan(1, "10:15")))
     assert_rows(thin(), [(7.0, jan(1, "10:15"), 4), *settled])
     assert report() == [("2024-01-01", "3", "2")]
+    assert rows_in_files(tmp_path / "sample_history") == 6
     assert others == {file for file in data_files(tmp_path / "sample_history") if "part=2024-01-01" not in file.parts}
 
 
