@@ -1,11 +1,12 @@
-"""Checks on the source data and on the network's topology. They report, and filter nothing."""
+"""Checks on the source data and on the network's topology. They report and propose, and change no source table."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hfc_analytics.operators import quality, topology
+from hfc_analytics.operators import quality, topology, topology_gaps
+from hfc_analytics.operators.readings import trusted_readings
 from hfc_analytics.schemas import (
     ATTRIBUTES,
     DATABASE_TABLES,
@@ -19,6 +20,7 @@ from hfc_analytics.schemas import (
 )
 from hfc_analytics.session import output_folder
 from hfc_analytics.sinks.csv_files import write_csv
+from hfc_analytics.sinks.parquet_tables import write_parquet
 from hfc_analytics.sources.tables import Source, read_table, read_tables
 
 
@@ -64,3 +66,21 @@ def shared_plant_segments(spark: SparkSession, source: Source) -> DataFrame:
 def node_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each retired node name through renamings and splits to today's, since stale names reach reports."""
     return topology.trace_lineage(read_table(spark, source, PLANT_MAP))
+
+
+def topology_gap_repair(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Infer the missing service group and fiber node of channels in use, so that the jobs stop dropping their modems.
+
+    ``output/repaired_topology`` gets copies of the configuration and the node map, with the accepted proposals added
+    and marked ``inferred``. Other jobs use them if given that folder as an overlay. Returns every gap's best proposal.
+    """
+    readings, up_channels, node_map = read_tables(spark, source, READINGS, UP_CHANNELS, NODE_MAP)
+    folder = f"{output_folder(spark, output)}/repaired_topology"
+    proposals = topology_gaps.propose_repairs(trusted_readings(readings), up_channels, node_map)
+    proposals = write_parquet(proposals, f"{folder}/proposals")
+    for table, records, gap in (
+        (UP_CHANNELS, up_channels, topology_gaps.SERVICE_GROUP_GAP),
+        (NODE_MAP, node_map, topology_gaps.FIBER_NODE_GAP),
+    ):
+        write_parquet(topology_gaps.with_repairs(records, proposals, gap), f"{folder}/{table.name}.parquet")
+    return proposals

@@ -1,5 +1,6 @@
 """The reports of ``audits`` in DuckDB SQL."""
 
+from hfc_analytics.plans.common_sql import TRUSTED_READINGS
 from hfc_analytics.schemas import DATABASE_TABLES
 
 
@@ -114,3 +115,34 @@ SELECT old_node, b AS current_node, min(hops) AS hops
 FROM retired LEFT JOIN (FROM walks WHERE b NOT IN (FROM retired)) ON a = old_node
 GROUP BY ALL
 """
+
+TOPOLOGY_GAP_REPAIR = f"""
+WITH used AS (
+    SELECT DISTINCT ptime, cm_mac, cmts_id, channel_name
+    FROM ({TRUSTED_READINGS})
+    WHERE cmts_id IS NOT NULL AND channel_name IS NOT NULL
+), listed AS (
+    SELECT *, 'service_group' AS gap FROM up_channel_config WHERE COLUMNS(*) IS NOT NULL
+    UNION ALL BY NAME
+    SELECT *, 'fiber_node' AS gap FROM channel_to_cmts_fiber_node WHERE COLUMNS(*) IS NOT NULL
+), voters AS (
+    FROM (SELECT *, unnest(['service_group', 'fiber_node']) AS gap FROM used)
+    ANTI JOIN listed USING (cmts_id, channel_name, gap)
+), winners AS (
+    SELECT v.cmts_id, v.channel_name, v.gap, cable_mac, sg_id, fiber_node, count(DISTINCT v.cm_mac) AS votes,
+           lead(count(DISTINCT v.cm_mac)) OVER best_first AS rival_votes
+    FROM voters v
+    JOIN used o ON (o.ptime, o.cm_mac, o.cmts_id) = (v.ptime, v.cm_mac, v.cmts_id)
+    JOIN listed l ON (l.cmts_id, l.channel_name, l.gap) = (o.cmts_id, o.channel_name, v.gap)
+    GROUP BY v.cmts_id, v.channel_name, v.gap, cable_mac, sg_id, fiber_node
+    WINDOW best_first AS (
+        PARTITION BY v.cmts_id, v.channel_name, v.gap
+        ORDER BY count(DISTINCT v.cm_mac) DESC, cable_mac, sg_id, fiber_node
+    )
+    QUALIFY row_number() OVER best_first = 1
+)
+SELECT * REPLACE (coalesce(votes, 0) AS votes, coalesce(rival_votes, 0) AS rival_votes),
+       coalesce(votes, 0) > greatest(rival_votes, modems / 2) AS accepted
+FROM (SELECT cmts_id, channel_name, gap, count(DISTINCT cm_mac) AS modems FROM voters GROUP BY ALL)
+LEFT JOIN winners USING (cmts_id, channel_name, gap)
+"""
