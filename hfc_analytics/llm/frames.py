@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hfc_analytics.llm.arrays import offsets_of, opens_run
-from hfc_analytics.operators.joins import prefilter
+from hfc_analytics.llm.bitmaps import HashBitmap
 
 # Ids can be null or repeated, so a row is known by its id together with a hash of its text.
 ROW_KEY = ("doc_id", "text_hash")
@@ -53,14 +53,24 @@ def join_by_row(docs: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return docs.drop(*others).join(keyed, F.struct(*row_key()) == F.col(key), how).drop(key)
 
 
+def may_be_among(rows: DataFrame) -> Column:
+    """A condition that holds for every document whose ``ROW_KEY`` is in ``rows``, and for few others."""
+    return HashBitmap.of(rows, F.xxhash64(*ROW_KEY)).may_hold(F.xxhash64(*row_key()))
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``ROW_KEY`` is not in ``unwanted``. Nearly all of those that stay are never shuffled."""
+    is_suspect = may_be_among(unwanted)
+    return docs.where(~is_suspect).union(join_by_row(docs.where(is_suspect), unwanted.select(*ROW_KEY), "left_anti"))
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``text`` bytes of each row that ``wanted`` names by its ``ROW_KEY``, followed by ``wanted``'s other columns.
 
-    Dropping repeated rows and joining go by the same key, so texts are shuffled once. If the wanted keys are measured
-    to be few, no other text is shuffled at all.
+    Dropping repeated rows and joining go by the same key, so these texts are shuffled once, and hardly any others.
     """
     key = F.struct(*ROW_KEY).alias("row_key")
-    texts = prefilter(docs.select(*row_key(), text_bytes()), wanted.select(*ROW_KEY)).select(key, "text")
+    texts = docs.where(may_be_among(wanted)).select(*row_key(), text_bytes()).select(key, "text")
     requests = wanted.select(key, *wanted.drop(*ROW_KEY).columns)
     return texts.dropDuplicates(["row_key"]).join(requests, "row_key").drop("row_key")
 

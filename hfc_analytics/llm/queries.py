@@ -81,7 +81,7 @@ def cross_entropy_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Tell how much of each document lies in repeated strings of 400 bytes, with a digest of what remains."""
+    """Tell how much of each document lies in repeated strings of 400 bytes, where, and what remains."""
     size = F.length(text_bytes()).cast("long")
     return remove_repeated_spans(_texts(spark, source)).select(
         "doc_id",
@@ -89,6 +89,9 @@ def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.array_size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.array_size("removed_spans") > 0).alias("has_repeats"),
+        "removed_spans",
+        "kept_text",
     )
 
 

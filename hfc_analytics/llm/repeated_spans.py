@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import GOLDEN_GAMMA, eight_bytes, offsets_of, opens_run, ranges, rows_of
+from hfc_analytics.llm.bitmaps import HashBitmap
 from hfc_analytics.llm.frames import (
     ROW_KEY,
     Columns,
@@ -23,18 +24,21 @@ from hfc_analytics.llm.frames import (
     join_by_row,
     map_chunks,
     map_partitions,
+    may_be_among,
     row_key,
     spare_name,
     text_bytes,
+    texts_of,
 )
 from hfc_analytics.llm.suffix_buckets import sort_suffixes
-from hfc_analytics.operators.joins import look_up, prefilter
-from hfc_analytics.session import materialize
+from hfc_analytics.operators.joins import look_up
+from hfc_analytics.session import materialize, materialize_result
 
 # How many windows stay together each time that a crowded bucket is split. Single windows leave no bucket crowded.
 _STRIDES = (64, 8, 1)
 _SCAN_WINDOWS = 2**15
 _SEGMENT = ["bucket", "segment", "anchor", "content"]
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_bucket_segments: int = 1000) -> DataFrame:
@@ -48,21 +52,32 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_bucket_s
     ``kept_text``, in which a character that a cut broke is U+FFFD. A bucket with more than ``max_bucket_segments``
     different segments is split before it is sorted; that bounds a task's memory and doesn't change the result.
     """
-    schema = "doc_id long, text_hash long, bucket long, segment binary, anchor int, size int, starts array<int>"
-    found = materialize(map_chunks(docs.select(text_bytes(), *row_key()), partial(_segments, min_bytes), schema))
-    # An anchor that occurs once leaves nothing to refine, so most of the text is never sent anywhere.
-    anchors = found.groupBy("bucket").agg(F.sum(F.array_size("starts")).alias("copies"))
-    shared = materialize(look_up(found, anchors.where(F.col("copies") > 1).select("bucket"), ["bucket"], "left_semi"))
-
-    strides = [stride for stride in _STRIDES if stride <= min_bytes]
-    runs = _repeated_runs(_distinct_segments(docs, shared), min_bytes, max_bucket_segments, strides)
-    hit = F.struct("starts", "first", (F.col("windows") + min_bytes - 1).alias("size"))
     name = spare_name(docs, "hits")
-    hits = look_up(shared, runs, ["segment"]).groupBy(*ROW_KEY).agg(F.collect_set(hit).alias(name))
+    hits = materialize_result(docs.sparkSession, partial(_find_hits, docs, min_bytes, max_bucket_segments))
+    is_hit = may_be_among(hits)
+    joined = join_by_row(docs.where(is_hit), hits.withColumnRenamed("hits", name))
+    cut = add_text_columns(joined, _cut_out, f"removed_spans {_SPANS}, kept_bytes binary", F.col(name)).drop(name)
+    whole = docs.where(~is_hit).withColumns({"removed_spans": F.array().cast(_SPANS), "kept_bytes": text_bytes()})
+    return cut.union(whole).withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
-    schema = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
-    cut = add_text_columns(join_by_row(docs, hits), _cut_out, schema, F.col(name)).drop(name)
-    return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+
+def _find_hits(docs: DataFrame, window: int, max_bucket_segments: int) -> DataFrame:
+    """The ``ROW_KEY`` of each text that has repeated windows, with their runs as ``hits``."""
+    shared = materialize_result(docs.sparkSession, partial(_shared_segments, docs, window))
+    strides = [stride for stride in _STRIDES if stride <= window]
+    runs = _repeated_runs(_distinct_segments(docs, shared), window, max_bucket_segments, strides)
+    hit = F.struct("starts", "first", (F.col("windows") + window - 1).alias("size"))
+    return look_up(shared, runs, ["segment"]).groupBy(*ROW_KEY).agg(F.collect_set(hit).alias("hits"))
+
+
+def _shared_segments(docs: DataFrame, window: int) -> DataFrame:
+    """The segments whose anchor occurs again. The others leave nothing to refine, and are never sent anywhere."""
+    schema = "doc_id long, text_hash long, bucket long, segment binary, anchor int, size int, starts array<int>"
+    found = materialize(map_chunks(docs.select(text_bytes(), *row_key()), partial(_segments, window), schema))
+    anchors = found.groupBy("bucket").agg(F.sum(F.array_size("starts")).alias("copies"))
+    repeated, scrambled = materialize(anchors.where(F.col("copies") > 1).select("bucket")), F.xxhash64("bucket")
+    likely = found.where(HashBitmap.of(repeated, scrambled).may_hold(scrambled))
+    return look_up(likely, repeated, ["bucket"], "left_semi")
 
 
 def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -73,10 +88,7 @@ def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
     request = F.struct("bucket", "segment", "anchor", "size", "copies", "source.start")
     wanted = distinct.groupBy("source.doc_id", "source.text_hash").agg(F.collect_list(request).alias("requests"))
-    wanted = materialize(wanted)
-
-    texts = prefilter(docs.select(*row_key(), "text"), wanted.select(*ROW_KEY)).dropDuplicates(list(ROW_KEY))
-    requests = join_by_row(texts, wanted, "inner").select(text_bytes(), "requests")
+    requests = texts_of(docs, materialize(wanted))
     schema = "bucket long, segment binary, anchor int, copies long, content binary"
     return materialize(map_chunks(requests, _copy_out, schema))
 

@@ -89,4 +89,6 @@ def test_the_digests_of_the_sample_corpus(spark):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(documents, brute_force(documents, 400), strict=True)
     ]
-    assert unordered(queries.repeated_span_removal(spark, sample_corpus()).collect()) == unordered(expected)
+    rows = queries.repeated_span_removal(spark, sample_corpus()).collect()
+    assert unordered(row[:5] for row in rows) == unordered(expected)
+    assert all(sum(end - start for start, end in row.removed_spans) == row.n_removed for row in rows)
