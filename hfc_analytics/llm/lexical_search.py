@@ -42,7 +42,7 @@ class LexicalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, *, segment_terms: int = 2**22) -> "LexicalIndex":
-        """Index every term of every text, into ``path`` in place of an earlier index, or else into a scratch folder.
+        """Index every term of every text, into the new folder ``path`` or else into a scratch folder.
 
         Each row is a document, so repeated rows count and are found repeatedly. A null or empty text has no term and
         doesn't count, and neither does a row without an id, which no result could name. ``segment_terms`` bounds a
@@ -51,7 +51,7 @@ class LexicalIndex:
         path = path or f"{scratch_folder(docs.sparkSession)}/segments"
         named = docs.select(text_bytes(), F.col("doc_id").cast("long")).where(F.col("doc_id").isNotNull())
         segments = map_partitions(named, partial(build_segments, segment_terms), SEGMENT_SCHEMA)
-        segments.write.options(**_ROW_GROUP_OPTIONS).parquet(path, mode="overwrite", compression="zstd")
+        segments.write.options(**_ROW_GROUP_OPTIONS).parquet(path, compression="zstd")
         return cls.read(docs.sparkSession, path)
 
     @classmethod

@@ -105,7 +105,7 @@ def test_a_term_that_every_one_of_many_documents_holds_finds_nothing(spark):
 
 def test_a_stored_index_serves_later_searches_and_empty_tables_find_nothing(spark, tmp_path):
     items = spark.createDataFrame([(1, "b")], ITEMS)
-    assert LexicalIndex.build(frame(spark, []), str(tmp_path / "index")).search(items, 3).collect() == []
+    assert LexicalIndex.build(frame(spark, [])).search(items, 3).collect() == []
     LexicalIndex.build(frame(spark, [(1, "a"), (2, "b")]), str(tmp_path / "index"))
     index = LexicalIndex.read(spark, str(tmp_path / "index"))
     assert unordered(index.search(items, 3).collect()) == [(1, 1, 2, 693 * 333_333)]
