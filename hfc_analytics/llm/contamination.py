@@ -20,7 +20,7 @@ from hfc_analytics.llm.frames import (
     share_packed,
     spare_name,
 )
-from hfc_analytics.llm.gram_filter import Matching, PassageIndex
+from hfc_analytics.llm.gram_filter import SECTION, Matching, PassageIndex
 from hfc_analytics.operators.ranking import number_rows
 from hfc_analytics.session import materialize, scratch_folder
 
@@ -28,7 +28,7 @@ _MATCHES = "benchmark_matches"
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), *, block_passages: int = 30_000
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), *, block_sections: int = 8192
 ) -> DataFrame:
     """Add ``contaminated``: whether the text holds a passage of some ``benchmark`` item within the edit budget.
 
@@ -37,19 +37,19 @@ def flag_contamination(
     ``edits``, and the ``start`` and ``end`` in characters of the text. Among equally good places the first is given.
 
     Null and empty texts match nothing, and neither do such items. Repeated items count once, and one without an id is
-    searched like any other. The benchmark is indexed by tasks and broadcast in blocks of ``block_passages``, about
-    60 MB at the default, and the corpus is read once for each. With a single block no document is shuffled.
+    searched like any other. The benchmark is indexed by tasks and broadcast in blocks of ``block_sections``. At the
+    default that is 2 MB of items in an index of 80 MB. The corpus is read once for each block, and with a single one
+    no document is shuffled.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    cut = add_text_columns(items, lambda texts: [list(map(matching.passages, texts))], "passages array<string>")
-    passages = materialize(cut.select("item_id", F.posexplode("passages").alias("passage", "content")))
-    blocks = _index_blocks(passages, matching, block_passages)
-
-    flagged = _match(docs, next(blocks))
-    keyed = docs.select(*row_key(), "text")
-    further = [
-        materialize(_match(keyed, block).select(*ROW_KEY, F.explode(_MATCHES).alias("match"))) for block in blocks
-    ]
+    cut = add_text_columns(items, lambda texts: [list(map(matching.sections, texts))], f"sections array<{SECTION}>")
+    sections = materialize(cut.select("item_id", F.explode("sections").alias("section")))
+    blocks = _index_blocks(sections, matching, block_sections)
+
+    flagged, keyed, further = _match(docs, next(blocks)), docs.select(*row_key(), "text"), []
+    for block in blocks:
+        further.append(materialize(_match(keyed, block).select(*ROW_KEY, F.explode(_MATCHES).alias("match"))))
+        block.destroy()
     if further:
         name = spare_name(flagged, "further_matches")
         gathered = reduce(DataFrame.union, further).groupBy(*ROW_KEY).agg(F.collect_set("match").alias(name))
@@ -58,25 +58,24 @@ def flag_contamination(
     return flagged.withColumns({_MATCHES: F.sort_array(_MATCHES), "contaminated": F.array_size(_MATCHES) > 0})
 
 
-def _index_blocks(passages: DataFrame, matching: Matching, block_passages: int) -> Iterator[Broadcast]:
+def _index_blocks(sections: DataFrame, matching: Matching, block_sections: int) -> Iterator[Broadcast]:
     """Build each block's index in a task, and broadcast the finished ones in turn. There is at least one."""
-    spark, count = passages.sparkSession, passages.count()
+    spark, count = sections.sparkSession, sections.count()
     if not count:
         yield share(spark, (matching, PassageIndex([], matching), []))
         return
 
     def build(block: pa.Table) -> pa.Table:
-        index = PassageIndex(block["content"].to_pylist(), matching)
-        names = block.select(["item_id", "passage"]).to_pylist()
-        return pa.table({"block": block["block"][:1], "packed": [pack((matching, index, names))]})
+        index, item_ids = PassageIndex(block["section"].to_pylist(), matching), block["item_id"].to_pylist()
+        return pa.table({"block": block["block"][:1], "packed": [pack((matching, index, item_ids))]})
 
-    numbered = number_rows(passages, [], passages.columns, "number")
-    blocks = numbered.withColumn("block", F.expr(f"(number - 1) div {block_passages}")).groupBy("block")
+    numbered = number_rows(sections, [], ["item_id", "section.content"], "number")
+    blocks = numbered.withColumn("block", F.expr(f"(number - 1) div {block_sections}")).groupBy("block")
     indexes = blocks.applyInArrow(build, "block long, packed binary")
     # With a folder for each block, fetching one reads no other.
     path = f"{scratch_folder(spark)}/indexes"
     indexes.write.partitionBy("block").parquet(path)
-    for block in range((count - 1) // block_passages + 1):
+    for block in range((count - 1) // block_sections + 1):
         yield share_packed(spark, spark.read.schema("packed binary").parquet(f"{path}/block={block}").first().packed)
 
 
@@ -85,15 +84,16 @@ def _match(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return add_text_columns(docs, lambda texts: _best_matches(texts, *shared.value), schema)
 
 
-def _best_matches(texts: list[bytes], matching: Matching, index: PassageIndex, names: Sequence[dict]) -> Columns:
+def _best_matches(texts: list[bytes], matching: Matching, index: PassageIndex, item_ids: Sequence[int]) -> Columns:
     codes, origins, text_starts = matching.normalise(texts, index.reach)
     text_ends = np.append(text_starts[1:], origins[-1] + 1) - index.reach
     best: list[dict[int, dict]] = [{} for _ in texts]
-    for passage, edits, start, end in index.search(codes):
+    for passage, edits, start, end in sorted(index.search(codes)):
         # A match at the edge of a text may spend some of its edits on the gap beside it.
         text = np.searchsorted(text_ends, origins[start], side="right")
-        if passage not in best[text] or edits < best[text][passage]["edits"]:
+        if passage not in best[text]:
             low, high = text_starts[text], text_ends[text]
-            span = np.clip([origins[start], origins[end - 1] + 1], low, high) - low
-            best[text][passage] = {**names[passage], "edits": edits, "start": span[0], "end": span[1]}
+            span = [min(max(edge, low), high) - low for edge in (origins[start], origins[end - 1] + 1)]
+            name = {"item_id": item_ids[index.sections[passage]], "passage": index.numbers[passage]}
+            best[text][passage] = {**name, "edits": edits, "start": span[0], "end": span[1]}
     return [[list(matches.values()) for matches in best]]

@@ -2,12 +2,16 @@
 
 By the q-gram lemma, a passage of m characters and a match with k edits share at least m + 1 - (k + 1) q grams, and
 these lie on k + 1 neighbouring diagonals. Bands that overlap by k diagonals therefore miss no match.
+
+An item's passages overlap many times over. So its grams are indexed once, hits are counted in bands of the item's own
+diagonals, and only the few bands that have enough of them are looked at passage by passage.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 
@@ -17,6 +21,10 @@ _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 2**20
 _REGIONS_AT_ONCE = 2**12
 _FILLER = 0
+# The passages of one section of an item start within this many characters.
+_SECTION_STARTS = 256
+
+SECTION = "struct<content: string, passages: array<struct<number: int, start: int, length: int>>>"
 
 
 @dataclass(frozen=True)
@@ -45,16 +53,18 @@ class Matching:
         """The edits allowed for passages of these lengths."""
         return np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.gram - 1)
 
-    def passages(self, item: bytes) -> list[str]:
-        """The normalised passages of a benchmark item."""
+    def sections(self, item: bytes) -> list[dict]:
+        """A normalised item in parts of bounded length, each a ``SECTION`` with the passages that start in it."""
         text = self.normalise([item], 1)[0].tobytes().decode("utf-32-le").strip("\0 ")
-        cuts = [(self.passage_chars, self.stride)] if len(text) >= self.gram else []
+        cuts = [(min(self.passage_chars, len(text)), self.stride)] if len(text) >= self.gram else []
         cuts += [(length, stride) for length, stride in self.excerpts if length < len(text)]
-        return [
-            text[start : start + length]
-            for length, stride in cuts
-            for start in [*range(0, len(text) - length, stride), max(len(text) - length, 0)]
-        ]
+        spans = [(at, size) for size, stride in cuts for at in [*range(0, len(text) - size, stride), len(text) - size]]
+        in_order, sections = sorted((at, size, number) for number, (at, size) in enumerate(spans)), []
+        for base, members in groupby(in_order, lambda span: span[0] - span[0] % _SECTION_STARTS):
+            passages = [{"number": number, "start": at - base, "length": size} for at, size, number in members]
+            end = base + max(passage["start"] + passage["length"] for passage in passages)
+            sections.append({"content": text[base:end], "passages": passages})
+        return sections
 
     def normalise(self, texts: Sequence[bytes], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts in lower case with one space for each run of other things than letters and digits.
@@ -80,12 +90,19 @@ class Matching:
 
 
 class PassageIndex:
-    """The grams of some passages, listed by hash. A collision only adds a hit, which cannot hide a match."""
+    """The grams of some sections, listed by hash. A collision only adds a hit, which cannot hide a match.
+
+    Passages are counted through all sections. ``sections`` and ``numbers`` give each one's section and own number.
+    """
 
-    def __init__(self, passages: Sequence[str], matching: Matching) -> None:
-        self._gram = matching.gram
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._codes = np.array(passages, f"<U{matching.passage_chars}").view("<u4").reshape(-1, matching.passage_chars)
+    def __init__(self, sections: Sequence[dict], matching: Matching) -> None:
+        passages = [passage for section in sections for passage in section["passages"]]
+        self.numbers, self._starts, self._lengths = (
+            np.array([passage[field] for passage in passages], np.int64) for field in ("number", "start", "length")
+        )
+        self._passage_offsets = offsets_of([len(section["passages"]) for section in sections])
+        self.sections = rows_of(np.diff(self._passage_offsets))
+        self._gram, self._passage_chars = matching.gram, matching.passage_chars
         self._budgets = matching.budgets(self._lengths)
         self._needed = self._lengths + 1 - (self._budgets + 1) * self._gram
         self._overlap = int(self._budgets.max(initial=0))
@@ -94,12 +111,16 @@ class PassageIndex:
         # No region is longer than this, so it is the gap that keeps texts apart.
         self.reach = matching.passage_chars + self._band_width
 
-        counts = self._lengths - self._gram + 1
-        owners, places = rows_of(counts), ranges(0, counts)
-        self._slot_bits = min(len(owners).bit_length() + 3, 23)
-        slots = self._slots(self._codes.ravel())[owners * matching.passage_chars + places]
-        order = np.argsort(slots)
-        self._owners, self._places = owners[order].astype(np.int32), places[order].astype(np.int32)
+        self._least_needed = np.minimum.reduceat(self._needed, self._passage_offsets[:-1])
+
+        # A place is ``section << offset_bits | offset``, and also where that character stands in ``_codes``.
+        self._offset_bits = (_SECTION_STARTS + 2 * matching.passage_chars).bit_length()
+        contents = np.array([section["content"] for section in sections], f"<U{1 << self._offset_bits}")
+        self._codes = contents.view("<u4")
+        places = ranges(np.arange(len(sections)) << self._offset_bits, np.strings.str_len(contents) - self._gram + 1)
+        self._slot_bits = min(len(places).bit_length() + 4, 23)
+        slots = self._slots(self._codes)[places]
+        self._places = places[np.argsort(slots)].astype(np.int32)
         self._slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._is_used = np.diff(self._slot_offsets) > 0
 
@@ -117,7 +138,7 @@ class PassageIndex:
             stretch = slice(start, np.searchsorted(positions, positions[following - 1] + self.reach))
             regions = self._dense_regions(positions[stretch], firsts[stretch], counts[stretch])
             for first in range(0, len(regions), _REGIONS_AT_ONCE):
-                yield from self._align(codes, regions[first : first + _REGIONS_AT_ONCE])
+                yield from self._align(codes, *regions[first : first + _REGIONS_AT_ONCE].T)
             start = following
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -129,24 +150,34 @@ class PassageIndex:
         return hashes >> (32 - self._slot_bits)
 
     def _dense_regions(self, positions: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The regions, as ``band << 32 | passage``, that have as many hits as the lemma demands."""
-        entries = ranges(firsts, counts)
-        diagonals = np.repeat(positions, counts) - self._places[entries]
-        regions = diagonals >> self._band_bits << 32 | self._owners[entries]
+        """The passages that have as many hits in a band as the lemma demands, with where that band begins."""
+        places = self._places[ranges(firsts, counts)]
+        diagonals = np.repeat(positions, counts) - (places & ((1 << self._offset_bits) - 1))
+        hits = diagonals >> self._band_bits << 32 | places
         in_band_before = (diagonals & ((1 << self._band_bits) - 1)) < self._overlap
-        regions = np.sort(np.concatenate((regions, regions[in_band_before] - (1 << 32))))
-        last_needed = np.arange(len(regions)) + self._needed[regions.astype(np.uint32)] - 1
-        return np.unique(regions[np.append(regions, -1).take(last_needed, mode="clip") == regions])
+        hits = np.sort(np.concatenate((hits, hits[in_band_before] - (1 << 32))))
+
+        last_needed = np.arange(len(hits)) + self._least_needed.take(hits.astype(np.uint32) >> self._offset_bits) - 1
+        is_dense = (hits.take(last_needed, mode="clip") - hits < self._passage_chars) & (last_needed < len(hits))
+        bands = np.unique(hits[is_dense] >> self._offset_bits) << self._offset_bits
+
+        sections = bands.astype(np.uint32) >> self._offset_bits
+        sizes = self._passage_offsets[sections + 1] - self._passage_offsets[sections]
+        passages = ranges(self._passage_offsets[sections], sizes)
+        lows = np.repeat(bands, sizes) + self._starts[passages]
+        shared = hits.searchsorted(lows + self._lengths[passages] - self._gram, "right") - hits.searchsorted(lows)
+        regions = np.column_stack((passages, (lows >> 32 << self._band_bits) + self._starts[passages]))
+        return regions[shared >= self._needed[passages]]
 
-    def _align(self, codes: np.ndarray, regions: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _align(self, codes: np.ndarray, passages: np.ndarray, bases: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Align each region's whole passage with any stretch of text inside its band, all regions side by side."""
-        passages, bases, width = regions.astype(np.uint32), regions >> 32 << self._band_bits, self._band_width
-        patterns, lengths = self._codes[passages].T, self._lengths[passages]
+        places, width = (self.sections[passages] << self._offset_bits) + self._starts[passages], self._band_width
+        patterns, lengths = self._codes[places + np.arange(self._passage_chars)[:, None]], self._lengths[passages]
         stretches = codes.take(bases + np.arange(self.reach)[:, None], mode="clip")
 
         # A cell holds edits * width plus the diagonal on which its path began, so a minimum carries the start along.
         diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells, insertions = np.repeat(diagonals, len(regions), axis=1), diagonals * width
+        cells, insertions = np.repeat(diagonals, len(passages), axis=1), diagonals * width
         for row, characters in enumerate(patterns):
             reached = cells + np.int32(width) * (stretches[row : row + width] != characters)
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])

@@ -17,6 +17,13 @@ def normalised(text):
     return re.sub(r"[\W_]+", " ", text.lower())
 
 
+def passages_of(item, excerpts):
+    text = normalised(item).strip()
+    for length, stride in [(80, 20), *(cut for cut in excerpts if cut[0] < len(text))]:
+        yield from (text[start : start + length] for start in range(0, len(text) - length, stride))
+        yield text[-length:]
+
+
 def fewest_edits(passage, text):
     codes, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)
@@ -39,20 +46,21 @@ def benchmark_frame(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("block_passages", [1000, 7])
-def test_the_filter_loses_no_match_within_the_budget(spark, block_passages):
-    draw, matching = random.Random(0), Matching()
-    items = [(number, prose(number, words)) for number, words in enumerate([3, 6, 12, 20, 30])]
+@pytest.mark.parametrize(("matching", "block_sections"), [(Matching(), 2), (queries.BENCHMARK_MATCHING, 1000)])
+def test_the_filter_loses_no_match_within_the_budget(spark, matching, block_sections):
+    draw = random.Random(0)
+    items = [(number, prose(number, words)) for number, words in enumerate([3, 6, 12, 20, 30, 55])]
     quotes = {number: damaged(draw.choice(items)[1], number % 16, draw) for number in range(100, 260)}
     documents = [(seed, prose(seed, seed % 3) + quote + prose(-seed, seed % 2)) for seed, quote in quotes.items()]
     expected = {
         (doc_id, item_id, number, edits)
         for item_id, item in items
-        for number, passage in enumerate(matching.passages(item.encode()))
+        for number, passage in enumerate(passages_of(item, matching.excerpts))
         for doc_id, text in documents
         if (edits := fewest_edits(passage, normalised(text))) <= min(len(passage) // 10, len(passage) // 8 - 1)
     }
-    rows = flag_contamination(frame(spark, documents), benchmark_frame(spark, items), block_passages=block_passages)
+    benchmark = benchmark_frame(spark, items)
+    rows = flag_contamination(frame(spark, documents), benchmark, matching, block_sections=block_sections)
     assert {(row.doc_id, *match[:3]) for row in rows.collect() for match in row.benchmark_matches} == expected
     assert {edits for *_, edits in expected} == set(range(9))
 
@@ -84,25 +92,32 @@ def test_short_excerpts_are_found_beside_long_ones_with_crowded_edits(spark, tmp
 
 
 def test_indexes_are_built_in_tasks_from_bounded_blocks(spark, monkeypatch):
-    def build_in_task(passages, matching):
-        if TaskContext.get() is None or len(passages) > 4:
-            raise RuntimeError("An index was built outside a task or from too many passages")
-        return PassageIndex(passages, matching)
+    def build_in_task(sections, matching):
+        if TaskContext.get() is None or len(sections) > 4:
+            raise RuntimeError("An index was built outside a task or from too many sections")
+        return PassageIndex(sections, matching)
 
     monkeypatch.setattr(contamination, "PassageIndex", build_in_task)
     items = [(number, prose(number, 5)) for number in range(8)]
-    rows = flag_contamination(frame(spark, items), benchmark_frame(spark, items), block_passages=4).collect()
+    rows = flag_contamination(frame(spark, items), benchmark_frame(spark, items), block_sections=4).collect()
     found = sorted((row.doc_id, match.item_id) for row in rows for match in row.benchmark_matches)
     assert found == [(number, number) for number in range(8)]
 
 
+def test_the_first_of_the_best_places_is_given(spark):
+    item = normalised(prose(1, 6))
+    text = f"{item[:9]}q{item[10:]} zz {item} zz {item}"
+    [row] = flag_contamination(frame(spark, [(1, text)]), benchmark_frame(spark, [(7, item)])).collect()
+    assert list(map(tuple, row.benchmark_matches)) == [(7, 0, 0, len(item) + 4, 2 * len(item) + 4)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert flag_contamination(frame(spark, ODD_DOCUMENTS), benchmark_frame(spark, [])).where("contaminated").isEmpty()
 
 
 def test_counting_hits_in_stretches_changes_nothing(monkeypatch):
     matching, item = Matching(), prose(1, 40)
-    index = PassageIndex(matching.passages(item.encode()), matching)
+    index = PassageIndex(matching.sections(item.encode()), matching)
     codes, *_ = matching.normalise([damaged(item * 5, 100, random.Random(0)).encode()], index.reach)
     whole = set(index.search(codes))
     monkeypatch.setattr(gram_filter, "_HITS_AT_ONCE", 50)

@@ -82,11 +82,11 @@ def test_stages_take_odd_rows_and_hand_on_clashing_columns(spark, crowded, tmp_p
 
 
 def test_operators_replace_only_the_columns_that_they_add(spark, crowded, tmp_path):
-    source = write_corpus(tmp_path, [], [(903, 1)], [(0, ITEM)])
+    source = write_corpus(tmp_path, [], [(903, 1)], [(0, ITEM), (1, ITEM)])
     labels, benchmark = (read_corpus_table(spark, source, name) for name in ("labels", "benchmark"))
     replaced = {
-        partial(classify_quality, labels=labels): ["Score"],
-        partial(flag_contamination, benchmark=benchmark, block_passages=6): ["contaminated"],
+        lambda docs: QualityClassifier.fit(docs, labels).score(docs): ["Score"],
+        partial(flag_contamination, benchmark=benchmark, block_sections=1): ["contaminated"],
         lambda docs: pack_pieces(docs.withColumn("length", F.lit(3)), 10): ["offset", "sequence_id"],
         remove_repeated_lines: ["n_lines", "n_removed_lines"],
         remove_repeated_spans: [],
