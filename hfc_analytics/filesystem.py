@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(self.each_name()) if self.exists() else []
+
+    def each_name(self) -> Iterator[str]:
+        """The names in this folder in any order, fetched from the JVM only as they are needed."""
+        return (entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

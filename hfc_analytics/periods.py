@@ -65,6 +65,10 @@ class DayRange:
         """The range between two optional run parameters."""
         return cls(*(None if end is None else as_date(end) for end in (first, last)))
 
+    def as_period(self) -> Period:
+        """From the first moment of the first day to the last moment of the last."""
+        return Period(as_datetime(self.first or date.min), datetime.combine(self.last or date.max, time.max))
+
     def __contains__(self, day: date) -> bool:
         return (self.first or date.min) <= day <= (self.last or date.max)
 

@@ -1,6 +1,7 @@
 """The results of the ``ingest`` jobs in DuckDB SQL."""
 
 from hfc_analytics.plans.common_sql import DISTINCT_READINGS
+from hfc_analytics.schemas import DATABASE_TABLES
 
 CLEAN_READINGS_LOAD = f"""
 SELECT * FROM ({DISTINCT_READINGS}) QUALIFY cm_mac IS NULL OR count(*) OVER (PARTITION BY ptime, cm_mac) <= 8
@@ -49,3 +50,10 @@ SELECT cmts_id, CAST(start_time AS DATE) AS sample_date, count(*) AS line_count,
 FROM lines
 GROUP BY ALL
 """
+
+SPLIT_BY_DAY = " UNION ALL ".join(
+    f"SELECT '{table.name}' AS table_name, day, count(*) AS row_count "
+    f"FROM (SELECT CAST({table.time_column if table.is_dated else 'NULL'} AS DATE) AS day FROM {table.name}) "
+    f"WHERE day IS NOT NULL OR NOT {table.is_dated} GROUP BY day"
+    for table in DATABASE_TABLES
+)

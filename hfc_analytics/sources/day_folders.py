@@ -31,14 +31,17 @@ class DayFolders:
 
     @classmethod
     def find(cls, spark: SparkSession, path: str, table: SourceTable) -> Self | None:
-        """The table's day folders, or None unless it consists of them alone."""
-        if not table.is_dated:
+        """The table's day folders, or None unless it consists of them alone. A folder without any has no rows yet."""
+        if not (table.is_dated and Location(spark, path).exists()):
             return None
         pattern = re.compile(rf"{table.day_column}=(?:(\d{{4}}-\d\d-\d\d)|{_UNDATED})", re.IGNORECASE)
-        found = [pattern.fullmatch(name) for name in Location(spark, path).names() if not name.startswith(("_", "."))]
-        if not found or not all(found):
-            return None
-        return cls(spark, table, path, {match[0]: date.fromisoformat(match[1]) for match in found if match[1]})
+        days = {}
+        for name in Location(spark, path).each_name():
+            if (match := pattern.fullmatch(name)) and match[1]:
+                days[name] = date.fromisoformat(match[1])
+            elif not match and not name.startswith(("_", ".")):
+                return None
+        return cls(spark, table, path, days)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The rows of the days that ``period`` touches, or else all rows."""
