@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_ids: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``label`` of the documents of at most ``max_ids`` ids, drawn by a hash of the id.
+    """The rows of at most ``max_ids`` labelled ids, drawn by a hash of the id, each with its ``label``.
 
     Only the drawn ids are broadcast. Values of ``column`` other than 0 and 1, and ids that have both, are ignored.
     """
@@ -15,4 +15,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_ids: in
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.select("doc_id").distinct().count(), 1)))
     agreed = F.when(F.min(label) == F.max(label), F.min(label))
     drawn = usable.where(draw < max_ids).groupBy("doc_id").agg(agreed.alias("label")).dropna()
-    return docs.select("doc_id", "text").join(F.broadcast(drawn.orderBy(draw, "doc_id").limit(max_ids)), "doc_id")
+    return docs.join(F.broadcast(drawn.orderBy(draw, "doc_id").limit(max_ids)), "doc_id")

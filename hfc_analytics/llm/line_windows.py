@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.frames import ROW_KEY, join_by_row, row_key, spare_name
+from hfc_analytics.llm.frames import ROW_KEY, join_by_row, may_be_among, row_key, spare_name
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.session import materialize
 
@@ -40,6 +40,24 @@ def remove_repeated_lines(docs: DataFrame, *, window_lines: int = 3) -> DataFram
     return masked.withColumns(columns).drop(mask)
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``ROW_KEY`` of each document that has lost lines, with the whole ``text`` that its id has in ``originals``.
+
+    An id has none if it is null, if either table has several texts for it, or if the original lacks one of its lines.
+    """
+    tables = [table.select(*row_key(), "text").where(F.col("doc_id").isNotNull()) for table in (docs, originals)]
+    only_hash = F.when(F.min("text_hash") == F.max("text_hash"), F.min("text_hash"))
+    now, before = (table.groupBy("doc_id").agg(only_hash) for table in tables)
+    changed = now.toDF("doc_id", "now").join(before.toDF("doc_id", "before"), "doc_id").where("now != before")
+    is_wanted = may_be_among(changed.select("doc_id", F.explode(F.array("now", "before")).alias("text_hash")))
+
+    only_text = F.when(F.min("text_hash") == F.max("text_hash"), F.min("text"))
+    cut, whole = (table.where(is_wanted).groupBy("doc_id").agg(only_text.alias("text")) for table in tables)
+    pairs = cut.join(whole.withColumnRenamed("text", "whole"), "doc_id").where(F.col("text") != F.col("whole"))
+    lacks_none = F.array_size(F.array_except(_lines(), F.split("whole", "\n"))) == 0
+    return pairs.where(lacks_none).select(*row_key(), F.col("whole").alias("text"))
+
+
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """A row for each window, with its hashes and the numbers of its ``lines``."""
     numbered = F.transform(_lines(), lambda line, at: F.struct(at.alias("number"), _trimmed(line).alias("content")))

@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm.frames import Columns, add_text_columns, share
+from hfc_analytics.llm.frames import ROW_KEY, Columns, add_text_columns, join_by_row
+from hfc_analytics.llm.labels import labelled_sample
 from hfc_analytics.llm.network import Network, Training
-from hfc_analytics.llm.random_indexing import WordVectors
-from hfc_analytics.session import materialize
+from hfc_analytics.llm.random_indexing import POOLED_SIZE, WordVectors
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,8 @@ class QualityClassifier:
 
     vectors: WordVectors
     network: Network
+    corpus: DataFrame
+    pooled_corpus: DataFrame
 
     @classmethod
     def fit(
@@ -30,42 +32,29 @@ class QualityClassifier:
         ids with both labels are ignored. Repeated labels and repeated documents count once.
         """
         vectors = WordVectors.fit(docs)
-        shared = share(docs.sparkSession, vectors)
+        pooled = vectors.pool(docs)
+        examples = labelled_sample(pooled, labels, "quality", max_training_rows).distinct()
+        sample = examples.orderBy(F.xxhash64(*ROW_KEY)).limit(max_training_rows).toArrow()
+        features = [_as_matrix(chunk.to_pylist()) for chunk in sample["features"].chunks]
+        network = Network.fit(np.concatenate([_as_matrix([]), *features]), sample["label"].to_numpy(), training)
+        return cls(vectors, network, docs, pooled)
 
-        def pool(texts: list[bytes]) -> Columns:
-            return [[features.tobytes() for features in shared.value.pool(texts)]]
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """For each row its ``doc_id``, ``text_hash`` and ``score``, the probability of label 1 from the text alone.
 
-        chosen = F.broadcast(_draw_labels(labels, max_training_rows))
-        examples = docs.select("doc_id", "text").join(chosen, "doc_id").distinct()
-        examples = examples.select(F.xxhash64("doc_id", "text").alias("order"), "quality", "text")
-        sample = add_text_columns(examples, pool, "features binary").drop("text").orderBy("order")
-        sample = materialize(sample.limit(max_training_rows))
-
-        # The rows go straight into arrays and are sorted there, since sorted partitions would each take a job.
-        features = np.empty((sample.count(), vectors.pool([b""]).shape[1]), np.float32)
-        orders, qualities = np.empty((2, len(features)), np.int64)
-        for number, row in enumerate(sample.toLocalIterator()):
-            features[number] = np.frombuffer(row.features, np.float32)
-            orders[number], qualities[number] = row.order, row.quality
-        in_order = np.argsort(orders)
-        features, qualities = features[in_order], qualities[in_order]
-        return cls(vectors, Network.fit(features, qualities, training))
+        All texts without words share one score. No text is shuffled.
+        """
+        network, pooled = self.network, self.pooled_corpus if docs is self.corpus else self.vectors.pool(docs)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1, from the text alone. All texts without words share one score."""
-        shared = share(docs.sparkSession, self)
+        def probabilities(features: list[bytes]) -> Columns:
+            return [network.probabilities(_as_matrix(features))]
 
-        def probabilities(texts: list[bytes]) -> Columns:
-            return [shared.value.network.probabilities(shared.value.vectors.pool(texts))]
+        return add_text_columns(pooled.toDF(*ROW_KEY, "text"), probabilities, "score double").drop("text")
 
-        return add_text_columns(docs, probabilities, "score double")
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add that ``score`` to the documents themselves, which takes a join."""
+        return join_by_row(docs, self.scores(docs).groupBy(*ROW_KEY).agg(F.max("score").alias("score")))
 
 
-def _draw_labels(labels: DataFrame, max_rows: int) -> DataFrame:
-    quality = F.col("quality").cast("int")
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    # Thinning first spares the sort all but about as many rows as are wanted.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.select("doc_id").distinct().count(), 1)))
-    agreed = F.when(F.min(quality) == F.max(quality), F.min(quality))
-    drawn = usable.where(draw < max_rows).groupBy("doc_id").agg(agreed.alias("quality")).dropna()
-    return drawn.orderBy(draw, "doc_id").limit(max_rows)
+def _as_matrix(features: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(features), np.float32).reshape(-1, POOLED_SIZE)

@@ -51,8 +51,8 @@ def is_held_out() -> Column:
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` to the documents, from a classifier that learns from them and the labels that aren't held out."""
-    return QualityClassifier.fit(docs, labels.where(~is_held_out())).score(docs)
+    """Each row's key and ``score``, from a classifier that learns from them and the labels that aren't held out."""
+    return QualityClassifier.fit(docs, labels.where(~is_held_out())).scores(docs)
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

@@ -3,20 +3,33 @@
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hfc_analytics.llm.arrays import GOLDEN_GAMMA, mix, row_sums, rows_of
-from hfc_analytics.llm.frames import Columns, map_partitions, text_bytes
-from hfc_analytics.llm.words import KEEP_CASE, Words
+from hfc_analytics.llm.arrays import GOLDEN_GAMMA, list_column, mix, offsets_of, opens_run, row_sums, rows_of
+from hfc_analytics.llm.frames import ROW_KEY, Columns, add_text_columns, map_partitions, row_key, share, text_bytes
+from hfc_analytics.llm.vocabulary import is_among_largest
+from hfc_analytics.llm.words import KEEP_CASE, LETTERS_AND_DIGITS, Words
+from hfc_analytics.session import materialize, materialize_result
 
-# Words are hashed to the rows of a table of fixed size, which is what makes it safe to broadcast.
-TABLE_ROWS = 2**15
 CONTEXT_SIZE = 32
 INDEX_SIZE = 128
+# A context vector is stored as whole numbers, scaled to this length.
+CONTEXT_LENGTH = 127
+POOLED_SIZE = INDEX_SIZE + 5 + CONTEXT_SIZE + 1
+
 _NON_ZEROS = 4
 _WORDS_AT_ONCE = 2**13
+_CHUNKS_PER_TALLY, _MAX_TALLIED_WORDS = 8, 400_000
+_TEXT_BYTES_PER_BUCKET = 2**23
 
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
 
@@ -28,50 +41,47 @@ class WordVectors:
     Its index vector is sparse, ternary and drawn from the word's hash, so different words are nearly orthogonal. Its
     form vector is the index vector of its outline: the kinds of its first two and last two bytes. That lets words which
     no labelled text had resemble those which look like them. Its context vector is the sum of the index vectors of all
-    its neighbours in the corpus, so words that are used alike get similar ones.
+    its neighbours in the corpus, whatever their case and punctuation, so words that are used alike get similar ones.
+
+    Every word of the corpus has a context vector of its own. Those of the most ``frequent`` are broadcast. All others
+    stay in the table ``rare`` and are joined, so no frequent word becomes a hot key.
     """
 
-    contexts: np.ndarray
+    frequent: Broadcast
+    rare: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "WordVectors":
-        """Sum context vectors over every word of every text. A task sends one table, however skewed its words."""
-        schema = ", ".join(["row int", *(f"dimension_{number} long" for number in range(CONTEXT_SIZE))])
-        in_tasks = map_partitions(docs.select(text_bytes()), _sum_contexts, schema)
-        contexts = np.zeros((TABLE_ROWS, CONTEXT_SIZE), np.float32)
-        for batch in in_tasks.groupBy("row").sum(*in_tasks.columns[1:]).toArrow().to_batches():
-            rows, *sums = (column.to_numpy() for column in batch.columns)
-            contexts[rows] = np.column_stack(sums)
-        contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
-        return cls(contexts)
-
-    def pool(self, texts: list[bytes]) -> np.ndarray:
-        """One row for each text: the mean of its form and context vectors, and the cohesion of all three parts.
-
-        Cohesion is the mean dot product of the vectors of two words of the text. It is high where a text keeps
-        repeating itself and, unlike the length of the mean, not merely because the text is short. For the sparse parts
-        it is also taken over neighbouring words alone. Last comes the uncertainty of these means. A text without words
-        has zeros but for that.
+    def fit(cls, docs: DataFrame, *, max_broadcast_words: int = 2**18) -> "WordVectors":
+        """Sum context vectors over every word of every text. The bound, 10 MB at the default, changes no result."""
+        texts = docs.select(text_bytes())
+        n_buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
+        in_tasks = map_partitions(texts, partial(_sum_contexts, n_buckets), "bucket long, packed binary")
+        vectors = materialize(in_tasks.groupBy("bucket").applyInArrow(_add_up, "word long, count long, context binary"))
+        is_frequent = is_among_largest(vectors, F.col("count"), max_broadcast_words)
+        words, contexts = vectors.where(is_frequent).drop("count").toArrow().columns
+        frequent = pd.Index(words.to_numpy()), _as_matrix(contexts.combine_chunks())
+        return cls(share(docs.sparkSession, frequent), vectors.where(~is_frequent).drop("count"))
+
+    def pool(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``ROW_KEY`` and its text's ``features``, as the bytes of ``POOLED_SIZE`` single floats.
+
+        They are the mean form vector, the cohesion of index and form vectors over all pairs of words and then over
+        neighbours alone, the uncertainty of the means, the mean context vector, and the cohesion of context vectors.
+        Cohesion is the mean dot product of two words' vectors. It is high where a text keeps repeating itself and,
+        unlike the length of the mean, not merely because the text is short. A text without words has zeros but for the
+        uncertainty, and a word that the corpus lacks has a context vector of zeros.
         """
-        words = Words.of(texts, KEEP_CASE)
-        counts, seeds = words.counts[:, None], (words.hashes, _outlines(words))
-        parts = [*(_sum_index_vectors(hashes, words) for hashes in seeds), self._sum(words)]
-        means = [sums / np.maximum(counts, 1) for sums, _ in parts[1:]]
-        products = np.column_stack([np.square(sums).sum(axis=1) - squares for sums, squares in parts])
-        cohesion = np.sqrt(np.maximum(products, 0) / np.maximum(counts * (counts - 1), 1))
-        adjacent = np.column_stack([_sum_neighbour_products(hashes, words) for hashes in seeds]) / (counts + 1)
-        return np.hstack([*means, cohesion, adjacent, 1 / np.sqrt(counts + 1)]).astype(np.float32)
-
-    def _sum(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's sum of context vectors and of their squared lengths."""
-        rows = _table_rows(words)
-        sums, squares = np.zeros((len(words.counts), CONTEXT_SIZE)), np.zeros(len(words.counts))
-        for start in range(0, len(rows), _WORDS_AT_ONCE):
-            vectors = self.contexts.take(rows[start : start + _WORDS_AT_ONCE], axis=0).astype(np.float64)
-            offsets = np.clip(words.offsets - start, 0, len(vectors))
-            sums += row_sums(vectors, offsets)
-            squares += row_sums(np.einsum("ij,ij->i", vectors, vectors), offsets)
-        return sums, squares
+
+        def compute() -> DataFrame:
+            keyed = docs.select(*row_key(), F.monotonically_increasing_id().alias("row"), "text")
+            begin = partial(_pool_frequent, self.frequent)
+            rows = materialize(add_text_columns(keyed, begin, "text binary, pending array<long>"))
+            found = rows.select("row", F.explode("pending").alias("word")).join(self.rare, "word").drop("word")
+            gathered = found.repartition("row").groupBy("row").agg(F.collect_list("context").alias("found"))
+            joined = rows.drop("pending").join(gathered, "row", "left")
+            return add_text_columns(joined, _pool_rare, "features binary", F.col("found")).select(*ROW_KEY, "features")
+
+        return materialize_result(docs.sparkSession, compute)
 
 
 def index_vectors(hashes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,8 +92,102 @@ def index_vectors(hashes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, n
         yield entry * stretch + (draw & stretch - 1), 1 - 2 * (draw >> 7)
 
 
-def _table_rows(words: Words) -> np.ndarray:
-    return (words.hashes >> 32).view(np.int64) & (TABLE_ROWS - 1)
+def _sum_contexts(n_buckets: int, chunks: Iterable[tuple]) -> Iterator[Columns]:
+    """A task's partial sums. It adds up millions of occurrences before it makes any row, however skewed its words."""
+    width = 1 + CONTEXT_SIZE
+    nothing = known, table = np.empty(0, np.uint64), np.empty(0, np.int32)
+    for batch in batched(chunks, _CHUNKS_PER_TALLY):
+        words = Words.of([text for (texts,) in batch for text in texts], LETTERS_AND_DIGITS)
+        numbers, known = pd.factorize(np.concatenate((known, words.hashes)))
+        cells, adjacent = numbers[len(table) // width :] * width, np.diff(rows_of(words.counts)) == 0
+        table = np.pad(table, (0, len(known) * width - len(table)))
+        np.add.at(table, cells, np.int32(1))
+        for places, signs in index_vectors(words.hashes, CONTEXT_SIZE):
+            # The following word's vector is reversed, so that the two sides can be told apart.
+            np.add.at(table, cells[1:] + 1 + places[:-1], (signs[:-1] * adjacent).astype(np.int32))
+            np.add.at(table, cells[:-1] + CONTEXT_SIZE - places[1:], (signs[1:] * adjacent).astype(np.int32))
+        if len(known) >= _MAX_TALLIED_WORDS or table[::width].max(initial=0) >= 2**29:
+            yield from _deal(known, table.reshape(-1, width), n_buckets)
+            known, table = nothing
+    yield from _deal(known, table.reshape(-1, width), n_buckets)
+
+
+def _deal(words: np.ndarray, table: np.ndarray, n_buckets: int) -> Iterator[Columns]:
+    """Words with their counts and sums, packed by bucket. Most sums are tiny, so their bytes go plane by plane."""
+    buckets = (words >> 32).view(np.int64) % n_buckets
+    order = np.argsort(buckets)
+    starts, packed = np.flatnonzero(opens_run(buckets[order])), []
+    for part in np.split(order, starts)[1:]:
+        planes = (table[part] + 128).astype("<i4").view(np.uint8).reshape(-1, 4).T
+        packed.append(zstandard.compress(words[part].tobytes() + planes.tobytes(), 1))
+    yield buckets[order[starts]], packed
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """The finished vectors of one bucket's words."""
+    width, hashes, tables = 1 + CONTEXT_SIZE, [], []
+    for content in map(zstandard.decompress, bucket["packed"].to_pylist()):
+        hashes.append(np.frombuffer(content, np.int64, len(content) // (8 + 4 * width)))
+        planes = np.frombuffer(content, np.uint8, offset=hashes[-1].nbytes).reshape(4, -1)
+        tables.append(np.column_stack(planes).view("<i4").reshape(-1, width) - 128)
+    numbers, words = pd.factorize(np.concatenate(hashes))
+    sums = np.zeros((len(words), width), np.int64)
+    for rows, table in zip(np.split(numbers, np.cumsum(list(map(len, tables)))[:-1]), tables, strict=True):
+        sums[rows] += table
+    lengths = np.maximum(np.linalg.norm(sums[:, 1:], axis=1, keepdims=True), 1)
+    contexts = np.rint(CONTEXT_LENGTH * sums[:, 1:] / lengths).astype(np.int8)
+    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CONTEXT_SIZE), len(words), [None, pa.py_buffer(contexts)])
+    return pa.table({"word": words, "count": sums[:, 0], "context": packed.cast(pa.binary())})
+
+
+def _as_matrix(contexts: pa.Array) -> np.ndarray:
+    packed = contexts.cast(pa.binary(CONTEXT_SIZE))
+    return np.frombuffer(packed.buffers()[1] or b"", np.int8, len(packed) * CONTEXT_SIZE).reshape(-1, CONTEXT_SIZE)
+
+
+def _pool_frequent(frequent: Broadcast, texts: list[bytes]) -> Columns:
+    """Each text's sparse features, its number of words and its frequent words' sums, and its other words."""
+    (known, contexts), words = frequent.value, Words.of(texts, LETTERS_AND_DIGITS)
+    hashes = words.hashes.view(np.int64)
+    rows = known.get_indexer(hashes)
+    sums = _sum_vectors(contexts[rows[rows >= 0]], offsets_of(rows >= 0)[words.offsets])
+    figures = np.column_stack([_pool_sparse(texts).astype(np.float32), words.counts, sums]).astype(np.float64)
+    return [row.tobytes() for row in figures], list_column(hashes[rows < 0], offsets_of(rows < 0)[words.offsets])
+
+
+def _pool_rare(begun: list[bytes], found: pa.ListArray) -> Columns:
+    figures = np.frombuffer(b"".join(begun)).reshape(len(begun), -1)
+    sparse, counts, sums = np.split(figures, [-CONTEXT_SIZE - 2, -CONTEXT_SIZE - 1], axis=1)
+    sums = sums + _sum_vectors(_as_matrix(found.flatten()), offsets_of(found.value_lengths().fill_null(0).to_numpy()))
+    sums, squares = sums[:, :-1] / CONTEXT_LENGTH, sums[:, -1:] / CONTEXT_LENGTH**2
+    features = np.hstack([sparse, sums / np.maximum(counts, 1), _cohesion(sums, squares, counts)])
+    return [[row.tobytes() for row in features.astype(np.float32)]]
+
+
+def _sum_vectors(vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's sum of its context vectors, followed by that of their squared lengths."""
+    sums = np.zeros((len(offsets) - 1, CONTEXT_SIZE + 1), np.int64)
+    for start in range(0, len(vectors), _WORDS_AT_ONCE):
+        part = vectors[start : start + _WORDS_AT_ONCE].astype(np.int32)
+        edges = np.clip(offsets - start, 0, len(part))
+        sums[:, :-1] += row_sums(part, edges)
+        sums[:, -1] += row_sums(np.einsum("ij,ij->i", part, part), edges)
+    return sums
+
+
+def _cohesion(sums: np.ndarray, squares: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    products = np.square(sums).sum(axis=1, keepdims=True) - squares
+    return np.sqrt(np.maximum(products, 0) / np.maximum(counts * (counts - 1), 1))
+
+
+def _pool_sparse(texts: list[bytes]) -> np.ndarray:
+    """The features that come from index and form vectors, which need no table."""
+    words = Words.of(texts, KEEP_CASE)
+    counts, seeds = words.counts[:, None], (words.hashes, _outlines(words))
+    indexes, forms = (_sum_index_vectors(hashes, words) for hashes in seeds)
+    cohesion = (_cohesion(sums, counts, counts) for sums in (indexes, forms))
+    adjacent = np.column_stack([_sum_neighbour_products(hashes, words) for hashes in seeds]) / (counts + 1)
+    return np.hstack([forms / np.maximum(counts, 1), *cohesion, adjacent, 1 / np.sqrt(counts + 1)])
 
 
 def _outlines(words: Words) -> np.ndarray:
@@ -97,11 +201,11 @@ def _outlines(words: Words) -> np.ndarray:
     return mix(outlines * GOLDEN_GAMMA)
 
 
-def _sum_index_vectors(hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's sum of unit index vectors and of their squared lengths."""
+def _sum_index_vectors(hashes: np.ndarray, words: Words) -> np.ndarray:
+    """Each text's sum of unit index vectors."""
     cells, size = rows_of(words.counts) * INDEX_SIZE, len(words.counts) * INDEX_SIZE
     sums = sum(np.bincount(cells + places, signs, size) for places, signs in index_vectors(hashes, INDEX_SIZE))
-    return sums.reshape(-1, INDEX_SIZE) / np.sqrt(_NON_ZEROS), words.counts
+    return sums.reshape(-1, INDEX_SIZE) / np.sqrt(_NON_ZEROS)
 
 
 def _sum_neighbour_products(hashes: np.ndarray, words: Words) -> np.ndarray:
@@ -109,17 +213,3 @@ def _sum_neighbour_products(hashes: np.ndarray, words: Words) -> np.ndarray:
     owners, entries = rows_of(words.counts), index_vectors(hashes, INDEX_SIZE)
     products = sum((places[1:] == places[:-1]) * signs[1:] * signs[:-1] for places, signs in entries)
     return np.bincount(owners[1:], products * (owners[1:] == owners[:-1]), len(words.counts)) / _NON_ZEROS
-
-
-def _sum_contexts(chunks: Iterable[tuple]) -> Iterator[Columns]:
-    table = np.zeros(TABLE_ROWS * CONTEXT_SIZE, np.int64)
-    for (texts,) in chunks:
-        words = Words.of(texts, KEEP_CASE)
-        cells, adjacent = _table_rows(words) * CONTEXT_SIZE, np.diff(rows_of(words.counts)) == 0
-        for places, signs in index_vectors(words.hashes, CONTEXT_SIZE):
-            # The following word's vector is reversed, so that the two sides can be told apart.
-            np.add.at(table, cells[1:] + places[:-1], signs[:-1] * adjacent)
-            np.add.at(table, cells[:-1] + (CONTEXT_SIZE - 1 - places[1:]), signs[1:] * adjacent)
-    table = table.reshape(TABLE_ROWS, CONTEXT_SIZE)
-    used = np.flatnonzero(table.any(axis=1))
-    yield used, *table[used].T

@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hfc_analytics.filesystem import Journal
 from hfc_analytics.llm.contamination import flag_contamination
-from hfc_analytics.llm.line_windows import remove_repeated_lines
+from hfc_analytics.llm.frames import without_rows
+from hfc_analytics.llm.line_windows import remove_repeated_lines, uncut_texts
 from hfc_analytics.llm.near_duplicates import drop_near_duplicates
 from hfc_analytics.llm.queries import (
     BENCHMARK_MATCHING,
@@ -19,15 +21,19 @@ from hfc_analytics.llm.queries import (
     pack_documents,
     read_corpus_table,
 )
-from hfc_analytics.session import output_folder
+from hfc_analytics.session import materialize, output_folder, scratch_scope
+from hfc_analytics.sources.listings import listing_digest
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without any usable label, all stay."""
-    scored = classify_quality(_wrap(docs), read_corpus_table(spark, source, "labels"))
-    return _unwrap(scored, F.col("score") >= MIN_QUALITY_SCORE)
+    """Drop the documents that the quality classifier rejects. Without any usable label, all stay.
+
+    Null and empty texts share one score, so they all stay or all go, and so do repeated rows.
+    """
+    scores = classify_quality(docs, read_corpus_table(spark, source, "labels"))
+    return without_rows(docs, materialize(scores.where(F.col("score") < MIN_QUALITY_SCORE)))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

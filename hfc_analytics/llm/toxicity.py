@@ -89,7 +89,8 @@ class ToxicityClassifier:
         """
         spark = docs.sparkSession
         with scratch_scope(spark):
-            examples = _one_of_each_family(labelled_sample(docs, labels, "toxic", learning.max_training_rows), learning)
+            sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", learning.max_training_rows)
+            examples = _one_of_each_family(sample, learning)
             models = _train_dictionaries(examples, learning)
             measure = partial(_measure, share(spark, models), learning.window_words)
             rows = map_chunks(examples.select("text", "fold", "label"), measure, "figures array<long>").toArrow()

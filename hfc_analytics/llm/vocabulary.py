@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import list_column, offsets_of
@@ -71,7 +71,17 @@ class Vocabulary:
             entry = F.shiftleft(F.col("place").cast("long"), 32) + F.col("token")
             joined = rows.join(found.groupBy("row").agg(F.collect_list(entry).alias("found")), "row", "left")
             encoded = add_text_columns(joined, _number_rare, "text binary", F.col("found"))
-            return materialize(encoded.select(*ids, "text"))
+            return materialize(encoded.select(docs.columns))
+
+
+def is_among_largest(rows: DataFrame, count: Column, limit: int) -> Column:
+    """A condition that holds for the most frequent rows, at most ``limit``. It cuts between counts a tenth apart."""
+    level = F.floor(8 * F.log2(count))
+    total = 0
+    for value, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        if (total := total + size) > limit:
+            return level > value
+    return F.lit(True)
 
 
 def unpack_tokens(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,11 @@
 """The learned quality classifier and the cascade of rules."""
 
+import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from operator import mul
 
 import numpy as np
 import pytest
@@ -10,11 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hfc_analytics.llm import queries
+from hfc_analytics.llm import queries, random_indexing
 from hfc_analytics.llm.network import Network, fit_temperature
 from hfc_analytics.llm.quality_classifier import QualityClassifier
 from hfc_analytics.llm.quality_rules import RULES, Measures, Rule, apply_rules, profile_rules, run_cascade
-from hfc_analytics.llm.random_indexing import CONTEXT_SIZE, INDEX_SIZE, WordVectors
+from hfc_analytics.llm.random_indexing import CONTEXT_SIZE, WordVectors
+from hfc_analytics.llm.words import Words
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows, unordered
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,6 +34,31 @@ def figures_of(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def index_entries(word):
+    draws = int(Words.of([word]).hashes[0]).to_bytes(8, "little")
+    return [(8 * entry + draws[entry] % 8, 1 if draws[entry] < 128 else -1) for entry in range(4)]
+
+
+def pooled(spark, vectors, texts):
+    rows = vectors.pool(frame(spark, enumerate(texts))).collect()
+    return [np.frombuffer(row.features, np.float32) for row in sorted(rows)]
+
+
+def passes_every_rule(text):
+    n_words, word_chars, n_symbols, _, n_repeat_words = figures_of(text)
+    words = re.findall(r"[^\x20\x09-\x0d]+", text)
+    lines = [line.encode() for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    repeated_bytes = sum(len(line) * (count - 1) for line, count in Counter(lines).items())
+    lettered = sum(bool(re.search(r"[A-Za-z]|[^\x00-\x7f]", word)) for word in words)
+    shouted = sum(bool(re.search("[A-Z]", word)) and not re.search("[a-z]", word) for word in words)
+    return (
+        n_words >= max(10, 5 * n_repeat_words, 10 * n_symbols, 2 * shouted)
+        and 10 * repeated_bytes <= 3 * len(text.encode())
+        and 2 * n_words <= word_chars <= 15 * n_words
+        and 10 * lettered >= 6 * n_words
+    )
+
+
 def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
     labels = dict(sample_rows("labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, sample_corpus()).collect()
@@ -63,8 +92,41 @@ def test_odd_documents_and_labels(spark):
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     texts = [f"the {animal} ran far" for animal in ("cat", "dog")] + ["we eat bread daily"]
     vectors = WordVectors.fit(frame(spark, enumerate(texts)))
-    cat, dog, bread = vectors.pool([b"cat", b"dog", b"bread"])[:, INDEX_SIZE : INDEX_SIZE + CONTEXT_SIZE]
-    assert cat @ dog == pytest.approx(1) and cat @ bread < 0.6
+    cat, dog, bread = (row[-CONTEXT_SIZE - 1 : -1] for row in pooled(spark, vectors, ["cat", "dog", "bread"]))
+    assert np.array_equal(cat, dog) and cat @ dog == pytest.approx(1, abs=0.02) and cat @ bread < 0.6
+
+
+@pytest.mark.parametrize("max_broadcast_words", [0, 50])
+def test_every_word_has_its_own_context_whether_broadcast_or_joined(spark, monkeypatch, max_broadcast_words):
+    monkeypatch.setattr(random_indexing, "_TEXT_BYTES_PER_BUCKET", 20_000)
+    texts = [*(text for (text,) in sample_rows("documents", "text")[:40]), None, "", "alone", "a, A! " * 400]
+    word_lists = [re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()) for text in texts]
+    sums = defaultdict(lambda: [0] * CONTEXT_SIZE)
+    for left, right in (pair for words in word_lists for pair in pairwise(words)):
+        for place, sign in index_entries(left):
+            sums[right][place] += sign
+        for place, sign in index_entries(right):
+            sums[left][-1 - place] += sign
+
+    def expected(words):
+        vectors = [[round(127 * x / max(math.hypot(*sums[word]), 1)) / 127 for x in sums[word]] for word in words]
+        total, size = [sum(vector[at] for vector in vectors) for at in range(CONTEXT_SIZE)], max(len(words), 1)
+        products = sum(map(mul, total, total)) - sum(x * x for vector in vectors for x in vector)
+        return [*(x / size for x in total), math.sqrt(max(products, 0) / max(size * (size - 1), 1))]
+
+    vectors = WordVectors.fit(frame(spark, enumerate(texts)), max_broadcast_words=max_broadcast_words)
+    assert len(vectors.frequent.value[0]) <= max_broadcast_words
+    found = [row[-CONTEXT_SIZE - 1 :] for row in pooled(spark, vectors, [*texts, "unheard of"])]
+    assert np.allclose(found, list(map(expected, [*word_lists, [b"unheard", b"of"]])), atol=1e-5)
+
+
+def test_the_forward_pass_is_two_layers_and_a_temperature():
+    random = np.random.default_rng(0)
+    centre, inputs, weights, biases, outputs, bias = (random.normal(size=size) for size in (3, 3, (3, 4), 4, 4, 1))
+    hidden = [max(sum(map(mul, inputs - centre, column)) + own, 0) for column, own in zip(weights.T, biases)]
+    network = Network(centre, (weights, biases, outputs, bias), temperature=2.5)
+    logit = sum(map(mul, hidden, outputs)) + bias[0]
+    assert network.probabilities(inputs[None]) == pytest.approx([1 / (1 + math.exp(-logit / 2.5))])
 
 
 def test_the_network_learns_what_no_line_separates():
@@ -106,6 +168,32 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
     assert {(profile.seen, profile.rejected) for profile in profiles} == {(60, 0), (60, 60)}
 
 
+def numbered(stem, count):
+    return " ".join(f"{stem}{number}" for number in range(count)) + " "
+
+
+@pytest.mark.parametrize(
+    ("rule", "just_passes", "just_fails"),
+    [
+        ("too_few_words", numbered("a", 10), numbered("a", 9)),
+        ("repeated_passages", numbered("a", 5) * 2 + numbered("b", 40), numbered("a", 5) * 2 + numbered("b", 39)),
+        ("repeated_lines", numbered("a", 9) + f"\n{'x' * 21}" * 2, numbered("a", 9) + f"\n{'x' * 22}" * 2),
+        ("too_many_symbols", numbered("a", 9) + "b#", numbered("a", 9) + "b##"),
+        ("odd_word_length", numbered("a" * 14, 10), numbered("a" * 15, 10)),
+        ("odd_word_length", numbered("a", 9) + "bb", numbered("a", 9) + "b"),
+        ("too_few_letter_words", numbered("a", 6) + numbered("1", 4), numbered("a", 5) + numbered("1", 5)),
+        ("mostly_capitals", numbered("A", 5) + numbered("b", 5), numbered("A", 6) + numbered("b", 4)),
+    ],
+)
+def test_each_rule_at_its_limit(rule, just_passes, just_fails):
+    for text, broken in ((just_passes, []), (just_fails, [rule])):
+        assert [each.name for each in RULES if each.rejects(Measures(text.encode()))] == broken
+
+
+def test_rules_that_tie_keep_their_given_order(spark):
+    assert tuple(profile.rule for profile in profile_rules(frame(spark, []), RULES[::-1])) == RULES[::-1]
+
+
 def test_no_rule_runs_after_a_rejection(spark):
     rules = [Rule("empty", lambda text: not text.n_words)]
     rules.append(Rule("long words", lambda text: text.word_chars / text.n_words > 3))
@@ -117,13 +205,15 @@ def test_the_cascade_gives_the_verdict_of_all_rules(spark):
     documents = ODD_DOCUMENTS + sample_rows("documents", "doc_id", "text")
     rows = run_cascade(frame(spark, documents), report=FIGURES, sample_rows=100).select("doc_id", *FIGURES, "kept")
     assert unordered(rows.collect()) == unordered(
-        (doc_id, *figures_of(text or ""), not any(rule.rejects(Measures((text or "").encode())) for rule in RULES))
-        for doc_id, text in documents
+        (doc_id, *figures_of(text or ""), passes_every_rule(text or "")) for doc_id, text in documents
     )
 
 
 def test_rules_reject_the_junk_of_the_sample_corpus_and_little_else(spark):
     labels = dict(sample_rows("labels", "doc_id", "quality"))
     rows = queries.quality_rule_verdicts(spark, sample_corpus()).collect()
+    figures = {doc_id: figures_of(text) for doc_id, text in sample_rows("documents", "doc_id", "text")}
+    failed = {doc_id: words < 10 or 5 * repeated > words for doc_id, (words, *_, repeated) in figures.items()}
+    assert {row.doc_id: row.base_failed for row in rows} == failed
     assert not any(row.kept for row in rows if row.base_failed or labels.get(row.doc_id) == 0)
     assert np.mean([row.kept for row in rows if labels.get(row.doc_id) == 1 and not row.base_failed]) > 0.99

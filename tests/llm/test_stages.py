@@ -11,12 +11,14 @@ import corpus_pipeline
 from hfc_analytics.llm import __main__ as command_line
 from hfc_analytics.llm.contamination import flag_contamination
 from hfc_analytics.llm.licenses import scan_licenses
-from hfc_analytics.llm.line_windows import remove_repeated_lines
+from hfc_analytics.llm.line_windows import remove_repeated_lines, uncut_texts
 from hfc_analytics.llm.packing import pack_pieces
+from hfc_analytics.llm.quality_classifier import QualityClassifier
 from hfc_analytics.llm.quality_rules import run_cascade
-from hfc_analytics.llm.queries import classify_quality, read_corpus_table
+from hfc_analytics.llm.queries import read_corpus_table
 from hfc_analytics.llm.repeated_spans import remove_repeated_spans
-from hfc_analytics.session import run_together
+from hfc_analytics.llm.stages import run_stages
+from hfc_analytics.session import run_together, scratch_folder
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, unordered
 
 ITEM = prose(500, 30)
