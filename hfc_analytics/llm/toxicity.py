@@ -41,7 +41,7 @@ class Learning:
     max_training_rows: int = 30_000
     dictionary_bytes: int = 2**17
     window_words: int = 8
-    min_ratio: float = 4.0
+    min_ratio: float = 16.0
     min_evidence: float = 12.0
 
 
