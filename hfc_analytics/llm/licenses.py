@@ -1,8 +1,9 @@
 """Finding licence texts and notices in documents, by the Dice coefficient of their word bigrams."""
 
+import re
 import string
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ from hfc_analytics.llm.frames import Columns, add_text_columns, share
 from hfc_analytics.llm.license_templates import TEMPLATES
 from hfc_analytics.llm.words import Words, folding
 
+AMBIGUOUS = "LicenseRef-Ambiguous"
+
+_REQUIRED = re.compile(r"\[(.*?)]", re.DOTALL)
 _FOLDING = folding(string.whitespace + string.punctuation)
 _TYPOGRAPHIC_MARKS = tuple(mark.encode() for mark in "\N{NO-BREAK SPACE}‐‑–—‘’“”•")
 
@@ -28,6 +32,14 @@ class _Match(NamedTuple):
     first: int
     last: int
 
+    def by_similarity(self) -> tuple:
+        """Sorts the most similar match first."""
+        return -self.dice, -self.shared, self.first
+
+    def by_evidence(self) -> tuple:
+        """Sorts first the match whose shared bigrams, on both sides, most outnumber those on one side only."""
+        return round(2 * self.shared / self.dice) - 4 * self.shared, self.first, self.last
+
 
 class TemplateIndex:
     """The bigrams of some templates, and the search for passages that reach ``percent`` of Dice similarity with one.
@@ -43,6 +55,11 @@ class TemplateIndex:
         self._known = pd.Index(known)
         self._counts = np.zeros((len(known), len(templates)), np.int16)
         np.add.at(self._counts, (codes, owners), 1)
+        phrases = [_REQUIRED.findall(text) for _, text in templates]
+        _, numbers, bigrams = _bigrams(_normalise([phrase.encode() for own in phrases for phrase in own]))
+        self._is_required = np.zeros(self._counts.shape, bool)
+        self._is_required[self._known.get_indexer(bigrams), rows_of(list(map(len, phrases)))[numbers]] = True
+        self._n_required = self._is_required.sum(axis=0)
         self._sizes = self._counts.sum(axis=0)
         self._shortest = np.maximum(-(-self._sizes * percent // (200 - percent)), 1)
         self._longest = self._sizes * (200 - percent) // percent
@@ -59,29 +76,30 @@ class TemplateIndex:
         for text, matches, (low, high) in zip(
             texts, found, pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))), strict=True
         ):
-            for match in self._best_apart(positions[low:high], codes[low:high]) if high > low else ():
+            for name, match in self._best_apart(positions[low:high], codes[low:high]) if high > low else ():
                 edges = (words.starts[match.first] - text_start, words.ends[match.last + 1] - text_start)
                 start, end = (len(text[:edge].decode(errors="replace")) for edge in edges)
-                matches.append({"license": self._names[match.template], "dice": match.dice, "start": start, "end": end})
+                matches.append({"license": name, "dice": match.dice, "start": start, "end": end})
             text_start += len(text) + 1
         return [found]
 
     def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """The templates whose size bound a text with these known bigrams can meet at all."""
-        small_enough = np.flatnonzero(self._shortest <= len(codes))
+        """The templates whose required bigrams are all among these known ones, and whose size bound they can meet."""
         distinct, counts = np.unique(codes, return_counts=True)
+        is_named = self._is_required[distinct].sum(axis=0) == self._n_required
+        small_enough = np.flatnonzero(is_named & (self._shortest <= len(codes)))
         shared = np.minimum(self._counts[np.ix_(distinct, small_enough)], counts[:, None]).sum(axis=0)
         return small_enough[shared >= self._shortest[small_enough]]
 
-    def _best_apart(self, positions: np.ndarray, codes: np.ndarray) -> list[_Match]:
-        """The best match of each licence, among those that no better match overlaps."""
-        matches = [match for template in self.candidates(codes) for match in self._match(template, positions, codes)]
-        claimed, best = set(), {}
-        for match in sorted(matches, key=lambda match: (-match.dice, -match.shared, match.first, match.template)):
-            if claimed.isdisjoint(covered := range(match.first, match.last + 1)):
-                claimed.update(covered)
-                best.setdefault(self._names[match.template], match)
-        return sorted(best.values(), key=lambda match: match.first)
+    def _best_apart(self, positions: np.ndarray, codes: np.ndarray) -> list[tuple[str, _Match]]:
+        """Each licence with its most similar match, among those that no better match overlaps."""
+        by_template = (self._match(template, positions, codes) for template in self.candidates(codes))
+        fitted = [match for matches in by_template for match, *_ in _apart(matches, _Match.by_similarity)]
+        best = {}
+        for equals in sorted(_apart(fitted, _Match.by_evidence), key=lambda equals: equals[0].by_similarity()):
+            name, *others = {self._names[match.template] for match in equals}
+            best.setdefault(AMBIGUOUS if others else name, equals[0])
+        return sorted(best.items(), key=lambda entry: entry[1].first)
 
     def _match(self, template: int, positions: np.ndarray, codes: np.ndarray) -> Iterator[_Match]:
         """From each shared bigram, the best passage that is similar enough. It ends on a shared bigram as well."""
@@ -92,14 +110,14 @@ class TemplateIndex:
 
         # A bigram counts only as often as the template has it: not if that many equal ones precede it in the passage.
         order = np.argsort(codes, kind="stable")
-        back = np.arange(len(order)) - allowed[order]
-        rival = order[np.maximum(back, 0)]
-        blocked_from = np.empty_like(order)
-        blocked_from[order] = np.where((back >= 0) & (codes[rival] == codes[order]), rival, -1)
+        blocked_from, previous = (_equal_before(codes, order, steps) for steps in (allowed[order], 1))
+        is_required = self._is_required[codes, template]
 
         for first in np.flatnonzero(ends - np.arange(len(ends)) >= shortest):
             shared = np.cumsum(blocked_from[first : ends[first]] < first)
             both_sizes = positions[first : ends[first]] - positions[first] + 1 + size
+            named = np.cumsum(is_required[first : ends[first]] & (previous[first : ends[first]] < first))
+            shared *= named == self._n_required[template]
             best = np.argmax(shared / both_sizes)
             if 200 * shared[best] >= self._percent * both_sizes[best]:
                 dice = 2 * shared[best] / both_sizes[best]
@@ -110,9 +128,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     """Add ``licenses``, the sorted names of the ``templates`` that some passage of the text resembles.
 
     Texts are normalised to words: A-Z in lower case, and without punctuation, line breaks or comment marks. A passage
-    is any run of words, and needs a Dice coefficient of ``percent``. Where matches overlap the more similar wins, then
-    the longer, then the earlier, then the first template. ``license_matches`` has each licence's best match, with its
-    ``dice`` and its ``start`` and ``end`` in characters. A null or empty text has none. Nothing is shuffled.
+    is any run of words, and needs a Dice coefficient of ``percent`` and every bigram that its template has in square
+    brackets. Of overlapping matches, the one wins whose shared bigrams most outnumber the others, then the earlier. If
+    different licences fit one passage equally well, it is reported as ``AMBIGUOUS``.
+
+    ``license_matches`` has each licence's best match, with its ``dice`` and its ``start`` and ``end`` in characters. A
+    null or empty text has none. Nothing is shuffled.
     """
     index = share(docs.sparkSession, TemplateIndex(templates, percent))
     schema = "license_matches array<struct<license: string, dice: double, start: long, end: long>>"
@@ -120,6 +141,23 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     return scanned.withColumn("licenses", F.sort_array("license_matches.license"))
 
 
+def _apart(matches: Iterable[_Match], rank: Callable[[_Match], tuple]) -> Iterator[list[_Match]]:
+    """The matches that overlap none that was chosen before them, in groups of equal ``rank``."""
+    claimed = set()
+    for _, (first, *equals) in groupby(sorted(matches, key=rank), rank):
+        if claimed.isdisjoint(covered := range(first.first, first.last + 1)):
+            claimed.update(covered)
+            yield [first, *equals]
+
+
+def _equal_before(codes: np.ndarray, order: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    """For each code, where the equal one so many ``steps`` before it stands, or -1. ``order`` sorts them stably."""
+    back = np.arange(len(order)) - steps
+    rivals, places = order[np.maximum(back, 0)], np.empty_like(order)
+    places[order] = np.where((back >= 0) & (codes[rivals] == codes[order]), rivals, -1)
+    return places
+
+
 def _normalise(texts: Sequence[bytes]) -> Words:
     for mark in _TYPOGRAPHIC_MARKS:
         texts = [text if text.isascii() else text.replace(mark, b" " * len(mark)) for text in texts]

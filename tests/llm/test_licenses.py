@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from hfc_analytics.llm import queries
 from hfc_analytics.llm.license_templates import TEMPLATES
-from hfc_analytics.llm.licenses import TemplateIndex, scan_licenses
+from hfc_analytics.llm.licenses import AMBIGUOUS, TemplateIndex, scan_licenses
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows
 
 WORDS = st.lists(st.sampled_from("abc"), max_size=18)
@@ -34,6 +35,57 @@ def test_every_template_is_told_from_all_the_others():
     ]
 
 
+def licences_in(text, templates=TEMPLATES):
+    [[matches]] = TemplateIndex(templates, 80).scan([text.encode()])
+    return [match["license"] for match in matches]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This work is licensed under the terms of a commercial agreement. Do not copy.", []),
+        ("This work is licensed under the", []),
+        ("Licensed under. Released under the. Distributed under a", []),
+        ("This work is licensed under the GPL.", ["LicenseRef-GPL-Unversioned"]),
+        ("Released under the GPL v3.", ["GPL-3.0"]),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+            "License.",
+            ["CC-BY-NC-ND-4.0"],
+        ),
+        ("Licensed under the Apache License, Version 1.1.", ["Apache-1.1"]),
+        ("Licensed under the Apache License, Version 7.5.", []),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991", ["LGPL-2.0"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+    ],
+)
+def test_a_licence_is_named_only_by_its_own_name_and_version(text, expected):
+    assert licences_in(text) == expected
+
+
+@pytest.mark.parametrize(
+    ("file", "expected"),
+    [
+        *((name, name) for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")),
+        *((name, f"{name}.0") for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")),
+        ("Artistic", "Artistic-1.0"),
+        ("BSD", "BSD-3-Clause"),
+    ],
+)
+def test_the_full_texts_that_the_operating_system_ships(file, expected):
+    if not (path := Path("/usr/share/common-licenses", file)).exists():
+        pytest.skip("This system ships no such licence text")
+    assert set(licences_in(path.read_text())) - {"LicenseRef-All-Rights-Reserved"} == {expected}
+
+
+def test_licences_that_fit_equally_well_are_reported_as_ambiguous():
+    templates = [("first", "a b c d e f x"), ("second", "a b c d e f y"), ("second", "b c d e f y z")]
+    assert licences_in("a b c d e f", templates) == [AMBIGUOUS]
+    assert licences_in("b c d e f y", templates) == ["second"]
+
+
 def test_changed_wrapped_and_combined_notices_among_odd_documents(spark):
     full_text = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
     notice = "licensed under “CC BY-SA 4.0"
