@@ -119,10 +119,10 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def token_matrices(
     spark: SparkSession, source: str, *, output: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """Write the corpus to the new folder ``output/token_matrices``, in ids from which its texts can be restored."""
+    """Write the corpus to ``output/token_matrices``, which a rerun replaces, in ids that can restore its texts."""
     encoder = _encoder(spark, *BYTE_TOKENIZER, tokenizer_folder)
-    path = f"{output_folder(spark, output)}/token_matrices"
-    return write_token_matrices(_texts(spark, source), encoder, SEQUENCE_TOKENS, path, pad_id=encoder.end_id)
+    docs, path = _texts(spark, source), f"{output_folder(spark, output)}/token_matrices"
+    return write_token_matrices(docs, encoder, SEQUENCE_TOKENS, path, pad_id=encoder.end_id, mode="overwrite")
 
 
 def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -114,9 +114,16 @@ class _Packer:
 
 
 def write_token_matrices(
-    docs: DataFrame, encoder: Encoder, capacity: int, path: str, *, pad_id: int = 0, shard_bytes: int = 2**24
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int,
+    path: str,
+    *,
+    pad_id: int = 0,
+    shard_bytes: int = 2**24,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Pack all documents into sequences of ``capacity`` ids, write them to the new folder ``path`` and return them.
+    """Pack all documents into sequences of ``capacity`` ids, write them to ``path`` in Spark's ``mode``, return them.
 
     Only documents longer than a sequence are split, and no id is lost (Ding et al., 2024). The texts are dealt evenly
     into shards of about ``shard_bytes``, so each shard has the corpus's mix of lengths however the input is sorted or
@@ -140,7 +147,7 @@ def write_token_matrices(
     shards = texts.repartition(-(-total_bytes // shard_bytes))
     sequences = map_partitions(shards, lambda chunks: packer.value.pack(chunks), _SCHEMA)
     sequences = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
-    sequences.write.parquet(path, compression="zstd")
+    sequences.write.parquet(path, mode=mode, compression="zstd")
     return spark.read.schema(sequences.schema).parquet(path)
 
 
