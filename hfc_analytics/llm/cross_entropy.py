@@ -1,7 +1,8 @@
 """Scoring documents by the cross-entropy difference of two matched bigram models (Moore and Lewis, 2010)."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import list_column, mix, offsets_of, opens_run, row_sums
+from hfc_analytics.llm.bitmaps import HashBitmap
 from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, share, text_bytes
-from hfc_analytics.llm.vocabulary import BOUNDARY, FIRST_WORD, Vocabulary, unpack_tokens
+from hfc_analytics.llm.vocabulary import BOUNDARY, FIRST_WORD, Vocabulary, is_among_largest, unpack_tokens
 from hfc_analytics.llm.words import Words
 from hfc_analytics.session import materialize, temporary_table
 
-_MODELS = ("target", "background")
+# Texts are dealt into folds by a hash. Each fold has a target model that counted the other folds' texts only.
+_TARGETS = ("target_0", "target_1")
+_MODELS = (*_TARGETS, "background")
 _WORD_COUNTS, _PACKED_COUNTS = "word long, count long", "bucket long, packed binary"
 # Losses are added up as whole multiples of this many bits, so sums are short and the same in any order.
 _LOSS_UNIT = 2.0**-30
@@ -30,9 +34,12 @@ _NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
 class MatchedModels:
     """A target and a background model with the same vocabulary, order and smoothing.
 
+    No text is scored by a target model that counted it or a copy of it, and the vocabulary doesn't depend on the
+    target. So a text's score is exactly the same whether or not it is among the target's.
+
     A text's loss is a sum of terms, one for each of its tokens and bigrams. The most frequent terms are broadcast. All
     others stay in the table ``rare`` and are joined, so the models are exact at any size, and no frequent term becomes
-    a hot key.
+    a hot key. Most bigrams are too rare to have a term at all, and a bitmap spares them that join.
     """
 
     vocabulary: Vocabulary
@@ -54,24 +61,27 @@ class MatchedModels:
     ) -> "MatchedModels":
         """Count every bigram in the ``text`` of every row of both tables. Words end at white space; A-Z are folded.
 
-        The vocabulary is every word that the target has ``min_word_count`` times or more. All other words are one
+        The vocabulary is every word that the background has ``min_word_count`` times or more. All other words are one
         unknown token in both models. ``discount``, above 0 and at most 1, is taken off every count; at 1, a scored
-        document that was also counted gains nothing from a bigram that occurs only once. An empty table gives a uniform
+        document of the background gains nothing from a bigram that occurs only once. An empty table gives a uniform
         model. The two bounds say how many words and how many terms are broadcast, not joined; they change no score.
         """
-        words = _count_in_tasks(target, lambda texts: Words.of(texts).hashes.view(np.int64), _in_batches, _WORD_COUNTS)
         count = F.col("count")
+        words = _count_in_tasks(background, _word_hashes, _in_batches, _WORD_COUNTS)
         words = words.groupBy("word").agg(F.sum(count).alias("count"))
-        words = materialize(words.where(count >= min_word_count))
-        vocabulary = Vocabulary.of(words, max_broadcast_words)
-
-        size, encoded = vocabulary.size, [vocabulary.encode(docs) for docs in (target, background)]
-        with temporary_table(_count_bigrams(*encoded, size)) as counts:
-            terms = materialize(_loss_terms(counts, size, discount))
-        is_frequent = _is_among_largest(terms, count, max_broadcast_bigrams)
+        with temporary_table(words.where(count >= min_word_count)) as known:
+            vocabulary = Vocabulary.of(known, max_broadcast_words)
+
+        ids = [name for name in background.columns if name.lower() == "doc_id"]
+        examples = vocabulary.encode(target.select(_fold(), "text"))
+        encoded = vocabulary.encode(background.select(*ids, _fold(), "text"))
+        counted = [*(examples.where(F.col("fold") != fold) for fold in range(len(_TARGETS))), encoded]
+        with temporary_table(_count_bigrams(counted, vocabulary.size)) as counts:
+            terms = materialize(_loss_terms(counts, vocabulary.size, discount))
+        is_frequent = is_among_largest(terms, count, max_broadcast_bigrams)
         keys, *losses = (column.to_numpy() for column in terms.where(is_frequent).drop("count").toArrow().columns)
         frequent = share(target.sparkSession, (pd.Index(keys), np.column_stack(losses)))
-        return cls(vocabulary, frequent, terms.where(~is_frequent).drop("count"), background, encoded[1])
+        return cls(vocabulary, frequent, terms.where(~is_frequent).drop("count"), background, encoded)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each ``doc_id``: ``n_tokens``, the bits per token ``target_loss`` and ``background_loss``, and ``score``.
@@ -80,7 +90,7 @@ class MatchedModels:
         are the words and the end of the text. A document without words has none, and its losses and score are 0.
         Rows that share an id, or that have none, are scored together as one document. Other columns are left out.
         """
-        size, frequent = self.vocabulary.size, self.frequent
+        size, frequent, bitmap = self.vocabulary.size, self.frequent, HashBitmap.of(self.rare, F.col("term"))
 
         def sum_frequent(texts: list[bytes]) -> Columns:
             (terms, offsets), (index, losses) = _terms(texts, size), frequent.value
@@ -90,22 +100,33 @@ class MatchedModels:
 
         def list_rare(texts: list[bytes]) -> Columns:
             terms, offsets = _terms(texts, size)
-            is_rare = frequent.value[0].get_indexer(terms) < 0
+            is_rare = (frequent.value[0].get_indexer(terms) < 0) & bitmap.marks(terms)
             return [list_column(terms[is_rare], offsets_of(is_rare)[offsets])]
 
-        encoded = self.encoded_background if docs is self.background else self.vocabulary.encode(docs)
+        encoded = self.encoded_background
+        if docs is not self.background:
+            encoded = self.vocabulary.encode(docs.select("doc_id", _fold(), "text"))
         # The tokens are read twice, since the lists of rare terms would take more disk than they do.
-        local = add_text_columns(encoded, sum_frequent, "n_tokens long, target long, background long")
+        local = add_text_columns(encoded, sum_frequent, ", ".join(f"{name} long" for name in ("n_tokens", *_MODELS)))
         rare = add_text_columns(encoded, list_rare, "rare array<long>")
-        looked_up = rare.select("doc_id", F.explode("rare").alias("term")).join(self.rare, "term")
-        parts = local.select("doc_id", "n_tokens", *_MODELS).union(looked_up.select("doc_id", F.lit(0), *_MODELS))
+        looked_up = rare.select("doc_id", "fold", F.explode("rare").alias("term")).join(self.rare, "term")
+        parts = local.drop("text").unionByName(looked_up.drop("term").withColumn("n_tokens", F.lit(0)))
 
-        tokens = F.sum("n_tokens")
-        losses = ((F.sum(name) * _LOSS_UNIT / F.greatest(tokens, F.lit(1))).alias(f"{name}_loss") for name in _MODELS)
+        own_target = F.coalesce(*(F.when(F.col("fold") == fold, F.col(name)) for fold, name in enumerate(_TARGETS)))
+        tokens, sums = F.sum("n_tokens"), {"target_loss": F.sum(own_target), "background_loss": F.sum("background")}
+        losses = ((total * _LOSS_UNIT / F.greatest(tokens, F.lit(1))).alias(name) for name, total in sums.items())
         scored = parts.groupBy("doc_id").agg(tokens.alias("n_tokens"), *losses)
         return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _fold() -> Column:
+    return (F.crc32(text_bytes()) % len(_TARGETS)).cast("byte").alias("fold")
+
+
+def _word_hashes(texts: list[bytes]) -> np.ndarray:
+    return Words.of(texts).hashes.view(np.int64)
+
+
 def _bigrams(encoded: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """``context * size + token`` for every word and for the end of each text that has words, with offsets."""
     words, offsets = unpack_tokens(encoded)
@@ -121,13 +142,13 @@ def _terms(encoded: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([bigrams, -1 - bigrams % size]).ravel(), 2 * offsets
 
 
-def _count_bigrams(target: DataFrame, background: DataFrame, size: int) -> DataFrame:
-    """Each ``bigram`` of two encoded tables with its count in either.
+def _count_bigrams(tables: Sequence[DataFrame], size: int) -> DataFrame:
+    """Each ``bigram`` of the models' encoded tables, with its count in each.
 
     Partial counts travel packed, dealt by hash into buckets whose number grows with the texts. That is far cheaper than
     a row for each, and keeps every bucket small enough to be added up in memory.
     """
-    texts = target.select("text").union(background.select("text"))
+    texts = reduce(DataFrame.union, (table.select("text") for table in tables))
     n_buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _ENCODED_BYTES_PER_BUCKET + 1
 
     def deal(keys: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
@@ -146,12 +167,9 @@ def _count_bigrams(target: DataFrame, background: DataFrame, size: int) -> DataF
         np.add.at(sums.ravel(), models * len(bigrams) + rows, np.concatenate([counts for _, counts in parts]))
         return pa.table([bigrams, *sums], ["bigram", *_MODELS])
 
-    in_target, in_background = (
-        _count_in_tasks(docs, lambda texts: _bigrams(texts, size)[0], deal, _PACKED_COUNTS).withColumn("model", model)
-        for docs, model in ((target, F.lit(0)), (background, F.lit(1)))
-    )
-    buckets = in_target.union(in_background).groupBy("bucket")
-    return buckets.applyInArrow(add_up, "bigram long, target long, background long")
+    in_tasks = (_count_in_tasks(docs, lambda texts: _bigrams(texts, size)[0], deal, _PACKED_COUNTS) for docs in tables)
+    dealt = reduce(DataFrame.union, (counts.withColumn("model", F.lit(model)) for model, counts in enumerate(in_tasks)))
+    return dealt.groupBy("bucket").applyInArrow(add_up, ", ".join(f"{name} long" for name in ("bigram", *_MODELS)))
 
 
 def _count_in_tasks(
@@ -184,16 +202,6 @@ def _in_batches(keys: np.ndarray, counts: np.ndarray, rows: int = 2**16) -> Iter
         yield keys[start : start + rows], counts[start : start + rows]
 
 
-def _is_among_largest(rows: DataFrame, count: Column, limit: int) -> Column:
-    """A condition that holds for the most frequent rows, at most ``limit``. It cuts between counts a tenth apart."""
-    level = F.floor(8 * F.log2(count))
-    total = 0
-    for value, size in sorted(rows.groupBy(level).count().collect(), reverse=True):
-        if (total := total + size) > limit:
-            return level > value
-    return F.lit(True)
-
-
 def _loss_terms(counts: DataFrame, size: int, discount: float) -> DataFrame:
     """Each ``term`` with its ``count`` and with what it adds to a text's loss under each model.
 
@@ -203,7 +211,7 @@ def _loss_terms(counts: DataFrame, size: int, discount: float) -> DataFrame:
     unseen bigrams add up to one term for each token, made of its own reserve and unigram.
     """
     context, token = F.expr(f"bigram div {size}"), F.col("bigram") % size
-    always = counts.sparkSession.range(FIRST_WORD, numPartitions=1).select("id", F.lit(0), F.lit(0))
+    always = counts.sparkSession.range(FIRST_WORD, numPartitions=1).select("id", *(F.lit(0) for _ in _MODELS))
     by_context = counts.select(context.alias("token"), *_MODELS).union(always).groupBy("token")
     tokens = materialize(
         by_context.agg(

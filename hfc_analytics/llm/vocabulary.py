@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import list_column, offsets_of
+from hfc_analytics.llm.bitmaps import HashBitmap
 from hfc_analytics.llm.frames import Columns, add_text_columns, share
 from hfc_analytics.llm.words import Words
 from hfc_analytics.operators.ranking import number_rows
@@ -22,7 +23,6 @@ UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
 _PENDING = BOUNDARY
 _TOKEN = np.dtype("<u4")
 _MAX_SIZE = isqrt(2**63)
-_BITMAP_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Vocabulary:
     size: int
     frequent: Broadcast
     rare: DataFrame
-    rare_bitmap: Broadcast
+    rare_bitmap: HashBitmap
 
     @classmethod
     def of(cls, words: DataFrame, max_broadcast_words: int) -> "Vocabulary":
@@ -49,10 +49,10 @@ class Vocabulary:
         is_frequent = token < FIRST_WORD + max_broadcast_words
         frequent = pd.Index(tokens.where(is_frequent).toArrow().sort_by("token")["word"].to_numpy())
         rare = tokens.where(~is_frequent)
-        return cls(size, share(spark, frequent), rare, share(spark, _bitmap_of(rare)))
+        return cls(size, share(spark, frequent), rare, HashBitmap.of(rare, F.col("word")))
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, if it has that column, and its ``text`` as the bytes that ``unpack_tokens`` reads."""
+        """The rows with their ``text`` as the bytes that ``unpack_tokens`` reads."""
         frequent, bitmap = self.frequent, self.rare_bitmap
 
         def number_frequent(texts: list[bytes]) -> Columns:
@@ -60,12 +60,11 @@ class Vocabulary:
             hashes = words.hashes.view(np.int64)
             tokens = frequent.value.get_indexer(hashes) + FIRST_WORD
             others = tokens < FIRST_WORD
-            tokens[others] = np.where(_is_marked(bitmap.value, hashes[others]), _PENDING, UNKNOWN)
+            tokens[others] = np.where(bitmap.marks(hashes[others]), _PENDING, UNKNOWN)
             pending = tokens == _PENDING
             return _pack_tokens(tokens, words.offsets), list_column(hashes[pending], offsets_of(pending)[words.offsets])
 
-        ids = [name for name in docs.columns if name.lower() == "doc_id"]
-        local = add_text_columns(docs.select(*ids, "text"), number_frequent, "text binary, pending array<long>")
+        local = add_text_columns(docs, number_frequent, "text binary, pending array<long>")
         with temporary_table(local.withColumn("row", F.monotonically_increasing_id())) as rows:
             found = rows.select("row", F.posexplode("pending").alias("place", "word")).join(self.rare, "word")
             entry = F.shiftleft(F.col("place").cast("long"), 32) + F.col("token")
@@ -104,16 +103,3 @@ def _number_rare(encoded: list[bytes], found: pa.ListArray) -> Columns:
     tokens[pending] = UNKNOWN
     tokens[pending[firsts + places]] = numbers
     return [_pack_tokens(tokens, offsets)]
-
-
-def _bitmap_of(words: DataFrame) -> np.ndarray:
-    cell = F.shiftright("word", 6).bitwiseAND(_BITMAP_CELLS - 1)
-    marked = words.groupBy(cell).agg(F.bit_or(F.expr("shiftleft(1L, int(word & 63))")))
-    cells, bits = (column.to_numpy() for column in marked.toArrow().columns)
-    bitmap = np.zeros(_BITMAP_CELLS, np.int64)
-    bitmap[cells] = bits
-    return bitmap
-
-
-def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bitmap.take((hashes >> 6) & (len(bitmap) - 1)) >> (hashes & 63)) & 1 == 1

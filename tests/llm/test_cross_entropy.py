@@ -1,19 +1,21 @@
 """Cross-entropy differences, against bigram models held in dictionaries."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
-from hfc_analytics.llm import cross_entropy, queries, vocabulary
+from hfc_analytics.llm import bitmaps, cross_entropy, queries
 from hfc_analytics.llm.cross_entropy import MatchedModels
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows, words_of
 
 
 def brute_force(target, background, scored, discount):
-    counts = Counter(word for _, text in target for word in words_of(text))
+    counts = Counter(word for _, text in background for word in words_of(text))
     vocabulary = {word for word, count in counts.items() if count > 1}
 
     def bigrams(text):
@@ -35,12 +37,17 @@ def brute_force(target, background, scored, discount):
 
         return loss
 
-    models, by_id = [model(target), model(background)], defaultdict(list)
+    def fold_of(text):
+        return zlib.crc32((text or "").encode()) % 2
+
+    by_others = [model(row for row in target if fold_of(row[1]) != fold) for fold in (0, 1)]
+    by_all, by_id = model(background), defaultdict(list)
     for doc_id, text in scored:
-        by_id[doc_id] += bigrams(text)
-    for doc_id, pairs in by_id.items():
-        first, second = (sum(loss(*pair) for pair in pairs) / max(len(pairs), 1) for loss in models)
-        yield doc_id, pytest.approx((len(pairs), first, second, first - second))
+        by_target = by_others[fold_of(text)]
+        by_id[doc_id] += [(by_target(*pair), by_all(*pair)) for pair in bigrams(text)]
+    for doc_id, losses in by_id.items():
+        first, second = (sum(pair[side] for pair in losses) / max(len(losses), 1) for side in (0, 1))
+        yield doc_id, pytest.approx((len(losses), first, second, first - second))
 
 
 @pytest.mark.parametrize(("discount", "broadcast"), [(1.0, 10**6), (0.7, 200), (1.0, 0)])
@@ -55,10 +62,10 @@ def test_scores_are_exact_however_many_bigrams_are_broadcast(spark, discount, br
     assert found == dict(brute_force(target, background, scored, discount))
 
 
-def test_every_repeated_word_of_a_large_target_is_known(spark):
-    target = [(number, prose(number, 2000)) for number in range(45)] * 2
-    docs = target[:20] + [(number, prose(number, 500)) for number in range(40, 50)]
-    assert len({word for _, text in target for word in words_of(text)}) > 2**16
+def test_every_repeated_word_of_a_large_corpus_is_known(spark):
+    docs = [(number, prose(number, 2000)) for number in range(45)] * 2
+    target = docs[:20] + [(number, prose(number, 500)) for number in range(40, 50)]
+    assert len({word for _, text in docs for word in words_of(text)}) > 2**16
     background = frame(spark, docs)
     rows = MatchedModels.fit(frame(spark, target), background).score(background).collect()
     assert {row.doc_id: row[1:] for row in rows} == dict(brute_force(target, docs, docs, 1.0))
@@ -67,7 +74,7 @@ def test_every_repeated_word_of_a_large_target_is_known(spark):
 @pytest.mark.parametrize("broadcast", [0, 5])
 def test_scores_are_exact_however_few_words_are_broadcast(spark, monkeypatch, broadcast):
     # A crowded bitmap sends many unknown words through the join too.
-    monkeypatch.setattr(vocabulary, "_BITMAP_CELLS", 16)
+    monkeypatch.setattr(bitmaps, "_CELLS", 16)
     monkeypatch.setattr(cross_entropy, "_ENCODED_BYTES_PER_BUCKET", 2**15)
     sample = sample_rows("documents", "doc_id", "text")
     target, background = sample[:60] + ODD_DOCUMENTS[:11], sample[30:150] + ODD_DOCUMENTS
@@ -84,8 +91,21 @@ def test_an_empty_target_is_a_uniform_model(spark):
     assert MatchedModels.fit(frame(spark, []), docs).score(docs).first().target_loss == pytest.approx(1)
 
 
-def test_junk_in_the_sample_corpus_scores_worse_than_unlabelled_texts(spark):
+def test_being_among_the_targets_does_not_change_a_texts_score(spark):
+    sample = sample_rows("documents", "doc_id", "text")[:80]
+    hidden = {doc_id for doc_id, text in sample[:20] if zlib.crc32(text.encode()) % 2}
+    clashing = dict.fromkeys(["fold", "row", "term", "score", "background", "pending"], F.lit("from the caller"))
+    docs = frame(spark, sample).withColumns(clashing)
+    seen, unseen = (
+        dict(MatchedModels.fit(docs.where(in_target), docs).score(docs).select("doc_id", "score").collect())
+        for in_target in (F.col("doc_id") < 40, (F.col("doc_id") < 40) & ~F.col("doc_id").isin(hidden))
+    )
+    assert hidden and all(seen[doc_id] == unseen[doc_id] for doc_id in hidden) and seen != unseen
+
+
+def test_junk_in_the_sample_corpus_scores_worse_than_good_texts_labelled_or_not(spark):
     labels, by_label = dict(sample_rows("labels", "doc_id", "quality")), defaultdict(list)
     for row in queries.cross_entropy_scores(spark, sample_corpus()).collect():
         by_label[labels.get(row.doc_id)].append(row.score)
-    assert median(by_label[1]) < median(by_label[None]) < median(by_label[0])
+    good, unlabelled, junk = (median(by_label[label]) for label in (1, None, 0))
+    assert abs(unlabelled - good) < (junk - good) / 5
