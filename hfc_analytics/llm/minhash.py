@@ -79,13 +79,14 @@ def band_buckets(sets: ShingleSets, bands: int, rows: int) -> np.ndarray:
     return buckets.view(np.int64)
 
 
-def parity_bitmaps(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-    """For each set a bitmap of 4 to 8 bits per shingle, in a power of two of 64-bit words, with the words' offsets.
+def parity_bitmaps(sets: ShingleSets, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set a bitmap of ``width`` 64-bit words, or of a power of two with 4 to 8 bits a shingle, and offsets.
 
     Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in shingles (Sandes, Teodoro
     and Melo, 2020). The exclusive or of a bitmap's halves is the same set's bitmap of half the size.
     """
     widths = 1 << np.ceil(np.log2(np.maximum(sets.sizes / 16, 1))).astype(np.int64)
+    widths = widths if width is None else np.full_like(widths, width)
     offsets, owners = offsets_of(widths), rows_of(sets.sizes)
     words, places = np.zeros(offsets[-1], np.uint64), (sets.hashes >> 6).view(np.int64) & (widths[owners] - 1)
     np.bitwise_xor.at(words, offsets[owners] + places, np.uint64(1) << (sets.hashes & 63))

@@ -15,9 +15,11 @@ from hfc_analytics.llm.frames import (
     Columns,
     add_text_columns,
     join_by_row,
+    may_be_among,
     row_key,
     spare_name,
     texts_of,
+    without_rows,
 )
 from hfc_analytics.llm.minhash import ShingleSets, band_buckets, parity_bitmaps
 from hfc_analytics.operators.graphs import connected_components
@@ -28,6 +30,12 @@ from hfc_analytics.session import materialize, run_together
 _HUB_GROWTH = 32
 # Links are contracted across the cluster until no more than this many are left, which take 10 MB.
 _MAX_TASK_LINKS = 250_000
+# Sets meet through shingles that no more than this many have. Those with too few such shingles meet in their buckets.
+_RARE_SHINGLE = 64
+# Each hub of a larger bucket meets its members in slices of about this many.
+_SLICE_MEMBERS = 2048
+_DIGEST_WORDS = 32
+_BOUNDS = ("set_id", "component", "n_shingles", "n_common", "digest", "bitmap")
 
 
 @dataclass(frozen=True)
@@ -107,8 +115,8 @@ def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> lis
 
     At first each bucket is one star. Its hub is the member with the most ``company`` over all its buckets, which tends
     to be the original that the others vary. That settles most buckets with one edge per member. Members that don't
-    match the hub may still match each other, so a bucket that holds several components gets further hubs until no link
-    between them is possible.
+    match the hub may still match each other. An exact prefix filter settles that among those with enough rare
+    shingles. For the others, a bucket gets further hubs until no link between its components is possible.
     """
     members = candidates.select("set_id", "n_shingles", "company", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "n_shingles", "set_id")).alias("hub"))
@@ -127,12 +135,15 @@ def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> lis
     if members.isEmpty():
         return merges
 
-    members, quota = _hopeful_members(members, texts, similarity), _HUB_GROWTH
-    while not (members := materialize(_choose_hubs(members, quota))).isEmpty():
-        links = _confirm(_star_edges(members, similarity), texts, similarity)
-        merges.append(_merge(links.select("a_component", "b_component")))
-        members, quota = _relabel(members.where(~F.col("is_hub")).drop("is_hub"), merges[-1]), quota * _HUB_GROWTH
-    return merges
+    profiles, quota = _profiles(members, texts, similarity), _HUB_GROWTH
+    members = materialize(_choose_hubs(_hopeful_members(profiles, similarity), quota))
+    edges = _prefix_edges(profiles, similarity).union(_star_edges(members, profiles, similarity))
+    while True:
+        merges.append(_merge(_confirm(edges, texts, similarity).select("a_component", "b_component")))
+        members, quota = _relabel(members.where(~F.col("is_hub")), merges[-1]), quota * _HUB_GROWTH
+        if (members := materialize(_choose_hubs(members, quota))).isEmpty():
+            return merges
+        edges = _star_edges(members, profiles, similarity)
 
 
 def _merge(links: DataFrame) -> DataFrame:
@@ -147,59 +158,105 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _shared_between_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` has more than one ``owner``, which is a hash of a component."""
-    owners = rows.groupBy(key).agg((F.min("owner") != F.max("owner")).alias("is_shared"))
-    return look_up(rows, owners.where("is_shared").select(key), [key], "left_semi")
+    """The rows whose ``key`` has more than one ``owner``, which is a hash of a component, with the key's ``count``."""
+    owners = rows.groupBy(key).agg((F.min("owner") != F.max("owner")).alias("is_shared"), F.count("*").alias("count"))
+    return look_up(rows, owners.where("is_shared").select(key, "count"), [key])
 
 
-def _hopeful_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still match one of another component, each with its ``bitmap`` and ``n_common``.
+def _profiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that could still match one of another component, with what bounds their intersections.
 
-    That is how many of its shingles any member of another component has too, so no such intersection is larger. The
-    bucket's smallest sets likewise bound the union. This empties the buckets of unrelated texts that share a passage.
+    ``n_common`` is how many of a set's shingles any set of another component has too. Put these in one order, rarest
+    first. If a set must share k of them for a link, the first that it shares is among all but its last k - 1. That
+    leaves its ``prefix``, of which only the first ``n_keys`` count against a set that is no smaller (Xiao et al.,
+    2008). Only rare shingles are listed, and a set ``is_distinctive`` if all of its keys are.
     """
-    sets = members.select("set_id", "owner").distinct().join(texts, "set_id")
-    describe = partial(_list_shingles, similarity.shingle_words)
-    listed = materialize(add_text_columns(sets, describe, "shingles array<long>, bitmap array<long>").drop("text"))
+    sets = members.groupBy("set_id", "component", "owner", "n_shingles").agg(F.collect_list("bucket").alias("buckets"))
+    describe, schema = partial(_list_shingles, similarity.shingle_words), "shingles array<long>, digest array<long>"
+    listed = add_text_columns(sets.join(texts, "set_id"), describe, f"{schema}, bitmap array<long>")
+    listed = materialize(listed.drop("text"))
     shingles = listed.select("set_id", "owner", F.explode("shingles").alias("shingle"))
-    counts = _shared_between_components(shingles, "shingle").groupBy("set_id").agg(F.count("*").alias("n_common"))
+    rare = F.sort_array(F.collect_list(F.when(F.col("count") <= _RARE_SHINGLE, F.struct("count", "shingle"))))
+    by_set = _shared_between_components(shingles, "shingle").groupBy("set_id")
+    counts = by_set.agg(F.count("*").alias("n_common"), rare["shingle"].alias("rare"))
+
+    size, common, percent = F.col("n_shingles"), F.col("n_common"), similarity.percent
+    n_prefix, n_keys = (
+        F.greatest(common - F.ceil(needed) + 1, F.lit(0)).cast("int")
+        for needed in (size * percent / 100, 2 * size * percent / (100 + percent))
+    )
+    hopeful = listed.join(counts, "set_id").where(similarity.reached(common, size))
+    prefixes = {"prefix": F.slice("rare", 1, n_prefix), "n_keys": n_keys, "is_distinctive": F.size("rare") >= n_keys}
+    return materialize(hopeful.withColumns(prefixes).select(*_BOUNDS, "buckets", *prefixes))
+
 
+def _hopeful_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could match another one of their bucket, whose smallest sets bound every union in it.
+
+    This empties the buckets of unrelated texts that share a passage.
+    """
     size, common = F.col("n_shingles"), F.col("n_common")
-    counted = materialize(members.drop("owner").join(counts, "set_id").where(similarity.reached(common, size)))
+    counted = profiles.withColumn("bucket", F.explode("buckets"))
     least = counted.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min(size - common).alias("least_own"))
     least_union = size + F.greatest("least_own", F.col("least_size") - common)
     hopeful = look_up(counted, least, ["bucket"]).where(similarity.reached(common, least_union))
-    return materialize(hopeful.select(counted.columns).join(listed.select("set_id", "bitmap"), "set_id"))
+    return materialize(hopeful.select("bucket", "set_id", "component", "is_distinctive"))
 
 
 def _choose_hubs(members: DataFrame, quota: int) -> DataFrame:
-    """The members of the buckets that hold several components, with about ``quota`` in each marked ``is_hub``.
+    """The members of the unsettled buckets, with about ``quota`` in each marked ``is_hub``, and its ``slices``.
 
-    Hubs come from outside the bucket's largest component, whose members need no comparing with each other.
+    The members of one component need no comparing with each other, and neither do the distinctive ones. Hubs come from
+    outside the bucket's largest such party.
     """
-    parts = members.groupBy("bucket", "component").count()
+    party = F.when(F.col("is_distinctive"), F.lit(b"")).otherwise(F.col("component"))
+    parts = members.groupBy("bucket", party.alias("party")).count()
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max(F.struct("count", "party"))["party"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / _SLICE_MEMBERS).alias("slices"),
     )
-    drawn = F.pmod(F.xxhash64("set_id"), F.col("outsiders")) < quota
-    unsettled = look_up(members, buckets.where(F.col("outsiders") > 0), ["bucket"])
-    return unsettled.select(*members.columns, ((F.col("component") != F.col("largest")) & drawn).alias("is_hub"))
+    is_hub = (party != F.col("largest")) & (F.pmod(F.xxhash64("set_id"), F.col("outsiders")) < quota)
+    unsettled = look_up(members.drop("slices"), buckets.where(F.col("outsiders") > 0), ["bucket"])
+    return unsettled.withColumn("is_hub", is_hub).drop("largest", "outsiders")
+
+
+def _prefix_edges(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of distinctive sets in one bucket that could match. Each key meets few sets, so they grow linearly."""
+    sets = profiles.where("is_distinctive").withColumn("order", F.struct("n_shingles", "set_id"))
+    keys = sets.select("order", "component", F.explode(F.slice("prefix", 1, F.col("n_keys"))).alias("shingle"))
+    probes = sets.select("order", "component", F.explode("prefix")).toDF("larger", "other_component", "shingle")
+    met = keys.join(probes, "shingle").where("`order` < larger AND component != other_component")
+    pairs = met.select("order.set_id", F.col("larger.set_id").alias("hub_id")).distinct()
+    hubs = sets.select(F.col("set_id").alias("hub_id"), F.struct(*_BOUNDS, "buckets").alias("hub"))
+    both = pairs.join(sets, "set_id").join(hubs, "hub_id")
+    return _possible_edges(both.where(F.arrays_overlap("buckets", "hub.buckets")), similarity)
+
+
+def _star_edges(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs from each hub to those members of its bucket that it could match. Two hubs meet once."""
+    members = members.join(profiles.select(*_BOUNDS).drop("component"), "set_id")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    hubs = members.where("is_hub").select("bucket", every_slice, F.struct(*_BOUNDS).alias("hub"))
+    sliced = members.withColumn("slice", F.pmod(F.hash("set_id"), F.col("slices")))
+    met = look_up(sliced, hubs.hint("merge"), ["bucket", "slice"]).where("NOT is_hub OR set_id < hub.set_id")
+    return _possible_edges(met, similarity)
 
 
-def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from each hub to those members of other components in its bucket that it could match.
+def _possible_edges(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those pairs of a set and a ``hub`` of another component that three exact bounds on the intersection leave.
 
-    Two exact bounds on the intersection are part of the join's condition, so hardly any other pair becomes a row.
+    The bounds become part of the join's condition, from the cheapest on, so hardly any other pair becomes a row.
     """
-    hubs = members.where("is_hub").select("bucket", F.struct(*members.drop("bucket").columns).alias("hub"))
     both_sizes = F.col("n_shingles") + F.col("hub.n_shingles")
-    bounds = (F.least("n_common", "hub.n_common"), (both_sizes - _differing_bits("bitmap", "hub.bitmap")) / 2)
-    by_counts, by_bits = (similarity.reached(shared, both_sizes - shared) for shared in bounds)
-    possible = F.when((F.col("component") != F.col("hub.component")) & by_counts, by_bits)
+    in_digests = F.expr(" + ".join(f"bit_count(digest[{word}] ^ hub.digest[{word}])" for word in range(_DIGEST_WORDS)))
+    by_bits = ((both_sizes - differing) / 2 for differing in (in_digests, _differing_bits("bitmap", "hub.bitmap")))
+    possible = F.col("component") != F.col("hub.component")
+    for shared in (F.least("n_common", "hub.n_common"), *by_bits):
+        possible = F.when(possible, (100 + similarity.percent) * shared >= similarity.percent * both_sizes)
 
     ends = (F.struct("set_id", "component"), F.struct("hub.set_id", "hub.component"))
-    edges = look_up(members, hubs, ["bucket"]).where(possible).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b")
+    edges = pairs.where(possible).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return edges.select("a.*", "b.*").toDF("a", "a_component", "b", "b_component")
 
 
@@ -238,7 +295,8 @@ def _sketch(similarity: Similarity, texts: list[bytes]) -> Columns:
 
 def _list_shingles(width: int, texts: list[bytes]) -> Columns:
     sets = ShingleSets.of(texts, width)
-    return list_column(sets.hashes.view(np.int64), sets.offsets), list_column(*parity_bitmaps(sets))
+    bitmaps = (list_column(*parity_bitmaps(sets, words)) for words in (_DIGEST_WORDS, None))
+    return list_column(sets.hashes.view(np.int64), sets.offsets), *bitmaps
 
 
 def _overlaps(width: int, joined_pairs: list[bytes], cuts: pa.Array) -> Columns:

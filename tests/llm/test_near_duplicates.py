@@ -78,8 +78,11 @@ def test_families_of_copies_and_texts_that_only_share_a_passage(spark):
     assert groups_of(spark, documents) == unordered(brute_force(documents))
 
 
-def test_no_link_in_a_bucket_is_lost_to_a_hub_that_matches_neither_end(spark, monkeypatch):
+@pytest.mark.parametrize("rare_shingle", [0, 12, 64])
+def test_no_link_in_a_bucket_is_lost_to_a_hub_that_matches_neither_end(spark, monkeypatch, rare_shingle):
     monkeypatch.setattr(near_duplicates, "_HUB_GROWTH", 4)
+    monkeypatch.setattr(near_duplicates, "_SLICE_MEMBERS", 3)
+    monkeypatch.setattr(near_duplicates, "_RARE_SHINGLE", rare_shingle)
     draw, blocks = random.Random(0), [prose(seed, 40) for seed in range(9)]
     documents = [(number, " ".join(sorted(draw.sample(blocks, draw.randint(2, 6))))) for number in range(45)]
     buckets = band_buckets(ShingleSets.of([text.encode() for _, text in documents], 5), 1, 1)[:, 0]
@@ -87,6 +90,22 @@ def test_no_link_in_a_bucket_is_lost_to_a_hub_that_matches_neither_end(spark, mo
     assert groups_of(spark, documents, Similarity(bands=1, rows=1)) == unordered(expected)
 
 
+def test_the_pairs_of_a_templated_family_below_the_threshold_grow_linearly(spark, monkeypatch):
+    template, bound, compared = prose(1, 80), near_duplicates._possible_edges, []
+
+    def counting(pairs, similarity):
+        compared[-1] += pairs.count()
+        return bound(pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_possible_edges", counting)
+    for size in (1000, 4000):
+        compared.append(0)
+        # Each page shares its header with one page and its footer with another, so no shingle is its own.
+        pages = [f"{prose(page // 2 + 9, 30)} {template} {prose((page + 1) // 2 + 9000, 30)}" for page in range(size)]
+        assert groups_of(spark, enumerate(pages)) == unordered((page, 136, page, True) for page in range(size))
+    assert 0 < compared[1] < 5 * compared[0] < 50_000
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     documents = [(2, first), (1, first), (1, first), (None, first), (None, second), (None, second), (3, ""), (4, "")]
