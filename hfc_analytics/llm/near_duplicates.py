@@ -63,33 +63,45 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     counts as the largest. A text without words, or a null one, is linked with nothing. Rows that share an id are
     compared by their own texts. Other columns are left out.
     """
-    groups = _with_leaders(docs, similarity).withColumn("component_id", F.col("leader.doc_id")).drop("leader")
+    led = _with_leaders(_versions(docs), similarity)
+    groups = led.select(*ROW_KEY, "n_shingles", F.col("leader.doc_id").alias("component_id"))
     return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, earlier: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, with all its columns.
 
     It is the row with the smallest id, then the smallest hash of the text. Of rows that agree in both, any one stays.
+
+    ``earlier`` gives some rows' ``doc_id`` and ``text_hash`` with the ``text`` that they had before they were edited.
+    Both versions are then linked like any text, and the row stays only if it leads the groups of both.
     """
-    leads = F.struct(*ROW_KEY) == F.struct("leader.doc_id", "leader.text_hash")
-    counted = _with_leaders(docs, similarity).groupBy(*ROW_KEY, leads.alias("leads")).count()
-    surplus = materialize(counted.where(~F.col("leads") | (F.col("count") > 1)))
-    single = join_by_row(docs, surplus.select(*ROW_KEY), "left_anti")
-    repeated = surplus.where("leads").select(*ROW_KEY)
+    versions = _versions(docs)
+    if earlier is not None:
+        versions = versions.union(earlier.select(*row_key(), "text_hash", "text"))
+    leads = F.bool_and(F.struct("doc_id", "row_hash") == F.struct("leader.doc_id", "leader.row_hash"))
+    copies = F.count_if(F.col("text_hash") == F.col("row_hash"))
+    counted = _with_leaders(versions, similarity).groupBy("doc_id", "row_hash").agg(leads, copies)
+    surplus = materialize(counted.toDF(*ROW_KEY, "leads", "copies").where("NOT leads OR copies > 1"))
+    single, repeated = without_rows(docs, surplus), surplus.where("leads").select(*ROW_KEY)
     if repeated.isEmpty():
         return single
-    key = spare_name(docs, "row_key")
-    once = join_by_row(docs, repeated, "left_semi").withColumn(key, F.struct(*row_key())).dropDuplicates([key])
-    return single.union(once.drop(key))
+    key, copied = spare_name(docs, "row_key"), join_by_row(docs.where(may_be_among(repeated)), repeated, "left_semi")
+    return single.union(copied.withColumn(key, F.struct(*row_key())).dropDuplicates([key]).drop(key))
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    """Each text with its key, and with the ``row_hash`` by which the row that it stands for is known."""
+    return docs.select(*row_key(), "text").select(*ROW_KEY, F.col("text_hash").alias("row_hash"), "text")
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key and ``n_shingles``, with the key of its group's ``leader``."""
+    """Each version's keys and ``n_shingles``, with the keys of its group's ``leader``."""
     schema = "set_id binary, n_shingles long, buckets array<long>"
-    sketched = add_text_columns(docs.select(*row_key(), "text"), partial(_sketch, similarity), schema)
-    sketches = materialize(sketched.drop("text"))
-    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), *ROW_KEY)
+    sketches = materialize(add_text_columns(docs, partial(_sketch, similarity), schema).drop("text"))
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_hash", "text_hash")
     filled = sketches.where(F.col("n_shingles") > 0)
 
     # Copies with equal sets become one vertex inside each task, so they never meet in a bucket.
@@ -99,7 +111,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = sets.groupBy("component").agg(F.min("leader").alias("leader"))
     led = look_up(filled, look_up(sets.drop("leader"), leaders, ["component"]), ["set_id"])
     alone = sketches.where(F.col("n_shingles") == 0).withColumn("leader", rank)
-    return led.select(*ROW_KEY, "n_shingles", "leader").union(alone.select(*ROW_KEY, "n_shingles", "leader"))
+    columns = (*ROW_KEY, "row_hash", "n_shingles", "leader")
+    return led.select(*columns).union(alone.select(*columns))
 
 
 def _find_candidates(sets: DataFrame) -> DataFrame:
@@ -107,7 +120,8 @@ def _find_candidates(sets: DataFrame) -> DataFrame:
     members = sets.select("set_id", F.explode("buckets").alias("bucket"))
     shared = look_up(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     gathered = shared.groupBy("set_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
-    return materialize(gathered.join(sets.select("set_id", "n_shingles", "leader.*").drop("nameless"), "set_id"))
+    keyed = sets.select("set_id", "n_shingles", "leader.doc_id", "leader.text_hash")
+    return materialize(gathered.join(keyed, "set_id"))
 
 
 def _link(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> list[DataFrame]:

@@ -1,7 +1,8 @@
 """The steps from a raw corpus to packed training sequences.
 
 Each takes the session, the documents that the step before it kept, and the folder with the corpus's other tables. All
-but the last return the columns that they were given, whatever their names. An empty table stays empty.
+but the last return the columns that they were given, whatever their names. An empty table stays empty, and texts of any
+length are processed whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -39,7 +40,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> Data
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut later occurrences of three-line windows, and update ``n_chars`` where the text changed.
 
-    A document that loses all its lines goes. One that had none stays.
+    A document that loses all its lines goes. One that had none, such as a null or empty one, stays. Rows that agree
+    in id and text don't repeat each other, so they are cut alike.
     """
     removed, document = F.col("n_removed_lines"), F.col("document")
     if "n_chars" in docs.columns:
@@ -50,30 +52,51 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near copies. Texts without words form no groups."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id in each group of near copies, and one of any repeated rows.
+
+    Once its repeated lines are cut, a near copy is left with just the lines in which it differs. So a document that has
+    lost lines is also compared by its whole text in the corpus. Texts without words form no groups.
+    """
+    earlier = materialize(uncut_texts(docs, read_corpus_table(spark, source, "documents")))
+    return drop_near_duplicates(docs, earlier=earlier)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. Null and empty texts stay."""
+    """Drop the documents that quote the benchmark. Null and empty texts stay. Repeated rows all stay or all go."""
     flagged = flag_contamination(_wrap(docs), read_corpus_table(spark, source, "benchmark"), BENCHMARK_MATCHING)
     return _unwrap(flagged, ~F.col("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Give every piece of every document with its ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """Give every piece of every document with its ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A null or empty text is one piece with only the end id, a long one is cut into several without loss, and each of
+    repeated rows is packed. Columns other than ``doc_id`` are left out.
+    """
     return pack_documents(docs)
 
 
 def run_stages(
     spark: SparkSession, source: str, stages: Sequence[tuple[str, Stage]], output: str | None = None
 ) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each writes a new folder ``output/<name>``, which the next reads."""
+    """Apply the stages to the table ``documents``. Each writes the folder ``output/<name>``, which the next reads.
+
+    A run with the same ``output`` carries on after the stages that are finished, and replaces what an unfinished one
+    left. If any file of the corpus has changed since, it starts afresh. A stage's scratch tables go when it ends.
+    """
     docs, folder = read_corpus_table(spark, source, "documents"), output_folder(spark, output)
+    journal = Journal(spark, f"{folder}/finished_stages")
+    finished = journal.last([])
+    reached = [listing_digest(spark, f"{source}/{{documents,labels,benchmark}}.parquet")]
     for name, stage in stages:
-        result = stage(spark, docs, source)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if finished[: len(reached) + 1] != [*reached, name]:
+            if len(finished) > len(reached):
+                journal.add(reached)
+            with scratch_scope(spark):
+                stage(spark, docs, source).write.parquet(f"{folder}/{name}", mode="overwrite")
+            journal.add(finished := [*reached, name])
+        reached.append(name)
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 

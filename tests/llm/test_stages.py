@@ -1,6 +1,8 @@
 """The pipeline's stages, and what all operators do with empty tables and with columns that are in their way."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,13 +34,14 @@ CLASHING = (
 
 def write_corpus(folder, documents, labels=(), items=()):
     def write(name, rows, **types):
-        schema = pa.schema({column: pa.type_for_alias(kind) for column, kind in types.items()})
+        schema = pa.schema(types)
         table = pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
 
     described = [(doc_id, text, None, "web", text and len(text) or None) for doc_id, text in documents]
     write("documents", described, doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
-    write("labels", labels, doc_id="int64", quality="int32")
+    write("labels", [(*label, 0) for label in labels], doc_id="int64", quality="int32", toxic="int32")
+    write("embeddings", [], vec_id="int64", embedding=pa.list_(pa.float32()), label="int32")
     write("benchmark", items, item_id="int64", text="string")
     return str(folder)
 
@@ -55,21 +58,52 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     junk = {number: f"WIN$$$ {number} " * 60 for number in range(40, 60)}
     one_line = clean[3].replace("\n", " ")
     planted = {60: clean[1], 61: f"{clean[2]}\nA line of its own", 62: one_line, 63: f"{prose(63, 50)} {ITEM.title()}"}
+    lines, own = clean[4].split("\n"), prose(65, 100)
+    planted[64] = "\n".join([*lines[:4], f"edited {lines[4]}", *lines[5:], "edited"])
+    planted[65] = "\n".join([*clean[5].split("\n")[:3], own])
     labels = [(number, int(number in clean)) for number in range(10, 55)]
     source = write_corpus(tmp_path, (clean | junk | planted).items(), labels, [(0, ITEM)])
 
     packed = corpus_pipeline.run(spark, source, output=f"{tmp_path}/stages").collect()
     *kept, _ = (pq.read_table(tmp_path / "stages" / name).to_pylist() for name, _ in corpus_pipeline.STAGES)
     assert [sorted(row["doc_id"] for row in rows) for rows in kept] == [
-        [*clean, *others] for others in ([60, 61, 62, 63], [61, 62, 63], [61, 63], [61])
+        [*clean, *others] for others in (range(60, 66), range(61, 66), [63, 65], [65])
     ]
     assert unordered(row.values() for row in kept[-1]) == unordered(
-        (doc_id, text, None, "web", len(text)) for doc_id, text in (clean | {61: "A line of its own"}).items()
+        (doc_id, text, None, "web", len(text)) for doc_id, text in (clean | {65: own}).items()
     )
-    assert sorted(row.doc_id for row in packed) == [*clean, 61]
+    assert sorted(row.doc_id for row in packed) == [*clean, 65]
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 4096 for row in packed)
 
 
+def test_only_a_text_that_lost_lines_is_traced_to_its_original(spark):
+    originals = [(1, "a\nb"), (2, "a\nb"), (3, "a\nb"), (4, "a\nb"), (4, "a\nc"), (None, "a\nb"), (5, "a"), (1, "a\nb")]
+    docs = [(1, "b"), (1, "b"), (2, "a\nb"), (3, "other"), (4, "a"), (None, "a"), (5, None), (6, "new")]
+    traced = uncut_texts(frame(spark, docs), frame(spark, originals))
+    assert unordered(traced.drop("text_hash").collect()) == [(1, "a\nb")]
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage_unless_the_corpus_changed(spark, tmp_path):
+    source, calls, scratch = write_corpus(tmp_path, [(1, "")]), [], []
+
+    def stage(name, spark, docs, source):
+        calls.append(name)
+        scratch.append(Path(urlparse(scratch_folder(spark)).path))
+        mark = F.raise_error("crash for the test") if calls == [*"abcd"] else F.lit(name)
+        return docs.withColumn("text", F.concat("text", mark))
+
+    def run():
+        stages = [(name, partial(stage, name)) for name in "abcde"]
+        return [row.text for row in run_stages(spark, source, stages, f"{tmp_path}/stages").collect()]
+
+    with pytest.raises(Exception, match="crash for the test"):
+        run()
+    assert run() == run() == ["abcde"] and calls == [*"abcdde"]
+    write_corpus(tmp_path, [(1, "new ")])
+    assert run() == ["new abcde"]
+    assert not any(folder.exists() for folder in scratch)
+
+
 def test_stages_take_odd_rows_and_hand_on_clashing_columns(spark, crowded, tmp_path):
     source = write_corpus(tmp_path, [], [(None, None)], [(None, None)])
 
