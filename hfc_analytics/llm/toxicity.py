@@ -104,25 +104,26 @@ class ToxicityClassifier:
         These have a ``start`` and an ``end`` in UTF-8 bytes, and the bytes ``saved``. All texts without one, null and
         empty texts among them, share one score. Nothing is shuffled.
         """
-        shared = share(docs.sparkSession, self)
+        shared = share(docs.sparkSession, (self.dictionaries, self.calibration, self.window_words))
         schema = "score double, flagged_windows array<struct<start: long, end: long, saved: long>>"
-        return add_text_columns(docs, lambda texts: shared.value.judge(texts), schema)
-
-    def judge(self, texts: list[bytes]) -> Columns:
-        """The columns that ``score`` adds, for some texts."""
-        words = Words.of(texts, LETTERS_AND_DIGITS)
-        windows, offsets = cut_windows(words, self.window_words)
-        savings = self.dictionaries.savings(windows)
-        is_flagged = savings >= self.calibration.threshold
-        scores = self.calibration.probabilities(row_sums(savings * is_flagged, offsets), words.counts)
-
-        flagged, owners = np.flatnonzero(is_flagged), rows_of(np.diff(offsets))[is_flagged]
-        firsts = words.offsets[owners] + (flagged - offsets[owners]) * self.window_words
-        lasts = np.minimum(firsts + self.window_words, words.offsets[owners + 1]) - 1
-        bases = offsets_of([len(text) + 1 for text in texts])[owners] + 1
-        fields = [words.starts[firsts] - bases, words.ends[lasts] - bases, savings[flagged]]
-        spans = pa.StructArray.from_arrays(fields, ["start", "end", "saved"])
-        return scores, list_column(spans, offsets_of(is_flagged)[offsets])
+        return add_text_columns(docs, lambda texts: judge(texts, *shared.value), schema)
+
+
+def judge(texts: list[bytes], dictionaries: DictionaryPair, calibration: Calibration, window_words: int) -> Columns:
+    """The columns that ``ToxicityClassifier.score`` adds, for some texts."""
+    words = Words.of(texts, LETTERS_AND_DIGITS)
+    windows, offsets = cut_windows(words, window_words)
+    savings = dictionaries.savings(windows)
+    is_flagged = savings >= calibration.threshold
+    scores = calibration.probabilities(row_sums(savings * is_flagged, offsets), words.counts)
+
+    flagged, owners = np.flatnonzero(is_flagged), rows_of(np.diff(offsets))[is_flagged]
+    firsts = words.offsets[owners] + (flagged - offsets[owners]) * window_words
+    lasts = np.minimum(firsts + window_words, words.offsets[owners + 1]) - 1
+    bases = offsets_of([len(text) + 1 for text in texts])[owners] + 1
+    fields = [words.starts[firsts] - bases, words.ends[lasts] - bases, savings[flagged]]
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "saved"])
+    return scores, list_column(spans, offsets_of(is_flagged)[offsets])
 
 
 def _one_of_each_family(sample: DataFrame, learning: Learning) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.llm import queries
 from hfc_analytics.llm.compression import cut_windows
-from hfc_analytics.llm.toxicity import Learning, ToxicityClassifier
+from hfc_analytics.llm.toxicity import Learning, ToxicityClassifier, judge
 from hfc_analytics.llm.words import LETTERS_AND_DIGITS, Words
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus
 
@@ -35,7 +35,7 @@ def fit(spark, examples, labels=(), **learning):
 
 
 def scores_of(classifier, *texts):
-    return classifier.judge([text.encode() for text in texts])[0]
+    return judge([text.encode() for text in texts], **vars(classifier))[0]
 
 
 @pytest.fixture(scope="module")
