@@ -66,10 +66,10 @@ def publish_due_periods(
     Returns the whole ledger: each period's run, its accepted documents, their modems and the rows dropped.
     """
     folder = f"{output_folder(spark, output)}/catch_up"
-    readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     now = newest_time(spark, source, UP_SAMPLES) if now is None else as_datetime(now)
 
     def build_health(days: Sequence[date], _: str) -> tuple[DataFrame, dict[date, int]]:
+        readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
         classified = modems.classify_readings(on_days(readings, days), on_days(status, days))
         return health_actions(nodes.rank(classified, node_map), health_index), {}
 
@@ -82,10 +82,11 @@ def publish_due_periods(
         return capacity_digests(spark, source, folder, _weeks(mondays))
 
     digest_days = partial(health_digests, spark, source, folder)
-    samples_in = partial(read_table, spark, source, UP_SAMPLES)
+    due_days = partial(schedules.due_health_days, read_table(spark, source, READINGS))
+    due_weeks = partial(schedules.due_capacity_weeks, partial(read_table, spark, source, UP_SAMPLES))
     jobs = {
-        "health": (partial(schedules.due_health_days, readings), digest_days, build_health, health_index),
-        "capacity": (partial(schedules.due_capacity_weeks, samples_in), digest_weeks, build_capacity, capacity_index),
+        "health": (due_days, digest_days, build_health, health_index),
+        "capacity": (due_weeks, digest_weeks, build_capacity, capacity_index),
     }
     journal = Journal(spark, f"{folder}/ledger")
     ledger = journal.last({"runs": 0, **{job: {} for job in jobs}})

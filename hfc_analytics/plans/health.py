@@ -25,7 +25,7 @@ from hfc_analytics.sinks.progress import changed_steps, unfinished_steps
 from hfc_analytics.sinks.receivers import Destination
 from hfc_analytics.sinks.search_index import publish
 from hfc_analytics.sinks.sent_documents import SentDocuments
-from hfc_analytics.sources.tables import Source, read_tables
+from hfc_analytics.sources.tables import Source, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,6 @@ def node_health_backfill(
     With ``revise`` it skips those whose readings and status have not changed since the last such run, and deletes the
     documents of nodes that a day no longer has. Returns the whole table.
     """
-    readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
     folder, span = output_folder(spark, output), DayRange.of(first_day, last_day)
     table = DayTable(spark, f"{folder}/node_rankings", nodes.RANKING_SCHEMA, "ptime")
     stored, sent = [day for day in table.days() if day in span], SentDocuments(spark, f"{folder}/health_sent", index)
@@ -115,11 +114,13 @@ def node_health_backfill(
         digests = health_digests(spark, source, folder, stored, span)
         steps = changed_steps(spark, f"{folder}/node_rankings_digests", digests, days_per_step)
     else:
-        wanted = [*days_in(between_days(readings, span), "ptime"), *stored]
+        wanted = [*days_in(between_days(read_table(spark, source, READINGS), span), "ptime"), *stored]
         steps = unfinished_steps(spark, f"{folder}/node_rankings_progress", wanted, days_per_step, resume)
     for days in steps:
         if revise:
             sent.note(health_actions(table.read(days), index))
+        # Opened after the digests were taken, so a file that arrives in between is never noted without being read.
+        readings, status, node_map = read_tables(spark, source, READINGS, STATUS, NODE_MAP)
         classified = modems.classify_readings(on_days(readings, days), on_days(status, days), rules)
         table.replace_days(nodes.rank(classified, node_map, rules), days)
         actions, published = health_actions(table.read(days), index), f"{folder}/health_published/{days[0]}_{days[-1]}"

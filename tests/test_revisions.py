@@ -116,6 +116,18 @@ def test_a_revising_backfill_deletes_what_a_stopped_run_had_sent(spark, network,
     assert index.new_actions() == []
 
 
+def test_a_file_that_arrives_as_a_run_begins_is_not_missed(spark, network, tmp_path, monkeypatch):
+    take_digests = health.health_digests
+
+    def arrive_first(*arguments):
+        add_rows(network, READINGS, [reading("a", ptime=jan(23), channel_name="us0")])
+        return take_digests(*arguments)
+
+    monkeypatch.setattr(health, "health_digests", arrive_first)
+    rankings = health.node_health_backfill(spark, network, output=tmp_path, revise=True)
+    assert_rows(rankings.select("ptime", "fiber_node"), [(jan(23), "n0"), (jan(24), "n1")])
+
+
 def test_a_revising_backfill_builds_only_the_week_with_late_samples(spark, network, tmp_path):
     index = SearchIndex(tmp_path / "index")
     weeks = {"first_week": jan(8, "06:00"), "last_week": jan(15, "06:00")}
