@@ -17,7 +17,7 @@ from hfc_analytics.llm.bitmaps import HashBitmap
 from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, share, text_bytes
 from hfc_analytics.llm.vocabulary import BOUNDARY, FIRST_WORD, Vocabulary, is_among_largest, unpack_tokens
 from hfc_analytics.llm.words import Words
-from hfc_analytics.session import materialize, temporary_table
+from hfc_analytics.session import materialize, materialize_result, temporary_table
 
 # Texts are dealt into folds by a hash. Each fold has a target model that counted the other folds' texts only.
 _TARGETS = ("target_0", "target_1")
@@ -73,11 +73,17 @@ class MatchedModels:
             vocabulary = Vocabulary.of(known, max_broadcast_words)
 
         ids = [name for name in background.columns if name.lower() == "doc_id"]
-        examples = vocabulary.encode(target.select(_fold(), "text"))
         encoded = vocabulary.encode(background.select(*ids, _fold(), "text"))
-        counted = [*(examples.where(F.col("fold") != fold) for fold in range(len(_TARGETS))), encoded]
-        with temporary_table(_count_bigrams(counted, vocabulary.size)) as counts:
-            terms = materialize(_loss_terms(counts, vocabulary.size, discount))
+
+        def count_bigrams() -> DataFrame:
+            examples = vocabulary.encode(target.select(_fold(), "text"))
+            other_folds = (examples.where(F.col("fold") != fold) for fold in range(len(_TARGETS)))
+            return _count_bigrams([*other_folds, encoded], vocabulary.size)
+
+        def derive_terms() -> DataFrame:
+            return _loss_terms(materialize_result(target.sparkSession, count_bigrams), vocabulary.size, discount)
+
+        terms = materialize_result(target.sparkSession, derive_terms)
         is_frequent = is_among_largest(terms, count, max_broadcast_bigrams)
         keys, *losses = (column.to_numpy() for column in terms.where(is_frequent).drop("count").toArrow().columns)
         frequent = share(target.sparkSession, (pd.Index(keys), np.column_stack(losses)))
@@ -189,12 +195,15 @@ def _count_in_tasks(
     return map_partitions(docs.select(text_bytes()), count, schema)
 
 
-def _add_counts(first: Columns, second: Columns) -> Columns:
-    """Two lists of sorted keys with their counts, as one."""
-    keys, counts = map(np.concatenate, zip(first, second, strict=True))
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(opens_run(keys := keys[order]))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+def _add_counts(tally: Columns, more: Columns) -> Columns:
+    """Two lists of sorted keys with their counts, as one. The first is used up, which spares copies of it."""
+    (keys, counts), (more_keys, more_counts) = tally, more
+    if not len(keys):
+        return more
+    places = keys.searchsorted(more_keys)
+    new = keys.take(places, mode="clip") != more_keys
+    counts[places[~new]] += more_counts[~new]
+    return np.insert(keys, places[new], more_keys[new]), np.insert(counts, places[new], more_counts[new])
 
 
 def _in_batches(keys: np.ndarray, counts: np.ndarray, rows: int = 2**16) -> Iterator[Columns]:

@@ -6,7 +6,10 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import median
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hfc_analytics.llm import bitmaps, cross_entropy, queries
@@ -86,6 +89,12 @@ def test_scores_are_exact_however_few_words_are_broadcast(spark, monkeypatch, br
     assert found == dict(brute_force(target, background, scored, 0.7))
 
 
+@given(st.lists(st.integers(-9, 9)), st.lists(st.integers(-9, 9)))
+def test_tallies_add_up(first, second):
+    *parts, both = (np.unique(np.array(keys, int), return_counts=True) for keys in (first, second, first + second))
+    assert np.array_equal(cross_entropy._add_counts(*parts), both)
+
+
 def test_an_empty_target_is_a_uniform_model(spark):
     docs = frame(spark, [(1, "a b c")])
     assert MatchedModels.fit(frame(spark, []), docs).score(docs).first().target_loss == pytest.approx(1)
