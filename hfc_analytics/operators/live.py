@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import since_epoch, slot_number, slot_start, wall_time
+from hfc_analytics.functions.clock import HOUR, day_of, since_epoch, slot_number, slot_start, wall_time
 from hfc_analytics.functions.values import any_of
 from hfc_analytics.operators.utilization import UTILIZATION
 from hfc_analytics.periods import DAY, as_datetime
@@ -77,16 +77,20 @@ def merge_sliding_load(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def alert_pieces(hot: DataFrame, new_times: DataFrame, gap: timedelta = ALERT_GAP) -> DataFrame:
-    """Hot samples as short alerts, one per MAC domain and slot of length ``gap``, for ``merge_alerts`` to join up.
+def sightings(hot: DataFrame) -> DataFrame:
+    """Each hot sample twice, with its value and without.
 
-    All of ``hot`` bear on an alert's peak, but only ``new_times``, the times not counted before, add to its count.
+    Once repeats are removed, every value is still there for an alert's peak, and every time once for its count.
     """
-    times = hot.unionByName(new_times.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    pieces = times.groupBy(*MAC_DOMAIN, slot_start("start_time", gap).alias("slot")).agg(
+    return hot.withColumn(UTILIZATION, F.explode(F.array(UTILIZATION, F.lit(None))))
+
+
+def alert_pieces(new_sightings: DataFrame, gap: timedelta = ALERT_GAP) -> DataFrame:
+    """Distinct ``sightings`` as short alerts, one per MAC domain and slot of length ``gap``, for ``merge_alerts``."""
+    pieces = new_sightings.groupBy(*MAC_DOMAIN, slot_start("start_time", gap).alias("slot")).agg(
         F.min("start_time").alias("first_time"),
         F.max("start_time").alias("last_time"),
-        F.count("is_new").alias("sample_times"),
+        F.count_if(F.col(UTILIZATION).isNull()).alias("sample_times"),
         F.max(UTILIZATION).alias("peak_util"),
     )
     return pieces.drop("slot")
@@ -127,6 +131,14 @@ def merge_alerts(stored: DataFrame, pieces: DataFrame, gap: timedelta = ALERT_GA
     )
 
 
+def hours_in_reach(samples: DataFrame, tolerance: timedelta = POLL_WINDOW) -> DataFrame:
+    """Each day within ``tolerance``, an hour at most, of a sample, with the numbers of its first and last such hour."""
+    time = F.col("start_time")
+    ends = samples.select(F.explode(F.array(time - F.lit(tolerance), time + F.lit(tolerance))).alias("end"))
+    hour = slot_number(F.col("end"), HOUR)
+    return ends.groupBy(day_of("end").alias("day")).agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
+
+
 def two_way_pairs(hot_up: DataFrame, hot_down: DataFrame, tolerance: timedelta = POLL_WINDOW) -> DataFrame:
     """Pair the hot upstream and downstream samples of a MAC domain that are at most ``tolerance`` apart.
 

@@ -1,9 +1,12 @@
 """Streams that raise congestion alerts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hfc_analytics.functions.clock import day_of
+from hfc_analytics.functions.clock import HOUR, day_of, slot_number
+from hfc_analytics.functions.values import any_of
 from hfc_analytics.operators import live
 from hfc_analytics.operators.time_slices import days_in
 from hfc_analytics.operators.utilization import both_directions, hot_samples
@@ -12,12 +15,14 @@ from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import DOWN_SAMPLES, MAC_DOMAIN, SERVICE_GROUP, UP_SAMPLES
 from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.merge_table import MergeTable
-from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import stream_table
-from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
+from hfc_analytics.streaming.distinct import MEMORY_HOURS, DistinctRows, with_sample_date
+from hfc_analytics.streaming.runner import CATCH_UP, Pace
 
-_HOT_TIME_SCHEMA = "cmts_id string, cable_mac string, start_time timestamp_ntz, sample_date date"
-_HOT_SAMPLE_SCHEMA = f"direction string, sg_id bigint, scqam_utilization double, {_HOT_TIME_SCHEMA}"
+_SIGHTING_SCHEMA = (
+    "cmts_id string, cable_mac string, start_time timestamp_ntz, scqam_utilization double, sample_date date"
+)
+_HOT_SAMPLE_SCHEMA = f"direction string, sg_id bigint, hour bigint, {_SIGHTING_SCHEMA}"
 _ALERT_SCHEMA = (
     "cmts_id string, cable_mac string, first_time timestamp_ntz, last_time timestamp_ntz, sample_times bigint, "
     "peak_util double"
@@ -35,31 +40,28 @@ def congestion_alert_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     threshold: float = CONGESTION_THRESHOLD,
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Open, extend and join downstream congestion alerts in ``output/congestion_alerts`` as samples arrive.
 
     An alert lasts while a MAC domain's hot samples are at most 20 minutes apart, and a late sample can bridge two.
     Alerts are stored by the day on which they end, and a batch rewrites only its own days and those of the alerts
-    that it extends.
+    that it extends. Spark's state store knows the samples of the last ``memory_hours``, so none counts twice.
     """
     folder = f"{output_folder(spark, output)}/congestion_alerts"
-    counted = DayTable(spark, f"{folder}/counted_times", _HOT_TIME_SCHEMA, "sample_date")
+    counted = DistinctRows(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, "sample_date")
     alerts = MergeTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, split_by="last_time")
 
-    def update(hot: DataFrame, number: int) -> None:
-        days = days_in(hot, "start_time")
-        if not days:
+    def extend(new: DataFrame, arrived: int) -> None:
+        if alerts.progress().get("arrived") == arrived:
             return
-        times = hot.select(*MAC_DOMAIN, "start_time", day_of("start_time").alias("sample_date")).distinct()
-        with first_sight(counted, times, folder) as new_times:
-            if alerts.progress().get("batch") != number:
-                pieces = checkpoint(live.alert_pieces(hot, new_times))
-                not_long_over = alerts.read(day for day in alerts.days() if days[0] - day <= DAY)
-                reached = days_in(live.alerts_in_reach(not_long_over, pieces, days), "last_time")
-                alerts.merge(pieces, live.merge_alerts, {"batch": number}, {*days, *reached})
+        days, pieces = days_in(new, "start_time"), checkpoint(live.alert_pieces(new))
+        not_long_over = alerts.read(day for day in alerts.days() if days[0] - day <= DAY)
+        reached = days_in(live.alerts_in_reach(not_long_over, pieces, days), "last_time")
+        alerts.merge(pieces, live.merge_alerts, {"arrived": arrived}, {*days, *reached})
 
-    stream = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch)
-    run_stream(hot_samples(stream, MAC_DOMAIN, threshold), update, folder, pace)
+    hot = hot_samples(stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch), MAC_DOMAIN, threshold)
+    counted.fill(live.sightings(hot), with_sample_date, extend, folder, pace, timedelta(hours=memory_hours))
     return alerts.read()
 
 
@@ -70,27 +72,33 @@ def two_way_congestion_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     threshold: float = CONGESTION_THRESHOLD,
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Flag the moments when a MAC domain is congested in both directions within 14 minutes.
 
-    Each batch's hot samples meet one another and the earlier ones of the neighbouring days. New pairs are appended
+    Spark's state store knows the hot samples of the last ``memory_hours``. A batch's new ones meet one another and the
+    earlier ones of the hours within their reach, so every pair is found once, by its later sample. Pairs are appended
     to ``output/two_way_congestion/pairs``. Returns all pairs.
     """
     folder = f"{output_folder(spark, output)}/two_way_congestion"
-    seen = DayTable(spark, f"{folder}/hot_samples", _HOT_SAMPLE_SCHEMA, "sample_date")
-    pairs = DayTable(spark, f"{folder}/pairs", _PAIR_SCHEMA, "up_date")
+    seen = DistinctRows(spark, f"{folder}/hot_samples", _HOT_SAMPLE_SCHEMA, "sample_date")
+    pairs = DistinctRows(spark, f"{folder}/pairs", _PAIR_SCHEMA, "up_date")
     is_up = F.col("direction") == "UP"
 
-    def update(hot: DataFrame, _: int) -> None:
-        with first_sight(seen, hot.distinct().withColumn("sample_date", day_of("start_time")), folder) as new:
-            days = days_in(new, "sample_date")
-            earlier = seen.read(stored for stored in seen.days() if any(abs(stored - day) <= DAY for day in days))
-            found = live.two_way_pairs(new.where(is_up), earlier.unionByName(new).where(~is_up)).union(
-                live.two_way_pairs(earlier.where(is_up), new.where(~is_up))
-            )
-            pairs.append_missing(found.withColumn("up_date", day_of("up_time")))
+    def with_hour(new: DataFrame) -> DataFrame:
+        # A scan skips files by a whole number, which it cannot do by a time without a zone.
+        return with_sample_date(new).withColumn("hour", slot_number(F.col("start_time"), HOUR))
+
+    def pair(new: DataFrame, arrived: int) -> None:
+        reach = live.hours_in_reach(new).collect()
+        within = any_of(F.col("hour").between(first, last) for _, first, last in reach)
+        earlier = seen.read_before((day for day, _, _ in reach), arrived).where(within)
+        found = live.two_way_pairs(new.where(is_up), earlier.unionByName(new).where(~is_up)).union(
+            live.two_way_pairs(earlier.where(is_up), new.where(~is_up))
+        )
+        pairs.add(found.withColumn("up_date", day_of("up_time")), arrived)
 
     up = hot_samples(stream_table(spark, source, UP_SAMPLES, pace.files_per_batch), SERVICE_GROUP, threshold)
     down = hot_samples(stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch), MAC_DOMAIN, threshold)
-    run_stream(both_directions(up, down), update, folder, pace)
+    seen.fill(both_directions(up, down), with_hour, pair, folder, pace, timedelta(hours=memory_hours))
     return pairs.read().drop("up_date")

@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hfc_analytics.filesystem import Journal, Location
+from hfc_analytics.functions.clock import day_of
 from hfc_analytics.operators.joins import join_null_safe
 from hfc_analytics.sinks.parquet_tables import replace_folders
 from hfc_analytics.streaming.runner import Pace, run_stream
 
+# Samples come up to three days late, so with this much state a batch seldom looks at earlier files.
+MEMORY_HOURS = 96.0
+
 _ARRIVED = "arrived"
 _MILLISECOND = timedelta(milliseconds=1)
 # Spark keeps a row for twice the watermark's delay. What this adds to a half allows for a clock that is set back.
 _DELAY_SHARE = 0.6
 
 
+def with_sample_date(samples: DataFrame) -> DataFrame:
+    """Add ``sample_date``, the day under which a sample is stored."""
+    return samples.withColumn("sample_date", day_of("start_time"))
+
+
 class DistinctRows:
     """The table ``path/<day_column>=<date>/arrived=<milliseconds>`` of a stream's distinct rows."""
 
@@ -32,22 +41,28 @@ class DistinctRows:
         """All rows so far."""
         return self._open([self._path] if Location(self._spark, self._path).exists() else [])
 
+    def read_before(self, days: Iterable[date], arrived: int) -> DataFrame:
+        """The rows of some days from the batches before one, which are the same when that batch is replayed."""
+        return self._open(self._arrived_before(days, arrived))
+
     def fill(
         self,
         stream: DataFrame,
         shape: Callable[[DataFrame], DataFrame],
-        announce: Callable[[DataFrame], object],
+        announce: Callable[[DataFrame, int], object],
         folder: str,
         pace: Pace,
         memory: timedelta,
     ) -> None:
         """Run the stream, with its progress and at least ``memory`` of its arrivals as state in ``folder``.
 
-        ``shape`` adds the table's other columns to new rows. ``announce`` gets them before they are stored, and after
-        a crash may get the same ones again.
+        ``shape`` adds the table's other columns to new rows. ``announce`` gets them before they are stored, with their
+        batch's time of arrival. After a crash it may get the last rows again, and then with the same time.
         """
         delay = f"{max(memory * _DELAY_SHARE // _MILLISECOND, 1)} milliseconds"
-        stamped = stream.withColumn(_ARRIVED, F.current_timestamp()).withWatermark(_ARRIVED, delay)
+        # The state store compares bits, and adding zero makes a negative zero plain.
+        plain = stream.withColumns({name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"})
+        stamped = plain.withColumn(_ARRIVED, F.current_timestamp()).withWatermark(_ARRIVED, delay)
         # This lies with the state, so if that is ever lost, all earlier output counts as forgotten.
         state_began = Journal(self._spark, f"{folder}/progress/began")
 
@@ -62,7 +77,7 @@ class DistinctRows:
                     state_began.add(now)
                 if forgotten := self._arrived_before(days, max(now - memory // _MILLISECOND, state_began.last(now))):
                     new = join_null_safe(new, self._open(forgotten), stream.columns, "left_anti")
-                announce(new)
+                announce(new.drop(_ARRIVED), now)
                 self.add(new, now)
             finally:
                 batch.unpersist()

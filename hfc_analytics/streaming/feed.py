@@ -13,7 +13,7 @@ from hfc_analytics.sinks.bulk_files import bulk_actions
 from hfc_analytics.sinks.receivers import BulkSender, Destination
 from hfc_analytics.sinks.search_index import deliver
 from hfc_analytics.sources.tables import stream_table
-from hfc_analytics.streaming.distinct import DistinctRows
+from hfc_analytics.streaming.distinct import MEMORY_HOURS, DistinctRows
 from hfc_analytics.streaming.runner import CATCH_UP, Pace
 
 _PUBLISHED_SCHEMA = f"doc_timestamp string, g_dsg string, {DOWN_SAMPLES.ddl}, sample_date date"
@@ -22,8 +22,7 @@ _PUBLISHED_SCHEMA = f"doc_timestamp string, g_dsg string, {DOWN_SAMPLES.ddl}, sa
 def _sample_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The samples that have a time, as they are compared for repeats: with NaN and infinities as null."""
     samples = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch).where(present("start_time"))
-    # The state store compares bits, and adding zero makes a negative zero plain.
-    return samples.withColumn(UTILIZATION, finite_or_null(UTILIZATION) + 0.0)
+    return samples.withColumn(UTILIZATION, finite_or_null(UTILIZATION))
 
 
 def downstream_feed_stream(
@@ -34,7 +33,7 @@ def downstream_feed_stream(
     pace: Pace = CATCH_UP,
     index: str = DOWNSTREAM_LAYOUT.default_index,
     receiver: Destination | None = None,
-    memory_hours: float = 96.0,
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Publish each distinct downstream sample exactly once, however late it is or however often it is resent.
 
@@ -46,7 +45,7 @@ def downstream_feed_stream(
     folder = f"{output_folder(spark, output)}/downstream_feed"
     published = DistinctRows(spark, f"{folder}/documents", _PUBLISHED_SCHEMA, "sample_date")
 
-    def send(new: DataFrame) -> None:
+    def send(new: DataFrame, _: int) -> None:
         if receiver is not None:
             deliver(bulk_actions(new, DOWNSTREAM_LAYOUT, index, with_ids=True), BulkSender.to(receiver), folder)
 

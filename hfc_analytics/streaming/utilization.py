@@ -1,8 +1,9 @@
 """Streams of utilization samples: hourly peaks, a live board and each hub's recent load."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hfc_analytics.functions.clock import day_of
 from hfc_analytics.operators import live
 from hfc_analytics.operators.time_slices import days_in
 from hfc_analytics.operators.utilization import hourly_peaks, usable_samples
@@ -10,9 +11,9 @@ from hfc_analytics.rules import CONGESTION_THRESHOLD
 from hfc_analytics.schemas import DOWN_SAMPLES, DOWNSTREAM_SERIES, MAC_DOMAIN, UP_SAMPLES, UPSTREAM_SERIES
 from hfc_analytics.session import checkpoint, output_folder
 from hfc_analytics.sinks.merge_table import MergeTable, SummaryTable
-from hfc_analytics.sinks.parquet_tables import DayTable
 from hfc_analytics.sources.tables import stream_table
-from hfc_analytics.streaming.runner import CATCH_UP, Pace, first_sight, run_stream
+from hfc_analytics.streaming.distinct import MEMORY_HOURS, DistinctRows, with_sample_date
+from hfc_analytics.streaming.runner import CATCH_UP, Pace, run_stream
 
 _PEAK_SCHEMA = (
     "hub_id string, cmts_id string, cable_mac string, sg_id bigint, hour_start timestamp_ntz, peak_util double, "
@@ -66,20 +67,21 @@ def hub_sliding_load_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     threshold: float = CONGESTION_THRESHOLD,
+    memory_hours: float = MEMORY_HOURS,
 ) -> DataFrame:
     """Track each hub's downstream load in ``output/hub_load``, in hour-long windows that start every quarter hour.
 
-    A resent sample counts once.
+    A resent sample counts once, however late it comes. Spark's state store knows those that arrived in the last
+    ``memory_hours``, and a batch reads counted samples only for a day that has older ones.
     """
     folder = f"{output_folder(spark, output)}/hub_load"
-    counted = DayTable(spark, f"{folder}/counted_samples", f"{DOWN_SAMPLES.ddl}, sample_date date", "sample_date")
+    counted = DistinctRows(spark, f"{folder}/counted_samples", f"{DOWN_SAMPLES.ddl}, sample_date date", "sample_date")
     windows = MergeTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, split_by="window_start")
 
-    def update(batch: DataFrame, number: int) -> None:
-        with first_sight(counted, batch.distinct().withColumn("sample_date", day_of("start_time")), folder) as new:
-            if windows.progress().get("batch") != number:
-                windows.merge(live.sliding_load(new, threshold), live.merge_sliding_load, {"batch": number})
+    def count(new: DataFrame, arrived: int) -> None:
+        if windows.progress().get("arrived") != arrived:
+            windows.merge(live.sliding_load(new, threshold), live.merge_sliding_load, {"arrived": arrived})
 
-    stream = stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch)
-    run_stream(usable_samples(stream, DOWNSTREAM_SERIES), update, folder, pace)
+    samples = usable_samples(stream_table(spark, source, DOWN_SAMPLES, pace.files_per_batch), DOWNSTREAM_SERIES)
+    counted.fill(samples, with_sample_date, count, folder, pace, timedelta(hours=memory_hours))
     return windows.read().drop("total_util")

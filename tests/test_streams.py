@@ -37,9 +37,9 @@ LAST_WRITES = {
     "downstream_feed_stream": (DistinctRows, "add", 1),
     "hourly_peak_stream": (Location, "create_text", 1),
     "latest_utilization_stream": (Location, "create_text", 1),
-    "hub_sliding_load_stream": (DayTable, "append", 1),
-    "congestion_alert_stream": (DayTable, "append", 1),
-    "two_way_congestion_stream": (DayTable, "append", 2),
+    "hub_sliding_load_stream": (DistinctRows, "add", 1),
+    "congestion_alert_stream": (DistinctRows, "add", 1),
+    "two_way_congestion_stream": (DistinctRows, "add", 2),
     "clone_alert_stream": (DayTable, "append", 1),
     "node_health_stream": (DayTable, "replace_days", 1),
 }
@@ -143,6 +143,39 @@ def test_a_sample_that_the_state_has_forgotten_or_lost_is_still_not_repeated(spa
     assert run("stateless").count() == 12
 
 
+COUNTING_STREAMS = ["hub_sliding_load_stream", "congestion_alert_stream", "two_way_congestion_stream"]
+
+
+def add_hot_samples(source, up_times, down_times):
+    add_rows(source, UP_SAMPLES, [("h", "c", "m", 1, 90.0, when) for when in up_times])
+    add_rows(source, DOWN_SAMPLES, [("h", "c", "m", 95.0, when) for when in down_times])
+
+
+@pytest.mark.parametrize("job", COUNTING_STREAMS)
+def test_an_evening_batch_does_not_reread_the_samples_of_the_morning(spark, tmp_path, job):
+    source = make_source(tmp_path / "source", {})
+    morning = [jan(30, "06:00") + timedelta(seconds=second) for second in range(3000)]
+    add_hot_samples(source, morning[:1], morning)
+    JOBS[job](spark, source, output=tmp_path)
+    add_hot_samples(source, [jan(30, "23:55")], [morning[7], jan(31, "00:05")])
+    with rows_moved(spark) as moved:
+        result = JOBS[job](spark, source, output=tmp_path)
+    assert moved["read"] < 100
+    assert_matches_sql(result, source, specification(job))
+
+
+@pytest.mark.parametrize("job", COUNTING_STREAMS)
+def test_a_forgotten_sample_counts_once_and_still_meets_late_neighbours(spark, tmp_path, job):
+    source = make_source(tmp_path / "source", {})
+    before_midnight, after_midnight = jan(1, "23:50"), jan(2, "00:04")
+    add_hot_samples(source, [], [before_midnight])
+    add_hot_samples(source, [], [jan(5, "12:00")])
+    add_hot_samples(source, [], [jan(6, "12:00")])
+    add_hot_samples(source, [after_midnight, jan(5, "11:46")], [before_midnight, after_midnight])
+    result = JOBS[job](spark, source, output=tmp_path, memory_hours=1e-6, pace=Pace(files_per_batch=1))
+    assert_matches_sql(result, source, specification(job))
+
+
 @pytest.mark.parametrize("job", ["clone_alert_stream", "node_health_stream", "hourly_peak_stream"])
 def test_four_new_rows_do_not_rewrite_four_days(spark, tmp_path, job):
     def facts(numbers):
