@@ -15,7 +15,7 @@ from hfc_analytics.filesystem import Journal, Location
 from hfc_analytics.functions.clock import day_of
 from hfc_analytics.operators.joins import join_null_safe
 from hfc_analytics.sinks.parquet_tables import replace_folders
-from hfc_analytics.streaming.runner import Pace, run_stream
+from hfc_analytics.streaming.runner import Pace, run_stream, state_settings
 
 # Samples come up to three days late, so with this much state a batch seldom looks at earlier files.
 MEMORY_HOURS = 96.0
@@ -82,7 +82,8 @@ class DistinctRows:
             finally:
                 batch.unpersist()
 
-        run_stream(stamped.dropDuplicatesWithinWatermark(stream.columns), step, folder, pace)
+        distinct = stamped.dropDuplicatesWithinWatermark(stream.columns)
+        run_stream(distinct, step, folder, pace, state_settings(self._spark, pace))
 
     def add(self, rows: DataFrame, arrived: int) -> None:
         """Store one batch. A replayed batch has the same time of arrival, so it replaces what it left before."""

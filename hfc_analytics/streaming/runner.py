@@ -1,9 +1,23 @@
 """Running a stream batch by batch."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Unless the session says otherwise, state lies off the heap and a batch writes only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -12,24 +26,63 @@ class Pace:
 
     By default it works through the files that are there and stops, which suits a scheduler. With ``poll_seconds`` it
     keeps looking for new ones until it is stopped. ``files_per_batch`` bounds the size of a batch.
+
+    A stream with keyed state splits it into ``state_partitions``, for good, when it first runs. Every batch commits
+    each of them, so the default is one per core, or the session's shuffle partitions on a cluster that grows by itself.
     """
 
     poll_seconds: float | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
 
 
-def run_stream(stream: DataFrame, step: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Call ``step`` with each batch and its number, keeping Spark's record of finished batches in ``folder``."""
+def state_settings(spark: SparkSession, pace: Pace) -> dict[str, str]:
+    """The settings with which a stream that has keyed state departs from its session."""
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS) if grows else spark.sparkContext.defaultParallelism
+    return {**settings, _SHUFFLE_PARTITIONS: str(pace.state_partitions or usual)}
+
+
+def run_stream(
+    stream: DataFrame,
+    step: Callable[[DataFrame, int], None],
+    folder: str,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Call ``step`` with each batch and its number, keeping Spark's record of finished batches in ``folder``.
+
+    ``settings`` hold for this stream only.
+    """
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{folder}/progress")
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.start()
+    with _while_starting(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, after which the session can have its own back."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -27,6 +27,7 @@ from tests.support import (
     reading,
     recording_receiver,
     rows_moved,
+    settings,
     specification,
 )
 
@@ -143,6 +144,21 @@ def test_a_sample_that_the_state_has_forgotten_or_lost_is_still_not_repeated(spa
     assert run("stateless").count() == 12
 
 
+@pytest.mark.parametrize("asked", [None, 3])
+def test_state_is_split_by_the_cores_or_as_asked_and_the_session_keeps_its_settings(spark, tmp_path, asked):
+    add_rows(tmp_path, DOWN_SAMPLES, feed_samples(1, range(20)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        before = spark.conf.getAll
+        feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path, pace=Pace(state_partitions=asked))
+        assert spark.conf.getAll == before
+
+    add_rows(tmp_path, DOWN_SAMPLES, feed_samples(1, range(21)))
+    resumed = feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path, pace=Pace(state_partitions=5))
+    assert resumed.count() == 21
+    stores = list((tmp_path / "downstream_feed/progress/state/0").glob("[0-9]*"))
+    assert len(stores) == (asked or spark.sparkContext.defaultParallelism)
+
+
 COUNTING_STREAMS = ["hub_sliding_load_stream", "congestion_alert_stream", "two_way_congestion_stream"]
 
 
