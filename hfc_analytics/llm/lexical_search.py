@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 
 from hfc_analytics.llm.arrays import list_column, rows_of
 from hfc_analytics.llm.blocks import Share, search_in_blocks
-from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, text_bytes
+from hfc_analytics.llm.frames import Columns, add_text_columns, map_partitions, share, text_bytes
 from hfc_analytics.llm.leaders import Leaders
-from hfc_analytics.llm.max_score import Bm25, ImpactLists, QueryBlock
+from hfc_analytics.llm.max_score import Bm25, ImpactLists, QueryBlock, StoredPairs
 from hfc_analytics.llm.postings import COUNT, SEGMENT_SCHEMA, TERM, Postings, build_segments, read_segments
 from hfc_analytics.llm.words import LETTERS_AND_DIGITS, Words
 from hfc_analytics.operators.ranking import top_rows
-from hfc_analytics.session import scratch_folder
+from hfc_analytics.session import scratch_folder, scratch_scope
 
 # A reader holds a whole row group, so each segment gets one to itself.
 _ROW_GROUP_OPTIONS = {"parquet.block.size": 2**20, "parquet.page.size.row.check.min": 1}
 
+_PAIR_COLUMNS = ("pair_keys", "pair_maxima")
+_PAIRED_SCHEMA = ", ".join([SEGMENT_SCHEMA, *(f"{name} binary" for name in _PAIR_COLUMNS)])
+_ASKED_PAIRS = "terms array<long>, weights array<long>, uses long"
+_BLOCK_SIZE = 2**19
+
 
 @dataclass(frozen=True)
 class LexicalIndex:
@@ -56,11 +61,39 @@ class LexicalIndex:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "LexicalIndex":
-        """The index that ``build`` wrote to ``path``."""
-        segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+        """The index that ``build`` or ``with_pairs`` wrote to ``path``."""
+        segments = spark.read.schema(_PAIRED_SCHEMA).parquet(path)
         return cls(segments, *(total or 0 for total in segments.agg(F.sum("n_documents"), F.sum("n_terms")).first()))
 
-    def search(self, items: DataFrame, count: int, scoring: Bm25 = Bm25(), *, block_size: int = 2**19) -> DataFrame:
+    def with_pairs(
+        self, query_log: DataFrame, path: str | None = None, scoring: Bm25 = Bm25(), *, max_pairs: int = 2**17
+    ) -> "LexicalIndex":
+        """Write this index again, to a new or a scratch folder, with the joint maximum impacts of pairs of terms.
+
+        They are the ``max_pairs`` that the items of ``query_log`` need most often, at 16 bytes in every segment.
+        A search intersects any other pair itself, and all pairs under another ``scoring``, so the log may even be
+        empty: it changes no result.
+        """
+        spark = self.segments.sparkSession
+        path = path or f"{scratch_folder(spark)}/segments"
+        with scratch_scope(spark):
+            listing = partial(self._list_pairs, scoring)
+            asked = search_in_blocks(_as_queries(query_log), F.array_size("terms"), _BLOCK_SIZE, listing, _ASKED_PAIRS)
+            counted = asked.groupBy("terms", "weights").agg(F.sum("uses").alias("uses"))
+            chosen = counted.orderBy(F.desc("uses"), "terms").limit(max_pairs).toArrow()
+        hashes, weights = (chosen[name].combine_chunks().flatten().to_numpy() for name in ("terms", "weights"))
+        vocabulary, firsts, terms = np.unique(hashes, return_index=True, return_inverse=True)
+        shared = share(spark, QueryBlock.of(pd.Index(vocabulary), weights[firsts], terms, np.full(len(chosen), 2)))
+
+        intersect = partial(_add_pairs, shared, scoring, (self.n_documents, self.n_terms))
+        paired = map_partitions(self.segments.drop(*_PAIR_COLUMNS), intersect, _PAIRED_SCHEMA)
+        paired.write.options(**_ROW_GROUP_OPTIONS).parquet(path, compression="zstd")
+        shared.destroy()
+        return self.read(spark, path)
+
+    def search(
+        self, items: DataFrame, count: int, scoring: Bm25 = Bm25(), *, block_size: int = _BLOCK_SIZE
+    ) -> DataFrame:
         """Exactly the ``count`` best documents for the ``text`` of each item: ``item_id, rank, doc_id, score``.
 
         Each term of an item counts once. Only scores above 0 are given, so an item without known terms has no row.
@@ -68,24 +101,33 @@ class LexicalIndex:
         columns are left out. Items are broadcast in blocks of ``block_size`` terms and result places, some 20 MB at
         the default, and the index is read for each block.
         """
-        listed = add_text_columns(items.select(F.col("item_id").cast("long"), "text"), _list_terms, "terms array<long>")
-        by_item = listed.select("item_id", F.explode("terms").alias("term")).groupBy("item_id")
-        queries = by_item.agg(F.collect_set("term").alias("terms"))
         search, schema = partial(self._search_block, count, scoring), "item_id long, rank int, doc_id long, score long"
-        return search_in_blocks(queries, F.array_size("terms") + count, block_size, search, schema)
-
-    def _search_block(self, count: int, scoring: Bm25, queries: pa.Table, share: Share) -> DataFrame:
-        lists = queries["terms"].combine_chunks()
-        terms, hashes = pd.factorize(lists.flatten().to_numpy())
-        vocabulary = pd.Index(hashes)
-        weights = scoring.weights(self._document_counts(share(vocabulary), len(vocabulary)), self.n_documents)
-        block = QueryBlock.of(vocabulary, weights, terms, lists.value_lengths().to_numpy())
+        return search_in_blocks(_as_queries(items), F.array_size("terms") + count, block_size, search, schema)
 
-        shared = share((block, queries["item_id"].combine_chunks()))
+    def _search_block(self, count: int, scoring: Bm25, queries: pa.Table, broadcast: Share) -> DataFrame:
+        shared = broadcast((self._weigh(scoring, queries, broadcast), queries["item_id"].combine_chunks()))
         search = partial(_search_segments, shared, count, scoring, (self.n_documents, self.n_terms))
-        found = map_partitions(self.segments.select(*Postings._fields), search, "item_id long, doc_id long, score long")
+        segments = self.segments.select(*Postings._fields, *_PAIR_COLUMNS)
+        found = map_partitions(segments, search, "item_id long, doc_id long, score long")
         return top_rows(found, ["item_id"], [F.desc("score"), "doc_id"], count)
 
+    def _list_pairs(self, scoring: Bm25, queries: pa.Table, broadcast: Share) -> DataFrame:
+        """The pairs of different terms in a block, with their weights and how many of its queries use each."""
+        block = self._weigh(scoring, queries, broadcast)
+        is_pair = block.pairs[0] != block.pairs[1]
+        terms, uses = block.pairs.T[is_pair].ravel(), np.bincount(block.pair_numbers)[is_pair]
+        offsets = 2 * np.arange(len(uses) + 1)
+        lists = (list_column(values[terms], offsets) for values in (block.vocabulary.to_numpy(), block.weights))
+        return self.segments.sparkSession.createDataFrame(pa.table([*lists, uses], ["terms", "weights", "uses"]))
+
+    def _weigh(self, scoring: Bm25, queries: pa.Table, broadcast: Share) -> QueryBlock:
+        """The queries with their terms' weights. Equal ones go by hash, so a query has the same pairs in any block."""
+        lists = queries["terms"].combine_chunks()
+        terms, hashes = pd.factorize(lists.flatten().to_numpy(), sort=True)
+        vocabulary = pd.Index(hashes)
+        weights = scoring.weights(self._document_counts(broadcast(vocabulary), len(vocabulary)), self.n_documents)
+        return QueryBlock.of(vocabulary, weights, terms, lists.value_lengths().to_numpy())
+
     def _document_counts(self, vocabulary: Broadcast, size: int) -> np.ndarray:
         """In how many documents of the whole corpus each term of a block occurs."""
         dictionaries = self.segments.select("terms", "sizes")
@@ -96,6 +138,12 @@ class LexicalIndex:
         return counts
 
 
+def _as_queries(items: DataFrame) -> DataFrame:
+    listed = add_text_columns(items.select(F.col("item_id").cast("long"), "text"), _list_terms, "terms array<long>")
+    by_item = listed.select("item_id", F.explode("terms").alias("term")).groupBy("item_id")
+    return by_item.agg(F.collect_set("term").alias("terms"))
+
+
 def _list_terms(texts: list[bytes]) -> Columns:
     words = Words.of(texts, LETTERS_AND_DIGITS)
     return [list_column(words.hashes.view(np.int64), words.offsets)]
@@ -109,14 +157,36 @@ def _count(vocabulary: Broadcast, chunks: Iterable[tuple]) -> Iterator[Columns]:
     yield np.flatnonzero(counts), counts[counts > 0]
 
 
+def _add_pairs(shared: Broadcast, scoring: Bm25, totals: tuple[int, int], chunks: Iterable[tuple]) -> Iterator[Columns]:
+    """Segments with the keys and joint maxima of a block in which every query is one pair."""
+    block = shared.value
+    numbers = block.pair_numbers[::2]
+    keys = block.pair_keys(scoring)[numbers].astype(TERM).tobytes()
+    for chunk in chunks:
+        maxima = []
+        for postings in read_segments([chunk[: len(Postings._fields)]]):
+            lists = ImpactLists(postings, block, scoring, scoring.dampers(postings.lengths, *totals))
+            maxima.append(lists.pair_maxima[numbers].astype(TERM).tobytes())
+        yield *chunk, [keys] * len(maxima), maxima
+
+
+def _with_stored_pairs(chunks: Iterable[tuple], wanted: pd.Index) -> Iterator[tuple[Postings, StoredPairs]]:
+    """Each segment, with what it has stored of the pairs whose keys are ``wanted``."""
+    for *columns, all_keys, all_maxima in chunks:
+        for postings, *packed in zip(read_segments([columns]), all_keys, all_maxima, strict=True):
+            keys, maxima = (np.frombuffer(value.as_py() or b"", TERM) for value in packed)
+            numbers = wanted.get_indexer(keys)
+            yield postings, StoredPairs(numbers[numbers >= 0], maxima[numbers >= 0])
+
+
 def _search_segments(
     shared: Broadcast, count: int, scoring: Bm25, totals: tuple[int, int], chunks: Iterable[tuple]
 ) -> Iterator[Columns]:
     """A task's best documents. Each segment starts from the thresholds that those before it have reached."""
     block, item_ids = shared.value
     leaders = Leaders(len(item_ids), count)
-    for postings in read_segments(chunks):
-        lists = ImpactLists(postings, block, scoring, scoring.dampers(postings.lengths, *totals))
+    for postings, stored in _with_stored_pairs(chunks, pd.Index(block.pair_keys(scoring))):
+        lists = ImpactLists(postings, block, scoring, scoring.dampers(postings.lengths, *totals), stored)
         doc_ids, found = postings.doc_ids.to_numpy(), []
         for (terms, pairs), threshold in zip(block, leaders.thresholds.tolist(), strict=True):
             documents, scores = lists.search(terms, lists.bounds(terms, pairs), count, max(threshold, 1))

@@ -6,17 +6,18 @@ each as soon as the remaining terms cannot save it.
 
 Plain MaxScore bounds those terms by the sum of their greatest impacts, as if one document had them all. Here the lists
 of two terms are intersected beforehand, which tells the most that both give to any one document. That is often little
-more than either gives alone, so lists are left unread sooner.
+more than either gives alone, so lists are left unread sooner. A segment can store these joint maxima.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from hfc_analytics.llm.arrays import offsets_of, opens_run, ranges, rows_of
+from hfc_analytics.llm.arrays import mix, offsets_of, opens_run, ranges, rows_of
 from hfc_analytics.llm.postings import Postings
 
 _LOOKUPS_AT_ONCE = 2**20
@@ -68,18 +69,37 @@ class QueryBlock:
         pairs, numbers = np.unique(sequence << 32 | partners, return_inverse=True)
         return cls(vocabulary, weights, sequence, offsets, np.stack(np.divmod(pairs, 2**32)), numbers)
 
+    def pair_keys(self, scoring: Bm25) -> np.ndarray:
+        """The hash under which a segment stores each pair. It covers the scoring, on which the pair's bound depends."""
+        rarer, commoner = self.vocabulary.to_numpy().view(np.uint64)[self.pairs]
+        return mix(mix(rarer ^ np.uint64(scoring.k1 << 32 | scoring.b)) + commoner).view(np.int64)
+
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each query's terms and the numbers of their pairs."""
         return ((self.sequence[start:end], self.pair_numbers[start:end]) for start, end in pairwise(self.offsets))
 
 
+class StoredPairs(NamedTuple):
+    """The ``numbers`` of those of a block's pairs that a segment has stored, and their joint ``maxima``."""
+
+    numbers: np.ndarray = np.zeros(0, np.int64)
+    maxima: np.ndarray = np.zeros(0, np.int64)
+
+
 class ImpactLists:
     """A segment's lists of a block's terms with their impacts, and the greatest impact of each term and each pair.
 
-    All of it is computed once, before any of the block's queries runs.
+    All of it is ready before any of the block's queries runs. Only pairs that are not ``stored`` are intersected.
     """
 
-    def __init__(self, postings: Postings, block: QueryBlock, scoring: Bm25, dampers: np.ndarray) -> None:
+    def __init__(
+        self,
+        postings: Postings,
+        block: QueryBlock,
+        scoring: Bm25,
+        dampers: np.ndarray,
+        stored: StoredPairs = StoredPairs(),
+    ) -> None:
         terms = block.vocabulary.get_indexer(postings.terms)
         starts, sizes = np.zeros((2, len(block.vocabulary)), np.int64)
         asked = np.flatnonzero(terms >= 0)
@@ -92,7 +112,11 @@ class ImpactLists:
         self._impacts = scoring.impacts(block.weights[owners], frequencies, dampers[self._documents])
         self.term_maxima = np.zeros(len(sizes), np.int64)
         np.maximum.at(self.term_maxima, owners, self._impacts)
-        self.pair_maxima = self._intersect(owners << 32 | self._documents, *block.pairs)
+
+        self.pair_maxima, is_missing = self.term_maxima[block.pairs[0]], block.pairs[0] != block.pairs[1]
+        self.pair_maxima[stored.numbers], is_missing[stored.numbers] = stored.maxima, False
+        if is_missing.any():
+            self.pair_maxima[is_missing] = self._intersect(owners << 32 | self._documents, *block.pairs[:, is_missing])
 
     def bounds(self, terms: np.ndarray, pair_numbers: np.ndarray) -> list[int]:
         """For each term of a query, the most that it and all later ones give to a document; then a zero.
@@ -135,7 +159,7 @@ class ImpactLists:
     def _intersect(self, keys: np.ndarray, rarer: np.ndarray, commoner: np.ndarray) -> np.ndarray:
         """The most that each pair gives to one document: jointly to one in both lists, or singly to any other."""
         maxima = np.maximum(self.term_maxima[rarer], self.term_maxima[commoner])
-        sizes = np.diff(self._offsets)[rarer] * (rarer != commoner)
+        sizes = np.diff(self._offsets)[rarer]
         cuts = np.flatnonzero(opens_run(offsets_of(sizes)[:-1] // _LOOKUPS_AT_ONCE))
         for start, end in pairwise([*cuts, len(sizes)]):
             pairs = start + rows_of(sizes[start:end])

@@ -153,8 +153,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def ranked_search(spark: SparkSession, source: str) -> DataFrame:
     """Find the 50 documents that match each benchmark item best, by BM25 over all of its terms."""
-    index = LexicalIndex.build(_texts(spark, source))
-    return index.search(read_corpus_table(spark, source, "benchmark"), RESULTS_PER_ITEM)
+    items = read_corpus_table(spark, source, "benchmark")
+    return LexicalIndex.build(_texts(spark, source)).with_pairs(items).search(items, RESULTS_PER_ITEM)
 
 
 def hard_negative_triplets(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -97,6 +98,44 @@ def test_odd_rows_ties_and_any_division_give_the_exact_ranking(spark, segment_te
     assert unordered(found.collect()) == unordered(brute_force(documents, items, 7))
 
 
+@pytest.fixture(scope="module")
+def small_corpus(spark):
+    draw, words = random.Random(2), prose(2, 40).split()
+    texts = [" ".join(draw.choices(words, range(1, 41), k=draw.randint(1, 30))) for _ in range(400)]
+    documents, items = [*enumerate(texts), *ODD_DOCUMENTS], [*enumerate(texts[:15]), (20, None), (21, "unheard of")]
+    expected = unordered(brute_force(documents, items, 3))
+    return LexicalIndex.build(frame(spark, documents)), spark.createDataFrame(items, ITEMS), expected
+
+
+def test_a_search_takes_its_bounds_from_the_stored_pairs(spark, tmp_path, small_corpus):
+    index, items, expected = small_corpus
+    index.with_pairs(items, str(tmp_path / "paired"))
+    paired = LexicalIndex.read(spark, str(tmp_path / "paired"))
+    assert unordered(paired.search(items, 3).collect()) == expected
+
+    # Bounds that are falsified for this test lose documents, which shows that they are read and not worked out again.
+    zeros = F.unhex(F.repeat(F.lit("00"), F.length("pair_maxima")))
+    falsified = replace(paired, segments=paired.segments.withColumn("pair_maxima", zeros))
+    assert unordered(falsified.search(items, 3).collect()) != expected
+
+
+@pytest.mark.parametrize("options", [{"max_pairs": 10}, {"scoring": Bm25(k1=900)}])
+def test_few_stored_pairs_or_those_of_another_scoring_change_no_result(small_corpus, options):
+    index, items, expected = small_corpus
+    assert unordered(index.with_pairs(items, **options).search(items, 3).collect()) == expected
+
+
+@pytest.mark.parametrize("log", [[], [(1, "single")]])
+def test_a_query_log_without_pairs_changes_no_result(spark, small_corpus, log):
+    index, items, expected = small_corpus
+    assert unordered(index.with_pairs(spark.createDataFrame(log, ITEMS)).search(items, 3).collect()) == expected
+
+
+def test_an_empty_corpus_takes_pairs_and_finds_nothing(spark):
+    items = spark.createDataFrame([(1, "a b")], ITEMS)
+    assert LexicalIndex.build(frame(spark, [])).with_pairs(items).search(items, 3).collect() == []
+
+
 def test_a_term_that_every_one_of_many_documents_holds_finds_nothing(spark):
     index = LexicalIndex.build(frame(spark, enumerate(["the"] * 600 + ["the end"])))
     found = index.search(spark.createDataFrame([(1, "the"), (2, "the end")], ITEMS), 5)
