@@ -95,9 +95,12 @@ def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 def _repeated_runs(segments: DataFrame, window: int, max_segments: int, strides: Sequence[int]) -> DataFrame:
     """The repeated windows of each ``segment``, as runs of some ``windows`` from the ``first``."""
+    if not strides:
+        return _sort_buckets(segments, window)
     sizes = segments.groupBy("bucket").count()
-    crowded = sizes.where(F.col("count") > max_segments).select("bucket")
-    if not strides or crowded.isEmpty():
+    # Once they are a table, Spark knows how few they are, and need not shuffle the segments' bytes to look them up.
+    crowded = materialize(sizes.where(F.col("count") > max_segments).select("bucket").hint("rebalance"))
+    if crowded.isEmpty():
         return _sort_buckets(segments, window)
 
     parts = materialize(_split(look_up(segments, crowded, ["bucket"], "left_semi"), window, strides[0]))

@@ -13,6 +13,7 @@ from hfc_analytics.llm import queries
 from hfc_analytics.llm.repeated_spans import remove_repeated_spans
 from hfc_analytics.llm.suffix_buckets import sort_suffixes
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_corpus, sample_rows, unordered
+from tests.support import settings, task_costs
 
 
 def brute_force(documents, size):
@@ -78,6 +79,20 @@ def test_splitting_crowded_buckets_changes_nothing(spark):
     assert_like_brute_force(spark, documents, 200, max_bucket_segments=2)
 
 
+def test_a_crowded_bucket_does_not_send_all_other_segments_through_more_shuffles(spark):
+    draw = random.Random(0)
+    passage, texts = draw.randbytes(150).hex(), [draw.randbytes(2000).hex() for _ in range(500)]
+    quoting = [draw.randbytes(200).hex() + passage + draw.randbytes(200).hex() for _ in range(30)]
+    documents = frame(spark, list(enumerate(2 * texts + quoting)))
+
+    def shuffled(max_bucket_segments):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), task_costs(spark) as costs:
+            remove_repeated_spans(documents, max_bucket_segments=max_bucket_segments)
+        return sum(costs["shuffled_bytes"])
+
+    assert (plain := shuffled(1000)) < shuffled(10) < 1.2 * plain
+
+
 def test_a_broken_character_is_replaced_in_the_kept_text(spark):
     kept = remove_repeated_spans(frame(spark, [(1, "abcdé!"), (2, "abcdü?")]), min_bytes=4).select("kept_text")
     assert unordered(kept.collect()) == [("�!",), ("�?",)]

@@ -194,6 +194,22 @@ def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
     moved["written"] = sum(stage.outputRecords() for stage in stages)
 
 
+@contextmanager
+def task_costs(spark: SparkSession) -> Iterator[dict[str, list[int]]]:
+    """After the block, the yielded dict lists each task's ``memory``, ``shuffled_bytes`` and ``shuffled_rows``."""
+    context, costs = spark.sparkContext._jsc.sc(), {"memory": [], "shuffled_bytes": [], "shuffled_rows": []}
+    first_stage = context.dagScheduler().nextStageId()
+    yield costs
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 2**20)
+        for metrics in (tasks.apply(number).taskMetrics() for number in range(tasks.size())):
+            if metrics.isDefined():
+                costs["memory"].append(metrics.get().peakExecutionMemory())
+                costs["shuffled_bytes"].append(metrics.get().shuffleWriteMetrics().bytesWritten())
+                costs["shuffled_rows"].append(metrics.get().shuffleWriteMetrics().recordsWritten())
+
+
 def job_plans(spark: SparkSession, job: str, source: Source) -> str:
     """The physical plans of everything that a job checkpoints or writes, and of its result."""
     frames, plans = type(spark.range(0)), []
