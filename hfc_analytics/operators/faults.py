@@ -30,6 +30,7 @@ from hfc_analytics.operators.runs import label_runs
 from hfc_analytics.operators.service_groups import group_channels
 from hfc_analytics.rules import DEFAULT_RULES, HealthRules
 from hfc_analytics.schemas import CHANNEL, MODEM_DAY, NODE, SERVICE_GROUP
+from hfc_analytics.session import materialize
 
 # From the widest to the narrowest. A modem with several explanations takes the widest.
 CAUSES = ("node", "congestion", "channel", "wiring")
@@ -61,7 +62,7 @@ def rate_readings(trusted: DataFrame, status: DataFrame, rules: HealthRules = DE
     # The worst over all pairs of a channel and a status row is the modem's category in the health job.
     severity = F.max(F.max(modem_severity(rules))).over(whole_modem)
     resetting = F.count_if(F.col("reset_counts") > rules.max_daily_resets) > 0
-    paired = uses.join(status.drop("cmts_id").distinct(), MODEM_DAY, "left").groupBy(*uses.columns)
+    paired = uses.join(status.drop("cmts_id").distinct().hint("merge"), MODEM_DAY, "left").groupBy(*uses.columns)
     rated = paired.agg(severity.alias("severity"), resetting.alias("resetting"))
 
     errored = F.col("worst_reading") != GOOD
@@ -75,14 +76,15 @@ def diagnose_channels(
 ) -> DataFrame:
     """The channel-days that explain something: ``troubled`` ones, with any ``congested_group`` or ``faulty_node``."""
     sufferers = F.count_if("suffers")
-    channels = (
+    # Nodes and channels are both judged from these, and each would otherwise shuffle all rated readings for itself.
+    channels = materialize(
         rated.where(present(*CHANNEL))
         .groupBy(*_CHANNEL_DAY)
         .agg(
             ((sufferers >= evidence.min_modems) & (sufferers >= evidence.min_share * F.count("*"))).alias("troubled"),
             (2 * F.count_if(F.col("errored") & (F.col("snr") >= evidence.clean_snr)) > sufferers).alias("clean"),
         )
-    )
+    ).hint("merge")
     congested_channels = (
         congested.select(*SERVICE_GROUP, day_of("hour_start").alias("ptime"))
         .distinct()
@@ -139,7 +141,7 @@ def group_into_incidents(attributed: DataFrame) -> DataFrame:
     started = fault_days.withColumn("incident_start", F.min("ptime").over(Window.partitionBy(*_FAULT, "run")))
     identity = F.concat_ws("/", "incident_start", *map(F.hex, _FAULT))
     incidents = started.select(*_FAULT, "ptime", F.md5(identity).alias("incident_id"), "incident_start")
-    return join_null_safe(attributed, incidents, [*_FAULT, "ptime"])
+    return join_null_safe(attributed.hint("merge"), incidents, [*_FAULT, "ptime"])
 
 
 def dispatch_list(members: DataFrame) -> DataFrame:
