@@ -32,7 +32,7 @@ def errors_as_of(trusted: DataFrame, plant_map: DataFrame, rules: HealthRules =
     links = link_validity(plant_map).withColumnsRenamed({key: f"link_{key}" for key in CHANNEL})
     same_channel = [F.col(key) == F.col(f"link_{key}") for key in CHANNEL]
     started = F.col("valid_after").isNull() | (F.col("ptime") > F.col("valid_after"))
-    placed = trusted.join(links, [*same_channel, started, F.col("ptime") <= F.col("valid_until")], "left")
-    return placed.groupBy("ptime", "cmts_id", "fiber_node").agg(
-        *_volume(), F.count_if(reading_severity(rules) == CRITICAL).alias("critical_readings")
-    )
+    rated = trusted.select("ptime", *CHANNEL, "cm_mac", (reading_severity(rules) == CRITICAL).alias("critical"))
+    placed = rated.join(links, [*same_channel, started, F.col("ptime") <= F.col("valid_until")], "left")
+    node_days = placed.groupBy("ptime", "cmts_id", "fiber_node")
+    return node_days.agg(*_volume(), F.count_if("critical").alias("critical_readings"))

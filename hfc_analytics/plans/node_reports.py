@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hfc_analytics.operators import node_history, node_readings, nodes
 from hfc_analytics.operators.congestion import health_beside_load
 from hfc_analytics.operators.modems import classify_readings
-from hfc_analytics.operators.readings import trusted_readings
+from hfc_analytics.operators.readings import by_cmts, trusted_readings
 from hfc_analytics.operators.service_groups import modems_per_node, reference_channels
 from hfc_analytics.operators.time_slices import on_days
 from hfc_analytics.operators.topology import latest_links
 from hfc_analytics.periods import TimeLike
 from hfc_analytics.plans import defaults, extracts
 from hfc_analytics.schemas import NODE_MAP, PLANT_MAP, READINGS, STATUS, UP_CHANNELS
-from hfc_analytics.sources.tables import Source, read_table, read_tables
+from hfc_analytics.session import materialize
+from hfc_analytics.sources.tables import Source, read_table, read_tables, tasks_sized_for
 
 
 def _classified_and_map(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +45,8 @@ def node_signal_levels(spark: SparkSession, source: Source) -> DataFrame:
 def node_errors_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Attribute each day's readings to the physical node that their channel fed then, despite later renamings."""
     readings, plant_map = read_tables(spark, source, READINGS, PLANT_MAP)
-    return node_readings.errors_as_of(trusted_readings(readings), plant_map)
+    with tasks_sized_for(spark, source, READINGS):
+        return materialize(node_readings.errors_as_of(trusted_readings(readings, deal=by_cmts), plant_map))
 
 
 def physical_node_modems(spark: SparkSession, source: Source) -> DataFrame:
