@@ -39,7 +39,8 @@ def node_outages(spark: SparkSession, source: Source) -> DataFrame:
 def node_signal_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each node's signal-to-noise ratio and transmit power per day, which the health score ignores."""
     readings, node_map = read_tables(spark, source, READINGS, NODE_MAP)
-    return node_readings.signal_levels(trusted_readings(readings), node_map)
+    with tasks_sized_for(spark, source, READINGS):
+        return materialize(node_readings.signal_levels(trusted_readings(readings, deal=by_cmts), node_map))
 
 
 def node_errors_as_of(spark: SparkSession, source: Source) -> DataFrame:
