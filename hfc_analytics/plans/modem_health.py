@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hfc_analytics.operators import modem_history, modems
 from hfc_analytics.operators.readings import cloned_addresses, rate_channels, trusted_readings
 from hfc_analytics.schemas import NODE_MAP, READINGS, STATUS
-from hfc_analytics.sources.tables import Source, newest_time, read_table, read_tables
+from hfc_analytics.session import checkpoint
+from hfc_analytics.sources.tables import Source, newest_time, read_table, read_tables, tasks_sized_for
 
 
 def cloned_modems(spark: SparkSession, source: Source) -> DataFrame:
@@ -16,7 +17,8 @@ def cloned_modems(spark: SparkSession, source: Source) -> DataFrame:
 
 def channel_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Rate every reading by its error ratios and count the ratings per channel and day, to show noisy channels."""
-    return rate_channels(trusted_readings(read_table(spark, source, READINGS)))
+    with tasks_sized_for(spark, source, READINGS):
+        return checkpoint(rate_channels(trusted_readings(read_table(spark, source, READINGS))))
 
 
 def modem_day_summary(spark: SparkSession, source: Source) -> DataFrame:
