@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hfc_analytics.operators import congestion, service_groups
-from hfc_analytics.operators.readings import trusted_readings
+from hfc_analytics.operators.readings import by_cmts, trusted_readings
 from hfc_analytics.periods import TimeLike
 from hfc_analytics.plans.defaults import read_snapshot
 from hfc_analytics.rules import CONGESTION_THRESHOLD
@@ -18,7 +18,8 @@ from hfc_analytics.schemas import (
     UP_CHANNELS,
     UP_SAMPLES,
 )
-from hfc_analytics.sources.tables import Source, read_table, read_tables
+from hfc_analytics.session import materialize
+from hfc_analytics.sources.tables import Source, read_table, read_tables, tasks_sized_for
 
 
 def congestion_episodes(spark: SparkSession, source: Source, *, threshold: float = CONGESTION_THRESHOLD) -> DataFrame:
@@ -67,4 +68,5 @@ def downstream_oversubscription(spark: SparkSession, source: Source) -> DataFram
 def load_error_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Find the service groups whose modem errors rise and fall with their load."""
     readings, up_channels, up = read_tables(spark, source, READINGS, UP_CHANNELS, UP_SAMPLES)
-    return congestion.errors_against_load(trusted_readings(readings), up_channels, up)
+    with tasks_sized_for(spark, source, READINGS):
+        return materialize(congestion.errors_against_load(trusted_readings(readings, deal=by_cmts), up_channels, up))
