@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hfc_analytics.operators import quality, topology, topology_gaps
-from hfc_analytics.operators.readings import trusted_readings
+from hfc_analytics.operators.readings import by_cmts, trusted_readings
 from hfc_analytics.schemas import (
     ATTRIBUTES,
     DATABASE_TABLES,
@@ -21,7 +21,7 @@ from hfc_analytics.schemas import (
 from hfc_analytics.session import output_folder
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.parquet_tables import write_parquet
-from hfc_analytics.sources.tables import Source, read_table, read_tables
+from hfc_analytics.sources.tables import Source, read_table, read_tables, tasks_sized_for
 
 
 def source_validation(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -76,8 +76,9 @@ def topology_gap_repair(spark: SparkSession, source: Source, *, output: str | No
     """
     readings, up_channels, node_map = read_tables(spark, source, READINGS, UP_CHANNELS, NODE_MAP)
     folder = f"{output_folder(spark, output)}/repaired_topology"
-    proposals = topology_gaps.propose_repairs(trusted_readings(readings), up_channels, node_map)
-    proposals = write_parquet(proposals, f"{folder}/proposals")
+    with tasks_sized_for(spark, source, READINGS):
+        proposals = topology_gaps.propose_repairs(trusted_readings(readings, deal=by_cmts), up_channels, node_map)
+        proposals = write_parquet(proposals, f"{folder}/proposals")
     for table, records, gap in (
         (UP_CHANNELS, up_channels, topology_gaps.SERVICE_GROUP_GAP),
         (NODE_MAP, node_map, topology_gaps.FIBER_NODE_GAP),
