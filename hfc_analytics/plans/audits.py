@@ -18,7 +18,7 @@ from hfc_analytics.schemas import (
     STATUS,
     UP_CHANNELS,
 )
-from hfc_analytics.session import output_folder
+from hfc_analytics.session import materialize, output_folder
 from hfc_analytics.sinks.csv_files import write_csv
 from hfc_analytics.sinks.parquet_tables import write_parquet
 from hfc_analytics.sources.tables import Source, read_table, read_tables, tasks_sized_for
@@ -36,7 +36,8 @@ def source_validation(spark: SparkSession, source: Source, *, output: str | None
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, per CMTS, how many readings find no partner in each table that the jobs look them up in."""
     readings, *lookups = read_tables(spark, source, READINGS, STATUS, PROFILES, ATTRIBUTES, UP_CHANNELS, NODE_MAP)
-    return quality.orphan_counts(readings, quality.Lookups(*lookups))
+    with tasks_sized_for(spark, source, READINGS, STATUS, PROFILES):
+        return materialize(quality.orphan_counts(readings, quality.Lookups(*lookups)))
 
 
 def node_consistency_audit(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:

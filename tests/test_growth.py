@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "channel_status_counts",
     "load_error_correlation",
     "topology_gap_repair",
+    "orphan_key_audit",
 ]
 
 
