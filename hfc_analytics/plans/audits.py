@@ -30,7 +30,8 @@ def source_validation(spark: SparkSession, source: Source, *, output: str | None
     A missing or mistyped column raises ``SchemaError``. The profile is written to ``output/source_profile`` as CSV.
     """
     profiles = map(quality.profile_columns, read_tables(spark, source, *DATABASE_TABLES), DATABASE_TABLES)
-    return write_csv(reduce(DataFrame.union, profiles), f"{output_folder(spark, output)}/source_profile")
+    with tasks_sized_for(spark, source, *DATABASE_TABLES):
+        return write_csv(reduce(DataFrame.union, profiles), f"{output_folder(spark, output)}/source_profile")
 
 
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
