@@ -7,6 +7,7 @@ and batch. Only a row of a day that has such a forgotten folder is checked again
 
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from hfc_analytics.streaming.runner import Pace, run_stream, state_settings
 # Samples come up to three days late, so with this much state a batch seldom looks at earlier files.
 MEMORY_HOURS = 96.0
 
+# A task sorts its rows by day to write them, so a batch with more than this for each is dealt to more tasks.
+ROWS_PER_WRITER = 500_000
+
 _ARRIVED = "arrived"
 _MILLISECOND = timedelta(milliseconds=1)
 # Spark keeps a row for twice the watermark's delay. What this adds to a half allows for a clock that is set back.
@@ -69,7 +73,7 @@ class DistinctRows:
         def step(batch: DataFrame, _: int) -> None:
             new = shape(batch.persist())
             try:
-                days = [day for (day,) in new.select(self._day_column).distinct().collect()]
+                days = dict(new.groupBy(self._day_column).count().collect())
                 if not days:
                     return
                 now = batch.select(F.unix_millis(_ARRIVED)).first()[0]
@@ -78,16 +82,23 @@ class DistinctRows:
                 if forgotten := self._arrived_before(days, max(now - memory // _MILLISECOND, state_began.last(now))):
                     new = join_null_safe(new, self._open(forgotten), stream.columns, "left_anti")
                 announce(new.drop(_ARRIVED), now)
-                self.add(new, now)
+                self.add(new, now, sum(days.values()))
             finally:
                 batch.unpersist()
 
         distinct = stamped.dropDuplicatesWithinWatermark(stream.columns)
         run_stream(distinct, step, folder, pace, state_settings(self._spark, pace))
 
-    def add(self, rows: DataFrame, arrived: int) -> None:
-        """Store one batch. A replayed batch has the same time of arrival, so it replaces what it left before."""
-        replace_folders(rows.withColumn(_ARRIVED, F.lit(arrived)), self._path, [self._day_column, _ARRIVED], [])
+    def add(self, rows: DataFrame, arrived: int, most_rows: int = 0) -> None:
+        """Store one batch. A replayed batch has the same time of arrival, so it replaces what it left before.
+
+        Spark does not adapt the partitions of a stream with state, so those of a large batch go by its ``most_rows``.
+        """
+        is_small = most_rows <= ROWS_PER_WRITER * self._spark.sparkContext.defaultParallelism
+        if not is_small:
+            rows = rows.repartitionByRange(ceil(most_rows / ROWS_PER_WRITER), self._day_column, *rows.columns)
+        stamped = rows.withColumn(_ARRIVED, F.lit(arrived))
+        replace_folders(stamped, self._path, [self._day_column, _ARRIVED], [], rebalance=is_small)
 
     def _arrived_before(self, days: Iterable[date], moment: int) -> list[str]:
         folders = (f"{self._path}/{self._day_column}={day}" for day in days)

@@ -5,6 +5,7 @@ import threading
 import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from hfc_analytics.catalog import JOBS
@@ -117,6 +118,14 @@ def feed_samples(day, domains):
     return [("h", "c", f"m{number}", None if number % 2 else -0.0, jan(day, "12:00")) for number in domains]
 
 
+def test_a_large_batch_of_one_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hfc_analytics.streaming.distinct.ROWS_PER_WRITER", 50)
+    samples = 200 * spark.sparkContext.defaultParallelism
+    add_rows(tmp_path, DOWN_SAMPLES, feed_samples(1, range(samples)))
+    assert feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path).count() == samples
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "downstream_feed/documents")) <= 100
+
+
 def test_a_batch_of_the_feed_reads_none_of_the_documents_before_it(spark, tmp_path):
     add_rows(tmp_path, DOWN_SAMPLES, feed_samples(27, range(1000)) + feed_samples(30, range(1000)))
     feed.downstream_feed_stream(spark, str(tmp_path), output=tmp_path)
