@@ -1,6 +1,7 @@
 """What jobs over the whole history shuffle, and how their tasks are sized as the tables grow."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -8,23 +9,23 @@ import pytest
 from hfc_analytics import session
 from hfc_analytics.operators import readings
 from hfc_analytics.operators.joins import set_apart
-from hfc_analytics.schemas import READINGS
+from hfc_analytics.schemas import DATABASE_TABLES, PROFILES, READINGS, STATUS
 from hfc_analytics.sources.tables import read_table
 from tests.support import assert_rows, frame, job_plans, reading, run_job, task_costs
 
 WAYS_TO_DEAL = [readings.by_address, readings.by_cmts]
-SIZED_JOBS = [
-    "fault_localization",
-    "node_errors_as_of",
-    "node_signal_levels",
-    "clean_readings_load",
-    "channel_status_counts",
-    "load_error_correlation",
-    "topology_gap_repair",
-    "orphan_key_audit",
-    "modem_reference_channel",
-    "source_validation",
-]
+SIZED_JOBS = {
+    "fault_localization": [READINGS, STATUS],
+    "node_errors_as_of": [READINGS],
+    "node_signal_levels": [READINGS],
+    "clean_readings_load": [READINGS],
+    "channel_status_counts": [READINGS],
+    "load_error_correlation": [READINGS],
+    "topology_gap_repair": [READINGS],
+    "orphan_key_audit": [READINGS, STATUS, PROFILES],
+    "modem_reference_channel": [READINGS],
+    "source_validation": DATABASE_TABLES,
+}
 
 
 @pytest.mark.parametrize("deal", WAYS_TO_DEAL)
@@ -72,8 +73,8 @@ def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, generated_so
     first_action = patch.multiple(type(spark.range(0)), checkpoint=stop, write=property(stop))
     with patch.object(session, "_STORED_BYTES_PER_PARTITION", 2**12), first_action, pytest.raises(InterruptedError):
         run_job(spark, job, generated_source)
-    assert int(sizes[0]) == 2**22
-    assert int(sizes[1]) > 100
+    stored_bytes = sum(Path(generated_source, f"{table.name}.parquet").stat().st_size for table in SIZED_JOBS[job])
+    assert list(map(int, sizes)) == [2**22, stored_bytes // 2**12]
     assert spark.conf.getAll == before
 
 
