@@ -27,6 +27,7 @@ from hfc_analytics.operators.joins import prefilter
 from hfc_analytics.session import materialize, output_folder
 
 SEQUENCE_TOKENS = 4096
+PASSAGE_WORDS = 50
 MIN_QUALITY_SCORE = 0.3
 MIN_TOXIC_SCORE = 0.5
 RESULTS_PER_ITEM = 50
@@ -81,9 +82,13 @@ def cross_entropy_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Tell how much of each document lies in repeated strings of 400 bytes, where, and what remains."""
+    """Tell how much of each document lies in repeated strings of 400 bytes, where, and what remains.
+
+    Repeated passages of ``PASSAGE_WORDS`` or more are reported too, including those that have too few bytes to go.
+    """
     size = F.length(text_bytes()).cast("long")
-    return remove_repeated_spans(_texts(spark, source)).select(
+    in_passages = F.aggregate("repeated_passages", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return remove_repeated_spans(_texts(spark, source), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
@@ -92,6 +97,9 @@ def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
         (F.array_size("removed_spans") > 0).alias("has_repeats"),
         "removed_spans",
         "kept_text",
+        in_passages.alias("n_passage_bytes"),
+        (F.array_size("repeated_passages") > 0).alias("has_repeated_passage"),
+        "repeated_passages",
     )
 
 

@@ -4,10 +4,14 @@ Call the ``min_bytes`` from some position on a window. Its anchor is the gram in
 equal windows have equal anchors, and suffixes with different anchors never need comparing. Neighbouring windows mostly
 share their anchor and travel together as one segment of text. The suffixes are thus dealt into buckets by anchor at a
 few rows per kilobyte, and each task refines whole buckets until equal windows stand side by side.
+
+The same search finds repeated passages of words. Its symbols are then the words' hashes instead of the text's bytes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,7 @@ from hfc_analytics.llm.frames import (
     texts_of,
 )
 from hfc_analytics.llm.suffix_buckets import sort_suffixes
+from hfc_analytics.llm.words import KEEP_CASE, Words
 from hfc_analytics.operators.joins import look_up
 from hfc_analytics.session import materialize, materialize_result
 
@@ -41,7 +46,29 @@ _SEGMENT = ["bucket", "segment", "anchor", "content"]
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_bucket_segments: int = 1000) -> DataFrame:
+@dataclass(frozen=True)
+class _Window:
+    """How many symbols have to repeat, and whether they are bytes or words. All positions and sizes count symbols."""
+
+    size: int
+    of_words: bool = False
+
+    @property
+    def width(self) -> int:
+        """The bytes of one symbol."""
+        return 8 if self.of_words else 1
+
+    def spell(self, texts: list[bytes]) -> list[bytes]:
+        """Each text as a string of symbols."""
+        if not self.of_words:
+            return texts
+        words = Words.of(texts, KEEP_CASE)
+        return [words.hashes[first:end].tobytes() for first, end in pairwise(words.offsets)]
+
+
+def remove_repeated_spans(
+    docs: DataFrame, *, min_bytes: int = 400, passage_words: int | None = None, max_bucket_segments: int = 1000
+) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     All occurrences go, the first included. They may overlap or lie in one text, but never cross from one text into
@@ -51,26 +78,43 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_bucket_s
     Adds ``removed_spans``, the maximal removed runs as byte offsets (``start``, ``end``), ``kept_bytes``, and
     ``kept_text``, in which a character that a cut broke is U+FFFD. A bucket with more than ``max_bucket_segments``
     different segments is split before it is sorted; that bounds a task's memory and doesn't change the result.
+
+    Many short words can repeat without reaching ``min_bytes``. ``passage_words`` adds ``repeated_passages``: the byte
+    offsets of the maximal runs of words covered by a sequence of that many which also starts anywhere else. Any ASCII
+    white space parts words, and case matters. These passages are only reported, and don't change what is removed.
     """
-    name = spare_name(docs, "hits")
-    hits = materialize_result(docs.sparkSession, partial(_find_hits, docs, min_bytes, max_bucket_segments))
+
+    def hits_of(window: _Window, name: str) -> DataFrame:
+        found = materialize_result(docs.sparkSession, partial(_find_hits, docs, window, max_bucket_segments))
+        return found.withColumnRenamed("hits", name)
+
+    names, no_spans = [spare_name(docs, "hits")], F.array().cast(_SPANS)
+    hits = hits_of(_Window(min_bytes), names[0])
+    cut_out, schema = _cut_out, f"removed_spans {_SPANS}, kept_bytes binary"
+    uncut = {"removed_spans": no_spans, "kept_bytes": text_bytes()}
+    if passage_words is not None:
+        names.append(spare_name(docs, "word_hits"))
+        both = hits.unionByName(hits_of(_Window(passage_words, of_words=True), names[1]), allowMissingColumns=True)
+        hits = both.groupBy(*ROW_KEY).agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
+        cut_out, schema = _cut_out_and_locate, f"{schema}, repeated_passages {_SPANS}"
+        uncut["repeated_passages"] = no_spans
+
     is_hit = may_be_among(hits)
-    joined = join_by_row(docs.where(is_hit), hits.withColumnRenamed("hits", name))
-    cut = add_text_columns(joined, _cut_out, f"removed_spans {_SPANS}, kept_bytes binary", F.col(name)).drop(name)
-    whole = docs.where(~is_hit).withColumns({"removed_spans": F.array().cast(_SPANS), "kept_bytes": text_bytes()})
+    cut = add_text_columns(join_by_row(docs.where(is_hit), hits), cut_out, schema, *map(F.col, names)).drop(*names)
+    whole = docs.where(~is_hit).withColumns(uncut)
     return cut.union(whole).withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _find_hits(docs: DataFrame, window: int, max_bucket_segments: int) -> DataFrame:
+def _find_hits(docs: DataFrame, window: _Window, max_bucket_segments: int) -> DataFrame:
     """The ``ROW_KEY`` of each text that has repeated windows, with their runs as ``hits``."""
     shared = materialize_result(docs.sparkSession, partial(_shared_segments, docs, window))
-    strides = [stride for stride in _STRIDES if stride <= window]
-    runs = _repeated_runs(_distinct_segments(docs, shared), window, max_bucket_segments, strides)
-    hit = F.struct("starts", "first", (F.col("windows") + window - 1).alias("size"))
+    strides = [stride for stride in _STRIDES if stride <= window.size]
+    runs = _repeated_runs(_distinct_segments(docs, shared, window), window, max_bucket_segments, strides)
+    hit = F.struct("starts", "first", (F.col("windows") + window.size - 1).alias("size"))
     return look_up(shared, runs, ["segment"]).groupBy(*ROW_KEY).agg(F.collect_set(hit).alias("hits"))
 
 
-def _shared_segments(docs: DataFrame, window: int) -> DataFrame:
+def _shared_segments(docs: DataFrame, window: _Window) -> DataFrame:
     """The segments whose anchor occurs again. The others leave nothing to refine, and are never sent anywhere."""
     schema = "doc_id long, text_hash long, bucket long, segment binary, anchor int, size int, starts array<int>"
     found = materialize(map_chunks(docs.select(text_bytes(), *row_key()), partial(_segments, window), schema))
@@ -80,7 +124,7 @@ def _shared_segments(docs: DataFrame, window: int) -> DataFrame:
     return look_up(likely, repeated, ["bucket"], "left_semi")
 
 
-def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _distinct_segments(docs: DataFrame, occurrences: DataFrame, window: _Window) -> DataFrame:
     """Each segment once, with its number of ``copies`` and its ``content`` from one of them."""
     source = F.struct(*ROW_KEY, F.col("starts")[0].alias("start"))
     distinct = occurrences.groupBy("bucket", "segment", "anchor", "size").agg(
@@ -90,10 +134,10 @@ def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     wanted = distinct.groupBy("source.doc_id", "source.text_hash").agg(F.collect_list(request).alias("requests"))
     requests = texts_of(docs, materialize(wanted))
     schema = "bucket long, segment binary, anchor int, copies long, content binary"
-    return materialize(map_chunks(requests, _copy_out, schema))
+    return materialize(map_chunks(requests, partial(_copy_out, window), schema))
 
 
-def _repeated_runs(segments: DataFrame, window: int, max_segments: int, strides: Sequence[int]) -> DataFrame:
+def _repeated_runs(segments: DataFrame, window: _Window, max_segments: int, strides: Sequence[int]) -> DataFrame:
     """The repeated windows of each ``segment``, as runs of some ``windows`` from the ``first``."""
     if not strides:
         return _sort_buckets(segments, window)
@@ -112,18 +156,19 @@ def _repeated_runs(segments: DataFrame, window: int, max_segments: int, strides:
     return _sort_buckets(look_up(segments, crowded, ["bucket"], "left_anti"), window).unionByName(inherited)
 
 
-def _split(segments: DataFrame, window: int, stride: int) -> DataFrame:
+def _split(segments: DataFrame, window: _Window, stride: int) -> DataFrame:
     """Cut segments into parts with finer buckets, by how far their windows start before the anchor.
 
-    Windows within one ``stride`` of that distance all hold the same core of ``window - stride + 1`` bytes around the
+    Windows within one ``stride`` of that distance all hold the same core of ``size - stride + 1`` symbols around the
     anchor. Equal windows have equal cores, so they stay in one bucket.
     """
+    size, width = window.size, window.width
     anchor, nearest = F.col("anchor"), F.col("step") * stride
-    last_window = F.length("content") - window
+    last_window = (F.length("content") / width).cast("int") - size
     steps = F.sequence(F.floor((anchor - last_window) / stride).cast("int"), F.floor(anchor / stride).cast("int"))
     first, last = F.greatest(anchor - nearest - stride + 1, F.lit(0)), F.least(anchor - nearest, last_window)
-    core = F.substring("content", anchor - nearest + 1, window - stride + 1)
-    content = F.substring("content", first + 1, last - first + window)
+    core = F.substring("content", (anchor - nearest) * width + 1, (size - stride + 1) * width)
+    content = F.substring("content", first * width + 1, (last - first + size) * width)
     return segments.withColumn("step", F.explode(steps)).select(
         F.col("segment").alias("parent"),
         first.alias("skipped"),
@@ -135,7 +180,7 @@ def _split(segments: DataFrame, window: int, stride: int) -> DataFrame:
     )
 
 
-def _sort_buckets(segments: DataFrame, window: int) -> DataFrame:
+def _sort_buckets(segments: DataFrame, window: _Window) -> DataFrame:
     def sort(chunks: Iterable[tuple]) -> Iterator[Columns]:
         held, last_bucket = [], None
         for contents, *columns in chunks:
@@ -153,11 +198,11 @@ def _sort_buckets(segments: DataFrame, window: int) -> DataFrame:
     return map_partitions(dealt.sortWithinPartitions("bucket"), sort, "segment binary, first int, windows int")
 
 
-def _find_runs(contents: Sequence[bytes], names: Sequence[bytes], copies: Sequence[int], window: int) -> Columns:
+def _find_runs(contents: Sequence[bytes], names: Sequence[bytes], copies: Sequence[int], window: _Window) -> Columns:
     """Sort the suffixes of whole buckets. A window is repeated if its final bucket stands for several occurrences."""
-    _, pointers = sort_suffixes(b"".join(contents), window)
-    offsets = offsets_of([len(content) for content in contents])
-    counts = np.diff(offsets) - window + 1
+    _, pointers = sort_suffixes(b"".join(contents), window.size, window.width)
+    offsets = offsets_of([len(content) // window.width for content in contents])
+    counts = np.diff(offsets) - window.size + 1
     owners, positions = rows_of(counts), ranges(offsets[:-1], counts)
     buckets = pointers[positions]
     repeated = np.bincount(buckets, np.array(copies)[owners])[buckets] > 1
@@ -167,14 +212,15 @@ def _find_runs(contents: Sequence[bytes], names: Sequence[bytes], copies: Sequen
     return segments, positions[firsts] - offsets[owners[firsts]], np.diff(firsts, append=len(positions))
 
 
-def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(data: bytes, window: _Window) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows of ``data`` at which the anchor changes, with each new anchor's position and hash."""
-    gram = 1 << max(window // 4, 1).bit_length() - 1
-    choices, found = window - gram + 1, []
-    for base in range(0, len(data) - window + 1, _SCAN_WINDOWS):
-        block = data[base : base + _SCAN_WINDOWS + window - 1]
-        covered = min(gram, 8)
-        hashes = (eight_bytes(block)[: len(block) - covered + 1] >> np.uint64(64 - 8 * covered)) * GOLDEN_GAMMA
+    size, width = window.size, window.width
+    gram = 1 << max(size // 4, 1).bit_length() - 1
+    choices, found = size - gram + 1, []
+    for base in range(0, len(data) // width - size + 1, _SCAN_WINDOWS):
+        block = eight_bytes(data[base * width : (base + _SCAN_WINDOWS + size - 1) * width])[::width]
+        covered = min(gram, 8 // width)
+        hashes = (block[: len(block) - covered + 1] >> np.uint64(64 - 8 * covered * width)) * GOLDEN_GAMMA
         while covered < gram:
             left = hashes[:-covered]
             hashes = ((left ^ (left >> 29)) * GOLDEN_GAMMA + hashes[covered:]) * GOLDEN_GAMMA
@@ -192,21 +238,22 @@ def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return changes[new], anchors[new], hashes[new]
 
 
-def _segments(window: int, texts: list[bytes], doc_ids: pa.Array, text_hashes: pa.Array) -> Columns:
+def _segments(window: _Window, texts: list[bytes], doc_ids: pa.Array, text_hashes: pa.Array) -> Columns:
     """A row for each different segment of each text, named by a 128-bit hash, with all the places where it starts."""
-    data, offsets = b"".join(texts).ljust(window), offsets_of([len(text) for text in texts])
+    size, width, spelt = window.size, window.width, window.spell(texts)
+    data, offsets = b"".join(spelt).ljust(size * width), offsets_of([len(text) // width for text in spelt])
     changes, anchors, buckets = _anchors(data, window)
     # The texts were scanned as one string, so each keeps only the windows that lie wholly inside it.
-    lows, highs = offsets[:-1], offsets[1:] - window + 1
+    lows, highs = offsets[:-1], offsets[1:] - size + 1
     first_runs = np.searchsorted(changes, lows, side="right") - 1
     counts = np.where(highs > lows, np.searchsorted(changes, highs) - first_runs, 0)
     owners, runs = rows_of(counts), ranges(first_runs, counts)
     starts = np.maximum(changes[runs], lows[owners])
-    ends = np.minimum(np.append(changes[1:], len(data))[runs], highs[owners]) + window - 1
+    ends = np.minimum(np.append(changes[1:], len(data) // width)[runs], highs[owners]) + size - 1
 
     equal: dict[tuple[int, bytes], list[int]] = {}
     for number, (owner, start, end) in enumerate(zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True)):
-        equal.setdefault((owner, xxhash.xxh3_128_digest(data[start:end])), []).append(number)
+        equal.setdefault((owner, xxhash.xxh3_128_digest(data[start * width : end * width])), []).append(number)
     members = pa.array(list(equal.values()), pa.list_(pa.int64()))
     numbers = members.values.to_numpy()
     heads = numbers[members.offsets.to_numpy()[:-1]]
@@ -221,24 +268,42 @@ def _segments(window: int, texts: list[bytes], doc_ids: pa.Array, text_hashes: p
     )
 
 
-def _copy_out(texts: list[bytes], requests: pa.ListArray) -> Columns:
+def _copy_out(window: _Window, texts: list[bytes], requests: pa.ListArray) -> Columns:
+    width, spelt = window.width, window.spell(texts)
     wanted, owners = requests.flatten(), rows_of(requests.value_lengths().to_numpy())
     places = zip(owners.tolist(), wanted.field("start").to_pylist(), wanted.field("size").to_pylist(), strict=True)
-    contents = [texts[owner][start : start + size] for owner, start, size in places]
+    contents = [spelt[owner][start * width : (start + size) * width] for owner, start, size in places]
     return *map(wanted.field, ("bucket", "segment", "anchor", "copies")), contents
 
 
+def _merged(hits: list[dict] | None) -> list[tuple[int, int]]:
+    """The start and end of each maximal span that one text's hits cover."""
+    spans = []
+    for start, size in sorted((at + hit["first"], hit["size"]) for hit in hits or () for at in hit["starts"]):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], start + size)
+        else:
+            spans.append((start, start + size))
+    return spans
+
+
 def _cut_out(texts: list[bytes], hits: pa.ListArray) -> Columns:
     """Each text's hits, merged into maximal spans, and the bytes between them."""
-    all_spans, all_kept = [], []
-    for text, found in zip(texts, hits.to_pylist(), strict=True):
-        covered = sorted((at + hit["first"], hit["size"]) for hit in found or () for at in hit["starts"])
-        spans, kept, reached = [], [], 0
-        for start, size in covered:
-            if start > reached or not spans:
-                kept.append(text[reached:start])
-                spans.append({"start": start})
-            spans[-1]["end"] = reached = max(reached, start + size)
-        all_spans.append(spans)
-        all_kept.append(b"".join([*kept, text[reached:]]))
+    all_spans, all_kept = list(map(_merged, hits.to_pylist())), []
+    for text, spans in zip(texts, all_spans, strict=True):
+        gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
+        all_kept.append(b"".join(text[start:end] for (_, start), (end, _) in gaps))
     return all_spans, all_kept
+
+
+def _cut_out_and_locate(texts: list[bytes], hits: pa.ListArray, word_hits: pa.ListArray) -> Columns:
+    """Like ``_cut_out``, followed by the maximal spans of the ``word_hits`` as byte offsets."""
+    words = Words.of(texts, KEEP_CASE)
+    # Words are placed in one string, in which a space comes before each text.
+    origins = np.repeat(offsets_of([len(text) + 1 for text in texts])[:-1] + 1, words.counts)
+    starts, ends = words.starts - origins, words.ends - origins
+    passages = [
+        [(starts[offset + first], ends[offset + end - 1]) for first, end in _merged(found)]
+        for offset, found in zip(words.offsets[:-1], word_hits.to_pylist(), strict=True)
+    ]
+    return *_cut_out(texts, hits), passages

@@ -7,7 +7,7 @@ from hfc_analytics.llm.arrays import eight_bytes, opens_run
 _GRAM_BYTES = 8
 
 
-def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: bytes, depth: int, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of ``data`` by the first ``depth`` bytes of each suffix, and each suffix's bucket pointer.
 
     A bucket is a stretch of the array whose suffixes are equal so far, and a pointer is the place where it starts. Two
@@ -16,22 +16,24 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
     The first buckets come from q-grams. Each bucket that still has several suffixes is then sorted by the pointers of
     the suffixes further on, which stand for all the bytes sorted so far. Every refinement reads the pointers that the
     one before it updated, so the depth doubles each time. The last offset is shorter, to stop exactly at ``depth``.
+
+    With a ``width`` of up to 8, the data consists of symbols of that many bytes, and places and depth count symbols.
     """
-    reached = min(_GRAM_BYTES, depth)
-    grams = eight_bytes(data) >> np.uint64(8 * (_GRAM_BYTES - reached))
+    reached = min(_GRAM_BYTES // width, depth)
+    grams = eight_bytes(data)[::width] >> np.uint64(8 * (_GRAM_BYTES - reached * width))
     suffix_array = np.argsort(grams)
-    pointers = np.zeros(len(data) + depth, np.int32)
+    pointers = np.zeros(len(grams) + depth, np.int32)
 
-    places, suffixes, keys = np.arange(len(data), dtype=np.int32), suffix_array, grams[suffix_array]
+    places, suffixes, keys = np.arange(len(grams), dtype=np.int32), suffix_array, grams[suffix_array]
     # The zeros beyond the end share the first bucket for as long as that one is all zeros too.
-    pointers[len(data) :] = -1 if len(data) and keys[0] else 0
+    pointers[len(grams) :] = -1 if len(grams) and keys[0] else 0
     while True:
         opens = opens_run(keys)
         own = np.maximum.accumulate(places * opens)
         pointers[suffixes] = own
         shared = ~(opens & np.roll(opens, -1))
         if reached == depth or not shared.any():
-            return suffix_array, pointers[: len(data)]
+            return suffix_array, pointers[: len(grams)]
 
         offset = min(reached, depth - reached)
         places, suffixes = places[shared], suffixes[shared]
@@ -39,3 +41,5 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys, kind="stable")
         suffixes, keys, reached = suffixes[order], keys[order], reached + offset
         suffix_array[places] = suffixes
+        if pointers[suffix_array[0] + offset]:
+            pointers[len(grams) :] = -1

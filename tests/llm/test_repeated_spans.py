@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,29 @@ def assert_like_brute_force(spark, documents, size, **options):
     assert unordered(found) == unordered(brute_force(documents, size))
 
 
+def brute_force_passages(documents, size):
+    texts = [list(re.finditer(rb"[^\x20\x09-\x0d]+", (text or "").encode())) for _, text in documents]
+    spelt = [[word[0] for word in words] for words in texts]
+    counts = Counter(tuple(words[at : at + size]) for words in spelt for at in range(len(words) - size + 1))
+    for places, words in zip(texts, spelt, strict=True):
+        covered = np.zeros(len(words), bool)
+        for at in range(len(words) - size + 1):
+            if counts[tuple(words[at : at + size])] > 1:
+                covered[at : at + size] = True
+        runs = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield [[places[first].start(), places[end - 1].end()] for first, end in runs]
+
+
+def assert_passages_like_brute_force(spark, documents, size, **options):
+    rows = remove_repeated_spans(frame(spark, documents), passage_words=size, **options).collect()
+    found = (
+        (row.doc_id, list(map(list, row.removed_spans)), bytes(row.kept_bytes), list(map(list, row.repeated_passages)))
+        for row in rows
+    )
+    expected = zip(brute_force(documents, 400), brute_force_passages(documents, size), strict=True)
+    assert unordered(found) == unordered((*removal, passages) for removal, passages in expected)
+
+
 @given(st.lists(st.sampled_from(b"\0ab"), max_size=200).map(bytes), st.integers(1, 3), st.integers(1, 70))
 def test_refinement_sorts_suffixes_to_exactly_the_depth(unit, copies, depth):
     data = unit * copies
@@ -43,6 +67,15 @@ def test_refinement_sorts_suffixes_to_exactly_the_depth(unit, copies, depth):
     assert pointers.tolist() == [ordered.index(prefix) for prefix in prefixes]
 
 
+@given(st.lists(st.sampled_from([0, 1, 2**63]), max_size=80), st.integers(1, 3), st.integers(1, 70))
+def test_refinement_sorts_suffixes_of_wide_symbols(unit, copies, depth):
+    data = np.array(unit * copies, ">u8").tobytes()
+    prefixes = [data[at : at + 8 * depth].ljust(8 * depth, b"\0") for at in range(0, len(data), 8)]
+    suffix_array, pointers = sort_suffixes(data, depth, 8)
+    assert [prefixes[at] for at in suffix_array] == (ordered := sorted(prefixes))
+    assert pointers.tolist() == [ordered.index(prefix) for prefix in prefixes]
+
+
 def test_odd_documents_and_strings_on_the_limit(spark):
     passage, other = prose(1, 200).encode("ascii", "ignore").decode(), prose(2, 200).encode("ascii", "ignore").decode()
     documents = [
@@ -107,3 +140,28 @@ def test_the_digests_of_the_sample_corpus(spark):
     rows = queries.repeated_span_removal(spark, sample_corpus()).collect()
     assert unordered(row[:5] for row in rows) == unordered(expected)
     assert all(sum(end - start for start, end in row.removed_spans) == row.n_removed for row in rows)
+
+
+def test_a_repeated_passage_of_short_words_is_reported_and_stays(spark, tmp_path):
+    passage, shorter = " ".join(f"é{number}" for number in range(50)), " ".join(f"b{number}" for number in range(49))
+    texts = [f"ñ {passage} z", passage.replace(" ", "\r\n"), passage.upper(), f"a {shorter} b", f"c {shorter} d", None]
+    frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_span_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    size = len(passage.encode())
+    assert [(row.n_removed, row.kept_text) for row in rows] == [(0, text or "") for text in texts]
+    assert [(row.has_repeated_passage, row.n_passage_bytes, row.repeated_passages) for row in rows] == [
+        (True, size, [(3, 3 + size)]),
+        (True, size + 49, [(0, size + 49)]),
+        *4 * [(False, 0, [])],
+    ]
+
+
+def test_passages_of_odd_documents(spark):
+    quoted = [(1, prose(1006, 90_000)[200_000:260_000]), (2, "a " * 51), (3, "b " * 50), (4, f"{prose(1, 50)} c " * 2)]
+    assert_passages_like_brute_force(spark, [*ODD_DOCUMENTS, *quoted], 50)
+
+
+def test_passages_over_two_words_in_crowded_buckets(spark):
+    draw = random.Random(0)
+    documents = [(number, " ".join(draw.choices(["a", "bé"], k=draw.randint(0, 90)))) for number in range(60)]
+    assert_passages_like_brute_force(spark, documents, 16, max_bucket_segments=2)
